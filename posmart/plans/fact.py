@@ -7,6 +7,7 @@ never replaces a newer one, and :func:`update_fact` can tell which deliveries it
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def rebuild_summary(warehouse: Warehouse, clock: datetime) -> Table:
     """Replace the summary of the last eleven Japan days."""
     fact = warehouse.table(FACT)
     summary = sales.daily_summary(summarised_rows(fact, clock), *sales.summary_span(clock))
-    return warehouse.table(SUMMARY).replace(summary, stamp=fact.version)
+    return warehouse.table(SUMMARY).rebuild_from(fact, summary)
 
 
 def summarised_rows(fact: Table, clock: datetime) -> DataFrame:
@@ -88,17 +89,12 @@ def rebuild_wide(warehouse: Warehouse, fact: DataFrame | None = None) -> Table:
 
 
 def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> Table:
-    warehouse, stamp = staging.warehouse, staging.version
-    fact, _ = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.table(FACT).replace(sales.fact_rows(staged), FACT_DAY, stamp=stamp),
-            lambda: warehouse.table(UNREADABLE_SALES).replace(
-                unreadable.hint("rebalance"), stamp=stamp
-            ),
-        ],
-    )
-    return fact
+    fact, set_aside = staging.warehouse.table(FACT), staging.warehouse.table(UNREADABLE_SALES)
+    writes = [
+        partial(fact.rebuild_from, staging, sales.fact_rows(staged), FACT_DAY),
+        partial(set_aside.rebuild_from, staging, unreadable.hint("rebalance")),
+    ]
+    return run_together(staged.sparkSession, writes)[0]
 
 
 def _touched_days(removed: DataFrame, added: DataFrame) -> DataFrame:
@@ -116,4 +112,4 @@ def _update_unreadable(
         rows = added.where(unreadable).unionByName(kept)
     else:
         rows = staging.read().where(unreadable)
-    table.replace(rows, stamp=staging.version)
+    table.rebuild_from(staging, rows)

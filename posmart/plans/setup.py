@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from posmart.functions.clock import japan_time, timestamp_literal
 from posmart.plans.masters import MASTER_TABLES, ensure_master
+from posmart.sources.extract import Extract
 from posmart.sources.feeds import FEEDS
 from posmart.sources.tables import REFRESH_LOG
 from posmart.sources.warehouse import Table, Warehouse
@@ -28,6 +29,17 @@ def set_up(spark: SparkSession, warehouse_folder: str, clock: datetime) -> list[
     return missing
 
 
+def import_history(extract: Extract, warehouse_folder: str) -> list[str]:
+    """Copy the loaded tables that an extract has and the warehouse lacks; return their names."""
+    warehouse = Warehouse(extract.spark, warehouse_folder)
+    imported = []
+    for feed in FEEDS.values():
+        table = warehouse.table(feed.table)
+        if not table.exists and warehouse.files.exists(extract.location(feed.table)):
+            imported.append(table.create(extract.read(feed.table), feed.partition_by).name)
+    return imported
+
+
 def stamp_refresh(warehouse: Warehouse, clock: datetime) -> Table:
     """Append the Japan wall time to the refresh log. A missing log is first seeded with it."""
     stamp = _stamp(warehouse.spark, clock)

@@ -8,7 +8,7 @@ that make up the table::
 
 So a job can rewrite the table it reads, a job that dies leaves the table as it was, and of two
 jobs that claim the same version only one succeeds. No file is ever deleted:
-:meth:`Table.retired_folders` lists what housekeeping may remove.
+:meth:`Table.unused_folders` lists what housekeeping may remove.
 """
 
 from __future__ import annotations
@@ -18,19 +18,21 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from posmart.session import configure, empty_frame
-from posmart.sources.files import Files, base_name
+from posmart.sources.files import Files, base_name, literal_path
 
 Parts = Mapping[str, list[str]]
 
 # A partitioned table has one part per day, named yyyy-MM-dd. Any other has only this one.
 WHOLE = ""
 _WRITE_PREFIX = "write_id="
+_WRITE_TIME = "%Y%m%dT%H%M%S"
 
 
 class MissingTableError(LookupError):
@@ -117,7 +119,7 @@ class Table:
         reader = spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self._data)
-        return reader.parquet(*folders).select(self.schema.names)
+        return reader.parquet(*map(literal_path, folders)).select(self.schema.names)
 
     def has_seen(self, part: str, stamp: int) -> bool:
         """Whether a write with this stamp or a later one was published."""
@@ -156,6 +158,16 @@ class Table:
         stamped = fresh._with(stamps={WHOLE: stamp})
         return self._publish(lambda latest: latest if latest.has_seen(WHOLE, stamp + 1) else stamped)
 
+    def rebuild_from(self, source: Table, rows: DataFrame, partition_by: str | None = None) -> Table:
+        """Replace all rows by ones derived from ``source``, unless a later version of it got in first."""
+        fresh = self._filled_with(rows, partition_by)._with(stamps={WHOLE: source.version})
+
+        def change(latest: Table) -> Table:
+            overtaken = source.version < (latest.stamp or 0) <= source.latest().version
+            return latest if overtaken else fresh
+
+        return self._publish(change)
+
     def replace_days(self, rows: DataFrame, stamps: Mapping[str, int]) -> Table:
         """Replace each day in ``stamps`` that has not seen its stamp. A day without rows goes."""
         written = self._write(rows, self.partition_by)
@@ -174,6 +186,8 @@ class Table:
     def drop_days_before(self, first_kept: str) -> Table:
         """Remove whole days. No row is read or written."""
         self._require()
+        if self.partition_by is None:
+            raise ValueError(f"The table {self.name} is not partitioned.")
         return self._publish(
             lambda latest: latest._changed({day: [] for day in latest.parts if day < first_kept})
         )
@@ -230,14 +244,22 @@ class Table:
             table = table._claim(table._filled_with(table.read(), column)) or table.latest()
         return table
 
-    def retired_folders(self, keep_versions: int = 1) -> list[str]:
-        """The table's own folders that only versions before the newest ``keep_versions`` use."""
-        retired: set[str] = set()
-        for version in range(1, self.version + 1):
-            used = set(self.warehouse.table(self.name, version).folders())
-            is_kept = version > self.version - max(keep_versions, 1)
-            retired = retired - used if is_kept else retired | used
-        return sorted(folder for folder in retired if folder.startswith(f"{self._data}/"))
+    def unused_folders(self, keep_versions: int, written_before: datetime) -> list[str]:
+        """The folders that none of the newest versions uses: replaced data and abandoned writes.
+
+        Folders begun after ``written_before`` (UTC) are left out, as their job may be running.
+        """
+        kept = range(max(self.version - max(keep_versions, 1), 0) + 1, self.version + 1)
+        used = {f for version in kept for f in self.warehouse.table(self.name, version).folders()}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        files, limit = self.warehouse.files, f"{_WRITE_PREFIX}{written_before:{_WRITE_TIME}}"
+        return [
+            folder
+            for write in files.entries(self._data)
+            if base_name(write) < limit
+            for folder in (files.entries(write) if write in partly_used else [write])
+            if folder not in used
+        ]
 
     @property
     def _data(self) -> str:
@@ -260,7 +282,7 @@ class Table:
 
     def _write(self, rows: DataFrame, column: str | None, clustered: bool = False) -> Parts:
         """Write rows to a folder that no version uses yet."""
-        folder = f"{_WRITE_PREFIX}w{uuid.uuid4().hex[:16]}"
+        folder = f"{_WRITE_PREFIX}{datetime.now(UTC):{_WRITE_TIME}}-{uuid.uuid4().hex[:12]}"
         location = f"{self._data}/{folder}"
         if column is None:
             rows.write.parquet(location)

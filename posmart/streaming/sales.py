@@ -92,4 +92,4 @@ def _card_totals(warehouse: Warehouse) -> Table:
     staging, cards = warehouse.table(tables.STAGED_SALES), warehouse.table(tables.CARD_TOTALS)
     if cards.stamp == staging.version:
         return cards
-    return cards.replace(staging.read().groupBy("member").agg(*line_totals()), stamp=staging.version)
+    return cards.rebuild_from(staging, staging.read().groupBy("member").agg(*line_totals()))

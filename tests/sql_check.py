@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from posmart.queries.statements import with_shared
 from posmart.sources.extract import SCHEMAS
 
 
@@ -19,8 +22,11 @@ def run_sql(statement: str, extract_folder: str, **tables: pa.Table) -> pa.Table
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, extract_folder: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(statement, extract_folder))
+def rows_of(statement: str, extract_folder: str, result: DataFrame | None = None) -> list[SimpleNamespace]:
+    """The rows of a statement that may read the shared definitions, and a query's ``result``."""
+    tables = {} if result is None else {"result": result.toArrow()}
+    rows = run_sql(with_shared(statement), extract_folder, **tables).to_pylist()
+    return [SimpleNamespace(**row) for row in rows]
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
