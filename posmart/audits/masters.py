@@ -6,10 +6,8 @@ Sales are totalled per code before they meet a master, so a hot code weighs one
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import mul
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posmart.functions.money import times
@@ -23,7 +21,7 @@ from posmart.sources.feeds import OFFICES, PRODUCTS, Feed
 def repeated_codes(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The codes that one delivery lists more than once, and the columns in which they disagree."""
 
-    def name_if_differing(column: str):
+    def name_if_differing(column: str) -> Column:
         some_null = F.count(column).between(1, F.count("*") - 1)
         return F.when(some_null | (F.min(column) != F.max(column)), column)
 
@@ -91,16 +89,21 @@ def orphan_codes(staged: DataFrame, masters: Mapping[Feed, DataFrame]) -> DataFr
 
 def wide_fanout(lines: DataFrame, masters: Mapping[Feed, DataFrame]) -> DataFrame:
     """How far repeated snapshot codes inflate the wide table each month, without building it."""
-    pointers = {OFFICES: "office", **PRODUCT_CODES}
-    counted = lookup(lines, masters[PRODUCTS].select("jan_code", *PRODUCT_CODES.values()), "jan_code")
-    for feed, column in pointers.items():
-        copies = masters[feed].groupBy(F.col(feed.key).alias(column)).count().where("count > 1")
-        counted = lookup(counted, copies.toDF(column, f"{column}_copies"), column)
-    factors = [F.coalesce(f"{column}_copies", F.lit(1)) for column in pointers.values()]
+
+    def multiplied(rows: DataFrame, feed: Feed, column: str) -> DataFrame:
+        listings = masters[feed].groupBy(F.col(feed.key).alias(column)).count()
+        factor = F.coalesce("count", F.lit(1))
+        return lookup(rows, listings, column).withColumn("copies", copies * factor).drop("count")
+
     copies, count = F.col("copies"), F.col("line_count")
+    by_store = multiplied(lines.withColumn("copies", F.lit(1)), OFFICES, "office")
+    monthly = by_store.groupBy(sale_month(), "jan_code", copies).agg(*line_totals())
+    counted = monthly.join(masters[PRODUCTS], "jan_code", "left")
+    for feed, column in PRODUCT_CODES.items():
+        counted = multiplied(counted, feed, column)
     return (
-        counted.groupBy(sale_month(), reduce(mul, factors).alias("copies"))
-        .agg(*line_totals())
+        counted.groupBy("sale_month", copies)
+        .agg(*sums("line_count", "amount"))
         .groupBy("sale_month")
         .agg(
             F.sum(count).alias("fact_lines"),

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posmart.functions.money import times
 from posmart.operators.identity import restate
-from posmart.operators.joins import compare_bags, union_all
-from posmart.operators.sales import fact_rows
+from posmart.operators.joins import union_all
+from posmart.operators.sales import is_readable, sale_instant, sums
 from posmart.session import small_frame
+from posmart.sources.feeds import SALES
 
 
 def table_sizes(tables: Mapping[str, DataFrame], keys: Mapping[str, str] | None = None) -> DataFrame:
@@ -66,17 +67,8 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def fact_differences(backup: DataFrame, fact: DataFrame) -> DataFrame:
     """The UTC days on which two facts differ as bags of lines, with each side's surplus."""
-    surplus = F.col("new_copies") - F.col("old_copies")
-    return (
-        compare_bags(backup.drop("purchase_time"), fact.drop("purchase_time"))
-        .where(surplus != 0)
-        .groupBy("purchase_date")
-        .agg(
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_backup"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("only_in_fact"),
-            F.sum(times(F.col("amount"), surplus)).alias("amount_change"),
-        )
-    )
+    signed = backup.withColumn("sign", F.lit(-1)).unionByName(fact.withColumn("sign", F.lit(1)))
+    return _surplus_by_day(signed.drop("purchase_time"), F.col("purchase_date"))
 
 
 def refresh_differences(staged: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -86,8 +78,27 @@ def refresh_differences(staged: DataFrame, id_map: DataFrame) -> DataFrame:
     the shuffle. Only the newest delivery and the restated lines are compared.
     """
     newest = staged.agg(F.max("delivery_date")).first()[0]
-    is_new = F.col("delivery_date") == F.lit(newest)
-    restated = restate(staged.withColumn("staged_member", F.col("member")), id_map)
-    changed = restated.where(is_new | (F.col("member") != F.col("staged_member")))
-    before = changed.where(~is_new).withColumn("member", F.col("staged_member"))
-    return fact_differences(fact_rows(before), fact_rows(changed))
+    before = F.struct(F.col("staged_member").alias("member"), F.lit(-1).alias("sign"))
+    after = F.struct("member", F.lit(1).alias("sign"))
+    sides = F.when(F.col("delivery_date") == F.lit(newest), F.array(after)).when(
+        F.col("member") != F.col("staged_member"), F.array(before, after)
+    )
+    restated = restate(staged.where(is_readable()).withColumn("staged_member", F.col("member")), id_map)
+    signed = restated.select(*(name for name in SALES.columns if name != "member"), F.inline(sides))
+    return _surplus_by_day(signed, sale_instant().cast("date"))
+
+
+def _surplus_by_day(signed_lines: DataFrame, utc_day: Column) -> DataFrame:
+    """Net out lines whose ``sign`` is -1 in the backup and 1 in the fact."""
+    surplus = F.col("sign")
+    return (
+        signed_lines.groupBy(signed_lines.drop("sign").columns)
+        .agg(*sums("sign"))
+        .where(surplus != 0)
+        .groupBy(utc_day.alias("purchase_date"))
+        .agg(
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_backup"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("only_in_fact"),
+            F.sum(times(F.col("amount"), surplus)).alias("amount_change"),
+        )
+    )

@@ -2,6 +2,9 @@
 
 Fields are separated by commas. A field that starts with a single quote runs to the closing one
 and may hold commas, line breaks and doubled quotes. An empty field is null.
+
+What is applied to each field is built as SQL text: the feeds have some seventy fields, and as
+Column objects their expressions take seconds just to put together.
 """
 
 from __future__ import annotations
@@ -32,11 +35,11 @@ def split_record(text: Column) -> Column:
     return F.when(text.contains(QUOTE), written).otherwise(F.split(text, ","))
 
 
-def unquote(field: Column) -> Column:
+def unquote_sql(field: str) -> str:
     """The value of a field from :func:`split_record`."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit("''"), F.lit(QUOTE))
-    quoted = field.startswith(QUOTE) & field.endswith(QUOTE)
-    return F.when(field.isin("", "''"), None).when(quoted, inner).otherwise(field)
+    return f"""CASE WHEN {field} IN ("", "''") THEN NULL
+        WHEN {field} LIKE "'%'" THEN replace(substr({field}, 2, length({field}) - 2), "''", "'")
+        ELSE {field} END"""
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -44,11 +47,11 @@ def ends_inside_quotes(line: Column) -> Column:
     return F.when(line.rlike(_WHOLE_RECORD), False).when(line.rlike(_OPEN_RECORD), True)
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
+def parse_field_sql(text: str, data_type: DataType) -> str:
     """A field's text as its column's type, or null if it does not fit."""
     if isinstance(data_type, LongType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+        return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS bigint), NULL)"
     if isinstance(data_type, DecimalType):
-        number = F.when(text.rlike(_ZERO), "0").otherwise(text)
-        return F.when(text.rlike(_DECIMAL), number.try_cast(data_type))
+        number = f"if({text} RLIKE r'{_ZERO}', '0', {text})"
+        return f"if({text} RLIKE r'{_DECIMAL}', try_cast({number} AS {data_type.simpleString()}), NULL)"
     return text

@@ -19,8 +19,10 @@ def or_zero(amount: Column | str) -> Column:
 
 def times(amount: Column, count: Column | int) -> Column:
     """An amount times a whole number, with all nine decimal places."""
+    count = F.lit(count)
     whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
-    return ((whole * count).cast("decimal(28,0)") + amount % 1 * count).cast(MONEY)
+    in_two_parts = ((whole * count).cast("decimal(28,0)") + amount % 1 * count).cast(MONEY)
+    return F.when(count == 1, amount).when(count == -1, -amount).otherwise(in_two_parts)
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posmart.operators.identity import restate
 from posmart.operators.sales import has_card, sold_between
 from posmart.session import materialize
 
@@ -17,7 +18,7 @@ _UNINFORMED = 0.5
 
 
 def lapse_scores(
-    lines: DataFrame, cutoff: date, horizon_days: int = 91, active_days: int = 366
+    lines: DataFrame, id_map: DataFrame, cutoff: date, horizon_days: int = 91, active_days: int = 366
 ) -> DataFrame:
     """Score everyone who bought in the ``active_days`` up to the cutoff.
 
@@ -26,7 +27,10 @@ def lapse_scores(
     horizon earlier, whose outcome is known by the cutoff, so no later sale affects a score.
     """
     earlier = cutoff - timedelta(horizon_days)
-    pictures = materialize(_pictures(lines, [earlier, cutoff], horizon_days, active_days), "lapse")
+    span = sold_between(earlier - timedelta(active_days), cutoff + timedelta(horizon_days))
+    card_days = lines.where(span).select("member", "sale_date").distinct()
+    visits = restate(card_days, id_map).where(has_card()).distinct()
+    pictures = materialize(_pictures(visits, [earlier, cutoff], horizon_days, active_days), "lapse")
     pictures = pictures.withColumn("features", array_to_vector("features"))
     training = pictures.where(F.col("cutoff") == earlier).withColumn("label", F.col("lapsed").cast("int"))
     scored = pictures.where(F.col("cutoff") == cutoff)
@@ -38,9 +42,8 @@ def lapse_scores(
     return scored.select("member", "recency_days", "lapsed", probability.alias("lapse_probability"))
 
 
-def _pictures(lines: DataFrame, cutoffs: list[date], horizon_days: int, active_days: int) -> DataFrame:
+def _pictures(visit_days: DataFrame, cutoffs: list[date], horizon_days: int, active_days: int) -> DataFrame:
     """Each active member's habits up to each cutoff, and whether they lapsed after it."""
-    span = sold_between(min(cutoffs) - timedelta(active_days), max(cutoffs) + timedelta(horizon_days))
     age = F.datediff("cutoff", "sale_date")
     past_age = F.when(age >= 0, age)
     recency, tenure, visits = F.min(past_age), F.max(past_age), F.count(past_age)
@@ -48,10 +51,7 @@ def _pictures(lines: DataFrame, cutoffs: list[date], horizon_days: int, active_d
     missed_visits = recency * visits / (tenure - recency + horizon_days)
     habits = [F.log1p(value) for value in (recency, tenure, visits, recent_visits, missed_visits)]
     return (
-        lines.where(has_card() & span)
-        .select("member", "sale_date")
-        .distinct()
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        visit_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .where(age.between(-horizon_days, active_days - 1))
         .groupBy("member", "cutoff")
         .agg(

@@ -35,13 +35,14 @@ def offers(
         .groupBy("member", "jan_code")
         .agg((1 + F.log(F.count("*"))).alias("weight"))
     )
-    purchases = materialize(purchases, "purchases")
-    at_random = purchases.withColumn("group", F.pmod(F.xxhash64("member"), F.lit(groups)))
-    shares = _group_shares(at_random, groups)
+    # Stored by card holder, so that every pass sums a card holder's purchases before its shuffle.
+    purchases = materialize(purchases.hint("rebalance", "member"), "purchases")
+    grouped = purchases.withColumn("group", F.pmod(F.xxhash64("member"), F.lit(groups)))
     for _ in range(passes):
-        shares = _group_shares(purchases.join(_assign(purchases, shares, groups), "member"), groups)
-    members = _assign(purchases, shares, groups)
-    return _best_not_bought(members, _rank_products(shares), purchases, count)
+        shares = _group_shares(grouped, groups)
+        members = materialize(_assign(purchases, shares, groups), "taste-members")
+        grouped = purchases.join(members, "member")
+    return _best_not_bought(members, _rank_products(shares), grouped, count)
 
 
 def _group_shares(grouped_purchases: DataFrame, groups: int) -> DataFrame:
@@ -81,17 +82,25 @@ def _rank_products(shares: DataFrame) -> DataFrame:
     scores = shares.select("jan_code", F.posexplode("shares").alias("group", "score"))
     counted = with_preceding(scores, ["group", F.desc("score"), "jan_code"], sums={"ahead": F.lit(1)})
     in_earlier_groups = F.col("group").cast("long") * shares.count()
-    return counted.withColumn("place", F.coalesce("ahead", F.lit(0)) - in_earlier_groups + 1)
+    place = F.coalesce("ahead", F.lit(0)) - in_earlier_groups + 1
+    return materialize(counted.withColumn("place", place).drop("ahead"), "taste-ranks")
 
 
 def _best_not_bought(members: DataFrame, ranks: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    """Who has bought n products finds ``count`` others within the first n + ``count`` places."""
-    places = F.explode(F.sequence(F.lit(1), F.col("bought") + count))
+    """Who has bought n products finds ``count`` others within the first n + ``count`` places.
+
+    If only m of their products lie that high, the first m + ``count`` places are enough.
+    """
+    near_top = ranks.where(F.col("place") <= (members.agg(F.max("bought")).first()[0] or 0) + count)
+    taken = purchases.join(near_top, ["group", "jan_code"]).where(F.col("place") <= F.col("bought") + count)
+    taken = materialize(taken.select("member", "place"), "taken-places")
+    places = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(0)) + count))
     return (
-        members.withColumn("place", places)
-        .join(ranks, ["group", "place"])
-        .join(purchases, ["member", "jan_code"], "anti")
+        members.join(taken.groupBy("member").count(), "member", "left")
+        .withColumn("place", places)
+        .join(taken, ["member", "place"], "anti")
         .withColumn("offer_rank", F.row_number().over(Window.partitionBy("member").orderBy("place")))
         .where(F.col("offer_rank") <= count)
+        .join(near_top, ["group", "place"])
         .select("member", "offer_rank", "jan_code", "score")
     )

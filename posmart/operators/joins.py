@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, code: str, how: str = "left") -> DataFrame:
-    """Join rows, of which any share may hold one text ``code``, to a table keyed by that code.
+    """Join rows, of which any share may hold one ``code``, to a table keyed by that code.
 
     Spark broadcasts the table if it is small and otherwise splits the hot partitions of ``rows``.
     It splits only where both sides come straight from a shuffle, which a table that was just
     grouped by the code would not. Recomputing the code makes the planner give it one.
     """
-    return rows.join(table.withColumn(code, F.concat(code, F.lit(""))), code, how)
+    return rows.join(table.withColumn(code, F.greatest(code, code)), code, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

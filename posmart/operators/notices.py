@@ -38,8 +38,8 @@ def audit_notices(notices: DataFrame) -> DataFrame:
                 "folder_ok": name.startswith(FOLDER),
                 "format_ok": F.regexp_extract(name, r"(?s)\.(.*)", 1) == EXTENSION,
                 "delivery_date": F.when(feed.isNotNull(), day),
-                "target_table": per_feed(feed, lambda spec: spec.table),
-                "budget": per_feed(feed, lambda spec: spec.budget),
+                "target_table": per_feed(lambda spec: f"'{spec.table}'"),
+                "budget": per_feed(lambda spec: spec.budget),
             }
         )
     )
@@ -50,13 +50,10 @@ def notices_of(notices: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     return notices.where(_feed(F.col("name")).isin([feed.name for feed in feeds]))
 
 
-def per_feed(feed: Column, value: Callable[[Feed], object]) -> Column:
-    """The constant or expression that ``value`` gives for the feed that a row names."""
-    first, *others = FEEDS.values()
-    cases = F.when(feed == first.name, value(first))
-    for spec in others:
-        cases = cases.when(feed == spec.name, value(spec))
-    return cases
+def per_feed(sql: Callable[[Feed], object], feeds: Iterable[Feed] = FEEDS.values()) -> Column:
+    """The value of the SQL that ``sql`` gives for the feed named in a row's ``feed`` column."""
+    cases = " ".join(f"WHEN '{feed.name}' THEN {sql(feed)}" for feed in feeds)
+    return F.expr(f"CASE feed {cases} END")
 
 
 def _stem(name: Column) -> Column:

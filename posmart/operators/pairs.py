@@ -17,10 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from posmart.operators.itemsets import items_after_position
 from posmart.operators.joins import lookup
 from posmart.session import materialize
 
-BLOCK_SIZE = 256
+# The most rows of an ordinary basket, and about the most items of a block.
+BLOCK_SIZE = 1024
 
 
 def frequent_pairs(
@@ -31,54 +33,56 @@ def frequent_pairs(
     A pair has ``item_a`` before ``item_b``, ``pair_count``, and each item's own number of baskets
     as ``count_a`` and ``count_b``. Repeated rows do not matter.
     """
-    basket = list(basket)
-    items = materialize(rows.select(*basket, "item").distinct(), "basket-items")
-    sizes = materialize(items.groupBy(basket).agg(F.count("*").alias("size")), "basket-sizes")
-    is_large = F.col("size") > block_size
-    basket_count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    basket, is_large = list(basket), F.col("count") > block_size
+    # One pass names the large baskets, and counts all the others together under a null name.
+    name_if_large = F.when(is_large, F.struct(basket)).alias("basket")
+    census = rows.groupBy(basket).count().select(name_if_large).groupBy("basket").count()
+    census = materialize(census, "basket-census")
+    basket_count, large_count = census.agg(F.sum("count"), F.count("basket")).first()
+    large = census.dropna().select("basket.*")
+
+    small = rows.join(large, basket, "anti").groupBy(basket).agg(F.collect_set("item").alias("items"))
+    small = materialize(small.select(F.sort_array("items").alias("items")), "small-baskets")
+    held, pairs = small.select(F.explode("items").alias("item")), _pairs_within_rows(small)
     if large_count:
-        large = materialize(sizes.where(is_large), "large-baskets")
-        pairs = _count_with_large_baskets(items, large, basket, min_baskets, block_size)
+        in_large = rows.join(large, basket, "semi").select(F.struct(basket).alias("basket"), "item")
+        in_large = materialize(in_large.distinct(), "large-baskets")
+        held = held.unionByName(in_large.select("item"))
+        counted = _count_with_large_baskets(pairs, in_large, min_baskets, block_size)
     else:
-        pairs = _count(_pairs_in_small_baskets(items, basket))
-    counts = items.groupBy("item").count()
-    pairs = pairs.where(F.col("pair_count") >= min_baskets)
+        counted = _count(pairs)
+
+    frequent, singles = counted.where(F.col("pair_count") >= min_baskets), held.groupBy("item").count()
     for side in "ab":
-        pairs = lookup(pairs, counts.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
-    return pairs, basket_count
+        frequent = lookup(frequent, singles.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
+    return frequent, basket_count or 0
 
 
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("pair_count"))
 
 
-def _pairs_in_small_baskets(items: DataFrame, basket: list[str]) -> DataFrame:
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    return (
-        items.groupBy(basket)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("position", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"))
-    )
+def _pairs_within_rows(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("items", F.posexplode("items").alias("position", "item_a"))
+    return firsts.select("item_a", F.explode(items_after_position()).alias("item_b"))
 
 
 def _count_with_large_baskets(
-    items: DataFrame, large: DataFrame, basket: list[str], min_baskets: int, block_size: int
+    small_pairs: DataFrame, in_large: DataFrame, min_baskets: int, block_size: int
 ) -> DataFrame:
-    in_large = items.join(large, basket).select(F.struct(basket).alias("basket"), "size", "item")
+    sized = lookup(in_large, in_large.groupBy("basket").agg(F.count("*").alias("size")), "basket")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     rests = (
-        in_large.withColumn("place", F.row_number().over(largest_first))
+        sized.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .groupBy("item")
         .agg(F.collect_list("basket").alias("rests"))
     )
     rests = materialize(rests, "resting-places")
     is_resting = F.coalesce(F.array_contains("rests", F.col("basket")), F.lit(False))
-    flagged = lookup(in_large, rests, "item").withColumn("resting", is_resting)
+    flagged = lookup(sized, rests, "item").withColumn("resting", is_resting)
 
-    small = _pairs_in_small_baskets(items.join(large, basket, "anti"), basket)
-    pairs = _count(small.unionByName(_pairs_in_blocks(flagged, block_size)))
+    pairs = _count(small_pairs.unionByName(_pairs_in_blocks(flagged, block_size)))
     for side in "ab":
         pairs = lookup(pairs, rests.toDF(f"item_{side}", f"rests_{side}"), f"item_{side}")
     skipped = F.coalesce(F.array_size(F.array_intersect("rests_a", "rests_b")), F.lit(0))

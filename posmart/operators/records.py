@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posmart.functions.csv_fields import split_record, unquote
+from posmart.functions.csv_fields import split_record, unquote_sql
+from posmart.operators.joins import lookup
 from posmart.operators.notices import audit_notices, notices_of, per_feed
-from posmart.operators.validation import first_fault, good_records, tally_records
+from posmart.operators.validation import first_fault_sql, good_records, tally_records
 from posmart.session import materialize
-from posmart.sources.feeds import MAX_FEED_WIDTH, Feed
+from posmart.sources.feeds import FEEDS, MAX_FEED_WIDTH, Feed
 
 FIELD_COLUMNS = [f"field_{position}" for position in range(1, MAX_FEED_WIDTH + 1)]
 
 
-def record_fields(notices: DataFrame, records: DataFrame) -> DataFrame:
-    """The records of finished uploads of known feeds, split into ``field_1`` and onwards.
+def record_fields(
+    notices: DataFrame, records: DataFrame, feeds: Collection[Feed] = FEEDS.values()
+) -> DataFrame:
+    """The records of the feeds' finished uploads, split into ``field_1`` and onwards.
 
     ``field_count`` is the number of fields written, and ``shape`` says whether that is ``short``,
     ``exact`` or ``long`` for the feed. Fields beyond the feed's columns are null.
     """
     width, count = F.col("width"), F.size("written")
-    routes = (
-        audit_notices(notices)
-        .where(F.col("feed").isNotNull())
-        .select("arrival_id", "feed", "budget")
-        .withColumn("width", per_feed(F.col("feed"), lambda feed: len(feed.fields)))
+    routes = audit_notices(notices_of(notices, feeds)).select(
+        "arrival_id", "feed", "budget", per_feed(lambda feed: len(feed.fields)).alias("width")
     )
     fields = {
-        name: F.when(width > index, unquote(F.get("written", index)))
+        name: F.expr(f"if(width > {index}, {unquote_sql(f'get(written, {index})')}, NULL)")
         for index, name in enumerate(FIELD_COLUMNS)
     }
     shape = F.when(count < width, "short").when(count == width, "exact").otherwise("long")
@@ -44,12 +46,12 @@ def rejected_records(notices: DataFrame, records: DataFrame) -> DataFrame:
     """Every bad record with its first fault, and whether its file is over the feed's budget."""
     # A filter on the fault would be pushed below the split, repeating it for every field.
     fault_if_any = F.explode(F.when(F.col("fault").isNotNull(), F.array("fault")))
-    faulty = _with_fault(notices, records).select(
+    faulty = _with_fault(notices, records, FEEDS.values()).select(
         "record_id", "arrival_id", "feed", "budget", "record_text", fault_if_any.alias("fault")
     )
     bad = materialize(faulty, "bad-records")
     counts = bad.groupBy("arrival_id").agg(F.count("*").alias("bad_count"))
-    return bad.join(counts, "arrival_id").select(
+    return lookup(bad, counts, "arrival_id").select(
         "record_id",
         "arrival_id",
         "feed",
@@ -60,15 +62,16 @@ def rejected_records(notices: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(notices: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per upload of a known feed: its counts, its budget and whether it ``passes``."""
-    flagged = _with_fault(notices, records).withColumn("bad", F.col("fault").isNotNull())
-    undated = per_feed(F.col("feed"), lambda feed: feed.daily) & F.col("delivery_date").isNull()
+def file_verdicts(
+    notices: DataFrame, records: DataFrame, feeds: Collection[Feed] = FEEDS.values()
+) -> DataFrame:
+    """One row per upload of the feeds: its counts, its budget and whether it ``passes``."""
+    flagged = _with_fault(notices, records, feeds).withColumn("bad", F.col("fault").isNotNull())
+    undated = per_feed(lambda feed: feed.daily) & F.col("delivery_date").isNull()
     return (
-        audit_notices(notices)
-        .where(F.col("feed").isNotNull())
+        audit_notices(notices_of(notices, feeds))
         .select("arrival_id", "feed", "delivery_date", "budget")
-        .join(tally_records(flagged), "arrival_id", "left")
+        .join(tally_records(flagged, "arrival_id"), "arrival_id", "left")
         .fillna(0, ["record_count", "bad_count"])
         .withColumn("passes", (F.col("bad_count") <= F.col("budget")) & ~undated)
     )
@@ -77,11 +80,11 @@ def file_verdicts(notices: DataFrame, records: DataFrame) -> DataFrame:
 def typed_records(notices: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
     """The good records of one feed: ``arrival_id`` and the feed's typed columns."""
     named = [F.col(field).alias(name) for field, name in zip(FIELD_COLUMNS, feed.columns)]
-    fields = record_fields(notices_of(notices, [feed]), records)
+    fields = record_fields(notices, records, [feed])
     # Passing through a generator keeps the validity filter from repeating the split.
     return good_records(fields.select("arrival_id", F.inline(F.array(F.struct(named)))), feed)
 
 
-def _with_fault(notices: DataFrame, records: DataFrame) -> DataFrame:
-    fault = per_feed(F.col("feed"), lambda feed: first_fault(feed, FIELD_COLUMNS))
-    return record_fields(notices, records).withColumn("fault", fault)
+def _with_fault(notices: DataFrame, records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
+    fault = per_feed(lambda feed: first_fault_sql(feed, FIELD_COLUMNS), feeds)
+    return record_fields(notices, records, feeds).withColumn("fault", fault)

@@ -1,48 +1,43 @@
-"""Checking records against their feed: required fields, number types and bad-record budgets."""
+"""Checking records against their feed: required fields and number types."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from posmart.functions.csv_fields import parse_field
+from posmart.functions.csv_fields import parse_field_sql
 from posmart.sources.feeds import Feed
 
 MISSING = "missing"
 BAD_NUMBER = "bad_number"
 
 
-def is_bad(feed: Feed) -> Column:
-    """Whether a record, held as text under the feed's column names, has any fault."""
-    return reduce(or_, (test for _, _, test in _faults(feed, feed.columns)))
+def first_fault_sql(feed: Feed, texts: Sequence[str]) -> str:
+    """``column:reason`` for the first fault of a record held in ``texts``; null without one."""
+    cases = []
+    for field, text in zip(feed.fields, texts):
+        if not field.nullable:
+            cases.append(f"WHEN {text} IS NULL THEN '{field.name}:{MISSING}'")
+        if not isinstance(field.dataType, StringType):
+            unfit = f"{text} IS NOT NULL AND {parse_field_sql(text, field.dataType)} IS NULL"
+            cases.append(f"WHEN {unfit} THEN '{field.name}:{BAD_NUMBER}'")
+    return f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS string)"
 
 
-def first_fault(feed: Feed, texts: Sequence[str]) -> Column:
-    """``column:reason`` for the first fault in the text columns ``texts``; null without one."""
-    return F.coalesce(*(F.when(test, f"{name}:{why}") for name, why, test in _faults(feed, texts)))
+def is_bad(feed: Feed) -> Column:
+    """Whether a record, held as text under the feed's column names, has any fault."""
+    return F.expr(f"{first_fault_sql(feed, feed.columns)} IS NOT NULL")
 
 
 def good_records(fields: DataFrame, feed: Feed) -> DataFrame:
     """The records without a fault, with the feed's types. Other columns pass through."""
-    typed = {field.name: parse_field(F.col(field.name), field.dataType) for field in feed.fields}
+    typed = {field.name: F.expr(parse_field_sql(field.name, field.dataType)) for field in feed.fields}
     return fields.where(~is_bad(feed)).withColumns(typed)
 
 
-def tally_records(checked: DataFrame) -> DataFrame:
-    """``record_count`` and ``bad_count`` per upload, from records flagged as ``bad`` or not."""
-    return checked.groupBy("arrival_id").agg(
-        F.count("*").alias("record_count"), F.count_if("bad").alias("bad_count")
-    )
-
-
-def _faults(feed: Feed, texts: Sequence[str]) -> Iterator[tuple[str, str, Column]]:
-    for field, text in zip(feed.fields, map(F.col, texts)):
-        yield field.name, MISSING, F.lit(False) if field.nullable else text.isNull()
-        if not isinstance(field.dataType, StringType):
-            unfit = text.isNotNull() & parse_field(text, field.dataType).isNull()
-            yield field.name, BAD_NUMBER, unfit
+def tally_records(checked: DataFrame, file: str) -> DataFrame:
+    """``record_count`` and ``bad_count`` per ``file``, from records flagged as ``bad`` or not."""
+    return checked.groupBy(file).agg(F.count("*").alias("record_count"), F.count_if("bad").alias("bad_count"))

@@ -23,6 +23,10 @@ from posmart.sources.warehouse import Table, Warehouse
 
 FACT_DAY = "purchase_date"
 
+# Nearly all of a delivery was sold on two UTC days. From this size on, each task's share of it
+# makes files of a useful size as it is, and the rebuild does without a shuffle.
+LARGE_DELIVERY_BYTES = 1 << 30
+
 
 def rebuild_fact(warehouse: Warehouse) -> Table:
     """Replace the fact from staging, and set the unreadable lines aside in their own table."""
@@ -85,13 +89,14 @@ def rebuild_wide(warehouse: Warehouse, fact: DataFrame | None = None) -> Table:
     tables = MASTER_TABLES | {feed: feed.table for feed in SNAPSHOT_FEEDS}
     masters = {feed: warehouse.read(table) for feed, table in tables.items()}
     wide = widen(warehouse.read(FACT) if fact is None else fact, masters)
-    return warehouse.table(WIDE).replace(wide, FACT_DAY)
+    return warehouse.table(WIDE).replace(wide, FACT_DAY, clustered=True)
 
 
 def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> Table:
     fact, set_aside = staging.warehouse.table(FACT), staging.warehouse.table(UNREADABLE_SALES)
+    unshuffled = staging.typical_day_bytes() >= LARGE_DELIVERY_BYTES
     writes = [
-        partial(fact.rebuild_from, staging, sales.fact_rows(staged), FACT_DAY),
+        partial(fact.rebuild_from, staging, sales.fact_rows(staged), FACT_DAY, clustered=unshuffled),
         partial(set_aside.rebuild_from, staging, unreadable.hint("rebalance")),
     ]
     return run_together(staged.sparkSession, writes)[0]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -118,9 +118,11 @@ def by_feed(uploads: Iterable[Upload]) -> dict[Feed, list[Upload]]:
     return dict(groups)
 
 
-def read_good_records(spark: SparkSession, feed: Feed, uploads: Iterable[Upload]) -> DataFrame:
-    """The typed good records of some uploads of one feed, each with its ``arrival_id``."""
-    return good_records(_fields(spark, feed, uploads), feed)
+def read_good_records(spark: SparkSession, feed: Feed, uploads: Sequence[Upload]) -> DataFrame:
+    """The typed good records of uploads of one feed, with ``arrival_id`` and ``delivery_date``."""
+    owners = [(file, upload.arrival_id, upload.day) for upload in uploads for file in upload.files]
+    origins = small_frame(spark, owners, "file string, arrival_id bigint, delivery_date date")
+    return good_records(_fields(spark, feed, uploads), feed).join(origins, "file").drop("file")
 
 
 def _from_notice(notice: Row) -> Upload:
@@ -153,16 +155,18 @@ def _count_records(spark: SparkSession, uploads: list[Upload]) -> None:
     if not uploads:
         return
     checked = union_all(
-        _fields(spark, feed, files).select("arrival_id", is_bad(feed).alias("bad"))
-        for feed, files in by_feed(uploads).items()
+        _fields(spark, feed, of_feed).select("file", is_bad(feed).alias("bad"))
+        for feed, of_feed in by_feed(uploads).items()
     )
-    counts = {arrival_id: rest for arrival_id, *rest in tally_records(checked).collect()}
+    tallies = {tally.file: tally for tally in tally_records(checked, "file").collect()}
     for upload in uploads:
-        upload.record_count, upload.bad_count = counts.get(upload.arrival_id, (0, 0))
+        own = [tallies[file] for file in upload.files if file in tallies]
+        upload.record_count = sum(tally.record_count for tally in own)
+        upload.bad_count = sum(tally.bad_count for tally in own)
 
 
 def _fields(spark: SparkSession, feed: Feed, uploads: Iterable[Upload]) -> DataFrame:
-    return read_fields(spark, feed, {upload.arrival_id: upload.files for upload in uploads})
+    return read_fields(spark, feed, [file for upload in uploads for file in upload.files])
 
 
 def _store(warehouse: Warehouse, feed: Feed, uploads: list[Upload]) -> Table:
@@ -172,15 +176,12 @@ def _store(warehouse: Warehouse, feed: Feed, uploads: list[Upload]) -> Table:
     due = [upload for upload in newest if not table.has_seen(upload.part, upload.arrival_id)]
     if not due:
         return table
-    records = read_good_records(warehouse.spark, feed, due)
     if not feed.daily:
-        return table.replace(records.drop("arrival_id"), stamp=due[0].arrival_id)
-    days = [(upload.arrival_id, upload.day) for upload in due]
-    dates = small_frame(warehouse.spark, days, f"arrival_id bigint, {feed.partition_by} date")
-    return table.partitioned(feed.partition_by).replace_days(
-        records.join(dates, "arrival_id").drop("arrival_id"),
-        stamps={upload.part: upload.arrival_id for upload in due},
-    )
+        records = good_records(_fields(warehouse.spark, feed, due), feed)
+        return table.replace(records.select(feed.columns), stamp=due[0].arrival_id)
+    records = read_good_records(warehouse.spark, feed, due).select(feed.table_schema.names)
+    stamps = {upload.part: upload.arrival_id for upload in due}
+    return table.partitioned(feed.partition_by).replace_days(records, stamps)
 
 
 def _report_row(upload: Upload, table: Table | None) -> tuple:

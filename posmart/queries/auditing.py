@@ -9,7 +9,6 @@ from posmart.operators import records, runs
 from posmart.operators.id_graph import chain_ends
 from posmart.operators.joins import union_all
 from posmart.operators.masters import member_changes, product_versions
-from posmart.operators.notices import notices_of
 from posmart.queries.inputs import Inputs
 from posmart.session import materialize
 from posmart.sources.feeds import ID_CHANGES, MEMBERS, PRODUCTS, SALES, SNAPSHOT_FEEDS, Feed
@@ -81,7 +80,7 @@ def id_chain_ends(spark: SparkSession, extract_folder: str) -> DataFrame:
 def redelivery_diff(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The lines that each re-sent sales file added, removed and kept."""
     inputs = Inputs(spark, extract_folder)
-    verdicts = records.file_verdicts(notices_of(inputs.notices, [SALES]), inputs.records)
+    verdicts = records.file_verdicts(inputs.notices, inputs.records, [SALES])
     passing = materialize(verdicts.where("passes").select("arrival_id", "delivery_date"), "passing")
     lines = records.typed_records(inputs.notices, inputs.records, SALES)
     return deliveries.redelivery_changes(inputs.staged, passing, lines)

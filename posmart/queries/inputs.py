@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from posmart.operators.identity import restate, two_link_map
+from posmart.operators.identity import two_link_map
 from posmart.operators.masters import current_rows
 from posmart.operators.notices import notices_of
 from posmart.operators.sales import sale_lines
@@ -46,10 +46,6 @@ class Inputs(Extract):
         """The map that one refresh applies. It is stored, so that joins know its true size."""
         return materialize(two_link_map(self.id_changes), "id-map")
 
-    @cached_property
-    def restated_lines(self) -> DataFrame:
-        return restate(self.lines, self.id_map)
-
     @cached_property
     def products(self) -> DataFrame:
         return self.master(feeds.PRODUCTS)

@@ -25,7 +25,8 @@ def member_lapse_scores(
     spark: SparkSession, extract_folder: str, cutoff: date = MEMBER_CUTOFF
 ) -> DataFrame:
     """Each active card holder's probability of buying nothing in the next quarter."""
-    return lapse.lapse_scores(Inputs(spark, extract_folder).restated_lines, cutoff)
+    inputs = Inputs(spark, extract_folder)
+    return lapse.lapse_scores(inputs.lines, inputs.id_map, cutoff)
 
 
 def product_recommendations(

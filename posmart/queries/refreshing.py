@@ -12,6 +12,7 @@ from posmart.audits.tables import fact_differences, table_sizes
 from posmart.functions.money import MONEY, or_zero
 from posmart.operators import sales
 from posmart.operators.id_graph import settled_id_map
+from posmart.operators.identity import restate
 from posmart.operators.joins import lookup
 from posmart.operators.masters import current_rows
 from posmart.plans import fact, refresh
@@ -84,8 +85,8 @@ def sales_wide_build(spark: SparkSession, extract_folder: str) -> DataFrame:
         partial(warehouse.table(name).replace, inputs.master(feed))
         for feed, name in MASTER_TABLES.items()
     ]
-    *_, restated = run_together(spark, [*merges, lambda: inputs.restated_lines])
-    return fact.rebuild_wide(warehouse, sales.fact_rows(restated)).read()
+    *_, id_map = run_together(spark, [*merges, lambda: inputs.id_map])
+    return fact.rebuild_wide(warehouse, restate(sales.fact_rows(inputs.staged), id_map)).read()
 
 
 def daily_refresh(

@@ -72,20 +72,21 @@ def frequent_category_sets(spark: SparkSession, extract_folder: str) -> DataFram
 def member_demographic_cube(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Sales by sex, age band and store, with every subtotal."""
     inputs = Inputs(spark, extract_folder)
-    return members.demographic_cube(inputs.restated_lines, inputs.members)
+    return members.demographic_cube(inputs.lines, inputs.id_map, inputs.members)
 
 
 def member_rfm_scores(
     spark: SparkSession, extract_folder: str, clock: datetime = REFRESH_CLOCK
 ) -> DataFrame:
     """Each card holder's scores for recency, frequency and amount."""
-    return members.rfm_scores(Inputs(spark, extract_folder).restated_lines, japan_time(clock).date())
+    inputs = Inputs(spark, extract_folder)
+    return members.rfm_scores(inputs.lines, inputs.id_map, japan_time(clock).date())
 
 
 def member_cohort_retention(spark: SparkSession, extract_folder: str) -> DataFrame:
     """How many of each admission month's members still buy in each later month."""
     inputs = Inputs(spark, extract_folder)
-    return members.cohort_retention(inputs.restated_lines, inputs.members)
+    return members.cohort_retention(inputs.lines, inputs.id_map, inputs.members)
 
 
 def member_identity_groups(spark: SparkSession, extract_folder: str) -> DataFrame:
@@ -96,7 +97,8 @@ def member_identity_groups(spark: SparkSession, extract_folder: str) -> DataFram
 
 def product_trial_repeat(spark: SparkSession, extract_folder: str) -> DataFrame:
     """How many card holders tried each product, and how many came back for it."""
-    return members.trial_and_repeat(Inputs(spark, extract_folder).restated_lines)
+    inputs = Inputs(spark, extract_folder)
+    return members.trial_and_repeat(inputs.lines, inputs.id_map)
 
 
 def brand_switching(spark: SparkSession, extract_folder: str) -> DataFrame:

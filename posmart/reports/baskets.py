@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posmart.operators.itemsets import frequent_sets
 from posmart.operators.joins import lookup
 from posmart.operators.pairs import frequent_pairs
 from posmart.operators.sales import RECEIPT, is_purchase
@@ -35,18 +35,16 @@ def category_sets(
 
     However long a receipt is, its basket holds each category once.
     """
-    categories = products.select("jan_code", "item_code").dropna()
-    bought = lookup(lines.where(is_purchase()), categories, "jan_code", "inner")
-    baskets = bought.groupBy(*RECEIPT).agg(F.collect_set("item_code").alias("items"))
-    baskets = materialize(baskets.select("items"), "category-baskets")
-    total = baskets.count()
-    needed = max(min_baskets, -(-total // one_in))
-    # The miner takes a share and rounds up. Half a basket less keeps float error from mattering.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / max(total, 1), 1.0))
-    frequent = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
-    return frequent.select(
-        F.array_join(F.sort_array("items"), ",").alias("item_codes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        (F.col("freq") / total).alias("support"),
+    classified = products.select("jan_code", F.col("item_code").alias("name")).dropna()
+    numbered = classified.select("name").distinct().withColumn("item", F.monotonically_increasing_id())
+    names = materialize(numbered, "category-numbers")
+    bought = lookup(lines.where(is_purchase()), classified, "jan_code", "inner").join(names, "name")
+    baskets = bought.groupBy(*RECEIPT).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    baskets = materialize(baskets.groupBy("items").agg(F.count("*").alias("copies")), "category-baskets")
+    total = baskets.agg(F.sum("copies")).first()[0] or 0
+    return frequent_sets(baskets, names, max(min_baskets, -(-total // one_in))).select(
+        F.array_join(F.sort_array("names"), ",").alias("item_codes"),
+        F.size("names").alias("set_size"),
+        "basket_count",
+        (F.col("basket_count") / total).alias("support"),
     )

@@ -1,7 +1,7 @@
 """Reports on card holders.
 
-``lines`` are readable staged lines with their ``sale_date``. Pass them through
-:func:`posmart.operators.identity.restate` first to follow a shopper across card changes.
+``lines`` are readable staged lines with their ``sale_date``. A report that takes an ``id_map``
+follows shoppers across card changes, and totals the lines per card before it restates them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from posmart.functions.clock import month_number
 from posmart.functions.money import MONEY, or_zero
 from posmart.operators.id_graph import identity_groups
+from posmart.operators.identity import restate
 from posmart.operators.joins import lookup
 from posmart.operators.ordered import with_preceding
 from posmart.operators.sales import has_card, is_purchase, line_totals, sold_between, sums
@@ -22,14 +23,14 @@ from posmart.session import materialize
 SCORE_LEVELS = 5
 
 
-def demographic_cube(lines: DataFrame, members: DataFrame) -> DataFrame:
+def demographic_cube(lines: DataFrame, id_map: DataFrame, members: DataFrame) -> DataFrame:
     """Sales by every subset of sex, age band and store. ``total_mask`` says which are summed over."""
     yearly = lines.groupBy("member", "office", F.year("sale_date").alias("year")).agg(*line_totals())
     people = members.select(F.col("member_code").alias("member"), "sex", "birthyear")
     year, born = F.col("year"), F.col("birthyear")
     age_band = F.when(born.between(year - 119, year), (F.floor((year - born) / 10) * 10).cast("int"))
     return (
-        yearly.join(people, "member", "left")
+        lookup(restate(yearly, id_map), people, "member")
         .withColumn("age_band", age_band)
         .cube("sex", "age_band", "office")
         .agg(
@@ -41,13 +42,15 @@ def demographic_cube(lines: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(lines: DataFrame, today: date) -> DataFrame:
+def rfm_scores(lines: DataFrame, id_map: DataFrame, today: date) -> DataFrame:
     """Score each card holder from 1 to 5 on recency, frequency and amount, up to ``today``.
 
     A score is one more than the number of whole fifths of the card holders who do strictly worse.
     """
+    visits = lines.where(sold_between(last=today)).groupBy("member", "sale_date").agg(*sums("amount"))
     measured = (
-        lines.where(has_card() & sold_between(last=today))
+        restate(visits, id_map)
+        .where(has_card())
         .groupBy("member")
         .agg(
             F.datediff(F.lit(today), F.max("sale_date")).alias("recency_days"),
@@ -67,7 +70,7 @@ def rfm_scores(lines: DataFrame, today: date) -> DataFrame:
     return measured.withColumns(scores)
 
 
-def cohort_retention(lines: DataFrame, members: DataFrame) -> DataFrame:
+def cohort_retention(lines: DataFrame, id_map: DataFrame, members: DataFrame) -> DataFrame:
     """For each admission month, how many of its buying members buy in each later month."""
     cohorts = members.select(
         F.col("member_code").alias("member"), F.trunc("admission_date", "month").alias("cohort_month")
@@ -75,9 +78,11 @@ def cohort_retention(lines: DataFrame, members: DataFrame) -> DataFrame:
     since = F.col("month") - month_number(F.col("cohort_month"))
     first_month = F.min("months_since").over(Window.partitionBy("member"))
     cohort_size = F.sum("starters").over(Window.partitionBy("cohort_month"))
+    monthly = lines.groupBy("member", month_number(F.col("sale_date")).alias("month")).agg(*sums("amount"))
     return (
-        lines.where(has_card())
-        .groupBy("member", month_number(F.col("sale_date")).alias("month"))
+        restate(monthly, id_map)
+        .where(has_card())
+        .groupBy("member", "month")
         .agg(*sums("amount"))
         .join(cohorts, "member")
         .withColumn("months_since", since)
@@ -95,17 +100,18 @@ def cohort_retention(lines: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def trial_and_repeat(lines: DataFrame, within_days: int = 90) -> DataFrame:
+def trial_and_repeat(lines: DataFrame, id_map: DataFrame, within_days: int = 90) -> DataFrame:
     """Per product: the card holders who tried it, and those who bought it again in time.
 
-    Only purchase days reach the window, so it holds at most one row per calendar day.
+    A card seldom buys a product twice in a day, so there is nothing to total before restating.
+    Only distinct days reach the window, which the calendar therefore bounds.
     """
     in_order = Window.partitionBy("member", "jan_code").orderBy("sale_date")
     wait = F.datediff(F.lead("sale_date").over(in_order), "sale_date")
     repeat_wait = F.when(F.col("wait") <= within_days, F.col("wait"))
     return (
-        lines.where(is_purchase() & has_card())
-        .select("member", "jan_code", "sale_date")
+        restate(lines.where(is_purchase()).select("member", "jan_code", "sale_date"), id_map)
+        .where(has_card())
         .distinct()
         .select("jan_code", wait.alias("wait"), F.lag("sale_date").over(in_order).alias("earlier"))
         .where(F.col("earlier").isNull())

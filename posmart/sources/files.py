@@ -26,6 +26,10 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def size(self, location: str) -> int:
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self, location: str) -> None:
         system, path = self._resolve(location)
         system.mkdirs(path)

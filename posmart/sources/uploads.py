@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from posmart.functions.csv_fields import QUOTE, ends_inside_quotes
-from posmart.session import small_frame
 from posmart.sources.feeds import Feed
 from posmart.sources.files import literal_path
 
@@ -60,19 +59,14 @@ def write_uploads(notices: DataFrame, records: DataFrame, folder: str) -> DataFr
     return notices.withColumn("path", F.concat(F.lit(f"{folder}/arrival_id="), "arrival_id"))
 
 
-def read_fields(spark: SparkSession, feed: Feed, files: Mapping[int, Sequence[str]]) -> DataFrame:
-    """The records of many uploads in one scan: ``arrival_id`` and the feed's columns as text.
+def read_fields(spark: SparkSession, feed: Feed, files: Iterable[str]) -> DataFrame:
+    """The records of many files in one scan: the feed's columns as text, and the ``file``.
 
-    ``files`` lists each upload's files by its arrival ID. Short records are padded with nulls
-    and surplus fields are dropped. Types are checked afterwards, because Spark's reader would
-    turn a bad number into a null without telling it from an empty field.
+    Short records are padded with nulls and surplus fields are dropped. Types are checked
+    afterwards, because Spark's reader would not tell a bad number from an empty field.
     """
-    owned = [(file, arrival_id) for arrival_id, paths in files.items() for file in paths]
     schema = StructType([StructField(name, StringType()) for name in feed.columns])
-    reader = spark.read.format("csv").schema(schema).options(**CSV_OPTIONS)
-    records = _scan(reader, [file for file, _ in owned])
-    owners = small_frame(spark, owned, "file string, arrival_id bigint")
-    return records.join(owners, "file").select("arrival_id", *feed.columns)
+    return _scan(spark.read.format("csv").schema(schema).options(**CSV_OPTIONS), files)
 
 
 def find_damage(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
@@ -95,7 +89,7 @@ def find_damage(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
     return damage
 
 
-def _scan(reader: DataFrameReader, files: Sequence[str]) -> DataFrame:
+def _scan(reader: DataFrameReader, files: Iterable[str]) -> DataFrame:
     """Read files, each once, with the path of its ``file`` on every row."""
     path = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
@@ -131,7 +125,7 @@ def _damaged_text(lines: DataFrame) -> DataFrame:
     )
 
 
-def _open_after(if_closed: Column, if_open: Column, in_order) -> Column:
+def _open_after(if_closed: Column, if_open: Column, in_order: WindowSpec) -> Column:
     """1 if a field is open after the line: the last certain state plus the flips since."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flips = F.count_if(if_closed > if_open).over(so_far)

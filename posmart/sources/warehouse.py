@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import statistics
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
@@ -121,6 +122,12 @@ class Table:
             reader = reader.option("basePath", self._data)
         return reader.parquet(*map(literal_path, folders)).select(self.schema.names)
 
+    def typical_day_bytes(self) -> int:
+        """The median size of the newest seven days; 0 if the table has no days."""
+        newest = sorted(self.parts)[-7:] if self.partition_by else []
+        sizes = [sum(map(self.warehouse.files.size, self.folders([day]))) for day in newest]
+        return statistics.median_low(sizes or [0])
+
     def has_seen(self, part: str, stamp: int) -> bool:
         """Whether a write with this stamp or a later one was published."""
         return part in self.stamps and self.stamps[part] >= stamp
@@ -158,9 +165,11 @@ class Table:
         stamped = fresh._with(stamps={WHOLE: stamp})
         return self._publish(lambda latest: latest if latest.has_seen(WHOLE, stamp + 1) else stamped)
 
-    def rebuild_from(self, source: Table, rows: DataFrame, partition_by: str | None = None) -> Table:
+    def rebuild_from(
+        self, source: Table, rows: DataFrame, partition_by: str | None = None, *, clustered: bool = False
+    ) -> Table:
         """Replace all rows by ones derived from ``source``, unless a later version of it got in first."""
-        fresh = self._filled_with(rows, partition_by)._with(stamps={WHOLE: source.version})
+        fresh = self._filled_with(rows, partition_by, clustered)._with(stamps={WHOLE: source.version})
 
         def change(latest: Table) -> Table:
             overtaken = source.version < (latest.stamp or 0) <= source.latest().version

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from posmart.functions import clock
-from posmart.functions.csv_fields import parse_field, split_record, unquote
+from posmart.functions.csv_fields import parse_field_sql, split_record, unquote_sql
 from posmart.functions.money import MONEY, times
 from posmart.operators.sales import fact_rows, staged_rows
 from posmart.session import small_frame
@@ -73,13 +73,16 @@ def test_records_split_by_the_feeds_rules(spark):
         "'''',' '": ["'", " "],
         f"'{long_text}',z": ["ab'" * 50_000, "z"],
     }
-    assert evaluate(spark, expected, lambda text: F.transform(split_record(text), unquote)) == expected
+    records = small_frame(spark, [(text,) for text in expected], "text string")
+    written = records.withColumn("fields", split_record(F.col("text")))
+    values = written.select("text", F.expr(f"transform(fields, field -> {unquote_sql('field')})"))
+    assert dict(values.collect()) == expected
 
 
 def test_integers_are_ascii_digits_within_64_bits(spark):
     expected = {" +007 ": 7, str(-(2**63)): -(2**63)}
     expected |= dict.fromkeys([str(2**63), "1.0", "1e2", "１", "1,280", "\t1", "1\n", " ", "-"])
-    assert evaluate(spark, expected, lambda text: parse_field(text, LongType())) == expected
+    assert evaluate(spark, expected, lambda _: F.expr(parse_field_sql("text", LongType()))) == expected
 
 
 def test_decimals_have_nine_places_with_halves_away_from_zero(spark):
@@ -87,7 +90,7 @@ def test_decimals_have_nine_places_with_halves_away_from_zero(spark):
     good |= {"0e100": "0", "1e-999999999": "0", "1e-000001": "0.1"}
     expected = {text: Decimal(value) for text, value in good.items()}
     expected |= dict.fromkeys(["1e29", "1e999999999999", "NaN", "5d", ".", "e5", ".e5", "５"])
-    assert evaluate(spark, expected, lambda text: parse_field(text, MONEY)) == expected
+    assert evaluate(spark, expected, lambda _: F.expr(parse_field_sql("text", MONEY))) == expected
 
 
 @pytest.mark.parametrize("count", [0, 3, -7, 10**6])

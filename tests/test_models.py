@@ -146,10 +146,12 @@ def test_proposed_categories_are_mostly_right(spark, extract, medium_extract):
         assert np.mean([row.predicted_code == row.known_code for row in open_cases if row.known_code]) >= 0.75
 
 
-@pytest.mark.parametrize(
-    ("model", "outcome"), [(lapse_scores, "lapsed"), (offers, "none"), (volume_forecast, "actual_lines")]
-)
-def test_sales_after_the_cutoff_do_not_affect_a_prediction(spark, small_extract, model, outcome):
-    lines, cutoff = Inputs(spark, small_extract).lines, date(2024, 3, 31)
-    with_future, without = model(lines, cutoff), model(lines.where(sold_between(last=cutoff)), cutoff)
-    assert_same_rows(with_future.drop(outcome).toArrow(), without.drop(outcome).toArrow())
+@pytest.mark.parametrize("model", [lapse_scores, offers, volume_forecast])
+def test_sales_after_the_cutoff_do_not_affect_a_prediction(spark, small_extract, model):
+    inputs, cutoff = Inputs(spark, small_extract), date(2024, 3, 31)
+    arguments = (inputs.id_map, cutoff) if model is lapse_scores else (cutoff,)
+    with_future, without = (
+        model(lines, *arguments).drop("lapsed", "actual_lines").toArrow()
+        for lines in (inputs.lines, inputs.lines.where(sold_between(last=cutoff)))
+    )
+    assert_same_rows(with_future, without)
