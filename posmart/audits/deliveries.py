@@ -12,9 +12,45 @@ from pyspark.sql import functions as F
 from posmart.functions.money import or_zero, times
 from posmart.operators.joins import compare_bags
 from posmart.operators.sales import SUMMARY_DAYS_BACK, line_totals, sale_lines
+from posmart.session import materialize
 from posmart.sources.feeds import SALES
 
 
+def calendar(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Every day from the first delivery to the last, and its ``state`` once the files are loaded.
+
+    ``verdicts`` are those of the sales files. A day is ``never_sent``, ``refused`` if its newest
+    file fails and must be sent again, ``emptied`` if that file has no lines, or else ``filled``.
+    """
+    loaded_lines = F.max_by("record_count", F.when(F.col("passes"), F.col("arrival_id")))
+    files = verdicts.dropna(subset="delivery_date").groupBy("delivery_date")
+    days = staged.groupBy("delivery_date").agg(F.count("*").alias("staged_lines")).join(
+        files.agg(
+            F.count("*").alias("file_count"),
+            F.max_by("passes", "arrival_id").alias("newest_passes"),
+            loaded_lines.alias("loaded_lines"),
+        ),
+        "delivery_date",
+        "full",
+    )
+    days = materialize(days, "delivery-days")
+    span = days.agg(F.sequence(*(F.unix_date(end("delivery_date")) for end in (F.min, F.max))).alias("span"))
+    every_day = span.select(F.explode("span").alias("day")).select(F.date_from_unix_date("day"))
+    line_count = F.coalesce("loaded_lines", "staged_lines")
+    state = (
+        F.when(~F.col("newest_passes"), "refused")
+        .when(line_count.isNull(), "never_sent")
+        .when(line_count == 0, "emptied")
+        .otherwise("filled")
+    )
+    return (
+        every_day.toDF("delivery_date")
+        .join(days, "delivery_date", "left")
+        .select("delivery_date", state.alias("state"), "file_count", line_count.alias("line_count"))
+        .fillna(0)
+    )
+
+
 def resent_receipts(staged: DataFrame) -> DataFrame:
     """The receipts with lines in more than one delivery, and what the later ones added."""
     receipt = ["purchase_date", "office", "posnumber", "sheetnumber"]

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posmart.functions.money import times
-from posmart.operators.joins import lookup, union_all
+from posmart.operators.joins import compare_bags, lookup, union_all
 from posmart.operators.masters import product_versions
 from posmart.operators.sales import WALK_IN, line_totals, sale_month, sums
 from posmart.operators.wide import PRODUCT_CODES, SALE_CODES
 from posmart.sources.feeds import OFFICES, PRODUCTS, Feed
 
+_CODE = ["column_name", "code"]
+
 
 def repeated_codes(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The codes that one delivery lists more than once, and the columns in which they disagree."""
@@ -68,22 +70,44 @@ def id_conflicts(changes: DataFrame, staged: DataFrame) -> DataFrame:
 
 def orphan_codes(staged: DataFrame, masters: Mapping[Feed, DataFrame]) -> DataFrame:
     """The codes that lines reach, directly or through their product, and that no master lists."""
+    return _reached_codes(staged, masters[PRODUCTS]).join(_listed_codes(masters), _CODE, "anti")
 
-    def code_totals(rows: DataFrame, columns: list[str]) -> DataFrame:
-        codes = rows.unpivot(["line_count", "amount"], columns, "column_name", "code")
-        return codes.groupBy("column_name", "code").agg(*sums("line_count", "amount"))
 
-    own = code_totals(staged.withColumn("line_count", F.lit(1)), ["office", "member"])
-    by_product = staged.groupBy("jan_code").agg(*line_totals())
-    with_codes = by_product.join(masters[PRODUCTS], "jan_code", "left")
-    reached = own.unionByName(code_totals(with_codes, ["jan_code", *PRODUCT_CODES.values()]))
-    listed = union_all(
-        masters[feed].select(F.lit(column).alias("column_name"), F.col(feed.key).alias("code"))
-        for feed, column in (SALE_CODES | PRODUCT_CODES).items()
+def replacement_impact(
+    staged: DataFrame, masters: Mapping[Feed, DataFrame], uploaded: Mapping[Feed, DataFrame]
+) -> DataFrame:
+    """What replacing snapshots by ``uploaded`` rows would do: one row per pointing column.
+
+    Any passing file replaces its whole snapshot, so one that holds only the changes drops every
+    other code. ``orphaned_lines`` and ``orphaned_amount`` are the sales that would lose a match.
+    """
+    stored = _listed_codes({feed: masters[feed] for feed in uploaded})
+    before, after = F.col("old_copies") > 0, F.col("new_copies") > 0
+    return (
+        compare_bags(stored, _listed_codes(uploaded))
+        .join(_reached_codes(staged, masters[PRODUCTS]), _CODE, "left")
+        .groupBy("column_name")
+        .agg(
+            F.count_if(before & after).alias("kept_codes"),
+            F.count_if(~before).alias("added_codes"),
+            F.count_if(~after).alias("dropped_codes"),
+            F.sum(F.when(~after, F.col("line_count"))).alias("orphaned_lines"),
+            F.sum(F.when(~after, F.col("amount"))).alias("orphaned_amount"),
+        )
+        .fillna(0)
     )
-    is_walk_in = (F.col("column_name") == "member") & (F.col("code") == WALK_IN)
-    return reached.where(F.col("code").isNotNull() & ~is_walk_in).join(
-        listed, ["column_name", "code"], "anti"
+
+
+def late_codes(staged: DataFrame, deliveries: DataFrame, feed: Feed) -> DataFrame:
+    """The codes whose sales arrived before their master row, and so were reported without it."""
+    listed = deliveries.groupBy(F.col(feed.key).alias("code")).agg(F.min("delivery_date").alias("listed_on"))
+    return (
+        staged.groupBy(F.col(SALE_CODES[feed]).alias("code"), "delivery_date")
+        .agg(*line_totals())
+        .join(listed, "code")
+        .where(F.col("delivery_date") < F.col("listed_on"))
+        .groupBy(F.lit(feed.name).alias("feed"), "code", "listed_on")
+        .agg(F.datediff("listed_on", F.min("delivery_date")).alias("days_late"), *sums("line_count", "amount"))
     )
 
 
@@ -136,3 +160,24 @@ def category_drift(lines: DataFrame, product_deliveries: DataFrame) -> DataFrame
         )
         .agg(*sums("line_count", "amount"))
     )
+
+
+def _reached_codes(staged: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines and amount behind each code of a sale or of its product, except the walk-in code."""
+
+    def code_totals(rows: DataFrame, columns: list[str]) -> DataFrame:
+        codes = rows.unpivot(["line_count", "amount"], columns, *_CODE)
+        return codes.groupBy(_CODE).agg(*sums("line_count", "amount"))
+
+    own = code_totals(staged.withColumn("line_count", F.lit(1)), ["office", "member"])
+    by_product = staged.groupBy("jan_code").agg(*line_totals()).join(products, "jan_code", "left")
+    reached = own.unionByName(code_totals(by_product, ["jan_code", *PRODUCT_CODES.values()]))
+    is_walk_in = (F.col("column_name") == "member") & (F.col("code") == WALK_IN)
+    return reached.where(F.col("code").isNotNull() & ~is_walk_in)
+
+
+def _listed_codes(masters: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each master's codes, under the name of the column that points to them."""
+    pointers = SALE_CODES | PRODUCT_CODES
+    listings = (rows.select(F.lit(pointers[feed]), feed.key).toDF(*_CODE) for feed, rows in masters.items())
+    return union_all(listings).dropna()

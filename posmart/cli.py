@@ -36,6 +36,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "the warehouse folder"},
     "backup": {"help": "the backup folder"},
     "extract": {"help": "a folder with one <table>.parquet per table"},
+    "data": {"help": "an extract or a warehouse folder, which is only read"},
     "notices": {"help": "a file or folder of upload notices, as JSON lines"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
     "run_history": {"help": "the job history, as Parquet"},
@@ -88,7 +89,7 @@ def _parser() -> ArgumentParser:
     add("restore", _restore, "warehouse", "backup", "--tables")
     add("unused", _unused, "warehouse", "--keep-versions", "--min-age-days")
     add("sql", _sql, "warehouse", "statement", "--output")
-    add("query", _query, "name", "extract", "--output")
+    add("query", _query, "name", "data", "--output")
     add("list", _list)
     return parser
 
@@ -195,8 +196,8 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on an extract."""
-    _emit(named_queries()[options.name](spark, options.extract), options.output)
+    """Run a named query on an extract or a warehouse."""
+    _emit(named_queries()[options.name](spark, options.data), options.output)
 
 
 def _list(_spark: SparkSession, _options: Namespace) -> None:

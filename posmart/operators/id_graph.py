@@ -6,7 +6,7 @@ each pass is stored in scratch space.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posmart.operators.identity import links
@@ -45,8 +45,8 @@ def settled_id_map(changes: DataFrame) -> DataFrame:
 def identity_groups(changes: DataFrame) -> DataFrame:
     """Each ``member_id`` with a ``group_key`` that all IDs connected by any change share.
 
-    Every pass merges each ID into the neighbour with the least hash, which shrinks the graph by
-    a constant factor whatever its shape (randomised contraction; Bögeholz et al., 2020).
+    Every pass merges each ID into a nearby one with a small hash, which shrinks the graph by a
+    constant factor whatever its shape (randomised contraction; Bögeholz et al., 2020).
     """
     merges = []
     edges = changes.select(F.col("old_id").alias("a"), F.col("new_id").alias("b"))
@@ -95,10 +95,18 @@ def _jump(walks: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: itself or a neighbour, whichever has the least hash."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    """Each ``node`` with its ``leader``: the least hash at or beside its least neighbour.
+
+    Going through the neighbour lets an ID with any number of old cards take them all in one pass.
+    """
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("id"))
+
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    nearest = both_ways.groupBy("node").agg(F.min(ranked("neighbour")).alias("nearest"))
+    least_around = nearest.select("node", F.least("nearest", ranked("node"))["id"])
+    return _relabel(nearest.select("node", F.col("nearest.id").alias("leader")), "leader", least_around)
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

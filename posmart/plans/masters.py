@@ -26,12 +26,15 @@ def ensure_master(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(MASTER_TABLES[feed]).create(master_schema(feed))
 
 
+def dedupe_staged(warehouse: Warehouse, feed: Feed) -> Table:
+    """Leave one row per code and delivery in the feed's staging table."""
+    staging = warehouse.table(feed.table)
+    return staging.update(lambda rows: one_row_per_code(rows, feed, within=delivery_columns(rows)))
+
+
 def merge_staged(warehouse: Warehouse, feed: Feed) -> Table:
-    """Leave one row per code and delivery in the feed's staging table, and upsert its master."""
-    staging = warehouse.table(feed.table).update(
-        lambda rows: one_row_per_code(rows, feed, within=delivery_columns(rows))
-    )
-    return _upsert(warehouse, feed, current_rows(staging.read(), feed))
+    """Deduplicate the feed's staging table and upsert it into the master."""
+    return _upsert(warehouse, feed, current_rows(dedupe_staged(warehouse, feed).read(), feed))
 
 
 def merge_uploads(notices: DataFrame, warehouse_folder: str, feed: Feed) -> DataFrame:

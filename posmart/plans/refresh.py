@@ -48,6 +48,10 @@ class Outcome:
     def degraded(self) -> bool:
         return self.error is not None
 
+    def raise_if_degraded(self) -> None:
+        if self.error is not None:
+            raise self.error
+
 
 @dataclass(frozen=True)
 class Retry:

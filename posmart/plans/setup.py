@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from posmart.functions.clock import japan_time, timestamp_literal
 from posmart.plans.masters import MASTER_TABLES, ensure_master
+from posmart.session import run_together
 from posmart.sources.extract import Extract
 from posmart.sources.feeds import FEEDS
 from posmart.sources.tables import REFRESH_LOG
@@ -29,15 +32,17 @@ def set_up(spark: SparkSession, warehouse_folder: str, clock: datetime) -> list[
     return missing
 
 
-def import_history(extract: Extract, warehouse_folder: str) -> list[str]:
-    """Copy the loaded tables that an extract has and the warehouse lacks; return their names."""
+def import_history(
+    extract: Extract, warehouse_folder: str, feeds: Iterable[Feed] = FEEDS.values()
+) -> list[str]:
+    """Copy the feeds' tables that an extract has and the warehouse lacks; return their names."""
     warehouse = Warehouse(extract.spark, warehouse_folder)
-    imported = []
-    for feed in FEEDS.values():
-        table = warehouse.table(feed.table)
-        if not table.exists and warehouse.files.exists(extract.location(feed.table)):
-            imported.append(table.create(extract.read(feed.table), feed.partition_by).name)
-    return imported
+    copies = [
+        partial(warehouse.table(feed.table).create, extract.read(feed.table), feed.partition_by)
+        for feed in feeds
+        if warehouse.files.exists(extract.location(feed.table)) and not warehouse.table(feed.table).exists
+    ]
+    return [table.name for table in run_together(extract.spark, copies)]
 
 
 def stamp_refresh(warehouse: Warehouse, clock: datetime) -> Table:

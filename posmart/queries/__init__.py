@@ -1,8 +1,8 @@
-"""Named queries. Each takes a session and the folder of an extract, and returns a DataFrame.
+"""Named queries. Each takes a session and the folder of an extract or a warehouse.
 
-Audits, reports and models read the extract directly. A query for a job rehearses that job: it
-builds a warehouse from the extract in scratch space, runs the job there and reads the result back
-from the stored tables. The extract is never changed.
+Audits, reports and models read that folder directly. A query for a job rehearses the job: it
+builds a warehouse from the folder in scratch space, runs the job there and reads the result back
+from the stored tables. The given folder is never changed.
 
 ``sql/`` states in DuckDB's dialect what each query returns, and the tests hold the two together.
 """

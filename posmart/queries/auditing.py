@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posmart.audits import deliveries, masters, tables
 from posmart.operators import records, runs
@@ -15,111 +16,139 @@ from posmart.sources.feeds import ID_CHANGES, MEMBERS, PRODUCTS, SALES, SNAPSHOT
 from posmart.sources.tables import PRODUCT_HISTORY
 
 
-def previous_run_status(spark: SparkSession, extract_folder: str) -> DataFrame:
+def previous_run_status(spark: SparkSession, data_folder: str) -> DataFrame:
     """A dry run of the retry: how the previous script run ended, and whether to rerun."""
-    return runs.previous_run(Inputs(spark, extract_folder).run_history)
+    return runs.previous_run(Inputs(spark, data_folder).run_history)
 
 
-def script_rerun_history(spark: SparkSession, extract_folder: str) -> DataFrame:
+def script_rerun_history(spark: SparkSession, data_folder: str) -> DataFrame:
     """The retry decision that each past script run would have made."""
-    return runs.rerun_decisions(Inputs(spark, extract_folder).run_history)
+    return runs.rerun_decisions(Inputs(spark, data_folder).run_history)
 
 
-def overlapping_script_runs(spark: SparkSession, extract_folder: str) -> DataFrame:
+def overlapping_script_runs(spark: SparkSession, data_folder: str) -> DataFrame:
     """The script runs that started before others had ended."""
-    return runs.overlapping_runs(Inputs(spark, extract_folder).run_history)
+    return runs.overlapping_runs(Inputs(spark, data_folder).run_history)
 
 
-def master_duplicate_report(spark: SparkSession, extract_folder: str) -> DataFrame:
+def master_duplicate_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The product and member codes that one delivery lists twice, and where they disagree."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return union_all(masters.repeated_codes(inputs.delivered(f), f) for f in (PRODUCTS, MEMBERS))
 
 
-def product_history(spark: SparkSession, extract_folder: str) -> DataFrame:
+def product_history(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store every version of every product with the period in which it was current."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     versions = product_versions(inputs.delivered(PRODUCTS))
     return inputs.new_warehouse().table(PRODUCT_HISTORY).replace(versions).read()
 
 
-def member_change_log(spark: SparkSession, extract_folder: str) -> DataFrame:
+def member_change_log(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every member value that a later delivery overwrote."""
-    return member_changes(Inputs(spark, extract_folder).delivered(MEMBERS))
+    return member_changes(Inputs(spark, data_folder).delivered(MEMBERS))
 
 
-def category_restatement(spark: SparkSession, extract_folder: str) -> DataFrame:
+def category_restatement(spark: SparkSession, data_folder: str) -> DataFrame:
     """The monthly sales that today's product master moves from one category to another."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return masters.category_drift(inputs.lines, inputs.delivered(PRODUCTS))
 
 
-def orphan_codes(spark: SparkSession, extract_folder: str) -> DataFrame:
+def orphan_codes(spark: SparkSession, data_folder: str) -> DataFrame:
     """The codes that sales rely on and no master lists."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return masters.orphan_codes(inputs.staged, _masters_as_loaded(inputs, MEMBERS))
 
 
-def wide_fanout_audit(spark: SparkSession, extract_folder: str) -> DataFrame:
+def late_master_codes(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The products and members that were sold, or bought, before any delivery listed them."""
+    inputs = Inputs(spark, data_folder)
+    return union_all(masters.late_codes(inputs.staged, inputs.delivered(f), f) for f in (PRODUCTS, MEMBERS))
+
+
+def snapshot_replacement_impact(spark: SparkSession, data_folder: str) -> DataFrame:
+    """A dry run of the snapshot loads: the codes they would add and drop, and the sales at stake."""
+    inputs = Inputs(spark, data_folder)
+    stored = _masters_as_loaded(inputs)
+    verdicts = records.file_verdicts(inputs.notices, inputs.records, SNAPSHOT_FEEDS)
+    newest = dict(verdicts.where("passes").groupBy("feed").max("arrival_id").collect())
+
+    def after_load(feed: Feed) -> DataFrame:
+        if feed.name not in newest:
+            return stored[feed]
+        of_file = inputs.records.where(F.col("arrival_id") == newest[feed.name])
+        return records.typed_records(inputs.notices, of_file, feed)
+
+    return masters.replacement_impact(inputs.staged, stored, {f: after_load(f) for f in SNAPSHOT_FEEDS})
+
+
+def wide_fanout_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each month's lines and sales in the fact against those in the wide table."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return masters.wide_fanout(inputs.lines, _masters_as_loaded(inputs))
 
 
-def id_map_conflicts(spark: SparkSession, extract_folder: str) -> DataFrame:
+def id_map_conflicts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The old card IDs with more than one mapping, and the lines at stake."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return masters.id_conflicts(inputs.id_changes, inputs.staged)
 
 
-def id_chain_ends(spark: SparkSession, extract_folder: str) -> DataFrame:
+def id_chain_ends(spark: SparkSession, data_folder: str) -> DataFrame:
     """Where each old card ID ends up, or that it never does."""
-    return chain_ends(Inputs(spark, extract_folder).id_changes)
+    return chain_ends(Inputs(spark, data_folder).id_changes)
+
+
+def delivery_calendar(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each delivery day's state, which shows the days that must be asked for again."""
+    inputs = Inputs(spark, data_folder)
+    return deliveries.calendar(inputs.staged, records.file_verdicts(inputs.notices, inputs.records, [SALES]))
 
 
-def redelivery_diff(spark: SparkSession, extract_folder: str) -> DataFrame:
+def redelivery_diff(spark: SparkSession, data_folder: str) -> DataFrame:
     """The lines that each re-sent sales file added, removed and kept."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     verdicts = records.file_verdicts(inputs.notices, inputs.records, [SALES])
     passing = materialize(verdicts.where("passes").select("arrival_id", "delivery_date"), "passing")
     lines = records.typed_records(inputs.notices, inputs.records, SALES)
     return deliveries.redelivery_changes(inputs.staged, passing, lines)
 
 
-def summary_backfill(spark: SparkSession, extract_folder: str) -> DataFrame:
+def summary_backfill(spark: SparkSession, data_folder: str) -> DataFrame:
     """The daily summary as each past delivery left it."""
-    return deliveries.summary_backfill(Inputs(spark, extract_folder).staged)
+    return deliveries.summary_backfill(Inputs(spark, data_folder).staged)
 
 
-def fact_backup_diff(spark: SparkSession, extract_folder: str) -> DataFrame:
+def fact_backup_diff(spark: SparkSession, data_folder: str) -> DataFrame:
     """The UTC days on which tonight's fact differs from yesterday's backup."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return tables.refresh_differences(inputs.staged, inputs.id_map)
 
 
-def resent_receipts(spark: SparkSession, extract_folder: str) -> DataFrame:
+def resent_receipts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The receipts that came in several deliveries, and so count twice in the fact."""
-    return deliveries.resent_receipts(Inputs(spark, extract_folder).staged)
+    return deliveries.resent_receipts(Inputs(spark, data_folder).staged)
 
 
-def delivery_lateness(spark: SparkSession, extract_folder: str) -> DataFrame:
+def delivery_lateness(spark: SparkSession, data_folder: str) -> DataFrame:
     """How late each store's sales arrive, month by month."""
-    return deliveries.lateness(Inputs(spark, extract_folder).lines)
+    return deliveries.lateness(Inputs(spark, data_folder).lines)
 
 
-def store_sales_gaps(spark: SparkSession, extract_folder: str) -> DataFrame:
+def store_sales_gaps(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each store's runs of days without sales: closures or lost deliveries."""
-    return deliveries.sales_gaps(Inputs(spark, extract_folder).lines)
+    return deliveries.sales_gaps(Inputs(spark, data_folder).lines)
 
 
-def store_day_outliers(spark: SparkSession, extract_folder: str) -> DataFrame:
+def store_day_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each store day's volume against the usual for its weekday."""
-    return deliveries.volume_outliers(Inputs(spark, extract_folder).lines)
+    return deliveries.volume_outliers(Inputs(spark, data_folder).lines)
 
 
-def staging_column_profile(spark: SparkSession, extract_folder: str) -> DataFrame:
+def staging_column_profile(spark: SparkSession, data_folder: str) -> DataFrame:
     """A profile of every text column of the four staging tables."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     staging = (SALES, PRODUCTS, MEMBERS, ID_CHANGES)
     return tables.text_profile({feed.table: inputs.delivered(feed) for feed in staging})
 

@@ -6,12 +6,14 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from posmart.operators.identity import two_link_map
+from posmart.operators.joins import upsert
 from posmart.operators.masters import current_rows
 from posmart.operators.notices import notices_of
 from posmart.operators.sales import sale_lines
+from posmart.plans.masters import MASTER_TABLES
 from posmart.session import materialize, scratch_folder
 from posmart.sources import feeds
 from posmart.sources.extract import NOTICES, RECORDS, RUN_HISTORY, SCHEMAS, Extract
@@ -26,7 +28,19 @@ RETRY_CLOCK = datetime(2024, 7, 1, 22, 40)
 
 
 class Inputs(Extract):
-    """An extract, in the shapes that the jobs and reports take."""
+    """The tables under a folder, in the shapes that the jobs and reports take.
+
+    The folder is an extract or a live warehouse, and is only read. Masters and restated members
+    are as the next refresh would leave them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._live = Warehouse(spark, folder)
+
+    def read(self, name: str) -> DataFrame:
+        stored = self._live.table(name)
+        return stored.read() if stored.exists else super().read(name)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -72,7 +86,10 @@ class Inputs(Extract):
 
     def master(self, feed: Feed) -> DataFrame:
         """A feed's current row for each code."""
-        return current_rows(self.delivered(feed), feed)
+        current = current_rows(self.delivered(feed), feed)
+        if feed in MASTER_TABLES and (stored := self._live.table(MASTER_TABLES[feed])).exists:
+            return upsert(stored.read(), current, [feed.key])
+        return current
 
     def uploads(self, of_feeds: Iterable[Feed] | None = None) -> DataFrame:
         """The notices of some feeds, or all, with their files written out to scratch space."""
@@ -80,10 +97,13 @@ class Inputs(Extract):
         return write_uploads(notices, self.records, scratch_folder(self.spark, "uploads"))
 
     def new_warehouse(self, *loaded: Feed) -> Warehouse:
-        """A scratch warehouse that starts with the extract's tables of the ``loaded`` feeds."""
+        """A scratch warehouse that starts with the tables of the ``loaded`` feeds."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
-        for feed in loaded:
-            warehouse.table(feed.table).adopt(self.location(feed.table), SCHEMAS[feed.table])
+        for name in (feed.table for feed in loaded):
+            if self._live.table(name).exists:
+                warehouse.table(name).create(self.read(name))
+            else:
+                warehouse.table(name).adopt(self.location(name), SCHEMAS[name])
         return warehouse
 
     def stage_by_day(self, warehouse: Warehouse) -> Table:

@@ -17,7 +17,7 @@ from posmart.plans.fact import summarised_rows
 from posmart.plans.load import load_uploads
 from posmart.plans.masters import MASTER_TABLES, merge_uploads
 from posmart.plans.refresh import SALES_REFRESH, run_steps
-from posmart.plans.setup import BASE_TABLES, set_up
+from posmart.plans.setup import BASE_TABLES, import_history, set_up
 from posmart.queries.inputs import REFRESH_CLOCK, Inputs
 from posmart.session import run_together
 from posmart.sources import feeds, tables
@@ -27,52 +27,52 @@ from posmart.sources.feeds import Feed
 MONTH_END_CLOCK = datetime(2024, 7, 30, 22)
 
 
-def landing_audit(spark: SparkSession, extract_folder: str) -> DataFrame:
+def landing_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each upload's size, folder and extension checks and its route, from its notice alone."""
-    return audit_notices(Inputs(spark, extract_folder).notices).select(
+    return audit_notices(Inputs(spark, data_folder).notices).select(
         *("arrival_id", "uri", "too_small", "folder_ok", "format_ok"),
         *("feed", "delivery_date", "target_table", "budget"),
     )
 
 
-def csv_record_fields(spark: SparkSession, extract_folder: str) -> DataFrame:
+def csv_record_fields(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each raw record's fields, and whether it has fewer or more than its feed expects."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     fields = records.record_fields(inputs.notices, inputs.records)
     return fields.select("record_id", "feed", "field_count", "shape", *records.FIELD_COLUMNS)
 
 
-def rejected_records(spark: SparkSession, extract_folder: str) -> DataFrame:
+def rejected_records(spark: SparkSession, data_folder: str) -> DataFrame:
     """Quarantine the bad records, each with the first fault for its sender to repair."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     rejected = records.rejected_records(inputs.notices, inputs.records)
     return inputs.new_warehouse().table(tables.QUARANTINE).replace(rejected).read()
 
 
-def bad_record_budget(spark: SparkSession, extract_folder: str) -> DataFrame:
+def bad_record_budget(spark: SparkSession, data_folder: str) -> DataFrame:
     """A dry run of the load: each file's bad records against its feed's budget."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return records.file_verdicts(inputs.notices, inputs.records)
 
 
-def landing_load(spark: SparkSession, extract_folder: str) -> DataFrame:
+def landing_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load all uploads into an empty warehouse, and report what became of each."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     report = load_uploads(inputs.uploads(), inputs.new_warehouse().folder)
     return report.select("arrival_id", "feed", "status", "record_count", "bad_count", "warned")
 
 
-def sales_delivery_load(spark: SparkSession, extract_folder: str) -> DataFrame:
+def sales_delivery_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load the sales files over the staged history, and return staging."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     _load_over_staging(inputs, warehouse, [feeds.SALES])
     return warehouse.read(tables.STAGED_SALES)
 
 
-def master_snapshot_load(spark: SparkSession, extract_folder: str) -> DataFrame:
+def master_snapshot_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load the five snapshots and the ID changes, and list their stored rows field by field."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse, loaded = inputs.new_warehouse(), [*feeds.SNAPSHOT_FEEDS, feeds.ID_CHANGES]
     load_uploads(inputs.uploads(loaded), warehouse.folder)
 
@@ -88,21 +88,21 @@ def master_snapshot_load(spark: SparkSession, extract_folder: str) -> DataFrame:
     return union_all(map(stored_fields, loaded))
 
 
-def product_feed_to_master(spark: SparkSession, extract_folder: str) -> DataFrame:
+def product_feed_to_master(spark: SparkSession, data_folder: str) -> DataFrame:
     """Merge every product file into the master; ``arrival_id`` is the last to set each row."""
-    return _merge_feed(Inputs(spark, extract_folder), feeds.PRODUCTS)
+    return _merge_feed(Inputs(spark, data_folder), feeds.PRODUCTS)
 
 
-def member_feed_to_master(spark: SparkSession, extract_folder: str) -> DataFrame:
+def member_feed_to_master(spark: SparkSession, data_folder: str) -> DataFrame:
     """Merge every member file into the master; ``arrival_id`` is the last to set each row."""
-    return _merge_feed(Inputs(spark, extract_folder), feeds.MEMBERS)
+    return _merge_feed(Inputs(spark, data_folder), feeds.MEMBERS)
 
 
 def landing_to_summary(
-    spark: SparkSession, extract_folder: str, clock: datetime = MONTH_END_CLOCK
+    spark: SparkSession, data_folder: str, clock: datetime = MONTH_END_CLOCK
 ) -> DataFrame:
     """Load sales and ID changes, refresh sales, and return the summary with each day's members."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(feeds.ID_CHANGES)
     _load_over_staging(inputs, warehouse, [feeds.SALES, feeds.ID_CHANGES])
     run_steps(warehouse, clock, SALES_REFRESH)
@@ -115,12 +115,12 @@ def landing_to_summary(
 
 
 def warehouse_bootstrap(
-    spark: SparkSession, extract_folder: str, clock: datetime = REFRESH_CLOCK
+    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
 ) -> DataFrame:
     """Set up a warehouse that already has sales and snapshots, and describe its base tables."""
-    inputs = Inputs(spark, extract_folder)
-    warehouse = inputs.new_warehouse(*feeds.SNAPSHOT_FEEDS)
-    inputs.stage_by_day(warehouse)
+    inputs = Inputs(spark, data_folder)
+    warehouse = inputs.new_warehouse()
+    import_history(inputs, warehouse.folder, [feeds.SALES, *feeds.SNAPSHOT_FEEDS])
     created = set_up(spark, warehouse.folder, clock)
     return table_sizes({name: warehouse.read(name) for name in BASE_TABLES}).select(
         "table_name", F.col("table_name").isin(created).alias("created"), "column_count", "row_count"

@@ -15,43 +15,43 @@ MEMBER_CUTOFF = date(2024, 3, 31)
 FORECAST_CUTOFF = date(2024, 5, 31)
 
 
-def member_taste_segments(spark: SparkSession, extract_folder: str) -> DataFrame:
+def member_taste_segments(spark: SparkSession, data_folder: str) -> DataFrame:
     """Six segments of card holders by the categories they buy."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return segments.taste_segments(inputs.lines, inputs.products, inputs.master(ITEMS))
 
 
 def member_lapse_scores(
-    spark: SparkSession, extract_folder: str, cutoff: date = MEMBER_CUTOFF
+    spark: SparkSession, data_folder: str, cutoff: date = MEMBER_CUTOFF
 ) -> DataFrame:
     """Each active card holder's probability of buying nothing in the next quarter."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return lapse.lapse_scores(inputs.lines, inputs.id_map, cutoff)
 
 
 def product_recommendations(
-    spark: SparkSession, extract_folder: str, cutoff: date = MEMBER_CUTOFF
+    spark: SparkSession, data_folder: str, cutoff: date = MEMBER_CUTOFF
 ) -> DataFrame:
     """Ten products to offer each card holder that they have not bought yet."""
-    return offers.offers(Inputs(spark, extract_folder).lines, cutoff)
+    return offers.offers(Inputs(spark, data_folder).lines, cutoff)
 
 
 def store_volume_forecast(
-    spark: SparkSession, extract_folder: str, cutoff: date = FORECAST_CUTOFF
+    spark: SparkSession, data_folder: str, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Each store's expected daily lines for two weeks, beside the actual ones."""
-    return forecast.volume_forecast(Inputs(spark, extract_folder).lines, cutoff)
+    return forecast.volume_forecast(Inputs(spark, data_folder).lines, cutoff)
 
 
 def product_category_fill(
-    spark: SparkSession, extract_folder: str, new_since: date = NEW_PRODUCTS_SINCE
+    spark: SparkSession, data_folder: str, new_since: date = NEW_PRODUCTS_SINCE
 ) -> DataFrame:
     """A proposed category for each new or unclassified product."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return categories.propose_categories(inputs.delivered(PRODUCTS), inputs.master(ITEMS), new_since)
 
 
-def price_elasticity(spark: SparkSession, extract_folder: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data_folder: str) -> DataFrame:
     """How each category's weekly units respond to price."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return elasticity.price_elasticity(inputs.lines, inputs.products)

@@ -17,7 +17,7 @@ from posmart.operators.joins import lookup
 from posmart.operators.masters import current_rows
 from posmart.plans import fact, refresh
 from posmart.plans.load import load_uploads
-from posmart.plans.masters import MASTER_TABLES, ensure_master, merge_staged
+from posmart.plans.masters import MASTER_TABLES, dedupe_staged, ensure_master, merge_staged
 from posmart.plans.purge import purge_staging
 from posmart.plans.restate import rebuild_id_map, restate_staged_sales
 from posmart.queries.inputs import PURGE_CLOCK, REFRESH_CLOCK, RETRY_CLOCK, Inputs
@@ -28,58 +28,68 @@ from posmart.sources.feeds import ID_CHANGES, MEMBERS, PRODUCTS, SALES, SNAPSHOT
 _STAGING_FEEDS = (SALES, PRODUCTS, MEMBERS, ID_CHANGES)
 
 
-def product_master_merge(spark: SparkSession, extract_folder: str) -> DataFrame:
+def product_dedupe(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Deduplicate the staged products in place, and return the row that each delivery keeps."""
+    return dedupe_staged(Inputs(spark, data_folder).new_warehouse(PRODUCTS), PRODUCTS).read()
+
+
+def member_dedupe(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Deduplicate the staged members in place, and return the raw row that each delivery keeps."""
+    return dedupe_staged(Inputs(spark, data_folder).new_warehouse(MEMBERS), MEMBERS).read()
+
+
+def product_master_merge(spark: SparkSession, data_folder: str) -> DataFrame:
     """Merge the newest product delivery into the master of the earlier ones."""
-    return _merge_newest_delivery(Inputs(spark, extract_folder), PRODUCTS)
+    return _merge_newest_delivery(Inputs(spark, data_folder), PRODUCTS)
 
 
-def member_master_merge(spark: SparkSession, extract_folder: str) -> DataFrame:
+def member_master_merge(spark: SparkSession, data_folder: str) -> DataFrame:
     """Merge the newest member delivery into the master of the earlier ones."""
-    return _merge_newest_delivery(Inputs(spark, extract_folder), MEMBERS)
+    return _merge_newest_delivery(Inputs(spark, data_folder), MEMBERS)
 
 
-def id_map_rebuild(spark: SparkSession, extract_folder: str) -> DataFrame:
+def id_map_rebuild(spark: SparkSession, data_folder: str) -> DataFrame:
     """Rebuild the stored map from old to new card IDs."""
-    return rebuild_id_map(Inputs(spark, extract_folder).new_warehouse(ID_CHANGES)).read()
+    return rebuild_id_map(Inputs(spark, data_folder).new_warehouse(ID_CHANGES)).read()
 
 
-def sales_member_restate(spark: SparkSession, extract_folder: str) -> DataFrame:
+def sales_member_restate(spark: SparkSession, data_folder: str) -> DataFrame:
     """Restate the card IDs of staged sales in place, as one night does, and return staging."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(ID_CHANGES)
     run_together(spark, [partial(inputs.stage_by_day, warehouse), partial(rebuild_id_map, warehouse)])
     return restate_staged_sales(warehouse).read()
 
 
-def sales_restate_settled(spark: SparkSession, extract_folder: str) -> DataFrame:
+def sales_restate_settled(spark: SparkSession, data_folder: str) -> DataFrame:
     """Restate staged sales straight to each card's final ID, and return staging."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return restate_staged_sales(inputs.new_warehouse(SALES), settled_id_map(inputs.id_changes)).read()
 
 
-def sales_fact_rebuild(spark: SparkSession, extract_folder: str) -> DataFrame:
+def sales_fact_rebuild(spark: SparkSession, data_folder: str) -> DataFrame:
     """Rebuild the sales fact, in UTC and partitioned by day, and return it."""
-    return fact.rebuild_fact(Inputs(spark, extract_folder).new_warehouse(SALES)).read()
+    return fact.rebuild_fact(Inputs(spark, data_folder).new_warehouse(SALES)).read()
 
 
-def sale_time_gate(spark: SparkSession, extract_folder: str) -> DataFrame:
+def sale_time_gate(spark: SparkSession, data_folder: str) -> DataFrame:
     """Try a strict rebuild of the fact, and list the sale times that prevent it."""
-    return fact.rebuild_fact_strictly(Inputs(spark, extract_folder).new_warehouse(SALES))
+    return fact.rebuild_fact_strictly(Inputs(spark, data_folder).new_warehouse(SALES))
 
 
 def daily_sales_summary(
-    spark: SparkSession, extract_folder: str, clock: datetime = REFRESH_CLOCK
+    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
 ) -> DataFrame:
     """Store the sales of each Japan day from ten days ago to today; return them newest first."""
-    inputs, span = Inputs(spark, extract_folder), sales.summary_span(clock)
+    inputs, span = Inputs(spark, data_folder), sales.summary_span(clock)
     recent = sales.fact_rows(inputs.staged.where(sales.sold_between(*span)))
     summary = inputs.new_warehouse().table(tables.SUMMARY).replace(sales.daily_summary(recent, *span))
     return summary.read().orderBy(F.desc("purchase_date"))
 
 
-def sales_wide_build(spark: SparkSession, extract_folder: str) -> DataFrame:
+def sales_wide_build(spark: SparkSession, data_folder: str) -> DataFrame:
     """Build the 49-column reporting table from restated sales and current masters."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(*SNAPSHOT_FEEDS)
     merges = [
         partial(warehouse.table(name).replace, inputs.master(feed))
@@ -90,11 +100,11 @@ def sales_wide_build(spark: SparkSession, extract_folder: str) -> DataFrame:
 
 
 def daily_refresh(
-    spark: SparkSession, extract_folder: str, clock: datetime = REFRESH_CLOCK
+    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
 ) -> DataFrame:
     """Run the nightly refresh, and check each Japan day of the fact against the other tables."""
-    warehouse = Inputs(spark, extract_folder).new_warehouse(*_STAGING_FEEDS)
-    refresh.refresh(spark, warehouse.folder, clock)
+    warehouse = Inputs(spark, data_folder).new_warehouse(*_STAGING_FEEDS)
+    refresh.refresh(spark, warehouse.folder, clock).raise_if_degraded()
 
     rows = sales.with_sale_date(warehouse.read(tables.FACT))
     for feed, code in {MEMBERS: "member", PRODUCTS: "jan_code"}.items():
@@ -114,10 +124,10 @@ def daily_refresh(
 
 
 def fallback_refresh(
-    spark: SparkSession, extract_folder: str, clock: datetime = REFRESH_CLOCK
+    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
 ) -> DataFrame:
     """Refresh a warehouse that has last night's ID map but no products; total the fact by member."""
-    warehouse = Inputs(spark, extract_folder).new_warehouse(SALES, ID_CHANGES)
+    warehouse = Inputs(spark, data_folder).new_warehouse(SALES, ID_CHANGES)
     rebuild_id_map(warehouse)
     outcome = refresh.refresh(spark, warehouse.folder, clock)
     in_summary = F.col("sale_date").between(*sales.summary_span(clock))
@@ -129,9 +139,9 @@ def fallback_refresh(
     )
 
 
-def refresh_retry(spark: SparkSession, extract_folder: str, clock: datetime = RETRY_CLOCK) -> DataFrame:
+def refresh_retry(spark: SparkSession, data_folder: str, clock: datetime = RETRY_CLOCK) -> DataFrame:
     """Run the retry. One row: the previous run, the decision and what a rerun stored."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(*_STAGING_FEEDS)
     retry = refresh.retry(inputs.run_history, warehouse.folder, clock)
     decision = small_frame(
@@ -151,12 +161,12 @@ def refresh_retry(spark: SparkSession, extract_folder: str, clock: datetime = RE
     return decision
 
 
-def refresh_restart(spark: SparkSession, extract_folder: str) -> DataFrame:
+def refresh_restart(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stop a refresh before its fact step, run another, and count the rows and keys of each table."""
-    warehouse = Inputs(spark, extract_folder).new_warehouse(*_STAGING_FEEDS)
+    warehouse = Inputs(spark, data_folder).new_warehouse(*_STAGING_FEEDS)
     before_fact = refresh.FULL_REFRESH[: refresh.FULL_REFRESH.index("fact")]
     refresh.run_steps(warehouse, REFRESH_CLOCK, before_fact)
-    refresh.refresh(spark, warehouse.folder, RETRY_CLOCK)
+    refresh.refresh(spark, warehouse.folder, RETRY_CLOCK).raise_if_degraded()
     keys = {
         tables.PRODUCT_MASTER: "jan_code",
         tables.MEMBER_MASTER: "member_code",
@@ -169,9 +179,9 @@ def refresh_restart(spark: SparkSession, extract_folder: str) -> DataFrame:
     return table_sizes({name: warehouse.read(name) for name in keys}, keys).drop("column_count")
 
 
-def refresh_three_nights(spark: SparkSession, extract_folder: str, nights: int = 3) -> DataFrame:
+def refresh_three_nights(spark: SparkSession, data_folder: str, nights: int = 3) -> DataFrame:
     """Catch up the last deliveries one night at a time, and show where each card's sales end up."""
-    inputs, delivery = Inputs(spark, extract_folder), F.col("delivery_date")
+    inputs, delivery = Inputs(spark, data_folder), F.col("delivery_date")
     warehouse = inputs.new_warehouse(ID_CHANGES)
     traced = inputs.staged.withColumn("staged_member", F.col("member"))
     newest = traced.select(delivery).distinct().orderBy(delivery.desc()).limit(nights)
@@ -185,9 +195,9 @@ def refresh_three_nights(spark: SparkSession, extract_folder: str, nights: int =
     return staging.read().groupBy("staged_member", final_member).agg(*sales.line_totals())
 
 
-def incremental_fact_refresh(spark: SparkSession, extract_folder: str) -> DataFrame:
+def incremental_fact_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load the sales files under an existing fact, and rewrite and report only the days they touch."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     inputs.stage_by_day(warehouse)
     _, notices = run_together(
@@ -200,13 +210,13 @@ def incremental_fact_refresh(spark: SparkSession, extract_folder: str) -> DataFr
     return touched.join(totals, fact.FACT_DAY, "left").fillna(0)
 
 
-def overlapping_load_and_refresh(spark: SparkSession, extract_folder: str) -> DataFrame:
+def overlapping_load_and_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
     """Start a load, a purge and a second refresh while a refresh runs; reconcile fact and staging.
 
     One row per UTC day. ``only_in_staging`` and ``only_in_fact`` count the lines by which the fact
     differs from a rebuild, and are 0 however the jobs interleave.
     """
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(ID_CHANGES)
     _, notices = run_together(
         spark, [partial(inputs.stage_by_day, warehouse), partial(inputs.uploads, [SALES])]

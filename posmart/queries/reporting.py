@@ -13,118 +13,118 @@ from posmart.sources.feeds import ALT_ITEMS, ITEMS, MAKERS, OFFICES
 from posmart.sources.tables import STORE_DAY_SKETCHES
 
 
-def receipt_totals(spark: SparkSession, extract_folder: str) -> DataFrame:
+def receipt_totals(spark: SparkSession, data_folder: str) -> DataFrame:
     """One row per receipt."""
-    return stores.receipt_totals(Inputs(spark, extract_folder).lines)
+    return stores.receipt_totals(Inputs(spark, data_folder).lines)
 
 
-def store_sales_rollup(spark: SparkSession, extract_folder: str) -> DataFrame:
+def store_sales_rollup(spark: SparkSession, data_folder: str) -> DataFrame:
     """Monthly sales, receipts and card holders, from the whole chain down to each store."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return stores.store_rollup(inputs.lines, inputs.master(OFFICES))
 
 
-def store_year_on_year(spark: SparkSession, extract_folder: str) -> DataFrame:
+def store_year_on_year(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each store's monthly sales against the two years before."""
-    return stores.year_on_year(Inputs(spark, extract_folder).lines)
+    return stores.year_on_year(Inputs(spark, data_folder).lines)
 
 
-def store_hour_traffic(spark: SparkSession, extract_folder: str) -> DataFrame:
+def store_hour_traffic(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each store's trade by local weekday and hour."""
-    return stores.hourly_traffic(Inputs(spark, extract_folder).lines)
+    return stores.hourly_traffic(Inputs(spark, data_folder).lines)
 
 
-def category_sales_rollup(spark: SparkSession, extract_folder: str) -> DataFrame:
+def category_sales_rollup(spark: SparkSession, data_folder: str) -> DataFrame:
     """Monthly sales and profit, from all categories down to each leaf."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return products.category_rollup(inputs.lines, inputs.products, inputs.master(ITEMS))
 
 
-def product_abc_classes(spark: SparkSession, extract_folder: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data_folder: str) -> DataFrame:
     """All products ranked by sales, in classes A, B and C."""
-    return products.abc_classes(Inputs(spark, extract_folder).lines)
+    return products.abc_classes(Inputs(spark, data_folder).lines)
 
 
-def top_products_by_category(spark: SparkSession, extract_folder: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data_folder: str) -> DataFrame:
     """The ten best sellers of each month and widest-level category."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return products.best_sellers(inputs.lines, inputs.products, inputs.master(ITEMS))
 
 
-def maker_category_share(spark: SparkSession, extract_folder: str) -> DataFrame:
+def maker_category_share(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each maker's quarterly share of the categories of the second scheme."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     alt_items, makers = inputs.master(ALT_ITEMS), inputs.master(MAKERS)
     return products.maker_shares(inputs.lines, inputs.products, alt_items, makers)
 
 
-def basket_pairs(spark: SparkSession, extract_folder: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, data_folder: str) -> DataFrame:
     """The pairs of products on three or more receipts, with confidence and lift."""
-    return baskets.product_pairs(Inputs(spark, extract_folder).lines)
+    return baskets.product_pairs(Inputs(spark, data_folder).lines)
 
 
-def frequent_category_sets(spark: SparkSession, extract_folder: str) -> DataFrame:
+def frequent_category_sets(spark: SparkSession, data_folder: str) -> DataFrame:
     """The sets of categories, of any size, that often share a receipt."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return baskets.category_sets(inputs.lines, inputs.products)
 
 
-def member_demographic_cube(spark: SparkSession, extract_folder: str) -> DataFrame:
+def member_demographic_cube(spark: SparkSession, data_folder: str) -> DataFrame:
     """Sales by sex, age band and store, with every subtotal."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return members.demographic_cube(inputs.lines, inputs.id_map, inputs.members)
 
 
 def member_rfm_scores(
-    spark: SparkSession, extract_folder: str, clock: datetime = REFRESH_CLOCK
+    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
 ) -> DataFrame:
     """Each card holder's scores for recency, frequency and amount."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return members.rfm_scores(inputs.lines, inputs.id_map, japan_time(clock).date())
 
 
-def member_cohort_retention(spark: SparkSession, extract_folder: str) -> DataFrame:
+def member_cohort_retention(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many of each admission month's members still buy in each later month."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return members.cohort_retention(inputs.lines, inputs.id_map, inputs.members)
 
 
-def member_identity_groups(spark: SparkSession, extract_folder: str) -> DataFrame:
+def member_identity_groups(spark: SparkSession, data_folder: str) -> DataFrame:
     """The card IDs that changes connect into one shopper, with that shopper's spending."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return members.shoppers(inputs.id_changes, inputs.staged)
 
 
-def product_trial_repeat(spark: SparkSession, extract_folder: str) -> DataFrame:
+def product_trial_repeat(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many card holders tried each product, and how many came back for it."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return members.trial_and_repeat(inputs.lines, inputs.id_map)
 
 
-def brand_switching(spark: SparkSession, extract_folder: str) -> DataFrame:
+def brand_switching(spark: SparkSession, data_folder: str) -> DataFrame:
     """How card holders move between the brands of a category."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return members.brand_switches(inputs.lines, inputs.products)
 
 
-def approx_category_buyers(spark: SparkSession, extract_folder: str) -> DataFrame:
+def approx_category_buyers(spark: SparkSession, data_folder: str) -> DataFrame:
     """The estimated number of card holders who buy in each category and month."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     return estimates.category_buyers(inputs.lines, inputs.products)
 
 
-def approx_rolling_reach(spark: SparkSession, extract_folder: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store a sketch of each store day's card holders, and estimate 28-day reach from those."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     table = inputs.new_warehouse().table(STORE_DAY_SKETCHES)
     return estimates.rolling_reach(table.replace(estimates.store_day_sketches(inputs.lines)).read())
 
 
-def approx_receipt_quantiles(spark: SparkSession, extract_folder: str) -> DataFrame:
+def approx_receipt_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:
     """The estimated median and upper percentiles of receipt value per store and year."""
-    return estimates.receipt_quantiles(Inputs(spark, extract_folder).lines)
+    return estimates.receipt_quantiles(Inputs(spark, data_folder).lines)
 
 
-def approx_hot_codes(spark: SparkSession, extract_folder: str) -> DataFrame:
+def approx_hot_codes(spark: SparkSession, data_folder: str) -> DataFrame:
     """The member and product codes that fill at least 0.2 percent of the staged lines."""
-    return estimates.hot_codes(Inputs(spark, extract_folder).staged, ["member", "jan_code"])
+    return estimates.hot_codes(Inputs(spark, data_folder).staged, ["member", "jan_code"])

@@ -19,9 +19,9 @@ from posmart.streaming import arrivals, masters, runs, sales
 from posmart.streaming.replay import replay
 
 
-def arrival_stream_ingest(spark: SparkSession, extract_folder: str) -> DataFrame:
+def arrival_stream_ingest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream all notices into an empty warehouse, and report what fills each target."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     replay(inputs.uploads(), arrivals.load_arrivals, warehouse.folder)
     counts = union_all(_stored_rows(warehouse, feed) for feed in FEEDS.values())
@@ -31,9 +31,9 @@ def arrival_stream_ingest(spark: SparkSession, extract_folder: str) -> DataFrame
     return targets.select("feed", "delivery_date", "arrival_id", "row_count", "skipped_count")
 
 
-def late_redelivery_stream(spark: SparkSession, extract_folder: str) -> DataFrame:
+def late_redelivery_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream the sales notices over the staged history, and report what fills each delivery day."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     _, notices = run_together(
         spark, [partial(inputs.stage_by_day, warehouse), partial(inputs.uploads, [SALES])]
@@ -44,27 +44,27 @@ def late_redelivery_stream(spark: SparkSession, extract_folder: str) -> DataFram
     return files.join(days, "delivery_date", "full").fillna(0, ["file_count", "line_count", "amount"])
 
 
-def stream_product_upsert(spark: SparkSession, extract_folder: str) -> DataFrame:
+def stream_product_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream all product deliveries into a live master, and return it."""
-    return _stream_master(Inputs(spark, extract_folder), PRODUCTS)
+    return _stream_master(Inputs(spark, data_folder), PRODUCTS)
 
 
-def stream_member_upsert(spark: SparkSession, extract_folder: str) -> DataFrame:
+def stream_member_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream all member deliveries into a live master, and return it."""
-    return _stream_master(Inputs(spark, extract_folder), MEMBERS)
+    return _stream_master(Inputs(spark, data_folder), MEMBERS)
 
 
-def stream_daily_totals(spark: SparkSession, extract_folder: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream the receipt lines into each store's daily totals."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     replay(inputs.staged, sales.total_store_days, warehouse.folder)
     return warehouse.read(tables.STORE_DAY_TOTALS)
 
 
-def stream_fact_append(spark: SparkSession, extract_folder: str) -> DataFrame:
+def stream_fact_append(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream the receipt lines into a live fact with restated members and product codes."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(ID_CHANGES)
     store_products = partial(warehouse.table(tables.PRODUCT_MASTER).replace, inputs.products)
     run_together(spark, [store_products, partial(rebuild_id_map, warehouse)])
@@ -72,17 +72,17 @@ def stream_fact_append(spark: SparkSession, extract_folder: str) -> DataFrame:
     return warehouse.read(tables.LIVE_FACT)
 
 
-def stream_id_restatement(spark: SparkSession, extract_folder: str) -> DataFrame:
+def stream_id_restatement(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream the card ID changes over standing sales, and return each member's totals."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(SALES)
     replay(inputs.id_changes, sales.restate_member_totals, warehouse.folder)
     return warehouse.read(tables.MEMBER_TOTALS)
 
 
-def stream_job_failures(spark: SparkSession, extract_folder: str) -> DataFrame:
+def stream_job_failures(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream the job history into hourly counts of runs and failures."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     replay(inputs.run_history, runs.count_failures, warehouse.folder)
     return warehouse.read(tables.HOURLY_JOB_FAILURES)

@@ -20,40 +20,40 @@ from posmart.sources.warehouse import Table
 
 def monthly_purge(
     spark: SparkSession,
-    extract_folder: str,
+    data_folder: str,
     clock: datetime = PURGE_CLOCK,
     months: int = purge.RETENTION_MONTHS,
 ) -> DataFrame:
     """Delete the expired sales from staging, and return what is left."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     inputs.stage_by_day(warehouse)
     return purge.purge_staging(spark, warehouse.folder, clock, months).read()
 
 
 def retention_by_local_date(
-    spark: SparkSession, extract_folder: str, clock: datetime = PURGE_CLOCK
+    spark: SparkSession, data_folder: str, clock: datetime = PURGE_CLOCK
 ) -> DataFrame:
     """Purge staging by whole Japan days, and count what each delivery lost and kept."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
     inputs.stage_by_day(warehouse)
     purged = purge.purge_staging_by_japan_day(spark, warehouse.folder, clock)
     return _lost_and_kept(inputs.staged, purged)
 
 
-def retention_fact(spark: SparkSession, extract_folder: str, clock: datetime = PURGE_CLOCK) -> DataFrame:
+def retention_fact(spark: SparkSession, data_folder: str, clock: datetime = PURGE_CLOCK) -> DataFrame:
     """Drop the expired days from the fact, and count what each UTC day lost and kept."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(SALES)
     rebuild_fact(warehouse)
     purged = purge.purge_fact(spark, warehouse.folder, clock)
     return _lost_and_kept(sales.fact_rows(inputs.staged), purged)
 
 
-def month_start_cycle(spark: SparkSession, extract_folder: str) -> DataFrame:
+def month_start_cycle(spark: SparkSession, data_folder: str) -> DataFrame:
     """Purge and then refresh sales, and account for the lines of every Japan month."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(SALES, ID_CHANGES)
     purge.purge_staging(spark, warehouse.folder, PURGE_CLOCK)
     run_steps(warehouse, REFRESH_CLOCK, SALES_REFRESH)
@@ -68,16 +68,16 @@ def month_start_cycle(spark: SparkSession, extract_folder: str) -> DataFrame:
     return months.select("sale_month", purged, "line_count", "amount", "member_count")
 
 
-def backup_tables(spark: SparkSession, extract_folder: str) -> DataFrame:
+def backup_tables(spark: SparkSession, data_folder: str) -> DataFrame:
     """Back up a refreshed warehouse that has no refresh log, and report on each table."""
-    warehouse = Inputs(spark, extract_folder).new_warehouse(*FEEDS.values())
+    warehouse = Inputs(spark, data_folder).new_warehouse(*FEEDS.values())
     run_steps(warehouse, REFRESH_CLOCK, [step for step in FULL_REFRESH if step != "stamp"])
     return backup.copy_tables(spark, warehouse.folder, scratch_folder(spark, "backup"))
 
 
-def backup_restore(spark: SparkSession, extract_folder: str) -> DataFrame:
+def backup_restore(spark: SparkSession, data_folder: str) -> DataFrame:
     """Back up the fact, recover a new warehouse from that alone, and return its staged lines."""
-    inputs = Inputs(spark, extract_folder)
+    inputs = Inputs(spark, data_folder)
     lost, recovered = inputs.new_warehouse(SALES), inputs.new_warehouse()
     backup_folder = scratch_folder(spark, "backup")
     rebuild_fact(lost)

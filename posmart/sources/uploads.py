@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from posmart.functions.csv_fields import QUOTE, ends_inside_quotes
+from posmart.functions.csv_fields import QUOTE, ends_inside_quotes, split_record
 from posmart.sources.feeds import Feed
 from posmart.sources.files import literal_path
 
+# The CSV reader fails its whole scan on a longer record, such as a file without line feeds.
+MAX_FIELDS = 20480
+
 # Headerless UTF-8, quoted with single quotes, with line breaks allowed inside them.
 CSV_OPTIONS = {
     "header": False,
@@ -24,10 +27,12 @@ CSV_OPTIONS = {
     "escape": QUOTE,
     "multiLine": True,
     "lineSep": "\n",
+    "maxColumns": MAX_FIELDS,
 }
 
 BROKEN_GZIP = "broken_gzip"
 INVALID_UTF8 = "invalid_utf8"
+TOO_MANY_FIELDS = "too_many_fields"
 BROKEN_QUOTING = "broken_quoting"
 
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\. ")
@@ -98,17 +103,19 @@ def _scan(reader: DataFrameReader, files: Iterable[str]) -> DataFrame:
 
 
 def _damaged_text(lines: DataFrame) -> DataFrame:
-    """One row per file with invalid UTF-8 or broken quoting, from its physical lines.
+    """One row per file whose physical lines show damage.
 
     Only lines with a quote can open or close a field, and only their flags are shuffled. Each is
     read twice: as the start of a record, and as the rest of an open field. Most lines leave one
     possible state whichever it was; the others keep or flip the state of the line before.
     """
-    line, valid = F.col("value"), F.is_valid_utf8("value")
-    marked = lines.where(line.contains(QUOTE) | ~valid).select(
+    line = F.col("value")
+    overlong = (F.octet_length(line) >= MAX_FIELDS) & (F.size(split_record(line)) > MAX_FIELDS)
+    unreadable = F.when(~F.is_valid_utf8(line), INVALID_UTF8).when(overlong, TOO_MANY_FIELDS)
+    marked = lines.where(line.contains(QUOTE) | unreadable.isNotNull()).select(
         "file",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        valid.alias("valid"),
+        unreadable.alias("damage"),
         ends_inside_quotes(line).cast("int").alias("if_closed"),
         ends_inside_quotes(F.concat(F.lit(QUOTE), line)).cast("int").alias("if_open"),
     )
@@ -119,9 +126,9 @@ def _damaged_text(lines: DataFrame) -> DataFrame:
     unclosed = F.lead("is_open").over(in_order).isNull() & (F.col("is_open") == 1)
     return (
         traced.withColumn("broken", malformed | unclosed)
-        .where(F.col("broken") | ~F.col("valid"))
+        .where(F.col("broken") | F.col("damage").isNotNull())
         .groupBy("file")
-        .agg(F.when(F.bool_and("valid"), BROKEN_QUOTING).otherwise(INVALID_UTF8).alias("damage"))
+        .agg(F.coalesce(F.min("damage"), F.lit(BROKEN_QUOTING)).alias("damage"))
     )
 
 

@@ -38,6 +38,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert "2020-01-01" in capsys.readouterr().out
     main(["sql", folder, "SELECT max(update_timestamp) FROM update"])
     assert "2024-07-02 07:00:00" in capsys.readouterr().out
+    main(["query", "member_demographic_cube", folder, "--output", str(tmp_path / "cube")])
+    assert set(bag(spark.read.parquet(str(tmp_path / "cube")), "age_band")) == {40, None}
     main(["unused", folder, "--keep-versions", "1", "--min-age-days", "0"])
     unused = tuple(capsys.readouterr().out.splitlines())
     assert all(day.startswith(unused) for day in warehouse.table("transaction", version=1).folders())

@@ -93,6 +93,7 @@ def test_a_damaged_file_is_refused_whole_and_the_others_load(bucket, load, wareh
         bucket.put("maker", "1,東京,x\n".encode("shift_jis")),
         bucket.put("maker", "1,a,x,'never closed\n2,b,x\n"),
         bucket.put("maker", "1,'open,x\n2,'b',x\n"),
+        bucket.put("maker", "1,a,x\r" * 20_000),
         bucket.put("maker", "") | {"path": str(bucket.folder / "gone.csv.gz")},
     )
     assert [row.damage for row in report] == [
@@ -100,9 +101,10 @@ def test_a_damaged_file_is_refused_whole_and_the_others_load(bucket, load, wareh
         *["broken_gzip"] * 4,
         "invalid_utf8",
         *["broken_quoting"] * 2,
+        "too_many_fields",
         "missing_file",
     ]
-    assert [row.status for row in report] == ["current"] + ["damaged"] * 8
+    assert [row.status for row in report] == ["current"] + ["damaged"] * 9
     assert bag(warehouse.read("maker_master"), "maker_name") == {"a real � sign": 1}
 
 

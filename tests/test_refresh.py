@@ -103,6 +103,13 @@ def test_the_retry_refreshes_only_after_a_failed_or_unfinished_run(spark, monkey
     assert calls == [(spark, "folder", CLOCK)] * rerun
 
 
+def test_a_rebuild_without_the_shuffle_gives_the_same_fact(warehouse, monkeypatch):
+    monkeypatch.setattr(fact, "LARGE_DELIVERY_BYTES", 1)
+    stage(warehouse, line(), line(purchase_time="080000"), line(delivery_date=date(2024, 7, 3)))
+    assert set(fact.rebuild_fact(warehouse).parts) == {"2024-06-30", "2024-07-01"}
+    assert_fact_follows_staging(warehouse)
+
+
 def test_the_strict_rebuild_keeps_the_old_fact_while_a_time_is_unreadable(warehouse):
     stage(warehouse, line(member="old"))
     assert fact.rebuild_fact_strictly(warehouse).isEmpty()

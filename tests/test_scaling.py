@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from posmart.operators import sales
 from posmart.operators.identity import restate
+from posmart.operators.itemsets import frequent_sets
 from posmart.operators.ordered import with_preceding
 from posmart.operators.pairs import frequent_pairs
 from posmart.queries import auditing, reporting
@@ -40,6 +41,24 @@ def test_two_enormous_baskets_are_counted_without_pairing_them(spark):
     assert bag(pairs, "item_a", "item_b", "pair_count") == {("1", "2", 3): 1}
 
 
+def test_frequent_sets_agree_with_counting_every_subset(spark):
+    random = Random(4)
+    baskets = Counter(tuple(sorted(random.sample(range(9), random.randint(1, 7)))) for _ in range(120))
+    subsets = Counter(
+        tuple(f"code,{item}" for item in subset)
+        for basket in baskets.elements()
+        for size in range(1, len(basket) + 1)
+        for subset in combinations(basket, size)
+    )
+    found = frequent_sets(
+        small_frame(spark, baskets.items(), "items array<bigint>, copies bigint"),
+        small_frame(spark, [(item, f"code,{item}") for item in range(9)], "item bigint, name string"),
+        min_baskets=4,
+    )
+    counts = sorted((tuple(names), count) for names, count in found.collect())
+    assert counts == sorted((names, count) for names, count in subsets.items() if count >= 4)
+
+
 def test_running_totals_carry_across_ranges(spark):
     values = Random(5).choices(range(-50, 1000), k=500)
     rows = small_frame(spark, enumerate(values), "position int, value int")
