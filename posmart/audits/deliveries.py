@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posmart.functions.money import or_zero, times
-from posmart.operators.joins import compare_bags
+from posmart.operators.joins import compare_bags, lookup
 from posmart.operators.sales import SUMMARY_DAYS_BACK, line_totals, sale_lines
 from posmart.session import materialize
 from posmart.sources.feeds import SALES
@@ -171,7 +171,7 @@ def redelivery_changes(staged: DataFrame, files: DataFrame, delivered: DataFrame
     )
 
     line = ["arrival_id", *SALES.columns]
-    from_staging = staged.join(chained.where(previous.isNull()), "delivery_date")
+    from_staging = lookup(staged, chained.where(previous.isNull()), "delivery_date", "inner")
     earlier_files = delivered.withColumnRenamed("arrival_id", "previous_arrival_id")
     from_files = earlier_files.join(chained, "previous_arrival_id")
     replaced = from_staging.select(line).unionByName(from_files.select(line))

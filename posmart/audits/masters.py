@@ -101,13 +101,14 @@ def replacement_impact(
 def late_codes(staged: DataFrame, deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The codes whose sales arrived before their master row, and so were reported without it."""
     listed = deliveries.groupBy(F.col(feed.key).alias("code")).agg(F.min("delivery_date").alias("listed_on"))
+    days_late = F.datediff("listed_on", F.min("delivery_date"))
     return (
         staged.groupBy(F.col(SALE_CODES[feed]).alias("code"), "delivery_date")
         .agg(*line_totals())
         .join(listed, "code")
         .where(F.col("delivery_date") < F.col("listed_on"))
         .groupBy(F.lit(feed.name).alias("feed"), "code", "listed_on")
-        .agg(F.datediff("listed_on", F.min("delivery_date")).alias("days_late"), *sums("line_count", "amount"))
+        .agg(days_late.alias("days_late"), *sums("line_count", "amount"))
     )
 
 

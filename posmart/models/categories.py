@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import Column, DataFrame
@@ -38,23 +37,16 @@ def propose_categories(deliveries: DataFrame, items: DataFrame, new_since: date)
     if training.isEmpty():
         predicted = F.lit(None).cast("string")
     else:
-        model = _classifier().fit(training)
-        labels, vectorizer, bayes = model.stages
-        open_cases = bayes.transform(vectorizer.transform(open_cases))
+        labels = StringIndexer(inputCol="known_code", outputCol="label").fit(training)
+        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+        vocabulary = counter.fit(training)
+        examples = vocabulary.transform(labels.transform(training))
+        bayes = NaiveBayes(modelType="complement", smoothing=0.1).fit(examples)
+        open_cases = bayes.transform(vocabulary.transform(open_cases))
         predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
     return open_cases.select("jan_code", "is_new", "known_code", predicted.alias("predicted_code"))
 
 
-def _classifier() -> Pipeline:
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_code", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-            NaiveBayes(modelType="complement", smoothing=0.1),
-        ]
-    )
-
-
 def _terms() -> Column:
     """The distinct words of the whole name, split at any kind of space, and the two codes."""
     words = F.regexp_extract_all(F.lower("jan_name"), F.lit(r"(?U)\S+"), 0)

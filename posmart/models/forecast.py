@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posmart.operators.sales import sold_between
 from posmart.session import materialize
 
+# Weekday patterns are steady and use all of this history. Volume drifts with the seasons.
 _HISTORY_WEEKS = 26
-_HALF_LIFE_WEEKS = 8
+_HALF_LIFE_WEEKS = 2
 # A store's own weekday pattern outweighs the chain's once it rests on more lines than this.
 _PRIOR_LINES = 5000
 
@@ -27,10 +28,6 @@ def volume_forecast(lines: DataFrame, until: date, days_ahead: int = 14) -> Data
     daily = lines.where(sold_between(first, until + timedelta(days_ahead))).groupBy("office", "sale_date")
     daily = materialize(daily.agg(F.count("*").alias("lines")), "daily-lines")
     known = daily.where(F.col("sale_date") <= until)
-
-    def counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumnRenamed("lines", name)
-
     last_week = known.where(F.col("sale_date") > until - timedelta(weeks=1))
     naive = last_week.select("office", F.weekday("sale_date").alias("weekday"), "lines")
     coming = [until + timedelta(ahead) for ahead in range(1, days_ahead + 1)]
@@ -38,8 +35,8 @@ def volume_forecast(lines: DataFrame, until: date, days_ahead: int = 14) -> Data
         _weekly_profiles(known, until)
         .withColumn("sale_date", F.explode(F.lit(coming)))
         .withColumn("weekday", F.weekday("sale_date"))
-        .join(counts(daily, "actual_lines"), ["office", "sale_date"], "left")
-        .join(counts(naive, "naive_lines"), ["office", "weekday"], "left")
+        .join(daily.withColumnRenamed("lines", "actual_lines"), ["office", "sale_date"], "left")
+        .join(naive.withColumnRenamed("lines", "naive_lines"), ["office", "weekday"], "left")
         .withColumn("forecast_lines", F.get("profile", "weekday"))
         .select("office", "sale_date", "forecast_lines", "actual_lines", "naive_lines")
         .fillna(0, ["actual_lines", "naive_lines"])
@@ -49,23 +46,22 @@ def volume_forecast(lines: DataFrame, until: date, days_ahead: int = 14) -> Data
 def _weekly_profiles(known: DataFrame, until: date) -> DataFrame:
     """Each trading store's ``profile``: its expected lines from Monday to Sunday."""
     decay = 0.5 ** (1 / _HALF_LIFE_WEEKS)
-    weeks_ago = F.floor(F.datediff(F.lit(until), "sale_date") / 7)
-    weighted = F.col("lines") * F.pow(decay, weeks_ago)
+    weeks_ago, count = F.floor(F.datediff(F.lit(until), "sale_date") / 7), F.col("lines")
+    # The summed weight of the weeks since the store's first sale, those without sales included.
+    weeks = (1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)
     weekdays = [f"weekday_{day}" for day in range(7)]
     stores = known.groupBy("office").agg(
         *(
-            F.sum(F.when(F.weekday("sale_date") == day, weighted).otherwise(0)).alias(name)
+            F.sum(F.when(F.weekday("sale_date") == day, count).otherwise(0)).alias(name)
             for day, name in enumerate(weekdays)
         ),
-        F.sum(weighted).alias("total"),
-        # The summed weight of the weeks since the store's first sale, those without sales included.
-        ((1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)).alias("weeks"),
+        F.sum(count).alias("total"),
+        (F.sum(count * F.pow(decay, weeks_ago)) / weeks).alias("weekly_volume"),
         F.max("sale_date").alias("last_sale"),
     )
     chain_shares = stores.agg(*(F.sum(name) / F.sum("total") for name in weekdays)).first()
-    total = F.col("total")
     profile = [
-        total / F.col("weeks") * (F.col(name) + _PRIOR_LINES * (share or 0)) / (total + _PRIOR_LINES)
+        F.col("weekly_volume") * (F.col(name) + _PRIOR_LINES * (share or 0)) / (F.col("total") + _PRIOR_LINES)
         for name, share in zip(weekdays, chain_shares)
     ]
     trading = stores.where(F.col("last_sale") >= until.replace(day=1))

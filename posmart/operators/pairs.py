@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from posmart.operators.itemsets import items_after_position
 from posmart.operators.joins import lookup
-from posmart.session import materialize
+from posmart.session import materialize, shuffle_partitions
 
 # The most rows of an ordinary basket, and about the most items of a block.
 BLOCK_SIZE = 1024
@@ -101,7 +101,7 @@ def _pairs_in_blocks(flagged: DataFrame, block_size: int) -> DataFrame:
     every_block = F.explode(F.sequence(F.lit(0), F.col("block_count") - 1)).alias("block")
     visitors = blocks.where(F.size("active") > 0).select("basket", "active", every_block)
     # An explicit number of tasks, since Spark would size them by bytes and not by pairs.
-    tasks = int(flagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(flagged.sparkSession)
     item, partner = F.col("item"), F.col("partner")
     return (
         visitors.join(blocks.select("basket", "block", "partners"), ["basket", "block"])

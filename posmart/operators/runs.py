@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posmart.operators.ordered import with_preceding
@@ -58,34 +58,35 @@ def overlapping_runs(history: DataFrame) -> DataFrame:
     One sweep over all start and end instants counts the open runs, so no two runs are paired.
     """
     runs = script_runs(history).where(F.col("end_time") > F.col("start_time"))
-    ending = F.struct("end_time", "run_id")
-    start = F.struct(F.col("start_time").alias("at"), F.lit(1).alias("step"), ending.alias("run"))
-    end = F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("step"), F.lit(None).alias("run"))
+    steps = runs.selectExpr("stack(2, start_time, 1, end_time, -1) AS (instant, step)")
+    # Of runs that start together, the last to end needs the runner-up's end; the rest need its own.
+    end, place = F.col("end_time"), F.col("place")
+    last_first = Window.partitionBy("start_time").orderBy(end.desc())
+    last_two = (
+        runs.withColumn("place", F.row_number().over(last_first))
+        .where(place <= 2)
+        .select(
+            F.col("start_time").alias("instant"),
+            F.when(place == 1, end).alias("last_end"),
+            F.when(place == 2, end).alias("second_end"),
+        )
+    )
     instants = (
-        runs.select(F.inline(F.array(start, end)))
-        .groupBy("at")
-        .agg(F.sum("step").alias("step"), F.max("run").alias("longest"))
+        steps.unionByName(last_two, allowMissingColumns=True)
+        .groupBy("instant")
+        .agg(F.sum("step").alias("step"), *(F.max(name).alias(name) for name in ("last_end", "second_end")))
     )
     swept = with_preceding(
-        instants,
-        ["at"],
-        sums={"open_before": F.col("step")},
-        maxima={"latest_end_before": F.col("longest.end_time")},
-    )
-    # The longest of the runs that start together is outlasted by none of them, only by earlier ones.
-    others_here = runs.join(swept, F.col("start_time") == F.col("at"))
-    is_longest = F.col("run_id") == F.col("longest.run_id")
-    runners_up = (
-        others_here.where(~is_longest).groupBy("at").agg(F.max("end_time").alias("second_end"))
+        instants, ["instant"], sums={"open_before": F.col("step")}, maxima={"end_before": F.col("last_end")}
     )
-    end_here = F.when(is_longest, F.col("second_end")).otherwise(F.col("longest.end_time"))
+    others_end = F.when(end == F.col("last_end"), F.col("second_end")).otherwise(F.col("last_end"))
     return (
-        others_here.join(runners_up, "at", "left")
+        runs.join(swept, F.col("start_time") == F.col("instant"))
         .select(
             "run_id",
             "start_time",
             (F.coalesce("open_before", F.lit(0)) + F.col("step") - 1).alias("active_count"),
-            F.greatest("latest_end_before", end_here).alias("clear_at"),
+            F.greatest("end_before", others_end).alias("clear_at"),
         )
         .where(F.col("active_count") > 0)
     )

@@ -26,6 +26,7 @@ FACT_DAY = "purchase_date"
 # Nearly all of a delivery was sold on two UTC days. From this size on, each task's share of it
 # makes files of a useful size as it is, and the rebuild does without a shuffle.
 LARGE_DELIVERY_BYTES = 1 << 30
+MAX_BROADCAST_SNAPSHOT_BYTES = 10 << 20
 
 
 def rebuild_fact(warehouse: Warehouse) -> Table:
@@ -86,15 +87,17 @@ def summarised_rows(fact: Table, clock: datetime) -> DataFrame:
 
 def rebuild_wide(warehouse: Warehouse, fact: DataFrame | None = None) -> Table:
     """Replace the wide reporting table from the masters and a fact, by default the stored one."""
-    tables = MASTER_TABLES | {feed: feed.table for feed in SNAPSHOT_FEEDS}
-    masters = {feed: warehouse.read(table) for feed, table in tables.items()}
-    wide = widen(warehouse.read(FACT) if fact is None else fact, masters)
+    snapshots = {feed: warehouse.table(feed.table) for feed in SNAPSHOT_FEEDS}
+    masters = {feed: table.read() for feed, table in snapshots.items()}
+    masters |= {feed: warehouse.read(name) for feed, name in MASTER_TABLES.items()}
+    small = all(table.size() <= MAX_BROADCAST_SNAPSHOT_BYTES for table in snapshots.values())
+    wide = widen(warehouse.read(FACT) if fact is None else fact, masters, small_snapshots=small)
     return warehouse.table(WIDE).replace(wide, FACT_DAY, clustered=True)
 
 
 def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> Table:
     fact, set_aside = staging.warehouse.table(FACT), staging.warehouse.table(UNREADABLE_SALES)
-    unshuffled = staging.typical_day_bytes() >= LARGE_DELIVERY_BYTES
+    unshuffled = _has_large_deliveries(staging)
     writes = [
         partial(fact.rebuild_from, staging, sales.fact_rows(staged), FACT_DAY, clustered=unshuffled),
         partial(set_aside.rebuild_from, staging, unreadable.hint("rebalance")),
@@ -102,6 +105,11 @@ def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> T
     return run_together(staged.sparkSession, writes)[0]
 
 
+def _has_large_deliveries(staging: Table) -> bool:
+    last_week = sorted(staging.parts)[-7:] if staging.partition_by else []
+    return bool(last_week) and staging.size(last_week) >= len(last_week) * LARGE_DELIVERY_BYTES
+
+
 def _touched_days(removed: DataFrame, added: DataFrame) -> DataFrame:
     leaving, entering = (sales.fact_rows(lines).select(FACT_DAY) for lines in (removed, added))
     return compare_bags(leaving, entering).toDF(FACT_DAY, "removed_count", "added_count")

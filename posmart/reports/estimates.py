@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from posmart.operators.joins import lookup
 from posmart.operators.sales import RECEIPT, has_card, sale_month
-from posmart.session import small_frame
+from posmart.session import shuffle_partitions, small_frame
 
 # 2^13 registers: a standard error of about 1.1 percent in at most 8 kB.
 SKETCH_BITS = 13
@@ -75,9 +75,12 @@ def hot_codes(staged: DataFrame, columns: Sequence[str], one_in: int = 500) -> D
     A first pass keeps a fixed number of counters per column, which cannot miss such a code. A
     second pass counts those candidates alone, and all other codes as one.
     """
-    found = staged.freqItems(list(columns), support=1 / (2 * one_in)).first()
+    spark = staged.sparkSession
+    # One task merges every task's counters, so the number of tasks must not grow with the files.
+    in_few_tasks = staged.coalesce(shuffle_partitions(spark))
+    found = in_few_tasks.freqItems(list(columns), support=1 / (2 * one_in)).first()
     listed = [(column, code, code) for column, codes in zip(columns, found) for code in codes]
-    candidates = small_frame(staged.sparkSession, listed, "column_name string, value string, code string")
+    candidates = small_frame(spark, listed, "column_name string, value string, code string")
     counts = (
         staged.unpivot([], list(columns), "column_name", "value")
         .join(F.broadcast(candidates), ["column_name", "value"], "left")

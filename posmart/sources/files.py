@@ -12,7 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._file_util = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
         self._arrays = getattr(jvm, "org.apache.commons.lang3.ArrayUtils")

@@ -51,7 +51,7 @@ def write_uploads(notices: DataFrame, records: DataFrame, folder: str) -> DataFr
     """
     finished = notices.select("arrival_id").distinct()
     text = F.when(F.col("record_text") == "", QUOTE * 2).otherwise(F.col("record_text"))
-    lines = records.join(finished, "arrival_id", "semi").withColumn("record_text", text)
+    lines = records.join(notices, "arrival_id", "semi").withColumn("record_text", text)
     blanks = finished.join(records.select("arrival_id").distinct(), "arrival_id", "anti")
     (
         lines.unionByName(blanks, allowMissingColumns=True)

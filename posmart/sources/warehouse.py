@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import dataclasses
 import json
-import statistics
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
@@ -122,11 +121,9 @@ class Table:
             reader = reader.option("basePath", self._data)
         return reader.parquet(*map(literal_path, folders)).select(self.schema.names)
 
-    def typical_day_bytes(self) -> int:
-        """The median size of the newest seven days; 0 if the table has no days."""
-        newest = sorted(self.parts)[-7:] if self.partition_by else []
-        sizes = [sum(map(self.warehouse.files.size, self.folders([day]))) for day in newest]
-        return statistics.median_low(sizes or [0])
+    def size(self, days: Iterable[str] | None = None) -> int:
+        """The bytes of all files, or of those of some days."""
+        return sum(map(self.warehouse.files.size, self.folders(days)))
 
     def has_seen(self, part: str, stamp: int) -> bool:
         """Whether a write with this stamp or a later one was published."""

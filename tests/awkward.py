@@ -31,7 +31,8 @@ TEXTS = ["x", "X", "x ", "it's", "'", "a,b", "two\nlines", "cr\r\nlf", '"\\', "
 AMOUNTS = ["0", "1", "1", "2", "-1", "198", "0.000000001", "-0.333333333", "123456789012345.123456789"]
 NUMBER_TEXTS = [" 5 ", "+5", "5.00", "1e2", "-1.5E-3", "0.0000000005", "007"]
 BAD_NUMBER_TEXTS = ["1,280", "５", "-", "5d", "1_0", "\t5", "NaN", "9" * 30]
-DELIVERIES = [date(2022, 4, 1), date(2022, 5, 2), *(date(2024, 6, day) for day in (7, 22, 30)), date(2024, 7, 2)]
+DELIVERY_DAYS = ["20220401", "20220502", "20240607", "20240622", "20240630", "20240702"]
+DELIVERIES = [date.fromisoformat(day) for day in DELIVERY_DAYS]
 
 CHOICES = {
     "purchase_date": REAL_DAYS * 3 + UNREAL_DAYS,

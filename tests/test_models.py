@@ -130,7 +130,8 @@ def test_proposed_categories_are_mostly_right(spark, extract, medium_extract):
         """
         SELECT * FROM result FULL JOIN (
             SELECT jan_code, item_code2,
-                   jan_code NOT IN (SELECT jan_code FROM jan_source WHERE delivery_date < '2024-01-01') AS recent
+                   jan_code NOT IN (SELECT jan_code FROM jan_source WHERE delivery_date < '2024-01-01')
+                       AS recent
             FROM current_products LEFT JOIN single_items USING (item_code)
         ) USING (jan_code)
         """,

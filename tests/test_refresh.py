@@ -2,7 +2,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from posmart.operators.sales import fact_rows
+from posmart.operators.sales import fact_rows, is_readable
 from posmart.plans import fact, refresh, restate
 from posmart.plans.load import load_uploads
 from posmart.plans.purge import purge_staging
@@ -32,7 +32,7 @@ def fail(*_):
 def assert_fact_follows_staging(warehouse):
     staged = warehouse.read("transaction_source")
     assert bag(warehouse.read("transaction")) == bag(fact_rows(staged))
-    assert warehouse.read("transaction").count() + warehouse.read("transaction_unreadable").count() == staged.count()
+    assert bag(warehouse.read("transaction_unreadable")) == bag(staged.where(~is_readable()))
 
 
 def test_set_up_creates_only_what_is_missing(spark, loaded):
@@ -63,7 +63,7 @@ def test_the_summary_spans_eleven_japan_days_and_reads_no_other_partition(wareho
     stage(warehouse, *(line(purchase_date=text[:8], purchase_time=text[8:]) for text in moments))
     stored = fact.rebuild_fact(warehouse)
     summary = fact.rebuild_summary(warehouse, CLOCK).read()
-    assert bag(summary, "purchase_date", "count_number") == {(date(2024, 6, 22), 1): 1, (date(2024, 7, 2), 1): 1}
+    assert bag(summary) == {(date(2024, 6, 22), 100, 1): 1, (date(2024, 7, 2), 100, 1): 1}
     assert not any("2023-01-01" in file for file in fact.summarised_rows(stored, CLOCK).inputFiles())
 
 
@@ -110,6 +110,21 @@ def test_a_rebuild_without_the_shuffle_gives_the_same_fact(warehouse, monkeypatc
     assert_fact_follows_staging(warehouse)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
+def test_the_wide_table_doubles_repeated_codes_and_blanks_unlisted_ones(
+    spark, warehouse, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(fact, "MAX_BROADCAST_SNAPSHOT_BYTES", broadcast_limit)
+    stage(warehouse, line(), line(office="unlisted"))
+    offices = [{"office_code": "01", "office_name": name} for name in "ab"]
+    warehouse.table("office_master").create(frame(spark, "office_master", offices))
+    set_up(spark, warehouse.folder, CLOCK)
+    fact.rebuild_fact(warehouse)
+    wide = fact.rebuild_wide(warehouse)
+    assert (len(wide.schema), list(wide.parts)) == (49, ["2024-07-01"])
+    assert bag(wide.read(), "office_code", "office_name") == {("01", "a"): 1, ("01", "b"): 1, (None, None): 1}
+
+
 def test_the_strict_rebuild_keeps_the_old_fact_while_a_time_is_unreadable(warehouse):
     stage(warehouse, line(member="old"))
     assert fact.rebuild_fact_strictly(warehouse).isEmpty()

@@ -71,9 +71,8 @@ def test_running_totals_carry_across_ranges(spark):
 
 def test_a_hot_member_is_split_when_the_map_is_too_large_to_broadcast(spark):
     number = F.col("id").cast("string")
-    lines = spark.range(0, 300_000, 1, 8).select(
-        F.when(F.col("id") % 3 == 0, sales.WALK_IN).otherwise(number).alias("member"), F.md5(number).alias("text")
-    )
+    member = F.when(F.col("id") % 3 == 0, sales.WALK_IN).otherwise(number)
+    lines = spark.range(0, 300_000, 1, 8).select(member.alias("member"), F.md5(number).alias("text"))
     id_map = spark.range(1000).select(number.alias("old_id"), F.lit("new").alias("new_id"))
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

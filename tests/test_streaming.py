@@ -79,7 +79,8 @@ def test_a_far_future_line_does_not_make_others_late(spark, warehouse, run_with_
 def test_lines_are_appended_once_and_unreadable_ones_set_aside(spark, warehouse, run_with_crashes):
     warehouse.table("old_new_id").create(id_changes(spark, (1, 2, "x"), (1, 2, "y")))
     warehouse.table("jan").create(frame(spark, "jan_source", [{"jan_code": "p", "item_code": "i"}]))
-    run_with_crashes(sales.append_to_fact, staged(spark, line(), line(purchase_time="?")), staged(spark, line()))
+    first = staged(spark, line(), line(purchase_time="?"))
+    run_with_crashes(sales.append_to_fact, first, staged(spark, line()))
     assert bag(warehouse.read("transaction_live"), "member", "item_code") == {("2", "i"): 2}
     assert warehouse.read("transaction_live_unreadable").count() == 1
 
@@ -92,5 +93,6 @@ def test_a_greater_new_id_undoes_an_earlier_link(spark, warehouse, run_with_cras
 
 def test_failures_are_counted_once(spark, warehouse, run_with_crashes):
     failed = {"job_type": "LOAD", "start_time": CLOCK, "state": "DONE", "error_result": {"reason": "x"}}
-    run_with_crashes(runs.count_failures, *(frame(spark, "run_history", [failed | {"run_id": n}]) for n in (1, 2)))
+    batches = [frame(spark, "run_history", [failed | {"run_id": run_id}]) for run_id in (1, 2)]
+    run_with_crashes(runs.count_failures, *batches)
     assert bag(warehouse.read("hourly_job_failures"), "hour_start", "failed_count") == {(CLOCK, 2): 1}

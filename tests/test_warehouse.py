@@ -63,7 +63,8 @@ def test_replacing_days_adds_and_empties_only_those(table, rows):
 
 def test_a_write_with_an_older_stamp_is_dropped(table, rows):
     table.replace_days(rows(), {TUESDAY: 5})
-    assert bag(table.replace_days(rows((MONDAY, 7), (TUESDAY, 8)), {MONDAY: 3, TUESDAY: 4}).read(), "n") == {7: 1}
+    half_late = table.replace_days(rows((MONDAY, 7), (TUESDAY, 8)), {MONDAY: 3, TUESDAY: 4})
+    assert bag(half_late.read(), "n") == {7: 1}
     table.replace(rows((MONDAY, 5)), stamp=5)
     assert bag(table.replace(rows((MONDAY, 4)), stamp=4).read(), "n") == {5: 1}
 
