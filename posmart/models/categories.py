@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,8 @@ from posmart.operators.masters import current_rows
 from posmart.session import materialize
 from posmart.sources.feeds import PRODUCTS
 
-# The model holds one weight per category and term, and keeps the commonest terms.
-_VOCABULARY_SIZE = 1 << 16
+# Terms are hashed, so the model has this many weights per category however many products there are.
+_TERM_BUCKETS = 1 << 15
 
 
 def propose_categories(deliveries: DataFrame, items: DataFrame, new_since: date) -> DataFrame:
@@ -38,11 +38,10 @@ def propose_categories(deliveries: DataFrame, items: DataFrame, new_since: date)
         predicted = F.lit(None).cast("string")
     else:
         labels = StringIndexer(inputCol="known_code", outputCol="label").fit(training)
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-        vocabulary = counter.fit(training)
-        examples = vocabulary.transform(labels.transform(training))
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS)
+        examples = hashing.transform(labels.transform(training))
         bayes = NaiveBayes(modelType="complement", smoothing=0.1).fit(examples)
-        open_cases = bayes.transform(vocabulary.transform(open_cases))
+        open_cases = bayes.transform(hashing.transform(open_cases))
         predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
     return open_cases.select("jan_code", "is_new", "known_code", predicted.alias("predicted_code"))
 

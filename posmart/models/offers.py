@@ -17,8 +17,11 @@ from posmart.operators.ordered import with_preceding
 from posmart.operators.sales import has_card, is_purchase, sold_between
 from posmart.session import materialize
 
+# Weights and log-likelihoods are summed as whole thousandths. Their sums then do not depend on
+# the order of the rows, and a rerun makes the same offers.
+_UNIT = 1000
 # A group's taste for a product counts fully only once it rests on more purchases than this.
-_PRIOR_WEIGHT = 3.0
+_PRIOR_WEIGHT = 3 * _UNIT
 
 
 def offers(
@@ -33,7 +36,7 @@ def offers(
     purchases = (
         lines.where(is_purchase() & has_card() & sold_between(last=until))
         .groupBy("member", "jan_code")
-        .agg((1 + F.log(F.count("*"))).alias("weight"))
+        .agg(F.floor((1 + F.log(F.count("*"))) * _UNIT).alias("weight"))
     )
     # Stored by card holder, so that every pass sums a card holder's purchases before its shuffle.
     purchases = materialize(purchases.hint("rebalance", "member"), "purchases")
@@ -53,7 +56,7 @@ def _group_shares(grouped_purchases: DataFrame, groups: int) -> DataFrame:
         for group, name in enumerate(weights)
     ]
     products = materialize(grouped_purchases.groupBy("jan_code").agg(*sums), "taste-groups")
-    sizes = [size or 1.0 for size in products.agg(*map(F.sum, weights)).first()]
+    sizes = [size or 1 for size in products.agg(*map(F.sum, weights)).first()]
     overall = sum(map(F.col, weights)) / sum(sizes)
     shares = [
         overall * (F.col(name) + _PRIOR_WEIGHT) / (overall * size + _PRIOR_WEIGHT)
@@ -66,7 +69,7 @@ def _assign(purchases: DataFrame, shares: DataFrame, groups: int) -> DataFrame:
     """Each member's likeliest ``group``, and the number of products they have ``bought``."""
 
     def fit(group: int) -> Column:
-        likelihood = F.sum(F.col("weight") * F.log(F.col("shares")[group]))
+        likelihood = F.sum(F.floor(F.col("weight") * F.log(F.col("shares")[group])))
         return F.struct(likelihood.alias("likelihood"), F.lit(group).alias("group"))
 
     best = F.array_max(F.array([fit(group) for group in range(groups)]))

@@ -82,7 +82,7 @@ def load_uploads(notices: DataFrame, warehouse_folder: str) -> DataFrame:
     warehouse = Warehouse(notices.sparkSession, warehouse_folder)
     uploads = check_uploads(notices)
     passing = by_feed(uploads)
-    stores = [partial(_store, warehouse, feed, files) for feed, files in passing.items()]
+    stores = [partial(store_newest, warehouse, feed, of_feed) for feed, of_feed in passing.items()]
     tables = dict(zip(passing, run_together(warehouse.spark, stores)))
     rows = [_report_row(upload, tables.get(upload.feed)) for upload in uploads]
     report = small_frame(warehouse.spark, rows, REPORT_SCHEMA)
@@ -105,7 +105,7 @@ def check_uploads(notices: DataFrame) -> list[Upload]:
         for warning in upload.warnings:
             log.warning("Upload %s %s.", upload.arrival_id, warning)
         if upload.refusal:
-            log.warning("Upload %s is refused: %s.", upload.arrival_id, upload.refusal)
+            log.warning("Upload %s is refused: %s.", upload.arrival_id, upload.damage or upload.refusal)
     return uploads
 
 
@@ -125,6 +125,21 @@ def read_good_records(spark: SparkSession, feed: Feed, uploads: Sequence[Upload]
     return good_records(_fields(spark, feed, uploads), feed).join(origins, "file").drop("file")
 
 
+def store_newest(warehouse: Warehouse, feed: Feed, uploads: list[Upload]) -> Table:
+    """Write the newest upload for each target, unless the target holds it or a newer one."""
+    table = warehouse.table(feed.table).create(feed.table_schema, feed.partition_by)
+    newest = {upload.part: upload for upload in uploads}.values()
+    due = [upload for upload in newest if not table.has_seen(upload.part, upload.arrival_id)]
+    if not due:
+        return table
+    if not feed.daily:
+        records = good_records(_fields(warehouse.spark, feed, due), feed)
+        return table.replace(records.select(feed.columns), stamp=due[0].arrival_id)
+    records = read_good_records(warehouse.spark, feed, due).select(feed.table_schema.names)
+    stamps = {upload.part: upload.arrival_id for upload in due}
+    return table.partitioned(feed.partition_by).replace_days(records, stamps)
+
+
 def _from_notice(notice: Row) -> Upload:
     checks = {
         f"has no more than {SMALL_FILE_BYTES} bytes": notice.too_small,
@@ -159,6 +174,9 @@ def _count_records(spark: SparkSession, uploads: list[Upload]) -> None:
         for feed, of_feed in by_feed(uploads).items()
     )
     tallies = {tally.file: tally for tally in tally_records(checked, "file").collect()}
+    # A file that seems to have no records would empty its target, so a mismatch must not pass.
+    if strays := tallies.keys() - {file for upload in uploads for file in upload.files}:
+        raise RuntimeError(f"Records were read from {min(strays)}, which belongs to no upload.")
     for upload in uploads:
         own = [tallies[file] for file in upload.files if file in tallies]
         upload.record_count = sum(tally.record_count for tally in own)
@@ -169,21 +187,6 @@ def _fields(spark: SparkSession, feed: Feed, uploads: Iterable[Upload]) -> DataF
     return read_fields(spark, feed, [file for upload in uploads for file in upload.files])
 
 
-def _store(warehouse: Warehouse, feed: Feed, uploads: list[Upload]) -> Table:
-    """Write the newest upload for each target, unless the target holds it or a newer one."""
-    table = warehouse.table(feed.table).create(feed.table_schema, feed.partition_by)
-    newest = {upload.part: upload for upload in uploads}.values()
-    due = [upload for upload in newest if not table.has_seen(upload.part, upload.arrival_id)]
-    if not due:
-        return table
-    if not feed.daily:
-        records = good_records(_fields(warehouse.spark, feed, due), feed)
-        return table.replace(records.select(feed.columns), stamp=due[0].arrival_id)
-    records = read_good_records(warehouse.spark, feed, due).select(feed.table_schema.names)
-    stamps = {upload.part: upload.arrival_id for upload in due}
-    return table.partitioned(feed.partition_by).replace_days(records, stamps)
-
-
 def _report_row(upload: Upload, table: Table | None) -> tuple:
     status = upload.refusal
     if status is None:

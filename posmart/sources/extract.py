@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from posmart.session import configure
 from posmart.sources.feeds import DELIVERY_DATE, FEEDS, MEMBERS, PRODUCTS
+from posmart.sources.files import literal_path
 
 NOTICES = "landing_files"
 RECORDS = "landing_records"
@@ -48,4 +49,4 @@ class Extract:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(self.location(name)))

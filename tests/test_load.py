@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from posmart.plans.load import load_uploads
-from posmart.plans.masters import merge_uploads
+from posmart.plans.masters import merge_staged, merge_uploads
 from posmart.sources.feeds import MEMBERS
 from posmart.sources.files import Files
 from posmart.sources.uploads import find_damage
@@ -139,3 +139,9 @@ def test_merging_uploads_overwrites_even_with_nulls_and_deletes_nothing(bucket,
         ("b", 1990, None, None): 1,
         ("c", 9, None, None): 1,
     }
+
+
+def test_a_refresh_does_not_undo_merged_uploads(bucket, load, warehouse):
+    load(bucket.put("member", "a,1,1980,,,,x\n"))
+    merge_uploads(bucket.notices(bucket.put("member", "a,1,1990,,,,x\n")), warehouse.folder, MEMBERS)
+    assert bag(merge_staged(warehouse, MEMBERS).read(), "birthyear") == {1990: 1}
