@@ -83,9 +83,11 @@ def in_japan(utc: Column) -> Column:
     return utc + F.expr(f"INTERVAL {JAPAN_OFFSET_HOURS} HOURS")
 
 
-def time_of_day(instant: Column) -> Column:
-    """HH:mm:ss of a whole-second instant. ``date_format`` would apply the session's zone."""
-    return F.substring(instant.cast("string"), -8, 8)
+def utc_time_text(japan_time_text: Column) -> Column:
+    """HH:mm:ss in UTC of an HHmmss text that passed :func:`is_real_time`. Only the hour changes."""
+    hour, minute, second = (F.substring(japan_time_text, start, 2) for start in (1, 3, 5))
+    utc_hour = F.pmod(hour.try_cast("int") - JAPAN_OFFSET_HOURS, 24)
+    return F.concat_ws(":", F.lpad(utc_hour.cast("string"), 2, "0"), minute, second)
 
 
 def month_number(day: Column) -> Column:

@@ -17,35 +17,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from posmart.operators.groups import MAX_ORDINARY_ROWS, split_by_group_size
 from posmart.operators.itemsets import items_after_position
 from posmart.operators.joins import lookup
 from posmart.session import materialize, shuffle_partitions
 
-# The most rows of an ordinary basket, and about the most items of a block.
-BLOCK_SIZE = 1024
-
 
 def frequent_pairs(
-    rows: DataFrame, basket: Sequence[str], min_baskets: int, block_size: int = BLOCK_SIZE
+    rows: DataFrame, basket: Sequence[str], min_baskets: int, block_size: int = MAX_ORDINARY_ROWS
 ) -> tuple[DataFrame, int]:
     """The pairs of ``item`` values in at least ``min_baskets`` baskets, and the number of baskets.
 
     A pair has ``item_a`` before ``item_b``, ``pair_count``, and each item's own number of baskets
     as ``count_a`` and ``count_b``. Repeated rows do not matter.
     """
-    basket, is_large = list(basket), F.col("count") > block_size
-    # One pass names the large baskets, and counts all the others together under a null name.
-    name_if_large = F.when(is_large, F.struct(basket)).alias("basket")
-    census = rows.groupBy(basket).count().select(name_if_large).groupBy("basket").count()
-    census = materialize(census, "basket-census")
-    basket_count, large_count = census.agg(F.sum("count"), F.count("basket")).first()
-    large = census.dropna().select("basket.*")
-
-    small = rows.join(large, basket, "anti").groupBy(basket).agg(F.collect_set("item").alias("items"))
-    small = materialize(small.select(F.sort_array("items").alias("items")), "small-baskets")
+    ordinary, large, basket_count = split_by_group_size(rows, basket, block_size)
+    small = ordinary.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    small = materialize(small.select("items"), "ordinary-baskets")
     held, pairs = small.select(F.explode("items").alias("item")), _pairs_within_rows(small)
-    if large_count:
-        in_large = rows.join(large, basket, "semi").select(F.struct(basket).alias("basket"), "item")
+    if large is not None:
+        in_large = large.select(F.struct(*basket).alias("basket"), "item")
         in_large = materialize(in_large.distinct(), "large-baskets")
         held = held.unionByName(in_large.select("item"))
         counted = _count_with_large_baskets(pairs, in_large, min_baskets, block_size)
@@ -55,7 +46,7 @@ def frequent_pairs(
     frequent, singles = counted.where(F.col("pair_count") >= min_baskets), held.groupBy("item").count()
     for side in "ab":
         frequent = lookup(frequent, singles.toDF(f"item_{side}", f"count_{side}"), f"item_{side}")
-    return frequent, basket_count or 0
+    return frequent, basket_count
 
 
 def _count(pairs: DataFrame) -> DataFrame:

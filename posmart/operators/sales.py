@@ -89,7 +89,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
         .select(
             instant,
             instant.cast("date").alias("purchase_date"),
-            calendar.time_of_day(instant).alias("purchase_time"),
+            calendar.utc_time_text(F.col("purchase_time")).alias("purchase_time"),
             *_UNTIMED_COLUMNS,
         )
     )

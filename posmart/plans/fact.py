@@ -58,8 +58,7 @@ def update_fact(warehouse: Warehouse) -> DataFrame:
         if fact.stamp is None:
             raise ValueError("The fact was not built from this staging table. Rebuild it first.")
         built_from = warehouse.table(STAGED_SALES, fact.stamp)
-        deliveries = {*built_from.parts, *staging.parts}
-        changed = [day for day in deliveries if built_from.parts.get(day) != staging.parts.get(day)]
+        changed = built_from.parts_changed_in(staging)
         removed, added = built_from.read(changed), staging.read(changed)
         touched = materialize(_touched_days(removed, added), "touched-days")
         days = fact.parts_of(touched)

@@ -58,7 +58,8 @@ def stream_daily_totals(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stream the receipt lines into each store's daily totals."""
     inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
-    replay(inputs.staged, sales.total_store_days, warehouse.folder)
+    lines = inputs.staged.select("purchase_date", "purchase_time", "office", "amount", "delivery_date")
+    replay(lines, sales.total_store_days, warehouse.folder)
     return warehouse.read(tables.STORE_DAY_TOTALS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from posmart.operators import sales
 from posmart.plans import backup, purge
 from posmart.plans.fact import rebuild_fact
-from posmart.plans.refresh import FULL_REFRESH, SALES_REFRESH, run_steps
+from posmart.plans.refresh import SALES_REFRESH, run_steps
 from posmart.queries.inputs import PURGE_CLOCK, REFRESH_CLOCK, Inputs
-from posmart.session import scratch_folder
+from posmart.session import run_together, scratch_folder
 from posmart.sources.feeds import FEEDS, ID_CHANGES, SALES
 from posmart.sources.tables import FACT, STAGED_SALES
 from posmart.sources.warehouse import Table
@@ -37,18 +38,15 @@ def retention_by_local_date(
     """Purge staging by whole Japan days, and count what each delivery lost and kept."""
     inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()
-    inputs.stage_by_day(warehouse)
-    purged = purge.purge_staging_by_japan_day(spark, warehouse.folder, clock)
-    return _lost_and_kept(inputs.staged, purged)
+    before = inputs.stage_by_day(warehouse)
+    return _lost_and_kept(before, purge.purge_staging_by_japan_day(spark, warehouse.folder, clock))
 
 
 def retention_fact(spark: SparkSession, data_folder: str, clock: datetime = PURGE_CLOCK) -> DataFrame:
     """Drop the expired days from the fact, and count what each UTC day lost and kept."""
-    inputs = Inputs(spark, data_folder)
-    warehouse = inputs.new_warehouse(SALES)
-    rebuild_fact(warehouse)
-    purged = purge.purge_fact(spark, warehouse.folder, clock)
-    return _lost_and_kept(sales.fact_rows(inputs.staged), purged)
+    warehouse = Inputs(spark, data_folder).new_warehouse(SALES)
+    before = rebuild_fact(warehouse)
+    return _lost_and_kept(before, purge.purge_fact(spark, warehouse.folder, clock))
 
 
 def month_start_cycle(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -71,7 +69,8 @@ def month_start_cycle(spark: SparkSession, data_folder: str) -> DataFrame:
 def backup_tables(spark: SparkSession, data_folder: str) -> DataFrame:
     """Back up a refreshed warehouse that has no refresh log, and report on each table."""
     warehouse = Inputs(spark, data_folder).new_warehouse(*FEEDS.values())
-    run_steps(warehouse, REFRESH_CLOCK, [step for step in FULL_REFRESH if step != "stamp"])
+    independent_steps = [["products"], ["members"], [step for step in SALES_REFRESH if step != "stamp"]]
+    run_together(spark, [partial(run_steps, warehouse, REFRESH_CLOCK, steps) for steps in independent_steps])
     return backup.copy_tables(spark, warehouse.folder, scratch_folder(spark, "backup"))
 
 
@@ -86,14 +85,10 @@ def backup_restore(spark: SparkSession, data_folder: str) -> DataFrame:
     return recovered.read(STAGED_SALES).select(SALES.columns)
 
 
-def _lost_and_kept(before: DataFrame, purged: Table) -> DataFrame:
-    day = purged.partition_by
-    left = purged.read().groupBy(day).agg(*sales.line_totals())
-    return (
-        before.groupBy(day)
-        .count()
-        .join(left.toDF(day, "kept_count", "kept_amount"), day, "left")
-        .fillna(0)
-        .withColumn("count", F.col("count") - F.col("kept_count"))
-        .withColumnRenamed("count", "deleted_count")
-    )
+def _lost_and_kept(before: Table, after: Table) -> DataFrame:
+    """Each day's deleted and kept lines. A day that still has the same files lost nothing."""
+    day = before.partition_by
+    had = before.read(before.parts_changed_in(after)).groupBy(day).count()
+    kept = after.read().groupBy(day).agg(*sales.line_totals()).toDF(day, "kept_count", "kept_amount")
+    deleted = (F.col("count") - F.coalesce("kept_count", F.lit(0))).alias("deleted_count")
+    return had.join(kept, day, "full").select(day, deleted, "kept_count", "kept_amount").fillna(0)

@@ -104,17 +104,15 @@ def trial_and_repeat(lines: DataFrame, id_map: DataFrame, within_days: int = 90)
     """Per product: the card holders who tried it, and those who bought it again in time.
 
     A card seldom buys a product twice in a day, so there is nothing to total before restating.
-    Only distinct days reach the window, which the calendar therefore bounds.
+    The calendar bounds the set of purchase days.
     """
-    in_order = Window.partitionBy("member", "jan_code").orderBy("sale_date")
-    wait = F.datediff(F.lead("sale_date").over(in_order), "sale_date")
-    repeat_wait = F.when(F.col("wait") <= within_days, F.col("wait"))
+    wait = F.datediff(F.get("days", 1), F.get("days", 0))
+    repeat_wait = F.when(wait <= within_days, wait)
     return (
-        restate(lines.where(is_purchase()).select("member", "jan_code", "sale_date"), id_map)
+        restate(lines.where(is_purchase()), id_map)
         .where(has_card())
-        .distinct()
-        .select("jan_code", wait.alias("wait"), F.lag("sale_date").over(in_order).alias("earlier"))
-        .where(F.col("earlier").isNull())
+        .groupBy("member", "jan_code")
+        .agg(F.sort_array(F.collect_set("sale_date")).alias("days"))
         .groupBy("jan_code")
         .agg(
             F.count("*").alias("trial_members"),

@@ -19,8 +19,15 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
-# A join on a hot code is split even where that costs one more shuffle.
-_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_DEFAULTS = {
+    # A join on a hot code is split even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task keeps this many sketches in memory before it falls back to sorting its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+}
+
+# Rebalanced writes take their file size from this.
+_CLUSTER_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
 
 # On one machine the cost of a day-partitioned table lies in its many small files: list them
 # without a Spark job, write no checksum file beside each, and keep all cores busy.
@@ -48,7 +55,7 @@ def configure(spark: SparkSession) -> SparkSession:
     if _is_local(spark):
         defaults = {**_DEFAULTS, **_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
     else:
-        defaults = {**_DEFAULTS, "spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+        defaults = {**_DEFAULTS, **_CLUSTER_DEFAULTS, "spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

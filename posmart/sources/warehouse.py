@@ -125,6 +125,11 @@ class Table:
         """The bytes of all files, or of those of some days."""
         return sum(map(self.warehouse.files.size, self.folders(days)))
 
+    def parts_changed_in(self, other: Table) -> list[str]:
+        """The parts that another version of the table added, replaced or removed."""
+        either = {*self.parts, *other.parts}
+        return sorted(part for part in either if self.parts.get(part) != other.parts.get(part))
+
     def has_seen(self, part: str, stamp: int) -> bool:
         """Whether a write with this stamp or a later one was published."""
         return part in self.stamps and self.stamps[part] >= stamp

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from posmart.operators import sales
+from posmart.operators.groups import MAX_ORDINARY_ROWS
 from posmart.operators.identity import restate
 from posmart.operators.itemsets import frequent_sets
 from posmart.operators.ordered import with_preceding
 from posmart.operators.pairs import frequent_pairs
 from posmart.queries import auditing, reporting
 from posmart.queries.inputs import Inputs
+from posmart.reports.stores import receipt_totals
 from posmart.session import small_frame
-from tests.builders import CLOCK, bag, final_plan, settings
+from tests.builders import CLOCK, bag, final_plan, line, settings, staged
 
 
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (3, 4), (3, 256)])
@@ -41,6 +43,15 @@ def test_two_enormous_baskets_are_counted_without_pairing_them(spark):
     assert bag(pairs, "item_a", "item_b", "pair_count") == {("1", "2", 3): 1}
 
 
+def test_an_enormous_receipt_is_totalled_like_any_other(spark):
+    enormous = [line(sheetnumber="big", jan_code=str(n % 700)) for n in range(MAX_ORDINARY_ROWS + 1)]
+    receipts = receipt_totals(sales.sale_lines(staged(spark, *enormous, line(), line())))
+    assert bag(receipts, "sheetnumber", "line_count", "product_count") == {
+        ("big", MAX_ORDINARY_ROWS + 1, 700): 1,
+        ("1", 2, 1): 1,
+    }
+
+
 def test_frequent_sets_agree_with_counting_every_subset(spark):
     random = Random(4)
     baskets = Counter(tuple(sorted(random.sample(range(9), random.randint(1, 7)))) for _ in range(120))
