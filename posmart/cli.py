@@ -4,26 +4,31 @@ from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from posmart.audits.tables import fact_differences
-from posmart.plans import backup, fact, purge, refresh, setup
+from posmart.plans import backup, fact, purge, refresh, run_log, setup
 from posmart.plans.load import CURRENT, SUPERSEDED, load_uploads
 from posmart.plans.masters import MASTER_TABLES, merge_uploads
 from posmart.queries.catalog import named_queries
 from posmart.session import start_session
-from posmart.sources.extract import Extract
+from posmart.sources.extract import RUN_HISTORY, Extract
 from posmart.sources.feeds import FEEDS
 from posmart.sources.tables import FACT, REPORTING_TABLES
-from posmart.sources.warehouse import Warehouse
+from posmart.sources.uploads import list_uploads
+from posmart.sources.warehouse import MissingTableError, Warehouse
 from posmart.streaming.arrivals import load_arrivals
 
-# The exit status of a job that finished, but refused input or fell back.
-NEEDS_ATTENTION = 3
+# A command returns True if it finished, but refused input or fell back.
+Command = Callable[[SparkSession, Namespace], bool | None]
+FAILED, NEEDS_ATTENTION = 1, 3
 
 NOTICE_SCHEMA = "arrival_id bigint, bucket string, name string, size bigint, path string"
 PURGE_RULES = {
@@ -39,16 +44,17 @@ _ARGUMENTS = {
     "data": {"help": "an extract or a warehouse folder, which is only read"},
     "notices": {"help": "a file or folder of upload notices, as JSON lines"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
-    "run_history": {"help": "the job history, as Parquet"},
+    "bucket": {"help": "the folder that holds the upload folder data/"},
     "feed": {"choices": [feed.name for feed in MASTER_TABLES]},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see the command list"},
     "statement": {"help": "a Spark SQL query over the warehouse's tables"},
-    "--clock": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone; now"},
+    "--clock": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone (default: now)"},
+    "--since": {"type": datetime.fromisoformat, "help": "only files changed after this ISO time"},
     "--steps": {"nargs": "+", "choices": list(refresh.STEPS), "help": "only these, no fallback"},
     "--mode": {"choices": ["full", "strict", "incremental"], "default": "full"},
     "--rule": {"choices": list(PURGE_RULES), "default": "utc"},
     "--months": {"type": int, "help": "whole months to keep before the current one"},
-    "--tables": {"nargs": "+", "default": REPORTING_TABLES, "help": "the reporting tables"},
+    "--tables": {"nargs": "+", "default": REPORTING_TABLES, "help": "default: the reporting tables"},
     "--drain": {"action": "store_true", "help": "stop once the waiting notices are loaded"},
     "--keep-versions": {"type": int, "default": 10, "help": "versions to keep readable"},
     "--min-age-days": {"type": float, "default": 2, "help": "leave out younger writes"},
@@ -60,7 +66,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("posmart").setLevel(logging.INFO)
-    needs_attention = options.run(start_session(f"posmart {options.command}"), options)
+    spark = start_session(f"posmart {options.command}")
+    on_record = nullcontext()
+    if options.kind:
+        on_record = run_log.recorded_run(Warehouse(spark, options.warehouse), options.kind)
+    try:
+        with on_record:
+            needs_attention = options.run(spark, options)
+    except MissingTableError as error:
+        print(error, file=sys.stderr)
+        return FAILED
     return NEEDS_ATTENTION if needs_attention else 0
 
 
@@ -68,25 +83,26 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="posmart", description="A point-of-sale warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(name: str, run: Callable[[SparkSession, Namespace], bool | None], *names: str) -> None:
+    def add(name: str, run: Command, *arguments: str, kind: tuple | None = None) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for argument in names:
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, clock=datetime.now(UTC))
+        command.set_defaults(run=run, kind=kind, clock=datetime.now(UTC))
 
     add("import", _import, "warehouse", "extract")
     add("setup", _setup, "warehouse", "--clock")
-    add("load", _load, "warehouse", "notices")
+    add("load", _load, "warehouse", "notices", kind=run_log.LOAD)
+    add("scan", _scan, "warehouse", "bucket", "--since", kind=run_log.LOAD)
     add("watch", _watch, "warehouse", "notices", "checkpoint", "--drain")
-    add("merge", _merge, "warehouse", "notices", "feed")
-    add("refresh", _refresh, "warehouse", "--clock", "--steps")
-    add("retry", _retry, "warehouse", "run_history", "--clock")
+    add("merge", _merge, "warehouse", "notices", "feed", kind=run_log.LOAD)
+    add("refresh", _refresh, "warehouse", "--clock", "--steps", kind=run_log.SCRIPT)
+    add("retry", _retry, "warehouse", "--clock", kind=run_log.SCRIPT)
     add("fact", _fact, "warehouse", "--mode")
     add("wide", _wide, "warehouse")
-    add("purge", _purge, "warehouse", "--clock", "--rule", "--months")
-    add("backup", _backup, "warehouse", "backup", "--tables")
+    add("purge", _purge, "warehouse", "--clock", "--rule", "--months", kind=run_log.DELETE)
+    add("backup", _backup, "warehouse", "backup", "--tables", kind=run_log.COPY)
     add("compare", _compare, "warehouse", "backup", "--output")
-    add("restore", _restore, "warehouse", "backup", "--tables")
+    add("restore", _restore, "warehouse", "backup", "--tables", kind=run_log.COPY)
     add("unused", _unused, "warehouse", "--keep-versions", "--min-age-days")
     add("sql", _sql, "warehouse", "statement", "--output")
     add("query", _query, "name", "data", "--output")
@@ -106,9 +122,12 @@ def _setup(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> bool:
     """Validate and load the files that the notices name."""
-    report = load_uploads(_notices(spark.read, options.notices), options.warehouse)
-    report.show(report.count(), truncate=False)
-    return not report.where(~report.status.isin(CURRENT, SUPERSEDED)).isEmpty()
+    return _load_and_report(_notices(spark.read, options.notices), options.warehouse)
+
+
+def _scan(spark: SparkSession, options: Namespace) -> bool:
+    """Validate and load the files that lie in a bucket, without notices."""
+    return _load_and_report(list_uploads(spark, options.bucket, options.since), options.warehouse)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -134,7 +153,8 @@ def _refresh(spark: SparkSession, options: Namespace) -> bool:
 
 def _retry(spark: SparkSession, options: Namespace) -> bool:
     """Refresh again if the previous script run failed or has not finished."""
-    retry = refresh.retry(spark.read.parquet(options.run_history), options.warehouse, options.clock)
+    history = Warehouse(spark, options.warehouse).read(RUN_HISTORY)
+    retry = refresh.retry(history, options.warehouse, options.clock)
     print(retry)
     return retry.rerun and retry.outcome.degraded
 
@@ -206,7 +226,14 @@ def _list(_spark: SparkSession, _options: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _notices(reader, location: str) -> DataFrame:
+def _load_and_report(notices: DataFrame, warehouse_folder: str) -> bool:
+    """Show the outcome of each file, and tell whether any was refused."""
+    report = load_uploads(notices, warehouse_folder)
+    report.show(report.count(), truncate=False)
+    return not report.where(~report.status.isin(CURRENT, SUPERSEDED)).isEmpty()
+
+
+def _notices(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     return reader.schema(NOTICE_SCHEMA).json(location, mode="FAILFAST")
 
 

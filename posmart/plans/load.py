@@ -37,16 +37,23 @@ REPORT_SCHEMA = (
 )
 
 
+class UploadChangedError(RuntimeError):
+    """A file was overwritten between its checks and its load."""
+
+
 @dataclass
 class Upload:
-    """One uploaded file and what the checks found. ``day`` is set for a daily feed only."""
+    """One upload and what the checks found.
+
+    ``day`` is set for a daily feed only. ``files`` has the fingerprint of each file as it was checked.
+    """
 
     arrival_id: int
     path: str
     feed: Feed | None
     day: date | None
     warnings: list[str]
-    files: list[str] = field(default_factory=list)
+    files: dict[str, tuple[int, int]] = field(default_factory=dict)
     damage: str | None = None
     record_count: int | None = None
     bad_count: int | None = None
@@ -132,12 +139,20 @@ def store_newest(warehouse: Warehouse, feed: Feed, uploads: list[Upload]) -> Tab
     due = [upload for upload in newest if not table.has_seen(upload.part, upload.arrival_id)]
     if not due:
         return table
+    unchanged = partial(require_unchanged, warehouse.files, due)
     if not feed.daily:
         records = good_records(_fields(warehouse.spark, feed, due), feed)
-        return table.replace(records.select(feed.columns), stamp=due[0].arrival_id)
+        return table.replace(records.select(feed.columns), stamp=due[0].arrival_id, check=unchanged)
     records = read_good_records(warehouse.spark, feed, due).select(feed.table_schema.names)
     stamps = {upload.part: upload.arrival_id for upload in due}
-    return table.partitioned(feed.partition_by).replace_days(records, stamps)
+    return table.partitioned(feed.partition_by).replace_days(records, stamps, unchanged)
+
+
+def require_unchanged(files: Files, uploads: Iterable[Upload]) -> None:
+    """Raise if a file was uploaded again since it was checked, as what was read is then unchecked."""
+    for upload in uploads:
+        if any(files.fingerprint(file) != checked for file, checked in upload.files.items()):
+            raise UploadChangedError(f"{upload.path} changed while it was being loaded. Load it again.")
 
 
 def _from_notice(notice: Row) -> Upload:
@@ -159,7 +174,7 @@ def _from_notice(notice: Row) -> Upload:
 def _look_for_damage(spark: SparkSession, uploads: list[Upload]) -> None:
     files = Files(spark)
     for upload in uploads:
-        upload.files = files.entries(upload.path)
+        upload.files = {file: files.fingerprint(file) for file in files.entries(upload.path)}
     damage = find_damage(spark, [file for upload in uploads for file in upload.files])
     for upload in uploads:
         found = (damage[file] for file in upload.files if file in damage)

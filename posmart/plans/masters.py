@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from posmart.operators.joins import upsert
 from posmart.operators.masters import current_rows, delivery_columns, master_rows, one_row_per_code
 from posmart.operators.notices import notices_of
-from posmart.plans.load import by_feed, check_uploads, read_good_records, store_newest
+from posmart.plans.load import by_feed, check_uploads, read_good_records, require_unchanged, store_newest
 from posmart.session import empty_frame, materialize, run_together
 from posmart.sources.feeds import MEMBERS, PRODUCTS, Feed
 from posmart.sources.tables import MEMBER_MASTER, PRODUCT_MASTER
@@ -53,6 +53,7 @@ def merge_uploads(notices: DataFrame, warehouse_folder: str, feed: Feed) -> Data
     records = read_good_records(warehouse.spark, feed, passing)
     newest = one_row_per_code(records, feed, newest_by=["arrival_id"])
     merged = materialize(master_rows(newest, feed, keep=["arrival_id"]), "merged-uploads")
+    require_unchanged(warehouse.files, passing)
     # Staging gets the newest file too, or the next refresh would merge an older one over these.
     stage = partial(store_newest, warehouse, feed, passing)
     run_together(warehouse.spark, [stage, partial(_upsert, warehouse, feed, merged.drop("arrival_id"))])

@@ -53,11 +53,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply this library's defaults to the settings that the session leaves unset."""
     cores = spark.sparkContext.defaultParallelism
     if _is_local(spark):
-        defaults = {**_DEFAULTS, **_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+        defaults, partitions = _LOCAL_DEFAULTS, cores
     else:
-        defaults = {**_DEFAULTS, **_CLUSTER_DEFAULTS, "spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
+        defaults, partitions = _CLUSTER_DEFAULTS, max(200, 4 * cores)
+    for key, value in {**_DEFAULTS, **defaults, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        if spark.conf.get(key, None) is None and spark.conf.get(f"spark.hadoop.{key}", None) is None:
             spark.conf.set(key, value)
     return spark
 

@@ -30,6 +30,12 @@ class Files:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength()
 
+    def fingerprint(self, file: str) -> tuple[int, int]:
+        """A file's modification time and length."""
+        system, path = self._resolve(file)
+        status = system.getFileStatus(path)
+        return status.getModificationTime(), status.getLen()
+
     def make_folder(self, location: str) -> None:
         system, path = self._resolve(location)
         system.mkdirs(path)

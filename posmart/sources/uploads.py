@@ -1,9 +1,10 @@
-"""Uploaded gzip CSV files: writing them from a record table, checking them and reading them."""
+"""Uploaded gzip CSV files: listing them, writing them from a record table, checking and reading them."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from posmart.functions.csv_fields import QUOTE, ends_inside_quotes, split_record
 from posmart.sources.feeds import Feed
-from posmart.sources.files import literal_path
+from posmart.sources.files import Files, literal_path
 
 # The CSV reader fails its whole scan on a longer record, such as a file without line feeds.
 MAX_FIELDS = 20480
@@ -42,6 +43,27 @@ _GZIP_ERROR = re.compile(
 )
 
 
+def list_uploads(spark: SparkSession, bucket_folder: str, since: datetime | None = None) -> DataFrame:
+    """Notices for the files under a folder, or those changed after ``since``, where none are sent.
+
+    An arrival ID is the file's modification time followed by a hash of its name, so a second
+    listing gives the same IDs. Spark does not list files of zero bytes.
+    """
+    bucket = Files(spark).qualify(bucket_folder)
+    listing = spark.read.load(literal_path(bucket), format="binaryFile", recursiveFileLookup=True)
+    if since:
+        listing = listing.where(F.col("modificationTime") > since.replace(tzinfo=since.tzinfo or UTC))
+    name = F.substr(_file_path(), F.lit(len(bucket.rstrip("/")) + 2))
+    arrival_id = F.shiftleft(F.unix_millis("modificationTime"), 20) + F.pmod(F.xxhash64(name), 1 << 20)
+    return listing.select(
+        arrival_id.alias("arrival_id"),
+        F.lit(bucket).alias("bucket"),
+        name.alias("name"),
+        F.col("length").alias("size"),
+        _file_path().alias("path"),
+    )
+
+
 def write_uploads(notices: DataFrame, records: DataFrame, folder: str) -> DataFrame:
     """Write archived records back into gzip CSV files, and give each notice its ``path``.
 
@@ -96,10 +118,13 @@ def find_damage(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
 
 def _scan(reader: DataFrameReader, files: Iterable[str]) -> DataFrame:
     """Read files, each once, with the path of its ``file`` on every row."""
-    path = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    rows = reader.load([literal_path(file) for file in sorted(set(files))])
-    return rows.withColumn("file", F.when(path.contains("%"), decoded).otherwise(path))
+    return reader.load([literal_path(file) for file in sorted(set(files))]).withColumn("file", _file_path())
+
+
+def _file_path() -> Column:
+    """The path of a row's file as the file system spells it. Spark reports it as an escaped URI."""
+    uri = F.col("_metadata.file_path")
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def _damaged_text(lines: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ from posmart.session import configure, empty_frame
 from posmart.sources.files import Files, base_name, literal_path
 
 Parts = Mapping[str, list[str]]
+# Runs once the rows are written, and stops their publication by raising.
+Check = Callable[[], None]
 
 # A partitioned table has one part per day, named yyyy-MM-dd. Any other has only this one.
 WHOLE = ""
@@ -156,12 +158,14 @@ class Table:
         *,
         stamp: int | None = None,
         clustered: bool = False,
+        check: Check = lambda: None,
     ) -> Table:
         """Replace all rows, unless a write with a greater stamp already did.
 
         ``clustered`` says that the rows come grouped by day, which saves the shuffle.
         """
         fresh = self._filled_with(rows, partition_by, clustered)
+        check()
         if stamp is None:
             return self._publish(lambda latest: fresh)
         stamped = fresh._with(stamps={WHOLE: stamp})
@@ -179,9 +183,10 @@ class Table:
 
         return self._publish(change)
 
-    def replace_days(self, rows: DataFrame, stamps: Mapping[str, int]) -> Table:
+    def replace_days(self, rows: DataFrame, stamps: Mapping[str, int], check: Check = lambda: None) -> Table:
         """Replace each day in ``stamps`` that has not seen its stamp. A day without rows goes."""
         written = self._write(rows, self.partition_by)
+        check()
 
         def change(latest: Table) -> Table:
             due = {day: stamp for day, stamp in stamps.items() if not latest.has_seen(day, stamp)}

@@ -1,6 +1,8 @@
+import gzip
 import json
+import os
 
-from posmart.cli import NEEDS_ATTENTION, main
+from posmart.cli import FAILED, NEEDS_ATTENTION, main
 from posmart.sources.warehouse import Warehouse
 from tests.builders import Bucket, bag, line, sales_csv
 
@@ -46,6 +48,31 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert not any(part.startswith(unused) for table in warehouse.tables() for part in table.folders())
 
 
+def test_a_retry_reruns_after_a_failed_refresh_and_only_then(warehouse):
+    assert main(["refresh", warehouse.folder, *CLOCK]) == FAILED
+    main(["setup", warehouse.folder, *CLOCK])
+    for _ in range(2):
+        assert main(["retry", warehouse.folder, *CLOCK]) == 0
+        assert warehouse.read("update").count() == 2
+    assert bag(warehouse.read("run_history"), "statement_type", "state", "error_result.reason") == {
+        ("SCRIPT", "DONE", "MissingTableError"): 1,
+        ("SCRIPT", "DONE", None): 2,
+    }
+
+
+def test_scanning_a_bucket_loads_the_newest_file_once(warehouse, tmp_path):
+    folder = tmp_path / "a bucket" / "data"
+    folder.mkdir(parents=True)
+    for seconds, stem in {2000: "brand", 1000: "diff_brand_20240701", 10: "coupon"}.items():
+        (folder / f"{stem}.csv.gz").write_bytes(gzip.compress(f"1,{stem},x\n".encode()))
+        os.utime(folder / f"{stem}.csv.gz", (seconds, seconds))
+    assert main(["scan", warehouse.folder, str(folder.parent)]) == NEEDS_ATTENTION
+    loaded = warehouse.table("brand_master")
+    assert main(["scan", warehouse.folder, str(folder.parent), "--since", "1970-01-01T00:01"]) == 0
+    assert loaded.latest() == loaded
+    assert bag(loaded.read(), "brand_name") == {"brand": 1}
+
+
 def test_importing_history_skips_existing_tables(warehouse, awkward_extract, capsys):
     main(["import", warehouse.folder, awkward_extract])
     tables = warehouse.tables()

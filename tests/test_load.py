@@ -3,12 +3,13 @@ import gzip
 import io
 from datetime import date
 from itertools import product
+from pathlib import Path
 
 import pytest
 
-from posmart.plans.load import load_uploads
+from posmart.plans.load import UploadChangedError, check_uploads, load_uploads
 from posmart.plans.masters import merge_staged, merge_uploads
-from posmart.sources.feeds import MEMBERS
+from posmart.sources.feeds import BRANDS, MEMBERS, SALES
 from posmart.sources.files import Files
 from posmart.sources.uploads import find_damage
 from tests.builders import Bucket, bag, line, sales_csv, stage
@@ -75,6 +76,23 @@ def test_two_notices_may_name_the_same_object(bucket, load, warehouse):
     assert warehouse.read("brand_master").count() == 1
 
 
+@pytest.mark.parametrize("feed", [BRANDS, SALES], ids=lambda feed: feed.name)
+def test_a_file_overwritten_after_its_checks_is_not_loaded(bucket, load, warehouse, monkeypatch, feed):
+    stem, text = f"diff_{feed.name}_20240702", sales_csv(line())
+    load(bucket.put(stem, text))
+    before, notice = warehouse.table(feed.table), bucket.put(stem, text * 2)
+
+    def check_then_overwrite(notices):
+        uploads = check_uploads(notices)
+        Path(notice["path"]).write_bytes(gzip.compress(b"made-up junk\n"))
+        return uploads
+
+    monkeypatch.setattr("posmart.plans.load.check_uploads", check_then_overwrite)
+    with pytest.raises(UploadChangedError):
+        load(notice)
+    assert before.latest() == before
+
+
 def test_warnings_are_logged_and_stop_nothing(bucket, load, caplog):
     (row,) = load(bucket.put("maker", "1,a,x\n") | {"name": "tmp/maker.csv"})
     assert (row.status, row.warned) == ("current", True)
