@@ -22,19 +22,19 @@ def calendar(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
     ``verdicts`` are those of the sales files. A day is ``never_sent``, ``refused`` if its newest
     file fails and must be sent again, ``emptied`` if that file has no lines, or else ``filled``.
     """
-    loaded_lines = F.max_by("record_count", F.when(F.col("passes"), F.col("arrival_id")))
-    files = verdicts.dropna(subset="delivery_date").groupBy("delivery_date")
-    days = staged.groupBy("delivery_date").agg(F.count("*").alias("staged_lines")).join(
-        files.agg(
+    files = (
+        verdicts.dropna(subset="delivery_date")
+        .groupBy("delivery_date")
+        .agg(
             F.count("*").alias("file_count"),
             F.max_by("passes", "arrival_id").alias("newest_passes"),
-            loaded_lines.alias("loaded_lines"),
-        ),
-        "delivery_date",
-        "full",
+            F.max_by("record_count", F.when(F.col("passes"), F.col("arrival_id"))).alias("loaded_lines"),
+        )
     )
-    days = materialize(days, "delivery-days")
-    span = days.agg(F.sequence(*(F.unix_date(end("delivery_date")) for end in (F.min, F.max))).alias("span"))
+    staged_days = staged.groupBy("delivery_date").agg(F.count("*").alias("staged_lines"))
+    days = materialize(staged_days.join(files, "delivery_date", "full"), "delivery-days")
+    day_number = F.unix_date("delivery_date")
+    span = days.agg(F.sequence(F.min(day_number), F.max(day_number)).alias("span"))
     every_day = span.select(F.explode("span").alias("day")).select(F.date_from_unix_date("day"))
     line_count = F.coalesce("loaded_lines", "staged_lines")
     state = (

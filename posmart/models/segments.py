@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posmart.operators.joins import lookup
 from posmart.operators.masters import with_categories
 from posmart.operators.sales import has_card
 from posmart.session import materialize
@@ -27,10 +26,10 @@ def taste_segments(
     classified lines. The category tree fixes the number of features.
     """
     categories = sorted(code for (code,) in items.select("item_code1").dropna().distinct().collect())
-    classified = with_categories(products, items).select("jan_code", "item_code1").dropna()
     shares = [F.avg((F.col("item_code1") == code).cast("double")) for code in categories]
     profiles = (
-        lookup(lines.where(has_card()), classified, "jan_code", "inner")
+        with_categories(lines.where(has_card()), products, items)
+        .where(F.col("item_code1").isNotNull())
         .groupBy("member")
         .agg(F.count("*").alias("line_count"), F.array(shares).cast("array<double>").alias("shares"))
         .where(F.col("line_count") >= min_lines)

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posmart.operators.joins import union_all
-from posmart.session import materialize, small_frame
+from posmart.session import materialize
+
+_EMPTY_SET = -1
 
 
 def frequent_sets(baskets: DataFrame, names: DataFrame, min_baskets: int) -> DataFrame:
@@ -20,23 +22,17 @@ def frequent_sets(baskets: DataFrame, names: DataFrame, min_baskets: int) -> Dat
     ``baskets`` has ``items``, a sorted array of distinct item numbers, and the number of
     ``copies`` of that basket. ``names`` gives each ``item`` number its ``name``.
     """
-    levels = []
-    shorter = small_frame(baskets.sparkSession, [(0, [])], "parent bigint, names array<string>")
-    walks = baskets.withColumn("parent", F.lit(0).cast("bigint"))
+    levels: list[DataFrame] = []
+    walks = baskets.withColumn("parent", F.lit(_EMPTY_SET))
     while True:
         steps = walks.select("*", F.posexplode("items").alias("position", "item"))
         counts = steps.groupBy("parent", "item").agg(F.sum("copies").alias("basket_count"))
-        found = counts.where(F.col("basket_count") >= min_baskets).join(shorter, "parent").join(names, "item")
-        numbered = found.withColumns(
-            {"names": F.array_append("names", F.col("name")), "set_id": F.monotonically_increasing_id()}
-        )
-        level = materialize(numbered, "frequent-sets")
-        levels.append(level.select("names", "basket_count"))
+        found = counts.where(F.col("basket_count") >= min_baskets).join(names, "item")
+        levels.append(_store_level(found, levels[-1] if levels else None))
         # A frequent set of the next size would have one subset of this size for each of its items.
-        if level.count() <= len(levels):
-            return union_all(levels)
-        shorter = level.select(F.col("set_id").alias("parent"), "names")
-        walks = steps.join(level, ["parent", "item"]).select(
+        if levels[-1].count() <= len(levels):
+            return union_all(levels).select("names", "basket_count")
+        walks = steps.join(levels[-1], ["parent", "item"]).select(
             items_after_position().alias("items"), "copies", F.col("set_id").alias("parent")
         )
 
@@ -44,3 +40,14 @@ def frequent_sets(baskets: DataFrame, names: DataFrame, min_baskets: int) -> Dat
 def items_after_position() -> Column:
     """The rest of the array ``items`` after the ``position`` that ``posexplode`` gave."""
     return F.slice("items", F.col("position") + 2, F.size("items"))
+
+
+def _store_level(found: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """Give each set, found as a ``parent`` set and one more item, its ``set_id`` and all its names."""
+    if shorter is None:
+        named = found.withColumn("names", F.array("name"))
+    else:
+        parents = shorter.select(F.col("set_id").alias("parent"), "names")
+        named = found.join(parents, "parent").withColumn("names", F.array_append("names", F.col("name")))
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return materialize(named.select(set_id, "parent", "item", "names", "basket_count"), "frequent-sets")

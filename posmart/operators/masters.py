@@ -47,9 +47,15 @@ def master_rows(rows: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFr
     return rows.select(*feed.columns, *keep)
 
 
-def with_categories(products: DataFrame, items: DataFrame) -> DataFrame:
-    """The products whose category is listed, with its path. ``items`` has one row per code."""
-    return lookup(products, items.select(CATEGORY_PATH), "item_code", "inner")
+def with_categories(rows: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows with their product's name and category path, which is all null if either is unlisted.
+
+    The masters, with one row per code, are joined one after the other. Spark vastly overestimates
+    a join of the two, and might then broadcast the sales instead.
+    """
+    named = products.select("jan_code", "jan_name", F.col("item_code").alias("_item"))
+    paths = items.select(F.col("item_code").alias("_item"), *CATEGORY_PATH)
+    return lookup(lookup(rows, named, "jan_code"), paths, "_item").drop("_item")
 
 
 def product_versions(deliveries: DataFrame, tracked: Sequence[str] | None = None) -> DataFrame:

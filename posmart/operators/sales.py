@@ -118,12 +118,11 @@ def summary_span(clock: datetime, days_back: int = SUMMARY_DAYS_BACK) -> tuple[d
 
 
 def daily_summary(fact: DataFrame, first: date, last: date) -> DataFrame:
-    """Amount and line count of each Japan day of a span that has sales, newest first."""
+    """Amount and line count of each Japan day of a span that has sales."""
     return (
         with_sale_date(fact)
         .where(F.col("sale_date").between(first, last))
         .groupBy("sale_date")
         .agg(F.sum("amount").alias("amount_daily"), F.count("*").alias("count_number"))
         .withColumnRenamed("sale_date", "purchase_date")
-        .orderBy(F.desc("purchase_date"))
     )

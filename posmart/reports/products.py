@@ -25,8 +25,7 @@ def category_rollup(lines: DataFrame, products: DataFrame, items: DataFrame) ->
     """Monthly sales at every level of the category tree. Unclassified lines have a null path."""
     measures = sums("line_count", "amount", "quantity", "profit")
     monthly = lines.groupBy(sale_month(), "jan_code").agg(*line_totals(), *sums("quantity", "profit"))
-    paths = with_categories(products, items).select("jan_code", *CATEGORY_PATH)
-    leaves = monthly.join(paths, "jan_code", "left").groupBy("sale_month", *CATEGORY_PATH)
+    leaves = with_categories(monthly, products, items).groupBy("sale_month", *CATEGORY_PATH)
     return monthly_rollup(leaves.agg(*measures), CATEGORY_PATH, measures)
 
 
@@ -54,12 +53,11 @@ def best_sellers(lines: DataFrame, products: DataFrame, items: DataFrame, top: i
 
     Each task keeps its own best before the shuffle, so a large category never meets in one.
     """
-    named = with_categories(products, items).select("jan_code", "jan_name", "item_code1")
+    monthly = lines.groupBy(sale_month(), "jan_code").agg(*sums("amount", "quantity"))
     best_first = Window.partitionBy("sale_month", "item_code1").orderBy(F.desc("amount"), "jan_code")
     return (
-        lines.groupBy(sale_month(), "jan_code")
-        .agg(*sums("amount", "quantity"))
-        .join(named.where(F.col("item_code1").isNotNull()), "jan_code")
+        with_categories(monthly, products, items)
+        .where(F.col("item_code1").isNotNull())
         .withColumn("sales_rank", F.row_number().over(best_first))
         .where(F.col("sales_rank") <= top)
         .select("sale_month", "item_code1", "sales_rank", "jan_code", "jan_name", "amount", "quantity")
@@ -71,11 +69,10 @@ def maker_shares(
 ) -> DataFrame:
     """Each maker's share of quarterly sales in the second level of the other category scheme."""
     levels = alt_items.select(F.col("alt_code").alias("alt_item"), "alt_code2")
-    classified = lookup(products, levels, "alt_item", "inner")
+    quarter = F.trunc("sale_date", "quarter").alias("sale_quarter")
+    sold = lines.groupBy(quarter, "jan_code").agg(*sums("amount")).join(products, "jan_code")
     by_maker = (
-        lines.groupBy(F.trunc("sale_date", "quarter").alias("sale_quarter"), "jan_code")
-        .agg(*sums("amount"))
-        .join(classified, "jan_code")
+        lookup(sold, levels, "alt_item", "inner")
         .groupBy("sale_quarter", "alt_code2", "maker_code")
         .agg(*sums("amount"), F.count("*").alias("product_count"))
     )

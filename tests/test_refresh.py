@@ -1,3 +1,4 @@
+import sys
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -77,6 +78,19 @@ def test_a_failed_step_falls_back_to_the_stored_map(spark, loaded, monkeypatch):
     assert bag(loaded.read("update")) == {STAMP: 2}
 
 
+def test_a_killed_refresh_leaves_whole_tables_and_no_stamp(spark, loaded, monkeypatch):
+    monkeypatch.setitem(refresh.STEPS, "fact", lambda *_: sys.exit("killed"))
+    with pytest.raises(SystemExit):
+        refresh.refresh(spark, loaded.folder, CLOCK)
+    assert bag(loaded.read("transaction_source"), "member") == {"3": 2}
+    assert not loaded.table("transaction").exists and not loaded.table("update").exists
+
+    monkeypatch.undo()
+    refresh.refresh(spark, loaded.folder, CLOCK)
+    assert bag(loaded.read("transaction_source"), "member") == {"5": 2}
+    assert_fact_follows_staging(loaded)
+
+
 def test_a_fallback_that_fails_raises_and_leaves_no_stamp(spark, loaded, monkeypatch):
     monkeypatch.setitem(refresh.STEPS, "products", fail)
     with pytest.raises(MissingTableError, match="old_new_id"):
