@@ -55,9 +55,7 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         (-top["rank"]).alias("top_count"),
     )
     listed = [(name, *entry) for name, columns in texts.items() for entry in enumerate(columns)]
-    columns = small_frame(
-        profile.sparkSession, listed, "table_name string, position int, column_name string"
-    )
+    columns = small_frame(profile.sparkSession, listed, "table_name string, position int, column_name string")
     return (
         columns.join(profile, ["table_name", "position"], "left")
         .fillna(0, ["null_count", "distinct_count"])

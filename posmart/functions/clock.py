@@ -43,14 +43,17 @@ def day_text(day: date) -> str:
 
 
 def timestamp_literal(moment: datetime) -> Column:
+    """A zone-less timestamp. ``lit`` would read the moment in this machine's zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def is_real_day(text: Column) -> Column:
+    """Whether a text is exactly the yyyyMMdd of a day in the calendar."""
     return text.rlike(_REAL_DAY)
 
 
 def is_real_time(text: Column) -> Column:
+    """Whether a text is exactly an HHmmss from 000000 to 235959."""
     return text.rlike(_REAL_TIME)
 
 
@@ -80,6 +83,7 @@ def utc_instant(japan_day: Column, japan_time_text: Column) -> Column:
 
 
 def in_japan(utc: Column) -> Column:
+    """The wall time in Japan, which has no summer time."""
     return utc + F.expr(f"INTERVAL {JAPAN_OFFSET_HOURS} HOURS")
 
 

@@ -24,9 +24,7 @@ _UNIT = 1000
 _PRIOR_WEIGHT = 3 * _UNIT
 
 
-def offers(
-    lines: DataFrame, until: date, count: int = 10, groups: int = 8, passes: int = 4
-) -> DataFrame:
+def offers(lines: DataFrame, until: date, count: int = 10, groups: int = 8, passes: int = 4) -> DataFrame:
     """The ``count`` products that each card holder is likeliest to buy and has not bought yet.
 
     Only purchases up to ``until`` are used. ``score`` is the product's share of the purchases in

@@ -7,7 +7,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posmart.functions import clock as calendar
+from posmart.functions.clock import (
+    day_of,
+    day_text,
+    in_japan,
+    is_real_day,
+    is_real_time,
+    japan_time,
+    utc_instant,
+    utc_time_text,
+)
 from posmart.sources.feeds import SALES
 
 WALK_IN = "0000000000"
@@ -20,11 +29,11 @@ _UNTIMED_COLUMNS = SALES.columns[2:]
 
 def is_readable() -> Column:
     """Whether a staged line's date and time text name a real moment."""
-    real_day = calendar.is_real_day(F.col("purchase_date"))
-    return real_day & calendar.is_real_time(F.col("purchase_time"))
+    return is_real_day(F.col("purchase_date")) & is_real_time(F.col("purchase_time"))
 
 
 def has_card() -> Column:
+    """Whether a line belongs to a card holder, and not to the code that all walk-ins share."""
     return F.col("member") != WALK_IN
 
 
@@ -35,10 +44,11 @@ def is_purchase() -> Column:
 
 def sale_instant() -> Column:
     """The UTC instant of a readable staged line."""
-    return calendar.utc_instant(calendar.day_of(F.col("purchase_date")), F.col("purchase_time"))
+    return utc_instant(day_of(F.col("purchase_date")), F.col("purchase_time"))
 
 
 def sale_month() -> Column:
+    """The first day of the month of ``sale_date``."""
     return F.trunc("sale_date", "month").alias("sale_month")
 
 
@@ -47,7 +57,7 @@ def sold_between(first: date = date.min, last: date = date.max) -> Column:
 
     It compares the raw text, so that Parquet can skip the row groups of other days.
     """
-    return F.col("purchase_date").between(calendar.day_text(first), calendar.day_text(last))
+    return F.col("purchase_date").between(day_text(first), day_text(last))
 
 
 def line_totals() -> list[Column]:
@@ -56,21 +66,20 @@ def line_totals() -> list[Column]:
 
 
 def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
     return [F.sum(column).alias(column) for column in columns]
 
 
 def sale_lines(staged: DataFrame) -> DataFrame:
     """The readable staged lines with their Japan ``sale_date``. Reports start from these."""
-    return staged.where(is_readable()).withColumn(
-        "sale_date", calendar.day_of(F.col("purchase_date"))
-    )
+    return staged.where(is_readable()).withColumn("sale_date", day_of(F.col("purchase_date")))
 
 
 def unreadable_values(staged: DataFrame) -> DataFrame:
     """The date and time texts that name no real moment, by delivery, with what depends on them."""
     problem = (
-        F.when(calendar.is_real_day(F.col("purchase_date")), "time")
-        .when(calendar.is_real_time(F.col("purchase_time")), "date")
+        F.when(is_real_day(F.col("purchase_date")), "time")
+        .when(is_real_time(F.col("purchase_time")), "date")
         .otherwise("both")
     )
     return (
@@ -89,7 +98,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
         .select(
             instant,
             instant.cast("date").alias("purchase_date"),
-            calendar.utc_time_text(F.col("purchase_time")).alias("purchase_time"),
+            utc_time_text(F.col("purchase_time")).alias("purchase_time"),
             *_UNTIMED_COLUMNS,
         )
     )
@@ -98,7 +107,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
 def staged_rows(fact: DataFrame) -> DataFrame:
     """The inverse of :func:`fact_rows`: the lines as the tills wrote them."""
     digits = F.col("digits")
-    local_text = calendar.in_japan(F.col("purchase_timestamp")).cast("string")
+    local_text = in_japan(F.col("purchase_timestamp")).cast("string")
     return fact.withColumn("digits", F.translate(local_text, "-: ", "")).select(
         digits.substr(1, 8).alias("purchase_date"),
         digits.substr(9, 6).alias("purchase_time"),
@@ -108,12 +117,12 @@ def staged_rows(fact: DataFrame) -> DataFrame:
 
 def with_sale_date(fact: DataFrame) -> DataFrame:
     """Fact rows with their Japan ``sale_date``."""
-    return fact.withColumn("sale_date", calendar.in_japan(F.col("purchase_timestamp")).cast("date"))
+    return fact.withColumn("sale_date", in_japan(F.col("purchase_timestamp")).cast("date"))
 
 
 def summary_span(clock: datetime, days_back: int = SUMMARY_DAYS_BACK) -> tuple[date, date]:
     """The first and last Japan day of the summary. Both count, which makes eleven dates."""
-    today = calendar.japan_time(clock).date()
+    today = japan_time(clock).date()
     return today - timedelta(days=days_back), today
 
 

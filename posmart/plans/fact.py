@@ -114,9 +114,7 @@ def _touched_days(removed: DataFrame, added: DataFrame) -> DataFrame:
     return compare_bags(leaving, entering).toDF(FACT_DAY, "removed_count", "added_count")
 
 
-def _update_unreadable(
-    staging: Table, built_from: Table, removed: DataFrame, added: DataFrame
-) -> None:
+def _update_unreadable(staging: Table, built_from: Table, removed: DataFrame, added: DataFrame) -> None:
     table, unreadable = staging.warehouse.table(UNREADABLE_SALES), ~sales.is_readable()
     if table.stamp == built_from.version:
         replaced = removed.select("delivery_date").distinct()

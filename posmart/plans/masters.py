@@ -20,6 +20,7 @@ MASTER_TABLES = {PRODUCTS: PRODUCT_MASTER, MEMBERS: MEMBER_MASTER}
 
 
 def master_schema(feed: Feed) -> StructType:
+    """The feed's columns, all optional, with the admission day as a date."""
     types = {"admission_date": DateType()}
     return StructType([StructField(f.name, types.get(f.name, f.dataType)) for f in feed.fields])
 

@@ -98,9 +98,7 @@ def member_feed_to_master(spark: SparkSession, data_folder: str) -> DataFrame:
     return _merge_feed(Inputs(spark, data_folder), feeds.MEMBERS)
 
 
-def landing_to_summary(
-    spark: SparkSession, data_folder: str, clock: datetime = MONTH_END_CLOCK
-) -> DataFrame:
+def landing_to_summary(spark: SparkSession, data_folder: str, clock: datetime = MONTH_END_CLOCK) -> DataFrame:
     """Load sales and ID changes, refresh sales, and return the summary with each day's members."""
     inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(feeds.ID_CHANGES)
@@ -114,9 +112,7 @@ def landing_to_summary(
     return warehouse.read(tables.SUMMARY).join(members, "purchase_date")
 
 
-def warehouse_bootstrap(
-    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
-) -> DataFrame:
+def warehouse_bootstrap(spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK) -> DataFrame:
     """Set up a warehouse that already has sales and snapshots, and describe its base tables."""
     inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse()

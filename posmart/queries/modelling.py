@@ -21,24 +21,18 @@ def member_taste_segments(spark: SparkSession, data_folder: str) -> DataFrame:
     return segments.taste_segments(inputs.lines, inputs.products, inputs.master(ITEMS))
 
 
-def member_lapse_scores(
-    spark: SparkSession, data_folder: str, cutoff: date = MEMBER_CUTOFF
-) -> DataFrame:
+def member_lapse_scores(spark: SparkSession, data_folder: str, cutoff: date = MEMBER_CUTOFF) -> DataFrame:
     """Each active card holder's probability of buying nothing in the next quarter."""
     inputs = Inputs(spark, data_folder)
     return lapse.lapse_scores(inputs.lines, inputs.id_map, cutoff)
 
 
-def product_recommendations(
-    spark: SparkSession, data_folder: str, cutoff: date = MEMBER_CUTOFF
-) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_folder: str, cutoff: date = MEMBER_CUTOFF) -> DataFrame:
     """Ten products to offer each card holder that they have not bought yet."""
     return offers.offers(Inputs(spark, data_folder).lines, cutoff)
 
 
-def store_volume_forecast(
-    spark: SparkSession, data_folder: str, cutoff: date = FORECAST_CUTOFF
-) -> DataFrame:
+def store_volume_forecast(spark: SparkSession, data_folder: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Each store's expected daily lines for two weeks, beside the actual ones."""
     return forecast.volume_forecast(Inputs(spark, data_folder).lines, cutoff)
 

@@ -77,9 +77,7 @@ def sale_time_gate(spark: SparkSession, data_folder: str) -> DataFrame:
     return fact.rebuild_fact_strictly(Inputs(spark, data_folder).new_warehouse(SALES))
 
 
-def daily_sales_summary(
-    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
-) -> DataFrame:
+def daily_sales_summary(spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK) -> DataFrame:
     """Store the sales of each Japan day from ten days ago to today; return them newest first."""
     inputs, span = Inputs(spark, data_folder), sales.summary_span(clock)
     recent = sales.fact_rows(inputs.staged.where(sales.sold_between(*span)))
@@ -99,9 +97,7 @@ def sales_wide_build(spark: SparkSession, data_folder: str) -> DataFrame:
     return fact.rebuild_wide(warehouse, restate(sales.fact_rows(inputs.staged), id_map)).read()
 
 
-def daily_refresh(
-    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
-) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK) -> DataFrame:
     """Run the nightly refresh, and check each Japan day of the fact against the other tables."""
     warehouse = Inputs(spark, data_folder).new_warehouse(*_STAGING_FEEDS)
     refresh.refresh(spark, warehouse.folder, clock).raise_if_degraded()
@@ -123,9 +119,7 @@ def daily_refresh(
     )
 
 
-def fallback_refresh(
-    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
-) -> DataFrame:
+def fallback_refresh(spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK) -> DataFrame:
     """Refresh a warehouse that has last night's ID map but no products; total the fact by member."""
     warehouse = Inputs(spark, data_folder).new_warehouse(SALES, ID_CHANGES)
     rebuild_id_map(warehouse)

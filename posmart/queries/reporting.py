@@ -75,9 +75,7 @@ def member_demographic_cube(spark: SparkSession, data_folder: str) -> DataFrame:
     return members.demographic_cube(inputs.lines, inputs.id_map, inputs.members)
 
 
-def member_rfm_scores(
-    spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK
-) -> DataFrame:
+def member_rfm_scores(spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK) -> DataFrame:
     """Each card holder's scores for recency, frequency and amount."""
     inputs = Inputs(spark, data_folder)
     return members.rfm_scores(inputs.lines, inputs.id_map, japan_time(clock).date())

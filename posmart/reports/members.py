@@ -132,9 +132,7 @@ def brand_switches(lines: DataFrame, products: DataFrame) -> DataFrame:
         .agg(*sums("amount"))
     )
     # With each day's main brand first, one sort serves for picking it and for pairing the days.
-    history = Window.partitionBy("member", "item_code").orderBy(
-        "sale_date", F.desc("amount"), "brand_code"
-    )
+    history = Window.partitionBy("member", "item_code").orderBy("sale_date", F.desc("amount"), "brand_code")
     from_brand = Window.partitionBy("item_code", "from_brand")
     return (
         daily.withColumn("is_main", ~F.col("sale_date").eqNullSafe(F.lag("sale_date").over(history)))

@@ -64,9 +64,7 @@ def best_sellers(lines: DataFrame, products: DataFrame, items: DataFrame, top: i
     )
 
 
-def maker_shares(
-    lines: DataFrame, products: DataFrame, alt_items: DataFrame, makers: DataFrame
-) -> DataFrame:
+def maker_shares(lines: DataFrame, products: DataFrame, alt_items: DataFrame, makers: DataFrame) -> DataFrame:
     """Each maker's share of quarterly sales in the second level of the other category scheme."""
     levels = alt_items.select(F.col("alt_code").alias("alt_item"), "alt_code2")
     quarter = F.trunc("sale_date", "quarter").alias("sale_quarter")

@@ -35,6 +35,7 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "512k",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -97,6 +98,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(nulls).limit(0)
 

@@ -118,9 +118,7 @@ ALT_ITEMS = Feed(
 MAKERS = Feed(
     "maker", table="maker_master", budget=4000, fields=_required("maker_code", "maker_name", "dummy")
 )
-BRANDS = Feed(
-    "brand", table="brand_master", budget=70, fields=_required("brand_code", "brand_name", "dummy")
-)
+BRANDS = Feed("brand", table="brand_master", budget=70, fields=_required("brand_code", "brand_name", "dummy"))
 
 # Feeds whose table is read as it was loaded, without a merge into a master.
 SNAPSHOT_FEEDS = (OFFICES, ITEMS, ALT_ITEMS, MAKERS, BRANDS)

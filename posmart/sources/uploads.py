@@ -68,11 +68,10 @@ def write_uploads(notices: DataFrame, records: DataFrame, folder: str) -> DataFr
     """Write archived records back into gzip CSV files, and give each notice its ``path``.
 
     Each upload becomes a folder of parts, so that a very large one is not left to a single task.
-    Blank lines are no records: an upload without records gets one, and an empty record is
-    written as a quoted empty field.
+    An upload without records gets a file with one blank line.
     """
     finished = notices.select("arrival_id").distinct()
-    text = F.when(F.col("record_text") == "", QUOTE * 2).otherwise(F.col("record_text"))
+    text = _safe_to_read_back(F.col("record_text"))
     lines = records.join(notices, "arrival_id", "semi").withColumn("record_text", text)
     blanks = finished.join(records.select("arrival_id").distinct(), "arrival_id", "anti")
     (
@@ -101,7 +100,7 @@ def find_damage(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
 
     The CSV reader would mend these silently: it replaces invalid bytes, and an unclosed quote
     swallows the records after it. A broken gzip stream fails the scan instead, which is then
-    repeated without that file. Any other read error is raised, as it may well be passing.
+    repeated without that file. Any other read error is raised, as it may be temporary.
     """
     damage: dict[str, str] = {}
     while readable := [file for file in files if file not in damage]:
@@ -116,6 +115,14 @@ def find_damage(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
     return damage
 
 
+def _safe_to_read_back(record: Column) -> Column:
+    """Readers skip a blank line and a leading byte order mark, so such a first field is quoted."""
+    first = F.substring_index(record, ",", 1)
+    rest = F.substr(record, F.length(first) + 1)
+    quoted = F.concat(F.lit(QUOTE), F.replace(first, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE), rest)
+    return F.when((record == "") | record.startswith("\ufeff"), quoted).otherwise(record)
+
+
 def _scan(reader: DataFrameReader, files: Iterable[str]) -> DataFrame:
     """Read files, each once, with the path of its ``file`` on every row."""
     return reader.load([literal_path(file) for file in sorted(set(files))]).withColumn("file", _file_path())

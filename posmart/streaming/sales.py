@@ -60,9 +60,7 @@ def append_to_fact(lines: DataFrame, warehouse_folder: str, checkpoint: str) ->
     return each_batch(lines, checkpoint, append)
 
 
-def restate_member_totals(
-    id_changes: DataFrame, warehouse_folder: str, checkpoint: str
-) -> DataStreamWriter:
+def restate_member_totals(id_changes: DataFrame, warehouse_folder: str, checkpoint: str) -> DataStreamWriter:
     """Keep each member's sales totals right under a stream of card ID changes.
 
     Staging is totalled per card when the job starts, if it has changed. Each batch restates those
@@ -75,9 +73,7 @@ def restate_member_totals(
 
     def member_totals(known: Table) -> DataFrame:
         restated = restate(cards, two_link_map(known.read()))
-        return restated.groupBy("member").agg(
-            *sums("line_count", "amount"), F.count("*").alias("card_count")
-        )
+        return restated.groupBy("member").agg(*sums("line_count", "amount"), F.count("*").alias("card_count"))
 
     def follow(batch: DataFrame, _batch_id: int) -> None:
         seen = batch.select("old_id", "new_id")

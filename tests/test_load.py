@@ -11,8 +11,8 @@ from posmart.plans.load import UploadChangedError, check_uploads, load_uploads
 from posmart.plans.masters import merge_staged, merge_uploads
 from posmart.sources.feeds import BRANDS, MEMBERS, SALES
 from posmart.sources.files import Files
-from posmart.sources.uploads import find_damage
-from tests.builders import Bucket, bag, line, sales_csv, stage
+from posmart.sources.uploads import find_damage, write_uploads
+from tests.builders import Bucket, bag, frame, line, sales_csv, stage
 
 
 @pytest.fixture
@@ -61,6 +61,16 @@ def test_a_sales_file_replaces_or_empties_only_the_day_in_its_name(bucket, load,
     assert staging.parts["2024-07-03"] == before.parts["2024-07-03"]
 
 
+def test_archived_records_come_back_from_their_files_unchanged(spark, warehouse, tmp_path):
+    texts = ["\ufeffit's,a", "", " ", "#,'two\r\nlines'", "x,cr\r"]
+    records = [{"record_id": n, "arrival_id": 1, "record_text": text} for n, text in enumerate(texts)]
+    notices = frame(spark, "landing_files", [{"arrival_id": 1, "bucket": "b", "name": "data/item.csv.gz"}])
+    written = write_uploads(notices, frame(spark, "landing_records", records), str(tmp_path / "files"))
+    load_uploads(written, warehouse.folder)
+    expected = [("\ufeffit's", "a"), (None, None), (" ", None), ("#", "two\r\nlines"), ("x", "cr\r")]
+    assert bag(warehouse.read("item_master"), "item_code", "item_code_name") == dict.fromkeys(expected, 1)
+
+
 def test_a_late_or_repeated_notice_changes_nothing(bucket, load, warehouse):
     older, newer = bucket.put("brand", "1,old,x\n"), bucket.put("diff_brand_20240701", "1,new,x\n")
     load(newer)

@@ -1,6 +1,8 @@
 """Every query with a SQL statement returns what DuckDB makes of that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -22,7 +24,7 @@ def results(request, spark):
     def run(name, folder):
         return QUERIES[name](session, folder).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
@@ -37,3 +39,8 @@ def test_only_estimates_and_models_lack_a_statement():
     assert set(STATEMENTS) <= set(QUERIES)
     for name in set(QUERIES) - set(STATEMENTS):
         assert name.startswith("approx_") or QUERIES[name].__module__.endswith("modelling")
+
+
+def test_the_documentation_lists_exactly_the_named_queries():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(QUERIES)
