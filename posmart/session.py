@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from posmart.sources.files import Files, literal_path
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -29,19 +32,10 @@ _DEFAULTS = {
 # Rebalanced writes take their file size from this.
 _CLUSTER_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
 
-# On one machine the cost of a day-partitioned table lies in its many small files: list them
-# without a Spark job, write no checksum file beside each, and keep all cores busy.
-_LOCAL_DEFAULTS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.files.openCostInBytes": "512k",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+# A cluster may still be growing when a job starts. Adaptive execution merges what is too fine.
+_CLUSTER_PARTITIONS = 2000
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def start_session(app_name: str = "posmart") -> SparkSession:
@@ -53,11 +47,15 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply this library's defaults to the settings that the session leaves unset."""
     cores = spark.sparkContext.defaultParallelism
     if _is_local(spark):
-        defaults, partitions = _LOCAL_DEFAULTS, cores
+        defaults, partitions = {}, cores
     else:
-        defaults, partitions = _CLUSTER_DEFAULTS, max(200, 4 * cores)
-    for key, value in {**_DEFAULTS, **defaults, "spark.sql.shuffle.partitions": str(partitions)}.items():
-        if spark.conf.get(key, None) is None and spark.conf.get(f"spark.hadoop.{key}", None) is None:
+        defaults, partitions = _CLUSTER_DEFAULTS, max(_CLUSTER_PARTITIONS, 4 * cores)
+    return set_defaults(spark, {**_DEFAULTS, **defaults, "spark.sql.shuffle.partitions": str(partitions)})
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
@@ -75,7 +73,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="posmart-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/posmart-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    return Files(spark).new_folder(f"{root.rstrip('/')}/posmart-{context.applicationId}/{label}-")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -84,9 +82,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that outlives any executor, and it tells the planner the true size
     of the rows, so that it broadcasts them only if they are small.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Scratch:
+    """The intermediate tables of one job. They are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        Files(self._spark).remove_own(self._folder)
+
+    def path(self, label: str) -> str:
+        return f"{self._folder}/{label}-{next(self._numbers)}"
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`. The shuffle files that led to the rows are freed at once."""
+        with _default_for_now(self._spark, _FREE_SHUFFLES, "true"):
+            return _write_and_read(rows, self.path(label))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -109,6 +128,22 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [future.result() for future in futures]
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+@contextmanager
+def _default_for_now(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    chosen = spark.conf.get(key, None) is not None
+    set_defaults(spark, {key: value})
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(key)
+
+
 def _is_local(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

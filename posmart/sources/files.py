@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named for its own writes. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 class Files:
-    """Hadoop's file API as configured for a session. It offers no way to delete."""
+    """Hadoop's file API as configured for a session. It deletes only what this process made."""
 
     def __init__(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
@@ -60,11 +64,14 @@ class Files:
             stream.close()
 
     def write_text(self, location: str, text: str) -> None:
+        self.write_bytes(location, text.encode())
+
+    def write_bytes(self, location: str, content: bytes) -> None:
         """Create a file, and fail if there is one."""
         system, path = self._resolve(location)
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -72,6 +79,21 @@ class Files:
         system, path = self._resolve(source)
         return system.rename(path, self._path(target))
 
+    def new_folder(self, prefix: str) -> str:
+        """An unused path that starts with ``prefix``, for this process to write and later remove."""
+        folder = self.qualify(f"{prefix}{uuid.uuid4().hex[:12]}")
+        _own_folders.add(folder)
+        return folder
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder from :meth:`new_folder`, or one of its entries. Any other path is left alone."""
+        if _own_folders.isdisjoint({folder, folder.rpartition("/")[0]}) or base_name(folder) == "..":
+            return False
+        system, path = self._resolve(folder)
+        system.delete(path, True)
+        _own_folders.discard(folder)
+        return True
+
     def _resolve(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._conf), path

@@ -12,11 +12,25 @@ pytest.register_assert_rewrite("tests.sql_check")
 # Thousands of tiny jobs end before the optimising compiler could pay for itself.
 SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# On one machine the cost of a day-partitioned table lies in its many small files: list them
+# without a Spark job, and write no checksum file beside each.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.file.impl.disable.cache": "true",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SMALL_FILE_SETTINGS)
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", SHORT_JOB_OPTIONS)
@@ -35,13 +49,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_extract():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_extract(data_folder):
+    return f"{data_folder}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_extract():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_extract(data_folder):
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
