@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posmart.llm.decontamination import find_leaks
 from posmart.llm.exact_dedup import find_exact_copies
+from posmart.llm.html_extraction import extract_main_text
 from posmart.llm.language_id import fit_language_model, identify_languages
+from posmart.llm.line_dedup import dedup_lines
+from posmart.llm.near_dedup import NearDuplicateRule, find_near_duplicates
 from posmart.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
 from posmart.llm.rows import text_or_empty
 from posmart.llm.sharding import assign_shards
@@ -22,6 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, by 4-word shingles and a Jaccard similarity of 0.8."""
+    rule = NearDuplicateRule(shingle_words=4, similarity=0.8)
+    return find_near_duplicates(read_table(spark, folder, "documents"), rule)
+
+
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives the text back."""
     vocabulary = load_vocabulary()
@@ -34,6 +44,17 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and the numbers of those lines."""
+    return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, with row counts at most one apart and equal texts together."""
     text = text_or_empty()
@@ -48,6 +69,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, and which and where."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return find_leaks(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of texts that differ only in white space, and the one that stays."""
     return find_exact_copies(read_table(spark, folder, "documents"))

@@ -79,7 +79,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def raw_texts(column: pa.Array) -> list[bytes]:
     """Each text's bytes; a null is empty."""
-    return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return column.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def texts_of(column: pa.Array) -> list[str]:
