@@ -183,7 +183,7 @@ def redelivery_changes(staged: DataFrame, files: DataFrame, delivered: DataFrame
         "unchanged_count": F.least("old_copies", "new_copies"),
     }
     changes = (
-        compare_bags(replaced, delivered.select(line))
+        compare_bags(replaced, delivered.join(resent, "arrival_id", "semi").select(line))
         .groupBy("arrival_id")
         .agg(
             *(F.sum(count).alias(name) for name, count in counts.items()),

@@ -10,11 +10,32 @@ from pyspark.sql import functions as F
 from posmart.functions.money import times
 from posmart.operators.identity import restate
 from posmart.operators.joins import union_all
-from posmart.operators.sales import is_readable, sale_instant, sums
+from posmart.operators.sales import is_readable, line_totals, sale_instant, sums, with_sale_date
 from posmart.session import small_frame
 from posmart.sources.feeds import SALES
 
 
+def master_coverage(fact: DataFrame, members: DataFrame, products: DataFrame) -> DataFrame:
+    """Each Japan day's totals and members, and how many of its lines each master knows.
+
+    Lines are totalled per day and code before they meet a master, so no line is shuffled.
+    """
+    lines = with_sale_date(fact)
+    by_member = lines.groupBy("sale_date", F.col("member").alias("member_code")).agg(*line_totals())
+    by_product = lines.groupBy("sale_date", "jan_code").count().join(products, "jan_code", "semi")
+    return (
+        by_member.join(members.select("member_code", F.lit(True).alias("known")), "member_code", "left")
+        .groupBy("sale_date")
+        .agg(
+            *sums("line_count", "amount"),
+            F.count("*").alias("member_count"),
+            F.sum(F.when(F.col("known"), F.col("line_count"))).alias("known_member_lines"),
+        )
+        .join(by_product.groupBy("sale_date").agg(F.sum("count").alias("known_product_lines")), "sale_date", "left")
+        .fillna(0, ["known_member_lines", "known_product_lines"])
+    )
+
+
 def table_sizes(tables: Mapping[str, DataFrame], keys: Mapping[str, str] | None = None) -> DataFrame:
     """Each table's ``column_count`` and ``row_count`` and, given its key, its ``key_count``."""
     return union_all(

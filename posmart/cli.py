@@ -15,12 +15,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from posmart.audits.tables import fact_differences
 from posmart.plans import backup, fact, purge, refresh, run_log, setup
-from posmart.plans.load import CURRENT, SUPERSEDED, load_uploads
+from posmart.plans.load import CURRENT, SUPERSEDED, load_uploads, not_yet_loaded
 from posmart.plans.masters import MASTER_TABLES, merge_uploads
 from posmart.queries.catalog import named_queries
 from posmart.session import start_session
 from posmart.sources.extract import RUN_HISTORY, Extract
 from posmart.sources.feeds import FEEDS
+from posmart.sources.settings import write_settings
 from posmart.sources.tables import FACT, REPORTING_TABLES
 from posmart.sources.uploads import list_uploads
 from posmart.sources.warehouse import MissingTableError, Warehouse
@@ -44,6 +45,8 @@ _ARGUMENTS = {
     "data": {"help": "an extract or a warehouse folder, which is only read"},
     "notices": {"help": "a file or folder of upload notices, as JSON lines"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
+    "folder": {"help": "the folder of feed settings"},
+    "--settings": {"help": "a folder of feed settings (default: the nine built-in feeds)"},
     "bucket": {"help": "the folder that holds the upload folder data/"},
     "feed": {"choices": [feed.name for feed in MASTER_TABLES]},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see the command list"},
@@ -92,9 +95,10 @@ def _parser() -> ArgumentParser:
 
     add("import", _import, "warehouse", "extract")
     add("setup", _setup, "warehouse", "--clock")
-    add("load", _load, "warehouse", "notices", kind=run_log.LOAD)
-    add("scan", _scan, "warehouse", "bucket", "--since", kind=run_log.LOAD)
-    add("watch", _watch, "warehouse", "notices", "checkpoint", "--drain")
+    add("settings", _settings, "folder")
+    add("load", _load, "warehouse", "notices", "--settings", kind=run_log.LOAD)
+    add("scan", _scan, "warehouse", "bucket", "--since", "--settings", kind=run_log.LOAD)
+    add("watch", _watch, "warehouse", "notices", "checkpoint", "--settings", "--drain")
     add("merge", _merge, "warehouse", "notices", "feed", kind=run_log.LOAD)
     add("refresh", _refresh, "warehouse", "--clock", "--steps", kind=run_log.SCRIPT)
     add("retry", _retry, "warehouse", "--clock", kind=run_log.SCRIPT)
@@ -121,20 +125,26 @@ def _setup(spark: SparkSession, options: Namespace) -> None:
     print("Created:", *setup.set_up(spark, options.warehouse, options.clock))
 
 
+def _settings(spark: SparkSession, options: Namespace) -> None:
+    """Write the settings of the built-in feeds to a folder, to be edited and added to."""
+    write_settings(spark, options.folder, FEEDS.values())
+
+
 def _load(spark: SparkSession, options: Namespace) -> bool:
     """Validate and load the files that the notices name."""
-    return _load_and_report(_notices(spark.read, options.notices), options.warehouse)
+    return _load_and_report(_notices(spark.read, options.notices), options)
 
 
 def _scan(spark: SparkSession, options: Namespace) -> bool:
-    """Validate and load the files that lie in a bucket, without notices."""
-    return _load_and_report(list_uploads(spark, options.bucket, options.since), options.warehouse)
+    """Validate and load the files of a bucket that are not loaded yet, without notices."""
+    found = list_uploads(spark, options.bucket, options.since)
+    return _load_and_report(not_yet_loaded(found, options.warehouse), options)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Load files as their notices appear in a folder."""
     notices = _notices(spark.readStream.option("maxFilesPerTrigger", 1000), options.notices)
-    writer = load_arrivals(notices, options.warehouse, options.checkpoint)
+    writer = load_arrivals(notices, options.warehouse, options.checkpoint, options.settings)
     trigger = {"availableNow": True} if options.drain else {"processingTime": "30 seconds"}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -202,7 +212,7 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the data folders that housekeeping may remove."""
+    """List the folders of replaced data and old versions, for housekeeping to remove."""
     written_before = options.clock - timedelta(days=options.min_age_days)
     for table in Warehouse(spark, options.warehouse).tables():
         for folder in table.unused_folders(options.keep_versions, written_before):
@@ -227,9 +237,9 @@ def _list(_spark: SparkSession, _options: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _load_and_report(notices: DataFrame, warehouse_folder: str) -> bool:
+def _load_and_report(notices: DataFrame, options: Namespace) -> bool:
     """Show the outcome of each file, and tell whether any was refused."""
-    report = load_uploads(notices, warehouse_folder)
+    report = load_uploads(notices, options.warehouse, options.settings)
     report.show(report.count(), truncate=False)
     return not report.where(~report.status.isin(CURRENT, SUPERSEDED)).isEmpty()
 

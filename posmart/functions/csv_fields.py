@@ -1,7 +1,7 @@
-"""The feeds' CSV dialect as column expressions.
+"""The feeds' CSV dialects as column expressions.
 
-Fields are separated by commas. A field that starts with a single quote runs to the closing one
-and may hold commas, line breaks and doubled quotes. An empty field is null.
+Fields are separated by commas. A field that starts with the quote runs to the closing one and
+may hold commas, line breaks and doubled quotes. An empty field is null.
 
 What is applied to each field is built as SQL text: the feeds have some seventy fields, and as
 Column objects their expressions take seconds just to put together.
@@ -9,19 +9,12 @@ Column objects their expressions take seconds just to put together.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, LongType
 
-QUOTE = "'"
-
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_OPEN_FIELD = "'[^']*+(?:''[^']*+)*+"
-_QUOTED_FIELD = _OPEN_FIELD + "'"
-_FIELD = f"(?:{_QUOTED_FIELD}|[^',][^,]*+|)"
-_WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
-_OPEN_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
-
 _INTEGER = r"\A *[+-]?[0-9]++ *\z"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _DECIMAL = rf"\A *{_MANTISSA}(?:[eE][+-]?[0-9]++)? *\z"
@@ -29,24 +22,25 @@ _DECIMAL = rf"\A *{_MANTISSA}(?:[eE][+-]?[0-9]++)? *\z"
 _ZERO = rf"\A *(?:[+-]?[0.]++[eE]|{_MANTISSA}[eE]-0*+[0-9]{{5}})"
 
 
-def split_record(text: Column) -> Column:
-    """A record's fields as written, quotes included."""
-    written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
-    return F.when(text.contains(QUOTE), written).otherwise(F.split(text, ","))
+def split_record(text: Column, quote: str | None = "'") -> Column:
+    """A record's fields as written, quotes included, however many they are."""
+    if quote is None:
+        return F.split(text, ",")
+    mark = re.escape(quote)
+    # Possessive quantifiers keep matching linear and off the stack, however long a field is.
+    quoted = f"{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}"
+    written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({quoted}|[^,]*+),"))
+    return F.when(text.contains(quote), written).otherwise(F.split(text, ","))
 
 
-def unquote_sql(field: str) -> str:
-    """The value of a field from :func:`split_record`."""
-    return f"""CASE WHEN {field} IN ("", "''") THEN NULL
-        WHEN {field} LIKE "'%'" THEN replace(substr({field}, 2, length({field}) - 2), "''", "'")
+def unquote_sql(field: str, quote: str = '"\'"') -> str:
+    """The value of a field from :func:`split_record`. ``quote`` is SQL too, and may give null."""
+    return f"""CASE WHEN {field} IN ('', {quote} || {quote}) THEN NULL
+        WHEN startswith({field}, {quote}) AND endswith({field}, {quote})
+        THEN replace(substr({field}, 2, length({field}) - 2), {quote} || {quote}, {quote})
         ELSE {field} END"""
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted field open; null if it is malformed."""
-    return F.when(line.rlike(_WHOLE_RECORD), False).when(line.rlike(_OPEN_RECORD), True)
-
-
 def parse_field_sql(text: str, data_type: DataType) -> str:
     """A field's text as its column's type, or null if it does not fit."""
     if isinstance(data_type, LongType):

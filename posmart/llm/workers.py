@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import posmart
-from posmart.session import configure, scratch_folder, set_defaults
-from posmart.sources.files import Files
+from posmart.session import configure, set_defaults, ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -25,7 +20,6 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_SIZE = 1 << 19
 
 _ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
-_ARCHIVE = "posmart-sources.zip"
 
 
 def chunked_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
@@ -97,13 +91,4 @@ def struct_array(**fields) -> pa.StructArray:
 
 def _prepare(spark: SparkSession) -> None:
     """Keep the batches sent to Python workers small, and let those import this library."""
-    set_defaults(configure(spark), _ARROW_DEFAULTS)
-    if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
-        return
-    package, content = Path(posmart.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    location = f"{scratch_folder(spark, 'sources')}/{_ARCHIVE}"
-    Files(spark).write_bytes(location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    ship_library(set_defaults(configure(spark), _ARROW_DEFAULTS))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from posmart.operators.sales import sold_between
 from posmart.session import materialize
 
-# Weekday patterns are steady and use all of this history. Volume drifts with the seasons.
-_HISTORY_WEEKS = 26
-_HALF_LIFE_WEEKS = 2
+# All history counts, with weights that fade: slowly for weekday patterns, which are steady, and
+# quickly for volume, which drifts with the seasons.
+_PATTERN_HALF_LIFE_WEEKS = 52
+_VOLUME_HALF_LIFE_WEEKS = 2
 # A store's own weekday pattern outweighs the chain's once it rests on more lines than this.
 _PRIOR_LINES = 5000
 
@@ -24,8 +25,7 @@ def volume_forecast(lines: DataFrame, until: date, days_ahead: int = 14) -> Data
     uses no later sale. Beside it stand ``actual_lines`` and, as a yardstick, ``naive_lines``: the
     same weekday of the last known week.
     """
-    first = until - timedelta(weeks=_HISTORY_WEEKS, days=-1)
-    daily = lines.where(sold_between(first, until + timedelta(days_ahead))).groupBy("office", "sale_date")
+    daily = lines.where(sold_between(last=until + timedelta(days_ahead))).groupBy("office", "sale_date")
     daily = materialize(daily.agg(F.count("*").alias("lines")), "daily-lines")
     known = daily.where(F.col("sale_date") <= until)
     last_week = known.where(F.col("sale_date") > until - timedelta(weeks=1))
@@ -45,21 +45,22 @@ def volume_forecast(lines: DataFrame, until: date, days_ahead: int = 14) -> Data
 
 def _weekly_profiles(known: DataFrame, until: date) -> DataFrame:
     """Each trading store's ``profile``: its expected lines from Monday to Sunday."""
-    decay = 0.5 ** (1 / _HALF_LIFE_WEEKS)
+    decay = 0.5 ** (1 / _VOLUME_HALF_LIFE_WEEKS)
     weeks_ago, count = F.floor(F.datediff(F.lit(until), "sale_date") / 7), F.col("lines")
     # The summed weight of the weeks since the store's first sale, those without sales included.
     weeks = (1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)
+    faded = count * F.pow(0.5, weeks_ago / _PATTERN_HALF_LIFE_WEEKS)
     weekdays = [f"weekday_{day}" for day in range(7)]
     stores = known.groupBy("office").agg(
         *(
-            F.sum(F.when(F.weekday("sale_date") == day, count).otherwise(0)).alias(name)
+            F.sum(F.when(F.weekday("sale_date") == day, faded).otherwise(0)).alias(name)
             for day, name in enumerate(weekdays)
         ),
-        F.sum(count).alias("total"),
+        F.sum(faded).alias("total"),
         (F.sum(count * F.pow(decay, weeks_ago)) / weeks).alias("weekly_volume"),
         F.max("sale_date").alias("last_sale"),
     )
-    chain_shares = stores.agg(*(F.sum(name) / F.sum("total") for name in weekdays)).first()
+    chain_shares = stores.agg(*(F.try_divide(F.sum(name), F.sum("total")) for name in weekdays)).first()
     profile = [
         F.col("weekly_volume") * (F.col(name) + _PRIOR_LINES * (share or 0)) / (F.col("total") + _PRIOR_LINES)
         for name, share in zip(weekdays, chain_shares)

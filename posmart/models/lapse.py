@@ -27,7 +27,7 @@ def lapse_scores(
     horizon earlier, whose outcome is known by the cutoff, so no later sale affects a score.
     """
     earlier = cutoff - timedelta(horizon_days)
-    span = sold_between(earlier - timedelta(active_days), cutoff + timedelta(horizon_days))
+    span = sold_between(last=cutoff + timedelta(horizon_days))
     card_days = lines.where(span).select("member", "sale_date").distinct()
     visits = restate(card_days, id_map).where(has_card()).distinct()
     pictures = materialize(_pictures(visits, [earlier, cutoff], horizon_days, active_days), "lapse")
@@ -43,7 +43,7 @@ def lapse_scores(
 
 
 def _pictures(visit_days: DataFrame, cutoffs: list[date], horizon_days: int, active_days: int) -> DataFrame:
-    """Each active member's habits up to each cutoff, and whether they lapsed after it."""
+    """Each active member's habits over all history up to each cutoff, and whether they lapsed after it."""
     age = F.datediff("cutoff", "sale_date")
     past_age = F.when(age >= 0, age)
     recency, tenure, visits = F.min(past_age), F.max(past_age), F.count(past_age)
@@ -52,12 +52,12 @@ def _pictures(visit_days: DataFrame, cutoffs: list[date], horizon_days: int, act
     habits = [F.log1p(value) for value in (recency, tenure, visits, recent_visits, missed_visits)]
     return (
         visit_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where(age.between(-horizon_days, active_days - 1))
+        .where(age >= -horizon_days)
         .groupBy("member", "cutoff")
         .agg(
             recency.alias("recency_days"),
             (F.min(age) >= 0).alias("lapsed"),
             F.array(*habits, recency / active_days).alias("features"),
         )
-        .where(F.col("recency_days").isNotNull())
+        .where(F.col("recency_days") < active_days)
     )

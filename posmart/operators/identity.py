@@ -45,7 +45,10 @@ def restate(
 
 
 def moves_in_use(staged: DataFrame, id_map: DataFrame) -> DataFrame:
-    """The mappings that would change a staged line, with each ``delivery_date`` where they do."""
+    """The mappings that would change a staged line, with each ``delivery_date`` where they do.
+
+    The lines are reduced to each day's cards before they meet the map, so no line is shuffled.
+    """
     moves = links(id_map).where(F.col("old_id") != F.col("new_id"))
-    cards = staged.select(F.col("member").alias("old_id"), "delivery_date")
-    return lookup(cards, moves, "old_id", "inner").distinct()
+    cards = staged.select(F.col("member").alias("old_id"), "delivery_date").distinct()
+    return cards.join(moves, "old_id")

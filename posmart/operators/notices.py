@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from posmart.functions.clock import parse_day
 from posmart.sources.feeds import FEEDS, Feed
 
+T = TypeVar("T")
+
 # Uploads are expected as data/<feed>.csv.gz or data/diff_<feed>_<yyyyMMdd>.csv.gz.
 FOLDER = "data/"
 EXTENSION = "csv.gz"
@@ -20,7 +24,7 @@ _STEM = r"\A[^/]*/([^.]*)"
 _DATED_STEM = r"(?s)\Adiff_(.+)_([0-9]{8})\z"
 
 
-def audit_notices(notices: DataFrame) -> DataFrame:
+def audit_notices(notices: DataFrame, feeds: Collection[Feed] = FEEDS.values()) -> DataFrame:
     """One row per upload, with its warnings and where it is to be loaded.
 
     Adds ``uri``, the checks ``too_small``, ``folder_ok`` and ``format_ok``, and the route:
@@ -30,7 +34,7 @@ def audit_notices(notices: DataFrame) -> DataFrame:
     day = parse_day(F.regexp_extract(_stem(name), _DATED_STEM, 2))
     return (
         notices.distinct()
-        .withColumn("feed", _feed(name))
+        .withColumn("feed", _feed(name, feeds))
         .withColumns(
             {
                 "uri": F.concat(F.lit(BUCKET_SCHEME), "bucket", F.lit("/"), name),
@@ -38,28 +42,36 @@ def audit_notices(notices: DataFrame) -> DataFrame:
                 "folder_ok": name.startswith(FOLDER),
                 "format_ok": F.regexp_extract(name, r"(?s)\.(.*)", 1) == EXTENSION,
                 "delivery_date": F.when(feed.isNotNull(), day),
-                "target_table": per_feed(lambda spec: f"'{spec.table}'"),
-                "budget": per_feed(lambda spec: spec.budget),
+                "target_table": F.when(feed.isNotNull(), per_feed(lambda spec: spec.table, feeds)),
+                "budget": F.when(feed.isNotNull(), per_feed(lambda spec: spec.budget, feeds)),
             }
         )
     )
 
 
-def notices_of(notices: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
-    """The notices whose name routes to one of the feeds."""
-    return notices.where(_feed(F.col("name")).isin([feed.name for feed in feeds]))
+def notices_of(notices: DataFrame, feeds: Iterable[Feed], *, invert: bool = False) -> DataFrame:
+    """The notices whose name routes to one of the feeds, or with ``invert`` all the others."""
+    return notices.where(_feed(F.col("name"), feeds).isNull() == invert)
 
 
-def per_feed(sql: Callable[[Feed], object], feeds: Iterable[Feed] = FEEDS.values()) -> Column:
-    """The value of the SQL that ``sql`` gives for the feed named in a row's ``feed`` column."""
-    cases = " ".join(f"WHEN '{feed.name}' THEN {sql(feed)}" for feed in feeds)
-    return F.expr(f"CASE feed {cases} END")
+def per_feed(
+    setting: Callable[[Feed], T], feeds: Iterable[Feed], as_column: Callable[[T], Column] = F.lit
+) -> Column:
+    """A setting of the feed, one of ``feeds``, that a row's ``feed`` column names."""
+    names = defaultdict(list)
+    for feed in feeds:
+        names[setting(feed)].append(feed.name)
+    *others, last = names
+    result = as_column(last)
+    for value in others:
+        result = F.when(F.col("feed").isin(names[value]), as_column(value)).otherwise(result)
+    return result
 
 
 def _stem(name: Column) -> Column:
     return F.regexp_extract(name, _STEM, 1)
 
 
-def _feed(name: Column) -> Column:
+def _feed(name: Column, feeds: Iterable[Feed]) -> Column:
     named = F.regexp_replace(_stem(name), _DATED_STEM, "$1")
-    return F.when(named.isin(list(FEEDS)), named)
+    return F.when(named.isin([feed.name for feed in feeds]), named)

@@ -1,20 +1,25 @@
-"""Archived uploads, held as one row of raw text per record: splitting and judging them in place."""
+"""Uploads held as one row of raw text per record: splitting, judging and typing them."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posmart.functions.csv_fields import split_record, unquote_sql
+from posmart.functions.csv_fields import parse_field_sql, split_record, unquote_sql
 from posmart.operators.joins import lookup
 from posmart.operators.notices import audit_notices, notices_of, per_feed
-from posmart.operators.validation import first_fault_sql, good_records, tally_records
+from posmart.operators.validation import first_fault_sql
 from posmart.session import materialize
 from posmart.sources.feeds import FEEDS, MAX_FEED_WIDTH, Feed
 
-FIELD_COLUMNS = [f"field_{position}" for position in range(1, MAX_FEED_WIDTH + 1)]
+
+def field_columns(width: int) -> list[str]:
+    return [f"field_{position}" for position in range(1, width + 1)]
+
+
+FIELD_COLUMNS = field_columns(MAX_FEED_WIDTH)
 
 
 def record_fields(
@@ -25,28 +30,27 @@ def record_fields(
     ``field_count`` is the number of fields written, and ``shape`` says whether that is ``short``,
     ``exact`` or ``long`` for the feed. Fields beyond the feed's columns are null.
     """
-    width, count = F.col("width"), F.size("written")
-    routes = audit_notices(notices_of(notices, feeds)).select(
-        "arrival_id", "feed", "budget", per_feed(lambda feed: len(feed.fields)).alias("width")
-    )
-    fields = {
-        name: F.expr(f"if(width > {index}, {unquote_sql(f'get(written, {index})')}, NULL)")
-        for index, name in enumerate(FIELD_COLUMNS)
-    }
-    shape = F.when(count < width, "short").when(count == width, "exact").otherwise("long")
-    return (
-        records.join(routes, "arrival_id")
-        .withColumn("written", split_record(F.col("record_text")))
-        .withColumns({"field_count": count, "shape": shape, **fields})
-        .drop("written", "width")
-    )
+    routes = audit_notices(notices_of(notices, feeds), feeds).select("arrival_id", "feed", "budget")
+    return _with_fields(records.join(routes, "arrival_id"), feeds)
+
+
+def check_records(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
+    """Turn the ``record_text`` of records that name their ``feed`` into fields and the flag ``bad``."""
+    judged = _with_fault(_with_fields(records, feeds), feeds)
+    return judged.withColumn("bad", F.col("fault").isNotNull()).drop("record_text", "fault", "field_count", "shape")
+
+
+def typed_columns(feed: Feed) -> list[Column]:
+    """The fields of a good record under the feed's names and with its types."""
+    texts = zip(field_columns(len(feed.fields)), feed.fields, strict=True)
+    return [F.expr(f"{parse_field_sql(text, field.dataType)} AS `{field.name}`") for text, field in texts]
 
 
 def rejected_records(notices: DataFrame, records: DataFrame) -> DataFrame:
     """Every bad record with its first fault, and whether its file is over the feed's budget."""
     # A filter on the fault would be pushed below the split, repeating it for every field.
     fault_if_any = F.explode(F.when(F.col("fault").isNotNull(), F.array("fault")))
-    faulty = _with_fault(notices, records, FEEDS.values()).select(
+    faulty = _with_fault(record_fields(notices, records), FEEDS.values()).select(
         "record_id", "arrival_id", "feed", "budget", "record_text", fault_if_any.alias("fault")
     )
     bad = materialize(faulty, "bad-records")
@@ -66,12 +70,16 @@ def file_verdicts(
     notices: DataFrame, records: DataFrame, feeds: Collection[Feed] = FEEDS.values()
 ) -> DataFrame:
     """One row per upload of the feeds: its counts, its budget and whether it ``passes``."""
-    flagged = _with_fault(notices, records, feeds).withColumn("bad", F.col("fault").isNotNull())
-    undated = per_feed(lambda feed: feed.daily) & F.col("delivery_date").isNull()
+    tallies = (
+        _with_fault(record_fields(notices, records, feeds), feeds)
+        .groupBy("arrival_id")
+        .agg(F.count("*").alias("record_count"), F.count("fault").alias("bad_count"))
+    )
+    undated = per_feed(lambda feed: feed.daily, feeds) & F.col("delivery_date").isNull()
     return (
-        audit_notices(notices_of(notices, feeds))
+        audit_notices(notices_of(notices, feeds), feeds)
         .select("arrival_id", "feed", "delivery_date", "budget")
-        .join(tally_records(flagged, "arrival_id"), "arrival_id", "left")
+        .join(tallies, "arrival_id", "left")
         .fillna(0, ["record_count", "bad_count"])
         .withColumn("passes", (F.col("bad_count") <= F.col("budget")) & ~undated)
     )
@@ -79,12 +87,28 @@ def file_verdicts(
 
 def typed_records(notices: DataFrame, records: DataFrame, feed: Feed) -> DataFrame:
     """The good records of one feed: ``arrival_id`` and the feed's typed columns."""
-    named = [F.col(field).alias(name) for field, name in zip(FIELD_COLUMNS, feed.columns)]
-    fields = record_fields(notices, records, [feed])
-    # Passing through a generator keeps the validity filter from repeating the split.
-    return good_records(fields.select("arrival_id", F.inline(F.array(F.struct(named)))), feed)
+    judged = _with_fault(record_fields(notices, records, [feed]), [feed])
+    # A generator, unlike a filter, is not pushed below the split, which would repeat it for every field.
+    if_good = F.when(F.col("fault").isNull(), F.array(F.struct(typed_columns(feed))))
+    return judged.select("arrival_id", F.inline(if_good))
+
+
+def _with_fields(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
+    width, count, text = F.col("width"), F.size("written"), F.col("record_text")
+    dialect = {
+        "width": per_feed(lambda feed: len(feed.fields), feeds),
+        "mark": per_feed(lambda feed: feed.format.quote, feeds).cast("string"),
+        "null_marker": per_feed(lambda feed: feed.format.null_marker, feeds),
+        "written": per_feed(lambda feed: feed.format.quote, feeds, lambda quote: split_record(text, quote)),
+    }
+    value = "nullif({}, null_marker)" if any(feed.format.null_marker for feed in feeds) else "{}"
+    fields = {
+        name: F.expr(f"if(width > {index}, {value.format(unquote_sql(f'get(written, {index})', 'mark'))}, NULL)")
+        for index, name in enumerate(field_columns(max(MAX_FEED_WIDTH, *(len(feed.fields) for feed in feeds))))
+    }
+    shape = F.when(count < width, "short").when(count == width, "exact").otherwise("long")
+    return records.withColumns(dialect).withColumns({"field_count": count, "shape": shape, **fields}).drop(*dialect)
 
 
-def _with_fault(notices: DataFrame, records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
-    fault = per_feed(lambda feed: first_fault_sql(feed, FIELD_COLUMNS), feeds)
-    return record_fields(notices, records, feeds).withColumn("fault", fault)
+def _with_fault(fields: DataFrame, feeds: Collection[Feed]) -> DataFrame:
+    return fields.withColumn("fault", per_feed(lambda f: first_fault_sql(f, field_columns(len(f.fields))), feeds, F.expr))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -104,14 +105,15 @@ def fact_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def staged_rows(fact: DataFrame) -> DataFrame:
-    """The inverse of :func:`fact_rows`: the lines as the tills wrote them."""
+def staged_rows(fact: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The inverse of :func:`fact_rows`: the lines as the tills wrote them, and columns to ``keep``."""
     digits = F.col("digits")
     local_text = in_japan(F.col("purchase_timestamp")).cast("string")
     return fact.withColumn("digits", F.translate(local_text, "-: ", "")).select(
         digits.substr(1, 8).alias("purchase_date"),
         digits.substr(9, 6).alias("purchase_time"),
         *_UNTIMED_COLUMNS,
+        *keep,
     )
 
 

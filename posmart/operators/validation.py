@@ -1,11 +1,9 @@
-"""Checking records against their feed: required fields and number types."""
+"""Checking records against their feed: their bytes and width, required fields and number types."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from posmart.functions.csv_fields import parse_field_sql
@@ -13,31 +11,22 @@ from posmart.sources.feeds import Feed
 
 MISSING = "missing"
 BAD_NUMBER = "bad_number"
+INVALID_BYTES = "invalid_bytes"
 
 
 def first_fault_sql(feed: Feed, texts: Sequence[str]) -> str:
-    """``column:reason`` for the first fault of a record held in ``texts``; null without one."""
-    cases = []
+    """``column:reason`` for the first fault of a record held in ``texts``; null without one.
+
+    The record as a whole is judged first, by the columns ``record_text`` and ``shape``.
+    """
+    cases = [f"WHEN NOT is_valid_utf8(record_text) THEN 'record:{INVALID_BYTES}'"]
+    for shape, allowed in (("short", feed.format.allow_short), ("long", feed.format.allow_long)):
+        if not allowed:
+            cases.append(f"WHEN shape = '{shape}' THEN 'record:{shape}'")
     for field, text in zip(feed.fields, texts):
         if not field.nullable:
             cases.append(f"WHEN {text} IS NULL THEN '{field.name}:{MISSING}'")
         if not isinstance(field.dataType, StringType):
             unfit = f"{text} IS NOT NULL AND {parse_field_sql(text, field.dataType)} IS NULL"
             cases.append(f"WHEN {unfit} THEN '{field.name}:{BAD_NUMBER}'")
-    return f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS string)"
-
-
-def is_bad(feed: Feed) -> Column:
-    """Whether a record, held as text under the feed's column names, has any fault."""
-    return F.expr(f"{first_fault_sql(feed, feed.columns)} IS NOT NULL")
-
-
-def good_records(fields: DataFrame, feed: Feed) -> DataFrame:
-    """The records without a fault, with the feed's types. Other columns pass through."""
-    typed = {field.name: F.expr(parse_field_sql(field.name, field.dataType)) for field in feed.fields}
-    return fields.where(~is_bad(feed)).withColumns(typed)
-
-
-def tally_records(checked: DataFrame, file: str) -> DataFrame:
-    """``record_count`` and ``bad_count`` per ``file``, from records flagged as ``bad`` or not."""
-    return checked.groupBy(file).agg(F.count("*").alias("record_count"), F.count_if("bad").alias("bad_count"))
+    return f"CASE {' '.join(cases)} END"

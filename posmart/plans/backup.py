@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from posmart.operators.sales import staged_rows
+from posmart.plans.fact import FACT_DAY
 from posmart.session import run_together, small_frame
-from posmart.sources.tables import FACT, REPORTING_TABLES, STAGED_SALES
-from posmart.sources.warehouse import Warehouse
+from posmart.sources.feeds import SALES
+from posmart.sources.tables import FACT, REBUILT_TABLES, REPORTING_TABLES, STAGED_SALES
+from posmart.sources.warehouse import Table, Warehouse, distinct_texts
 
 log = logging.getLogger(__name__)
 
-# The fact does not say which file brought a line. Restored lines are staged under a day that no
-# file names, so that no later delivery replaces them.
-RESTORED_DELIVERY = date(1970, 1, 1)
+# Restored lines are staged under this day, which no file names, if their deliveries are unknown.
+UNKNOWN_DELIVERY = "1970-01-01"
+
+_DELIVERIES = "deliveries"
 
 
 def copy_tables(
@@ -30,8 +33,10 @@ def copy_tables(
 ) -> DataFrame:
     """Copy tables side by side, with their partitions, replacing older copies.
 
-    A table that the source lacks is ``skipped``, and an older copy of it stays. Returns
-    ``table_name``, ``status`` and the ``row_count`` of each new copy.
+    Only the partitions that changed since the last copy are written. A copy knows which uploads
+    filled its table, and that of the fact which filled staging. A table that the source lacks is
+    ``skipped``, and an older copy of it stays. Returns ``table_name``, ``status`` and the
+    ``row_count`` of each new copy.
     """
     source, target = Warehouse(spark, source_folder), Warehouse(spark, target_folder)
     target.files.make_folder(target.folder)
@@ -47,14 +52,20 @@ def restore(
 ) -> DataFrame:
     """Copy a backup into a warehouse and, if staging is lost too, derive it from the fact.
 
-    Staging is never backed up, and without it the next refresh would empty the fact.
+    Staging is never backed up, and without it the next refresh would empty the fact. Afterwards
+    all notices can be replayed: a file that was loaded before the backup changes nothing. The fact
+    does not say which file brought a line, so the delivery days that had lines are sealed, and a
+    newer file for one of them is refused rather than added.
     """
     report = copy_tables(spark, backup_folder, warehouse_folder, tables)
     warehouse = Warehouse(spark, warehouse_folder)
-    fact = warehouse.table(FACT)
-    if fact.exists:
-        lines = staged_rows(fact.read()).withColumn("delivery_date", F.lit(RESTORED_DELIVERY))
-        warehouse.table(STAGED_SALES).create(lines)
+    fact, staging = warehouse.table(FACT), warehouse.table(STAGED_SALES)
+    if fact.exists and not staging.parts and not staging.stamps:
+        deliveries = fact.notes.get(_DELIVERIES, {"days": [], "stamps": {}})
+        lines = staged_rows(_with_likely_delivery(fact, deliveries["days"]), keep=[SALES.partition_by])
+        staging.replace_sealed(lines, SALES.partition_by, deliveries["days"], deliveries["stamps"])
+    elif fact.exists:
+        log.warning("Staging is left as it is, and the next refresh will rebuild the fact from it.")
     return report
 
 
@@ -63,5 +74,26 @@ def _copy(source: Warehouse, target: Warehouse, name: str) -> tuple[str, str, in
     if not original.exists:
         log.warning("There is no table %s to copy.", name)
         return name, "skipped", None
-    copy = target.table(name).replace(original.read(), original.partition_by, clustered=True)
+    # The stamp of a rebuilt table names a version of another, which means nothing elsewhere.
+    stamps = {} if name in REBUILT_TABLES else original.stamps
+    copy = target.table(name).copy_from(original, stamps, _delivery_notes(original) if name == FACT else {})
     return name, "copied", copy.read().count()
+
+
+def _delivery_notes(fact: Table) -> dict:
+    """The delivery days behind a fact, and the arrival IDs of the files that filled or emptied them."""
+    if fact.stamp is None:
+        return {key: note for key, note in fact.notes.items() if key == _DELIVERIES}
+    staging = fact.warehouse.table(STAGED_SALES, fact.stamp)
+    days = staging.parts if staging.partition_by else distinct_texts(staging.read(), SALES.partition_by)
+    return {_DELIVERIES: {"days": sorted({*days, *staging.sealed}), "stamps": dict(staging.stamps)}}
+
+
+def _with_likely_delivery(fact: Table, days: list[str]) -> DataFrame:
+    """Each line under the first sealed day after its sale, which keeps the partitions of a day's size."""
+    days = days or [UNKNOWN_DELIVERY]
+    sold = fact.parts if fact.partition_by else distinct_texts(fact.read(), FACT_DAY)
+    likely = [(day, days[min(bisect_right(days, day), len(days) - 1)]) for day in sold]
+    dates = [tuple(map(date.fromisoformat, pair)) for pair in likely]
+    calendar = small_frame(fact.warehouse.spark, dates, f"{FACT_DAY} date, {SALES.partition_by} date")
+    return fact.read().join(calendar, FACT_DAY)

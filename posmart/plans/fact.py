@@ -23,9 +23,6 @@ from posmart.sources.warehouse import Table, Warehouse
 
 FACT_DAY = "purchase_date"
 
-# Nearly all of a delivery was sold on two UTC days. From this size on, each task's share of it
-# makes files of a useful size as it is, and the rebuild does without a shuffle.
-LARGE_DELIVERY_BYTES = 1 << 30
 MAX_BROADCAST_SNAPSHOT_BYTES = 10 << 20
 
 
@@ -62,11 +59,9 @@ def update_fact(warehouse: Warehouse) -> DataFrame:
         removed, added = built_from.read(changed), staging.read(changed)
         touched = materialize(_touched_days(removed, added), "touched-days")
         days = fact.parts_of(touched)
-        next_days = fact.parts_of(touched.withColumn(FACT_DAY, F.date_add(FACT_DAY, 1)))
-        # A UTC day spans two Japan days. Parquet skips the row groups of others by their text.
-        texts = sorted({day.replace("-", "") for day in days + next_days})
-        rows = sales.fact_rows(staging.read().where(F.col("purchase_date").isin(texts)))
-        if fact.try_replace_days(rows.where(F.col(FACT_DAY).isin(days)), days, staging.version):
+        # Lines have no key, so the replaced ones are taken away as a bag. No other delivery is opened.
+        rows = fact.read(days).exceptAll(sales.fact_rows(removed)).unionByName(sales.fact_rows(added))
+        if fact.try_replace_days(rows, days, staging.version):
             _update_unreadable(staging, built_from, removed, added)
             return touched
 
@@ -84,31 +79,28 @@ def summarised_rows(fact: Table, clock: datetime) -> DataFrame:
     return fact.read(day for day in fact.parts if str(first - timedelta(days=1)) <= day <= str(last))
 
 
-def rebuild_wide(warehouse: Warehouse, fact: DataFrame | None = None) -> Table:
-    """Replace the wide reporting table from the masters and a fact, by default the stored one."""
+def rebuild_wide(warehouse: Warehouse, fact: DataFrame | None = None, id_map: DataFrame | None = None) -> Table:
+    """Replace the wide reporting table from the masters and a fact, by default the stored one.
+
+    With an ``id_map`` the fact's members are restated on the way.
+    """
     snapshots = {feed: warehouse.table(feed.table) for feed in SNAPSHOT_FEEDS}
     masters = {feed: table.read() for feed, table in snapshots.items()}
     masters |= {feed: warehouse.read(name) for feed, name in MASTER_TABLES.items()}
     small = all(table.size() <= MAX_BROADCAST_SNAPSHOT_BYTES for table in snapshots.values())
-    wide = widen(warehouse.read(FACT) if fact is None else fact, masters, small_snapshots=small)
+    wide = widen(warehouse.read(FACT) if fact is None else fact, masters, id_map, small_snapshots=small)
     return warehouse.table(WIDE).replace(wide, FACT_DAY, clustered=True)
 
 
 def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> Table:
     fact, set_aside = staging.warehouse.table(FACT), staging.warehouse.table(UNREADABLE_SALES)
-    unshuffled = _has_large_deliveries(staging)
     writes = [
-        partial(fact.rebuild_from, staging, sales.fact_rows(staged), FACT_DAY, clustered=unshuffled),
+        partial(fact.rebuild_from, staging, sales.fact_rows(staged), FACT_DAY),
         partial(set_aside.rebuild_from, staging, unreadable.hint("rebalance")),
     ]
     return run_together(staged.sparkSession, writes)[0]
 
 
-def _has_large_deliveries(staging: Table) -> bool:
-    last_week = sorted(staging.parts)[-7:] if staging.partition_by else []
-    return bool(last_week) and staging.size(last_week) >= len(last_week) * LARGE_DELIVERY_BYTES
-
-
 def _touched_days(removed: DataFrame, added: DataFrame) -> DataFrame:
     leaving, entering = (sales.fact_rows(lines).select(FACT_DAY) for lines in (removed, added))
     return compare_bags(leaving, entering).toDF(FACT_DAY, "removed_count", "added_count")

@@ -1,34 +1,38 @@
 """Loading uploads: audit each notice, validate each file whole, then replace its target.
 
-Only one row per file leaves the cluster. The records of all files of a feed are read in one scan.
+All files are unpacked and parsed once, into scratch space. Verdicts are counted from that copy and
+tables are written from it, so what is loaded is what was checked. Only one row per file is collected.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from posmart.operators.joins import union_all
+from posmart.functions.clock import japan_time
 from posmart.operators.notices import EXTENSION, FOLDER, SMALL_FILE_BYTES, audit_notices
-from posmart.operators.validation import good_records, is_bad, tally_records
-from posmart.session import run_together, small_frame
-from posmart.sources.feeds import FEEDS, Feed
+from posmart.operators.records import check_records, typed_columns
+from posmart.session import Scratch, run_together, small_frame
+from posmart.sources.feeds import APPEND, DELIVERY_DATE, FEEDS, Feed
 from posmart.sources.files import Files
+from posmart.sources.settings import read_settings
 from posmart.sources.tables import LOAD_LOG
-from posmart.sources.uploads import find_damage, read_fields
+from posmart.sources.uploads import FileRoute, file_contents, split_files
 from posmart.sources.warehouse import WHOLE, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 CURRENT = "current"
 SUPERSEDED = "superseded"
+SEALED_DAY = "sealed_day"
 MISSING_FILE = "missing_file"
 
 REPORT_SCHEMA = (
@@ -37,27 +41,26 @@ REPORT_SCHEMA = (
 )
 
 
-class UploadChangedError(RuntimeError):
-    """A file was overwritten between its checks and its load."""
-
-
 @dataclass
 class Upload:
-    """One upload and what the checks found.
-
-    ``day`` is set for a daily feed only. ``files`` has the fingerprint of each file as it was checked.
-    """
+    """One upload and what the checks found. ``named_day`` is the day in its name, if any."""
 
     arrival_id: int
     path: str
     feed: Feed | None
-    day: date | None
+    named_day: date | None
+    arrived_at: datetime | None
     warnings: list[str]
-    files: dict[str, tuple[int, int]] = field(default_factory=dict)
+    files: list[str] = field(default_factory=list)
     damage: str | None = None
     record_count: int | None = None
     bad_count: int | None = None
 
+    @property
+    def day(self) -> date | None:
+        """The delivery day that the file replaces, for a daily feed only."""
+        return self.named_day if self.feed and self.feed.daily else None
+
     @property
     def refusal(self) -> str | None:
         """Why the file may not be loaded, as far as it has been checked."""
@@ -73,26 +76,54 @@ class Upload:
 
     @property
     def part(self) -> str:
-        """What the file replaces in its feed's table."""
+        """What the file replaces in its feed's table. An appended file is a part of its own."""
+        if self.feed.mode == APPEND:
+            return str(self.arrival_id)
         return self.day.isoformat() if self.day else WHOLE
 
 
-def load_uploads(notices: DataFrame, warehouse_folder: str) -> DataFrame:
+@dataclass(frozen=True)
+class Checked:
+    """Uploads in arrival order, and the stored ``records`` of all that could be read."""
+
+    uploads: list[Upload]
+    records: DataFrame | None
+
+    def passing(self) -> dict[Feed, list[Upload]]:
+        """The uploads that are not refused, grouped by feed."""
+        groups = defaultdict(list)
+        for upload in self.uploads:
+            if not upload.refusal:
+                groups[upload.feed].append(upload)
+        return dict(groups)
+
+    def good_records(self, feed: Feed, uploads: Mapping[str, Upload]) -> DataFrame:
+        """The typed good records of uploads of one feed, each with its upload's key as ``_part``."""
+        owners = [(file, part) for part, upload in uploads.items() for file in upload.files]
+        good = self.records.where(F.col("file").isin([file for file, _ in owners]) & ~F.col("bad"))
+        parts = small_frame(good.sparkSession, owners, "file string, _part string")
+        return good.join(parts, "file").select(*typed_columns(feed), "_part")
+
+
+def load_uploads(notices: DataFrame, warehouse_folder: str, settings_folder: str | None = None) -> DataFrame:
     """Load the files that the notices name, log the outcome of each and return it.
 
-    A notice has ``arrival_id``, ``bucket``, ``name`` and ``size``, and may have a ``path`` to read
-    instead of the bucket. A file's ``status`` is ``unknown_feed``, ``undated``, ``damaged`` or
-    ``failed`` if it was refused, and its target is then untouched. Otherwise it is ``current``,
-    or ``superseded`` by a file with a greater arrival ID, in this load or an earlier one. The
-    tables therefore end up the same however notices are ordered, batched or repeated.
+    The feeds are those of the settings folder, or without one the nine built in. A notice has
+    ``arrival_id``, ``bucket``, ``name`` and ``size``. It may have a ``path`` to read instead of the
+    bucket, or carry the file itself as ``content``. A file's ``status`` is ``unknown_feed``,
+    ``undated``, ``damaged``, ``failed`` or ``sealed_day`` if it was refused, and its target is then
+    untouched. Otherwise it is ``current``, or ``superseded`` by a file with a greater arrival ID, in
+    this load or an earlier one. The tables therefore end up the same however notices are ordered,
+    batched or repeated.
     """
-    warehouse = Warehouse(notices.sparkSession, warehouse_folder)
-    uploads = check_uploads(notices)
-    passing = by_feed(uploads)
-    stores = [partial(store_newest, warehouse, feed, of_feed) for feed, of_feed in passing.items()]
-    tables = dict(zip(passing, run_together(warehouse.spark, stores)))
-    rows = [_report_row(upload, tables.get(upload.feed)) for upload in uploads]
-    report = small_frame(warehouse.spark, rows, REPORT_SCHEMA)
+    spark = notices.sparkSession
+    warehouse = Warehouse(spark, warehouse_folder)
+    feeds = read_settings(spark, settings_folder) if settings_folder else FEEDS
+    with Scratch(spark, "load") as scratch:
+        checked = check_uploads(notices, scratch, feeds)
+        tables = store_passing(warehouse, checked)
+    rows = [_report_row(upload, tables.get(upload.feed)) for upload in checked.uploads]
+    report = small_frame(spark, rows, REPORT_SCHEMA)
     ensure_load_log(warehouse).append(report.coalesce(1))
     return report
 
@@ -101,110 +132,119 @@ def ensure_load_log(warehouse: Warehouse) -> Table:
     return warehouse.table(LOAD_LOG).create(StructType.fromDDL(REPORT_SCHEMA))
 
 
-def check_uploads(notices: DataFrame) -> list[Upload]:
-    """Audit, route and validate each upload, in arrival order. Nothing is written."""
-    spark = notices.sparkSession
-    audited = {row.arrival_id: row for row in audit_notices(notices).collect()}
-    uploads = [_from_notice(audited[arrival_id]) for arrival_id in sorted(audited)]
-    _look_for_damage(spark, [upload for upload in uploads if not upload.refusal])
-    _count_records(spark, [upload for upload in uploads if not upload.refusal])
+def not_yet_loaded(notices: DataFrame, warehouse_folder: str) -> DataFrame:
+    """The notices without those whose file has passed an earlier load."""
+    logged = ensure_load_log(Warehouse(notices.sparkSession, warehouse_folder)).read()
+    return notices.join(logged.where(F.col("status").isin(CURRENT, SUPERSEDED)), "arrival_id", "anti")
+
+
+def check_uploads(notices: DataFrame, scratch: Scratch, feeds: Mapping[str, Feed] = FEEDS) -> Checked:
+    """Audit, route and validate each upload. Nothing is written outside the scratch space."""
+    audited = {row.arrival_id: row for row in audit_notices(notices.drop("content"), feeds.values()).collect()}
+    uploads = [_from_notice(audited[arrival_id], feeds) for arrival_id in sorted(audited)]
+    records = _parse_and_count(notices, [upload for upload in uploads if not upload.refusal], scratch)
     for upload in uploads:
         for warning in upload.warnings:
             log.warning("Upload %s %s.", upload.arrival_id, warning)
         if upload.refusal:
             log.warning("Upload %s is refused: %s.", upload.arrival_id, upload.damage or upload.refusal)
-    return uploads
+    return Checked(uploads, records)
 
 
-def by_feed(uploads: Iterable[Upload]) -> dict[Feed, list[Upload]]:
-    """The uploads that are not refused, grouped by feed."""
-    groups = defaultdict(list)
-    for upload in uploads:
-        if not upload.refusal:
-            groups[upload.feed].append(upload)
-    return dict(groups)
+def store_passing(warehouse: Warehouse, checked: Checked) -> dict[Feed, Table]:
+    """Write the passing uploads of all feeds side by side, and return each feed's table."""
+    passing = checked.passing()
+    stores = [partial(_store_newest, warehouse, checked, *of_feed) for of_feed in passing.items()]
+    stores += [partial(_store_history, warehouse, checked, *of_feed) for of_feed in passing.items() if of_feed[0].history]
+    return dict(zip(passing, run_together(warehouse.spark, stores), strict=False))
 
 
-def read_good_records(spark: SparkSession, feed: Feed, uploads: Sequence[Upload]) -> DataFrame:
-    """The typed good records of uploads of one feed, with ``arrival_id`` and ``delivery_date``."""
-    owners = [(file, upload.arrival_id, upload.day) for upload in uploads for file in upload.files]
-    origins = small_frame(spark, owners, "file string, arrival_id bigint, delivery_date date")
-    return good_records(_fields(spark, feed, uploads), feed).join(origins, "file").drop("file")
-
-
-def store_newest(warehouse: Warehouse, feed: Feed, uploads: list[Upload]) -> Table:
-    """Write the newest upload for each target, unless the target holds it or a newer one."""
+def _store_newest(warehouse: Warehouse, checked: Checked, feed: Feed, uploads: Sequence[Upload]) -> Table:
     table = warehouse.table(feed.table).create(feed.table_schema, feed.partition_by)
-    newest = {upload.part: upload for upload in uploads}.values()
-    due = [upload for upload in newest if not table.has_seen(upload.part, upload.arrival_id)]
-    if not due:
-        return table
-    unchanged = partial(require_unchanged, warehouse.files, due)
-    if not feed.daily:
-        records = good_records(_fields(warehouse.spark, feed, due), feed)
-        return table.replace(records.select(feed.columns), stamp=due[0].arrival_id, check=unchanged)
-    records = read_good_records(warehouse.spark, feed, due).select(feed.table_schema.names)
-    stamps = {upload.part: upload.arrival_id for upload in due}
-    return table.partitioned(feed.partition_by).replace_days(records, stamps, unchanged)
+    return _replace_parts(table, feed.partition_by, checked, feed, {upload.part: upload for upload in uploads})
 
 
-def require_unchanged(files: Files, uploads: Iterable[Upload]) -> None:
-    """Raise if a file was uploaded again since it was checked, as what was read is then unchecked."""
+def _store_history(warehouse: Warehouse, checked: Checked, feed: Feed, uploads: Sequence[Upload]) -> Table:
+    """Keep each day's newest file, by the day in its name or else the Japan day of its arrival."""
+    table, by_day = warehouse.table(feed.history).create(feed.dated_schema, DELIVERY_DATE.name), {}
     for upload in uploads:
-        if any(files.fingerprint(file) != checked for file, checked in upload.files.items()):
-            raise UploadChangedError(f"{upload.path} changed while it was being loaded. Load it again.")
+        # A notice that gives neither day is dated today, which must not happen again when it is replayed.
+        if upload.named_day or upload.arrived_at or all(upload.arrival_id > seen for seen in table.stamps.values()):
+            day = upload.named_day or japan_time(upload.arrived_at or datetime.now(UTC)).date()
+            by_day[day.isoformat()] = upload
+    return _replace_parts(table, DELIVERY_DATE.name, checked, feed, by_day)
+
+
+def _replace_parts(table: Table, column: str | None, checked: Checked, feed: Feed, uploads: Mapping[str, Upload]) -> Table:
+    """Write each upload to its part, unless that is sealed or holds the same or a newer one."""
+    due = {
+        part: upload
+        for part, upload in uploads.items()
+        if not table.has_seen(part, upload.arrival_id) and part not in table.sealed
+    }
+    if not due:
+        return table
+    records = checked.good_records(feed, due)
+    if column is None:
+        return table.replace(records.drop("_part"), stamp=due[WHOLE].arrival_id)
+    placed = records.withColumn(column, F.col("_part").cast(table.schema[column].dataType)).drop("_part")
+    return table.partitioned(column).replace_days(placed, {part: upload.arrival_id for part, upload in due.items()})
 
 
-def _from_notice(notice: Row) -> Upload:
+def _from_notice(notice: Row, feeds: Mapping[str, Feed]) -> Upload:
     checks = {
         f"has no more than {SMALL_FILE_BYTES} bytes": notice.too_small,
         f"is not in the folder {FOLDER}": not notice.folder_ok,
         f"does not have the extension {EXTENSION}": not notice.format_ok,
     }
-    feed = FEEDS.get(notice.feed)
     return Upload(
         arrival_id=notice.arrival_id,
         path=notice.asDict().get("path") or notice.uri,
-        feed=feed,
-        day=notice.delivery_date if feed and feed.daily else None,
+        feed=feeds.get(notice.feed),
+        named_day=notice.delivery_date,
+        arrived_at=notice.asDict().get("arrived_at"),
         warnings=[warning for warning, applies in checks.items() if applies],
     )
 
 
-def _look_for_damage(spark: SparkSession, uploads: list[Upload]) -> None:
-    files = Files(spark)
-    for upload in uploads:
-        upload.files = {file: files.fingerprint(file) for file in files.entries(upload.path)}
-    damage = find_damage(spark, [file for upload in uploads for file in upload.files])
-    for upload in uploads:
-        found = (damage[file] for file in upload.files if file in damage)
-        upload.damage = next(found, None) if upload.files else MISSING_FILE
-
-
-def _count_records(spark: SparkSession, uploads: list[Upload]) -> None:
-    if not uploads:
-        return
-    checked = union_all(
-        _fields(spark, feed, of_feed).select("file", is_bad(feed).alias("bad"))
-        for feed, of_feed in by_feed(uploads).items()
-    )
-    tallies = {tally.file: tally for tally in tally_records(checked, "file").collect()}
-    # A file that seems to have no records would empty its target, so a mismatch must not pass.
-    if strays := tallies.keys() - {file for upload in uploads for file in upload.files}:
-        raise RuntimeError(f"Records were read from {min(strays)}, which belongs to no upload.")
-    for upload in uploads:
-        own = [tallies[file] for file in upload.files if file in tallies]
-        upload.record_count = sum(tally.record_count for tally in own)
-        upload.bad_count = sum(tally.bad_count for tally in own)
-
+def _parse_and_count(notices: DataFrame, uploads: list[Upload], scratch: Scratch) -> DataFrame | None:
+    """Store the records of the uploads' files, and note each upload's damage or its counts."""
+    spark, carried = notices.sparkSession, "content" in notices.columns
+    if carried:
+        listings = [[str(upload.arrival_id)] for upload in uploads]
+    else:
+        files = Files(spark)
+        listings = run_together(spark, [partial(files.entries, upload.path) for upload in uploads])
+    routes = {}
+    for upload, listing in zip(uploads, listings, strict=True):
+        upload.files, upload.damage = listing, None if listing else MISSING_FILE
+        routes |= {file: FileRoute(upload.feed, 0 if n else upload.feed.format.header_rows) for n, file in enumerate(listing)}
+    if not routes:
+        return None
 
-def _fields(spark: SparkSession, feed: Feed, uploads: Iterable[Upload]) -> DataFrame:
-    return read_fields(spark, feed, [file for upload in uploads for file in upload.files])
+    if carried:
+        contents = notices.select(F.col("arrival_id").cast("string").alias("file"), "content")
+        contents = contents.where(F.col("file").isin(list(routes))).dropDuplicates(["file"])
+    else:
+        contents = file_contents(spark, routes)
+    feeds = list(dict.fromkeys(upload.feed for upload in uploads))
+    records = scratch.store(check_records(split_files(contents, routes), feeds), "records")
+    counts = records.groupBy("file").agg(F.max("damage"), F.count("*"), F.count_if("bad"))
+    tallies = {file: tally for file, *tally in counts.collect()}
+    for upload in (upload for upload in uploads if upload.files):
+        damages, record_counts, bad_counts = zip(*(tallies.get(file, (None, 0, 0)) for file in upload.files), strict=True)
+        upload.damage = next(filter(None, damages), None)
+        if not upload.damage:
+            upload.record_count, upload.bad_count = sum(record_counts), sum(bad_counts)
+    return records
 
 
 def _report_row(upload: Upload, table: Table | None) -> tuple:
     status = upload.refusal
-    if status is None:
+    if status is None and not table.has_seen(upload.part, upload.arrival_id):
+        log.warning("Upload %s is refused: the lines of %s were restored from a backup.", upload.arrival_id, upload.day)
+        status = SEALED_DAY
+    elif status is None:
         status = CURRENT if table.stamps[upload.part] == upload.arrival_id else SUPERSEDED
     return (
         upload.arrival_id,

@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from posmart.operators.joins import upsert
 from posmart.operators.masters import current_rows, delivery_columns, master_rows, one_row_per_code
 from posmart.operators.notices import notices_of
-from posmart.plans.load import by_feed, check_uploads, read_good_records, require_unchanged, store_newest
-from posmart.session import empty_frame, materialize, run_together
+from posmart.plans.load import check_uploads, store_passing
+from posmart.session import Scratch, empty_frame, materialize, run_together
 from posmart.sources.feeds import MEMBERS, PRODUCTS, Feed
 from posmart.sources.tables import MEMBER_MASTER, PRODUCT_MASTER
 from posmart.sources.warehouse import Table, Warehouse
@@ -47,17 +48,18 @@ def merge_uploads(notices: DataFrame, warehouse_folder: str, feed: Feed) -> Data
     Returns the rows that were merged, each with the ``arrival_id`` of its file.
     """
     warehouse = Warehouse(notices.sparkSession, warehouse_folder)
-    passing = by_feed(check_uploads(notices_of(notices, [feed]))).get(feed)
-    if not passing:
-        ensure_master(warehouse, feed)
-        return empty_frame(warehouse.spark, master_schema(feed).add("arrival_id", LongType()))
-    records = read_good_records(warehouse.spark, feed, passing)
-    newest = one_row_per_code(records, feed, newest_by=["arrival_id"])
-    merged = materialize(master_rows(newest, feed, keep=["arrival_id"]), "merged-uploads")
-    require_unchanged(warehouse.files, passing)
-    # Staging gets the newest file too, or the next refresh would merge an older one over these.
-    stage = partial(store_newest, warehouse, feed, passing)
-    run_together(warehouse.spark, [stage, partial(_upsert, warehouse, feed, merged.drop("arrival_id"))])
+    with Scratch(warehouse.spark, "merge") as scratch:
+        checked = check_uploads(notices_of(notices, [feed]), scratch)
+        passing = {str(upload.arrival_id): upload for upload in checked.passing().get(feed, [])}
+        if not passing:
+            ensure_master(warehouse, feed)
+            return empty_frame(warehouse.spark, master_schema(feed).add("arrival_id", LongType()))
+        records = checked.good_records(feed, passing).withColumn("arrival_id", F.col("_part").cast("long"))
+        newest = one_row_per_code(records, feed, newest_by=["arrival_id"])
+        merged = materialize(master_rows(newest, feed, keep=["arrival_id"]), "merged-uploads")
+        # Staging gets the newest file too, or the next refresh would merge an older one over these.
+        stage = partial(store_passing, warehouse, checked)
+        run_together(warehouse.spark, [stage, partial(_upsert, warehouse, feed, merged.drop("arrival_id"))])
     return merged
 
 

@@ -12,7 +12,7 @@ from posmart.functions.clock import japan_time, timestamp_literal
 from posmart.plans.masters import MASTER_TABLES, ensure_master
 from posmart.session import run_together
 from posmart.sources.extract import Extract
-from posmart.sources.feeds import FEEDS
+from posmart.sources.feeds import DELIVERY_DATE, FEEDS, Feed
 from posmart.sources.tables import REFRESH_LOG
 from posmart.sources.warehouse import Table, Warehouse
 
@@ -38,9 +38,11 @@ def import_history(
     """Copy the feeds' tables that an extract has and the warehouse lacks; return their names."""
     warehouse = Warehouse(extract.spark, warehouse_folder)
     copies = [
-        partial(warehouse.table(feed.table).create, extract.read(feed.table), feed.partition_by)
+        partial(warehouse.table(name).create, extract.read(feed.table), partition_by)
         for feed in feeds
-        if warehouse.files.exists(extract.location(feed.table)) and not warehouse.table(feed.table).exists
+        if warehouse.files.exists(extract.location(feed.table))
+        for name, partition_by in ((feed.table, feed.partition_by), (feed.history, DELIVERY_DATE.name))
+        if name and not warehouse.table(name).exists
     ]
     return [table.name for table in run_together(extract.spark, copies)]
 

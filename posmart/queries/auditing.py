@@ -34,25 +34,25 @@ def overlapping_script_runs(spark: SparkSession, data_folder: str) -> DataFrame:
 def master_duplicate_report(spark: SparkSession, data_folder: str) -> DataFrame:
     """The product and member codes that one delivery lists twice, and where they disagree."""
     inputs = Inputs(spark, data_folder)
-    return union_all(masters.repeated_codes(inputs.delivered(f), f) for f in (PRODUCTS, MEMBERS))
+    return union_all(masters.repeated_codes(inputs.history(f), f) for f in (PRODUCTS, MEMBERS))
 
 
 def product_history(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store every version of every product with the period in which it was current."""
     inputs = Inputs(spark, data_folder)
-    versions = product_versions(inputs.delivered(PRODUCTS))
+    versions = product_versions(inputs.history(PRODUCTS))
     return inputs.new_warehouse().table(PRODUCT_HISTORY).replace(versions).read()
 
 
 def member_change_log(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every member value that a later delivery overwrote."""
-    return member_changes(Inputs(spark, data_folder).delivered(MEMBERS))
+    return member_changes(Inputs(spark, data_folder).history(MEMBERS))
 
 
 def category_restatement(spark: SparkSession, data_folder: str) -> DataFrame:
     """The monthly sales that today's product master moves from one category to another."""
     inputs = Inputs(spark, data_folder)
-    return masters.category_drift(inputs.lines, inputs.delivered(PRODUCTS))
+    return masters.category_drift(inputs.lines, inputs.history(PRODUCTS))
 
 
 def orphan_codes(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def orphan_codes(spark: SparkSession, data_folder: str) -> DataFrame:
 def late_master_codes(spark: SparkSession, data_folder: str) -> DataFrame:
     """The products and members that were sold, or bought, before any delivery listed them."""
     inputs = Inputs(spark, data_folder)
-    return union_all(masters.late_codes(inputs.staged, inputs.delivered(f), f) for f in (PRODUCTS, MEMBERS))
+    return union_all(masters.late_codes(inputs.staged, inputs.history(f), f) for f in (PRODUCTS, MEMBERS))
 
 
 def snapshot_replacement_impact(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from posmart.operators.identity import two_link_map
 from posmart.operators.joins import upsert
-from posmart.operators.masters import current_rows
+from posmart.operators.masters import current_rows, delivery_columns
 from posmart.operators.notices import notices_of
 from posmart.operators.sales import sale_lines
 from posmart.plans.masters import MASTER_TABLES
-from posmart.session import materialize, scratch_folder
+from posmart.session import empty_frame, materialize, scratch_folder
 from posmart.sources import feeds
 from posmart.sources.extract import NOTICES, RECORDS, RUN_HISTORY, SCHEMAS, Extract
 from posmart.sources.feeds import Feed
@@ -84,6 +84,13 @@ class Inputs(Extract):
         """A feed's rows as they were loaded, repeated codes included."""
         return self.read(feed.table)
 
+    def history(self, feed: Feed) -> DataFrame:
+        """All deliveries of products or members so far, each under its ``delivery_date``."""
+        if (stored := self._live.table(feed.history)).exists:
+            return stored.read()
+        staged = self.delivered(feed)
+        return staged if delivery_columns(staged) else empty_frame(self.spark, feed.dated_schema)
+
     def master(self, feed: Feed) -> DataFrame:
         """A feed's current row for each code."""
         current = current_rows(self.delivered(feed), feed)

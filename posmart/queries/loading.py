@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField
 
 from posmart.audits.tables import table_sizes
 from posmart.operators import records
@@ -19,13 +22,34 @@ from posmart.plans.masters import MASTER_TABLES, merge_uploads
 from posmart.plans.refresh import SALES_REFRESH, run_steps
 from posmart.plans.setup import BASE_TABLES, import_history, set_up
 from posmart.queries.inputs import REFRESH_CLOCK, Inputs
-from posmart.session import run_together
+from posmart.session import run_together, scratch_folder
 from posmart.sources import feeds, tables
-from posmart.sources.feeds import Feed
+from posmart.sources.extract import RAW_UPLOADS
+from posmart.sources.feeds import Feed, FileFormat
+from posmart.sources.settings import write_settings
+from posmart.sources.uploads import write_uploads
+from posmart.sources.warehouse import WHOLE, Warehouse
 
 # The refresh that follows a month of uploads, in UTC.
 MONTH_END_CLOCK = datetime(2024, 7, 30, 22)
 
+# Settings that add a tenth feed and use every option at least once.
+TRIAL_FEEDS = (
+    Feed(
+        "coupon",
+        table="coupon_master",
+        budget=0,
+        fields=(StructField("code", LongType(), False), StructField("label", StringType(), False)),
+        format=FileFormat(encoding="UTF-16LE", line_end="crlf"),
+    ),
+    replace(feeds.OFFICES, table="store_master", budget=11),
+    replace(feeds.ITEMS, format=FileFormat(allow_short=False, allow_long=False)),
+    replace(feeds.MEMBERS, format=FileFormat(header_rows=1), history=None),
+    replace(feeds.ID_CHANGES, format=FileFormat(quote=None)),
+    replace(feeds.PRODUCTS, mode=feeds.APPEND, format=FileFormat(null_marker="999999"), history=None),
+    *(feeds.SALES, feeds.ALT_ITEMS, feeds.MAKERS, feeds.BRANDS),
+)
+
 
 def landing_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each upload's size, folder and extension checks and its route, from its notice alone."""
@@ -75,17 +99,31 @@ def master_snapshot_load(spark: SparkSession, data_folder: str) -> DataFrame:
     inputs = Inputs(spark, data_folder)
     warehouse, loaded = inputs.new_warehouse(), [*feeds.SNAPSHOT_FEEDS, feeds.ID_CHANGES]
     load_uploads(inputs.uploads(loaded), warehouse.folder)
+    return union_all(_stored_fields(warehouse, feed, feed.name) for feed in loaded).withColumnRenamed("label", "feed")
+
 
-    def stored_fields(feed: Feed) -> DataFrame:
-        table = warehouse.table(feed.table).create(feed.table_schema)
-        values = zip_longest(map(F.col, feed.columns), records.FIELD_COLUMNS, fillvalue=F.lit(None))
-        return table.read().select(
-            F.lit(feed.name).alias("feed"),
-            F.lit(table.stamp).cast("bigint").alias("arrival_id"),
-            *(value.cast("string").alias(name) for value, name in values),
-        )
+def configured_feed_load(spark: SparkSession, data_folder: str, trial: Sequence[Feed] = TRIAL_FEEDS) -> DataFrame:
+    """Store feed settings, load all uploads by those alone, and list the stored rows field by field."""
+    inputs, folder = Inputs(spark, data_folder), scratch_folder(spark, "trial")
+    warehouse = inputs.new_warehouse()
+    write_settings(spark, f"{folder}/settings", trial)
+    notices = write_uploads(inputs.notices, inputs.records, f"{folder}/uploads", trial)
+    load_uploads(notices, warehouse.folder, f"{folder}/settings")
+    stored = union_all(_stored_fields(warehouse, feed, feed.table) for feed in trial)
+    return stored.withColumnRenamed("label", "table_name")
 
-    return union_all(map(stored_fields, loaded))
+
+def raw_upload_load(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Load files that a table holds byte for byte, sound or damaged, and report what became of each."""
+    inputs = Inputs(spark, data_folder)
+    notices = inputs.read(RAW_UPLOADS).select(
+        F.col("upload_id").alias("arrival_id"),
+        F.lit(RAW_UPLOADS).alias("bucket"),
+        "name",
+        F.octet_length("content").alias("size"),
+        "content",
+    )
+    return load_uploads(notices, inputs.new_warehouse().folder).withColumnRenamed("arrival_id", "upload_id")
 
 
 def product_feed_to_master(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -123,6 +161,19 @@ def warehouse_bootstrap(spark: SparkSession, data_folder: str, clock: datetime =
     )
 
 
+def _stored_fields(warehouse: Warehouse, feed: Feed, label: str) -> DataFrame:
+    """A feed's stored rows as text, each with a ``label`` and the arrival ID of its file."""
+    table = warehouse.table(feed.table).create(feed.table_schema, feed.partition_by)
+    part = F.col(feed.partition_by).cast("string") if feed.partition_by else F.lit(WHOLE)
+    arrivals = F.create_map(*(F.lit(value) for stamp in table.stamps.items() for value in stamp))
+    values = zip_longest(map(F.col, feed.columns), records.FIELD_COLUMNS, fillvalue=F.lit(None))
+    return table.read().select(
+        F.lit(label).alias("label"),
+        arrivals.cast("map<string, bigint>")[part].alias("arrival_id"),
+        *(value.try_cast("string").alias(name) for value, name in values),
+    )
+
+
 def _load_over_staging(inputs: Inputs, warehouse: Warehouse, of_feeds: list[Feed]) -> None:
     _, notices = run_together(
         inputs.spark, [lambda: inputs.stage_by_day(warehouse), lambda: inputs.uploads(of_feeds)]

@@ -42,7 +42,7 @@ def product_category_fill(
 ) -> DataFrame:
     """A proposed category for each new or unclassified product."""
     inputs = Inputs(spark, data_folder)
-    return categories.propose_categories(inputs.delivered(PRODUCTS), inputs.master(ITEMS), new_since)
+    return categories.propose_categories(inputs.history(PRODUCTS), inputs.master(ITEMS), new_since)
 
 
 def price_elasticity(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -8,12 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posmart.audits.tables import fact_differences, table_sizes
+from posmart.audits.tables import fact_differences, master_coverage, table_sizes
 from posmart.functions.money import MONEY, or_zero
 from posmart.operators import sales
 from posmart.operators.id_graph import settled_id_map
-from posmart.operators.identity import restate
-from posmart.operators.joins import lookup
 from posmart.operators.masters import current_rows
 from posmart.plans import fact, refresh
 from posmart.plans.load import load_uploads
@@ -94,7 +92,7 @@ def sales_wide_build(spark: SparkSession, data_folder: str) -> DataFrame:
         for feed, name in MASTER_TABLES.items()
     ]
     *_, id_map = run_together(spark, [*merges, lambda: inputs.id_map])
-    return fact.rebuild_wide(warehouse, restate(sales.fact_rows(inputs.staged), id_map)).read()
+    return fact.rebuild_wide(warehouse, sales.fact_rows(inputs.staged), id_map).read()
 
 
 def daily_refresh(spark: SparkSession, data_folder: str, clock: datetime = REFRESH_CLOCK) -> DataFrame:
@@ -102,16 +100,7 @@ def daily_refresh(spark: SparkSession, data_folder: str, clock: datetime = REFRE
     warehouse = Inputs(spark, data_folder).new_warehouse(*_STAGING_FEEDS)
     refresh.refresh(spark, warehouse.folder, clock).raise_if_degraded()
 
-    rows = sales.with_sale_date(warehouse.read(tables.FACT))
-    for feed, code in {MEMBERS: "member", PRODUCTS: "jan_code"}.items():
-        listed = warehouse.read(MASTER_TABLES[feed]).select(feed.key, F.lit(True))
-        rows = lookup(rows, listed.toDF(code, f"known_{code}"), code)
-    days = rows.groupBy("sale_date").agg(
-        *sales.line_totals(),
-        F.count_distinct("member").alias("member_count"),
-        F.count("known_member").alias("known_member_lines"),
-        F.count("known_jan_code").alias("known_product_lines"),
-    )
+    days = master_coverage(*map(warehouse.read, (tables.FACT, tables.MEMBER_MASTER, tables.PRODUCT_MASTER)))
     summary = warehouse.read(tables.SUMMARY).select("purchase_date", "amount_daily")
     newest_stamp = warehouse.read(tables.REFRESH_LOG).agg(F.max("update_timestamp")).scalar()
     return days.join(summary.toDF("sale_date", "summary_amount"), "sale_date", "left").withColumn(
@@ -236,7 +225,7 @@ def overlapping_load_and_refresh(spark: SparkSession, data_folder: str) -> DataF
 
 def _merge_newest_delivery(inputs: Inputs, feed: Feed) -> DataFrame:
     """The merged master, each row with its ``merge_action``: inserted, updated or kept."""
-    warehouse, deliveries = inputs.new_warehouse(), inputs.delivered(feed)
+    warehouse, deliveries = inputs.new_warehouse(), inputs.history(feed)
     is_newest = F.col("delivery_date") == F.lit(deliveries.agg(F.max("delivery_date")).first()[0])
     earlier = current_rows(deliveries.where(~is_newest), feed)
     before, delivery = run_together(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from posmart.operators.joins import union_all
 from posmart.operators.sales import line_totals
+from posmart.plans.fact import FACT_DAY
 from posmart.plans.restate import rebuild_id_map
 from posmart.queries.inputs import Inputs
 from posmart.session import run_together
@@ -17,6 +18,7 @@ from posmart.sources.feeds import FEEDS, ID_CHANGES, MEMBERS, PRODUCTS, SALES, F
 from posmart.sources.warehouse import Warehouse
 from posmart.streaming import arrivals, masters, runs, sales
 from posmart.streaming.replay import replay
+from posmart.streaming.sink import BUCKET
 
 
 def arrival_stream_ingest(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -70,7 +72,7 @@ def stream_fact_append(spark: SparkSession, data_folder: str) -> DataFrame:
     store_products = partial(warehouse.table(tables.PRODUCT_MASTER).replace, inputs.products)
     run_together(spark, [store_products, partial(rebuild_id_map, warehouse)])
     replay(inputs.staged, sales.append_to_fact, warehouse.folder)
-    return warehouse.read(tables.LIVE_FACT)
+    return warehouse.read(tables.LIVE_FACT).drop(FACT_DAY)
 
 
 def stream_id_restatement(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -78,7 +80,7 @@ def stream_id_restatement(spark: SparkSession, data_folder: str) -> DataFrame:
     inputs = Inputs(spark, data_folder)
     warehouse = inputs.new_warehouse(SALES)
     replay(inputs.id_changes, sales.restate_member_totals, warehouse.folder)
-    return warehouse.read(tables.MEMBER_TOTALS)
+    return warehouse.read(tables.MEMBER_TOTALS).drop(BUCKET)
 
 
 def stream_job_failures(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -92,7 +94,7 @@ def stream_job_failures(spark: SparkSession, data_folder: str) -> DataFrame:
 def _stream_master(inputs: Inputs, feed: Feed) -> DataFrame:
     warehouse = inputs.new_warehouse()
     replay(inputs.delivered(feed), partial(masters.upsert_deliveries, feed=feed), warehouse.folder)
-    return warehouse.read(masters.LIVE_MASTERS[feed]).drop(masters.RAW_ADMISSION)
+    return warehouse.read(masters.LIVE_MASTERS[feed]).drop(masters.RAW_ADMISSION, BUCKET)
 
 
 def _stored_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:

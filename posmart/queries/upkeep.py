@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posmart.functions.clock import timestamp_literal
 from posmart.operators import sales
+from posmart.operators.joins import union_all
 from posmart.plans import backup, purge
-from posmart.plans.fact import rebuild_fact
+from posmart.plans.fact import FACT_DAY, rebuild_fact
+from posmart.plans.load import load_uploads
+from posmart.plans.reclaim import reclaim
 from posmart.plans.refresh import SALES_REFRESH, run_steps
 from posmart.queries.inputs import PURGE_CLOCK, REFRESH_CLOCK, Inputs
 from posmart.session import run_together, scratch_folder
-from posmart.sources.feeds import FEEDS, ID_CHANGES, SALES
+from posmart.sources.feeds import FEEDS, ID_CHANGES, SALES, SNAPSHOT_FEEDS
 from posmart.sources.tables import FACT, STAGED_SALES
-from posmart.sources.warehouse import Table
+from posmart.sources.warehouse import Table, Warehouse
+
+# In the rehearsed recovery: when the backup was taken, and up to when old notices are replayed.
+BACKUP_TIME = datetime(2024, 7, 20)
+REPLAY_TIME = datetime(2024, 7, 10)
 
 
 def monthly_purge(
@@ -85,6 +93,78 @@ def backup_restore(spark: SparkSession, data_folder: str) -> DataFrame:
     return recovered.read(STAGED_SALES).select(SALES.columns)
 
 
+def recovery_catch_up(
+    spark: SparkSession, data_folder: str, backup_time: datetime = BACKUP_TIME, replay_time: datetime = REPLAY_TIME
+) -> DataFrame:
+    """Restore a backup, load the missed uploads and replay old ones; count rows before and after."""
+    inputs, backup_folder = Inputs(spark, data_folder), scratch_folder(spark, "backup")
+    lost, recovered = inputs.new_warehouse(), inputs.new_warehouse()
+    uploads = partial(inputs.uploads, [SALES, *SNAPSHOT_FEEDS])
+    _, notices = run_together(spark, [partial(inputs.stage_by_day, lost), uploads])
+    snapshots = [lost.table(feed.table).create(feed.table_schema).name for feed in SNAPSHOT_FEEDS]
+    arrived = F.col("arrived_at")
+
+    load_uploads(notices.where(arrived < timestamp_literal(backup_time)), lost.folder)
+    rebuild_fact(lost)
+    backup.copy_tables(spark, lost.folder, backup_folder, [FACT, *snapshots])
+    backup.restore(spark, backup_folder, recovered.folder, [FACT, *snapshots])
+    restored = _sizes(recovered).select("feed", FACT_DAY, F.col("row_count").alias("restored_count"))
+    load_uploads(notices.where(arrived >= timestamp_literal(backup_time)), recovered.folder)
+    load_uploads(notices.where(arrived < timestamp_literal(replay_time)), recovered.folder)
+    rebuild_fact(recovered)
+
+    both = restored.unionByName(_sizes(recovered), allowMissingColumns=True).fillna(0)
+    amount = F.when(F.col("feed") == SALES.name, F.sum("amount")).alias("amount")
+    return both.groupBy("feed", FACT_DAY).agg(*sales.sums("restored_count", "row_count"), amount)
+
+
+def storage_reclaim(spark: SparkSession, data_folder: str, clock: datetime = PURGE_CLOCK) -> DataFrame:
+    """Purge, rebuild, back up again and free the old data; hold each month's lines against the disk."""
+    inputs = Inputs(spark, data_folder)
+    warehouse, copies = inputs.new_warehouse(), inputs.new_warehouse()
+
+    def rebuild_and_back_up() -> None:
+        rebuild_fact(warehouse)
+        backup.copy_tables(spark, warehouse.folder, copies.folder, [FACT])
+
+    inputs.stage_by_day(warehouse)
+    rebuild_and_back_up()
+    purge.purge_staging(spark, warehouse.folder, clock)
+    rebuild_and_back_up()
+    for folder in (warehouse.folder, copies.folder):
+        reclaim(spark, folder, keep_versions=1, min_age=timedelta(0))
+
+    def months(area: str, table: Table, first_rows: DataFrame, month: Column) -> DataFrame:
+        group = F.lit(area).alias("area"), month.alias("sale_month")
+        counts = (
+            first_rows.select(*group).distinct(),
+            table.read().groupBy(*group).agg(*sales.line_totals()),
+            table.read_disk().groupBy(*group).agg(F.count("*").alias("disk_count")),
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+
+    staged_month = F.when(sales.is_readable(), _month_of(sales.sale_instant())).otherwise("unreadable")
+    first_fact = sales.fact_rows(inputs.staged), _month_of(F.col("purchase_timestamp"))
+    areas = (
+        months("staging", warehouse.table(STAGED_SALES), inputs.staged, staged_month),
+        months("fact", warehouse.table(FACT), *first_fact),
+        months("backup", copies.table(FACT), *first_fact),
+    )
+    return union_all(areas).fillna(0).groupBy("area", "sale_month").agg(*sales.sums("line_count", "amount", "disk_count"))
+
+
+def _month_of(instant: Column) -> Column:
+    return instant.cast("date").cast("string").substr(1, 7)
+
+
+def _sizes(warehouse: Warehouse) -> DataFrame:
+    """The rows of each snapshot, and the rows and amount of each day of the fact."""
+    count = F.count("*").alias("row_count")
+    snapshots = (warehouse.read(feed.table).agg(F.lit(feed.name).alias("feed"), count) for feed in SNAPSHOT_FEEDS)
+    days = warehouse.read(FACT).groupBy(FACT_DAY).agg(F.lit(SALES.name).alias("feed"), count, *sales.sums("amount"))
+    return days.unionByName(union_all(snapshots), allowMissingColumns=True)
+
+
 def _lost_and_kept(before: Table, after: Table) -> DataFrame:
     """Each day's deleted and kept lines. A day that still has the same files lost nothing."""
     day = before.partition_by

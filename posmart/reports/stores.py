@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from posmart.functions.clock import month_number, utc_instant
 from posmart.functions.money import ratio
-from posmart.operators.groups import split_by_group_size
 from posmart.operators.joins import lookup
 from posmart.operators.rollup import monthly_rollup
 from posmart.operators.sales import RECEIPT, has_card, line_totals, sale_month, sums
@@ -16,23 +15,16 @@ from posmart.operators.sales import RECEIPT, has_card, line_totals, sale_month,
 def receipt_totals(lines: DataFrame) -> DataFrame:
     """One row per receipt, with its earliest sale time in UTC and the greatest of its members.
 
-    An ordinary receipt is shuffled as one row with its set of products. An enormous one is
-    shuffled product by product, so that no task has to hold it.
+    Lines are totalled per receipt and product first, so no task has to hold an enormous receipt.
     """
-
-    def totals(rows: DataFrame, product_count: Column) -> DataFrame:
-        return rows.groupBy(*RECEIPT).agg(
-            utc_instant(F.col("sale_date"), F.min("purchase_time")).alias("purchase_timestamp"),
-            F.max("member").alias("member"),
-            F.count("*").alias("line_count"),
-            product_count.cast("bigint").alias("product_count"),
-            F.count_if(F.col("quantity") < 0).alias("return_lines"),
-            *sums("amount", "profit"),
-        )
-
-    ordinary, large, _ = split_by_group_size(lines, RECEIPT)
-    receipts = totals(ordinary, F.size(F.collect_set("jan_code")))
-    return receipts if large is None else receipts.unionByName(totals(large, F.count_distinct("jan_code")))
+    return lines.groupBy(*RECEIPT).agg(
+        utc_instant(F.col("sale_date"), F.min("purchase_time")).alias("purchase_timestamp"),
+        F.max("member").alias("member"),
+        F.count("*").alias("line_count"),
+        F.count_distinct("jan_code").alias("product_count"),
+        F.count_if(F.col("quantity") < 0).alias("return_lines"),
+        *sums("amount", "profit"),
+    )
 
 
 def store_rollup(lines: DataFrame, offices: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -36,6 +40,8 @@ _CLUSTER_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
 _CLUSTER_PARTITIONS = 2000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SOURCES_ARCHIVE = "posmart-sources.zip"
+_shipping = threading.Lock()
 
 
 def start_session(app_name: str = "posmart") -> SparkSession:
@@ -108,6 +114,20 @@ class Scratch:
             return _write_and_read(rows, self.path(label))
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library, whether or not it is installed on their machines."""
+    with _shipping:
+        if any(file.endswith(_SOURCES_ARCHIVE) for file in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        location = f"{scratch_folder(spark, 'sources')}/{_SOURCES_ARCHIVE}"
+        Files(spark).write_bytes(location, content.getvalue())
+        spark.sparkContext.addPyFile(location)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few control rows (files, feeds, tables) that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampNTZType
 
 from posmart.session import configure
-from posmart.sources.feeds import DELIVERY_DATE, FEEDS, MEMBERS, PRODUCTS
+from posmart.sources.feeds import FEEDS, MEMBERS, PRODUCTS
 from posmart.sources.files import literal_path
 
 NOTICES = "landing_files"
 RECORDS = "landing_records"
+RAW_UPLOADS = "raw_uploads"
 RUN_HISTORY = "run_history"
 
 SCHEMAS = {
     **{feed.table: feed.table_schema for feed in FEEDS.values()},
     # An extract holds every product and member delivery so far, each under its date.
-    **{feed.table: feed.table_schema.add(DELIVERY_DATE) for feed in (PRODUCTS, MEMBERS)},
+    **{feed.table: feed.dated_schema for feed in (PRODUCTS, MEMBERS)},
     NOTICES: StructType()
     .add("arrival_id", LongType())
     .add("arrived_at", TimestampNTZType())
@@ -27,6 +28,10 @@ SCHEMAS = {
     .add("record_id", LongType())
     .add("arrival_id", LongType())
     .add("record_text", StringType()),
+    RAW_UPLOADS: StructType()
+    .add("upload_id", LongType())
+    .add("name", StringType())
+    .add("content", BinaryType()),
     RUN_HISTORY: StructType()
     .add("run_id", LongType())
     .add("start_time", TimestampNTZType())

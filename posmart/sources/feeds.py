@@ -1,7 +1,9 @@
-"""The nine feeds that the stores' head office uploads."""
+"""What describes a feed, and the nine that the stores' head office uploads."""
 
 from __future__ import annotations
 
+import codecs
+import re
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType
@@ -9,6 +11,37 @@ from pyspark.sql.types import DataType, DateType, LongType, StringType, StructFi
 from posmart.functions.money import MONEY
 
 DELIVERY_DATE = StructField("delivery_date", DateType())
+ARRIVAL_ID = StructField("arrival_id", LongType())
+
+REPLACE, DAILY, APPEND = "replace", "daily", "append"
+_PARTITION_FIELDS = {REPLACE: [], DAILY: [DELIVERY_DATE], APPEND: [ARRIVAL_ID]}
+_IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """How a feed's files are written. Fields are separated by commas, and an empty one is null.
+
+    ``line_end`` is ``lf``, ``crlf`` or ``any`` of the two. Without a ``quote`` every character is
+    plain text. A field that equals ``null_marker``, quoted or not, is null too. The first
+    ``header_rows`` records are skipped unchecked. A record with too few or too many fields is bad
+    unless it is allowed, in which case missing fields are null and surplus ones are dropped.
+    """
+
+    encoding: str = "UTF-8"
+    line_end: str = "any"
+    quote: str | None = "'"
+    null_marker: str = ""
+    header_rows: int = 0
+    allow_short: bool = True
+    allow_long: bool = True
+
+    def __post_init__(self):
+        codecs.lookup(self.encoding)
+        if self.line_end not in ("any", "lf", "crlf") or self.header_rows < 0:
+            raise ValueError("The line end must be any, lf or crlf, and header_rows not negative.")
+        if self.quote is not None and not re.fullmatch(r"(?!,)[!-~]", self.quote):
+            raise ValueError("The quote must be one visible ASCII character other than a comma.")
 
 
 @dataclass(frozen=True)
@@ -16,15 +49,30 @@ class Feed:
     """One kind of upload.
 
     ``fields`` are in file order, and those that are not nullable are required. A file with more
-    than ``budget`` bad records is refused. A file of a ``daily`` feed replaces one delivery day
-    of ``table``; any other file replaces all of it.
+    than ``budget`` bad records is refused. By its ``mode`` a file does ``replace`` all of ``table``,
+    replaces one delivery day of it (``daily``), or is added under its arrival ID (``append``).
+    A ``history`` table also keeps the newest file of every day.
     """
 
     name: str
     table: str
     budget: int
     fields: tuple[StructField, ...]
-    daily: bool = False
+    mode: str = REPLACE
+    format: FileFormat = FileFormat()
+    history: str | None = None
+
+    def __post_init__(self):
+        if self.mode not in _PARTITION_FIELDS or self.budget < 0 or not self.fields:
+            raise ValueError("A feed needs fields, a budget from 0, and the mode replace, daily or append.")
+        columns = [name.lower() for name in self.table_schema.names]
+        names = self.name, self.table, self.history or self.table, *columns
+        if not all(map(_IDENTIFIER.fullmatch, names)) or len(set(columns)) < len(columns):
+            raise ValueError("Names must be of letters, digits and underscores, and columns distinct.")
+
+    @property
+    def daily(self) -> bool:
+        return self.mode == DAILY
 
     @property
     def columns(self) -> list[str]:
@@ -36,12 +84,16 @@ class Feed:
 
     @property
     def partition_by(self) -> str | None:
-        return DELIVERY_DATE.name if self.daily else None
+        return next((field.name for field in _PARTITION_FIELDS[self.mode]), None)
 
     @property
     def table_schema(self) -> StructType:
-        fields = [*self.fields, DELIVERY_DATE] if self.daily else self.fields
-        return StructType(list(fields)).toNullable()
+        return StructType([*self.fields, *_PARTITION_FIELDS[self.mode]]).toNullable()
+
+    @property
+    def dated_schema(self) -> StructType:
+        """The schema of the feed's history."""
+        return StructType([*self.fields, DELIVERY_DATE]).toNullable()
 
 
 def _required(*names: str, of: DataType = StringType()) -> tuple[StructField, ...]:
@@ -66,7 +118,7 @@ SALES = Feed(
         *_required("amount", "quantity", "profit", of=MONEY),
         *_required("posnumber", "sheetnumber", "dummy"),
     ),
-    daily=True,
+    mode=DAILY,
 )
 PRODUCTS = Feed(
     "jan",
@@ -77,6 +129,7 @@ PRODUCTS = Feed(
         *_optional("item_code", "check_flag", "maker_code", "brand_code", "alt_item"),
         *_required("dummy"),
     ),
+    history="jan_deliveries",
 )
 MEMBERS = Feed(
     "member",
@@ -89,6 +142,7 @@ MEMBERS = Feed(
         *_optional("admission_date", of=LongType()),
         *_required("dummy"),
     ),
+    history="member_deliveries",
 )
 ID_CHANGES = Feed(
     "old_new_id", table="old_new_id_source", budget=10, fields=_required("old_id", "new_id", "dummy")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -34,11 +36,9 @@ class Files:
         system, path = self._resolve(location)
         return system.getContentSummary(path).getLength()
 
-    def fingerprint(self, file: str) -> tuple[int, int]:
-        """A file's modification time and length."""
-        system, path = self._resolve(file)
-        status = system.getFileStatus(path)
-        return status.getModificationTime(), status.getLen()
+    def modified(self, location: str) -> datetime:
+        system, path = self._resolve(location)
+        return datetime.fromtimestamp(system.getFileStatus(path).getModificationTime() / 1000, UTC)
 
     def make_folder(self, location: str) -> None:
         system, path = self._resolve(location)
@@ -53,7 +53,18 @@ class Files:
         text = self._arrays.toString(self._file_util.stat2Paths(system.listStatus(path)))[1:-1]
         next_entry = f",(?={re.escape(system.makeQualified(path).toString())}/)"
         found = re.split(next_entry, text) if text else []
-        return sorted(entry for entry in found if not base_name(entry).startswith(("_", ".")))
+        return sorted(entry for entry in found if _is_visible(entry))
+
+    def walk(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """The path, modification time in milliseconds and size of each visible file under a folder."""
+        system, path = self._resolve(folder)
+        for status in system.listStatus(path):
+            if not _is_visible(entry := status.getPath().toString()):
+                continue
+            if status.isDirectory():
+                yield from self.walk(entry)
+            else:
+                yield entry, status.getModificationTime(), status.getLen()
 
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
@@ -85,8 +96,24 @@ class Files:
         _own_folders.add(folder)
         return folder
 
+    def publish_text(self, folder: str, name: str, text: str) -> bool:
+        """Make a folder with one file in it appear at once; false if another job made it first.
+
+        Renaming a folder never replaces a filled one, so reading back tells who won.
+        """
+        if self.exists(folder):
+            return False
+        draft = self.new_folder(f"{folder.rpartition('/')[0]}/_")
+        self.write_text(f"{draft}/{name}", text)
+        renamed = self.rename(draft, folder)
+        self.remove_own(draft)
+        won = self.read_text(f"{folder}/{name}") == text
+        if won and renamed:
+            _own_folders.add(folder)
+        return won
+
     def remove_own(self, folder: str) -> bool:
-        """Remove a folder from :meth:`new_folder`, or one of its entries. Any other path is left alone."""
+        """Remove a folder that this process made, or one of its entries. Any other path stays."""
         if _own_folders.isdisjoint({folder, folder.rpartition("/")[0]}) or base_name(folder) == "..":
             return False
         system, path = self._resolve(folder)
@@ -106,3 +133,7 @@ def base_name(location: str) -> str:
 def literal_path(location: str) -> str:
     """A path escaped so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def _is_visible(location: str) -> bool:
+    return not base_name(location).startswith(("_", "."))

@@ -27,6 +27,9 @@ CARD_TOTALS = "card_totals"
 MEMBER_TOTALS = "member_totals"
 HOURLY_JOB_FAILURES = "hourly_job_failures"
 
+# Each is stamped with the version of the table that it was built from.
+REBUILT_TABLES = (FACT, UNREADABLE_SALES, SUMMARY, CARD_TOTALS, MEMBER_TOTALS)
+
 # What dashboards read, and so what the daily backup copies.
 REPORTING_TABLES = (
     *(feed.table for feed in SNAPSHOT_FEEDS),

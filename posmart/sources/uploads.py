@@ -1,181 +1,153 @@
-"""Uploaded gzip CSV files: listing them, writing them from a record table, checking and reading them."""
+"""Uploaded CSV files: listing them, writing them from a record table, and reading their records."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
+import gzip
+import io
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
-from urllib.parse import unquote, urlsplit
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from posmart.functions.csv_fields import QUOTE, ends_inside_quotes, split_record
-from posmart.sources.feeds import Feed
+from posmart.operators.notices import notices_of
+from posmart.session import run_together, ship_library, small_frame
+from posmart.sources.csv_files import DamagedFileError, read_records
+from posmart.sources.feeds import Feed, FileFormat
 from posmart.sources.files import Files, literal_path
 
-# The CSV reader fails its whole scan on a longer record, such as a file without line feeds.
-MAX_FIELDS = 20480
+# Spark hands a file to a task as one value. A larger one is streamed by the task itself.
+WHOLE_FILE_BYTES = 1 << 29
 
-# Headerless UTF-8, quoted with single quotes, with line breaks allowed inside them.
-CSV_OPTIONS = {
-    "header": False,
-    "encoding": "UTF-8",
-    "quote": QUOTE,
-    "escape": QUOTE,
-    "multiLine": True,
-    "lineSep": "\n",
-    "maxColumns": MAX_FIELDS,
-}
+_RECORDS = "file string, feed string, record binary, damage string"
 
-BROKEN_GZIP = "broken_gzip"
-INVALID_UTF8 = "invalid_utf8"
-TOO_MANY_FIELDS = "too_many_fields"
-BROKEN_QUOTING = "broken_quoting"
 
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\. ")
-# What the decompressor says about a stream that is cut off, corrupt or not gzip at all.
-_GZIP_ERROR = re.compile(
-    r"Caused by: java\.io\.(?:EOF|IO)Exception.*\n\s+at org\.apache\.hadoop\.io\.compress\."
-)
+class FileRoute(NamedTuple):
+    """A file's feed, and how many records at its start are a header."""
+
+    feed: Feed
+    header_rows: int
 
 
 def list_uploads(spark: SparkSession, bucket_folder: str, since: datetime | None = None) -> DataFrame:
     """Notices for the files under a folder, or those changed after ``since``, where none are sent.
 
     An arrival ID is the file's modification time followed by a hash of its name, so a second
-    listing gives the same IDs. Spark does not list files of zero bytes.
+    listing gives the same IDs. Files of zero bytes are listed too.
     """
-    bucket = Files(spark).qualify(bucket_folder)
-    listing = spark.read.load(literal_path(bucket), format="binaryFile", recursiveFileLookup=True)
+    files = Files(spark)
+    bucket = files.qualify(bucket_folder)
+    listing = small_frame(spark, files.walk(bucket), "path string, modified bigint, size bigint")
     if since:
-        listing = listing.where(F.col("modificationTime") > since.replace(tzinfo=since.tzinfo or UTC))
-    name = F.substr(_file_path(), F.lit(len(bucket.rstrip("/")) + 2))
-    arrival_id = F.shiftleft(F.unix_millis("modificationTime"), 20) + F.pmod(F.xxhash64(name), 1 << 20)
+        listing = listing.where(F.col("modified") > since.replace(tzinfo=since.tzinfo or UTC).timestamp() * 1000)
+    name = F.substr("path", F.lit(len(bucket.rstrip("/")) + 2))
+    arrival_id = F.shiftleft("modified", 20) + F.pmod(F.xxhash64(name), 1 << 20)
     return listing.select(
-        arrival_id.alias("arrival_id"),
-        F.lit(bucket).alias("bucket"),
-        name.alias("name"),
-        F.col("length").alias("size"),
-        _file_path().alias("path"),
+        arrival_id.alias("arrival_id"), F.lit(bucket).alias("bucket"), name.alias("name"), "size", "path"
     )
 
 
-def write_uploads(notices: DataFrame, records: DataFrame, folder: str) -> DataFrame:
+def write_uploads(notices: DataFrame, records: DataFrame, folder: str, feeds: Iterable[Feed] = ()) -> DataFrame:
     """Write archived records back into gzip CSV files, and give each notice its ``path``.
 
-    Each upload becomes a folder of parts, so that a very large one is not left to a single task.
-    An upload without records gets a file with one blank line.
+    Files of the given feeds get their encoding and line end, and all others the default ones. An
+    upload becomes a folder of parts in record order, so a very large one is not left to one task.
+    """
+    spark, layouts = notices.sparkSession, defaultdict(list)
+    for feed in feeds:
+        layouts[FileFormat(feed.format.encoding, feed.format.line_end)].append(feed)
+    layouts.pop(FileFormat(), None)
+    shares = {form: notices_of(notices, of_feeds) for form, of_feeds in layouts.items()}
+    shares[FileFormat()] = notices_of(notices, sum(layouts.values(), []), invert=True)
+    writes = [
+        partial(_write_files, records.join(share, "arrival_id", "semi"), form, f"{folder}/{number}")
+        for number, (form, share) in enumerate(shares.items())
+    ]
+    written = [path for paths in run_together(spark, writes) for path in paths]
+    paths = small_frame(spark, [(int(path.rpartition("=")[2]), path) for path in written], "arrival_id bigint, path string")
+    no_records = f"{folder}/empty.csv.gz"
+    Files(spark).write_bytes(no_records, gzip.compress(b""))
+    return notices.join(paths, "arrival_id", "left").fillna(no_records, "path")
+
+
+def file_contents(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """Each ``file`` with its ``content``, which is null for a large one. Empty files have no row."""
+    scan = spark.read.format("binaryFile").load([literal_path(file) for file in files])
+    scan = scan.withColumn("file", _file_path())
+    whole = F.col("length") <= WHOLE_FILE_BYTES
+    streamed = scan.where(~whole).select("file", F.lit(None))
+    return scan.where(whole).select("file", "content").union(streamed)
+
+
+def split_files(contents: DataFrame, routes: Mapping[str, FileRoute]) -> DataFrame:
+    """A row per record: ``file``, ``feed`` and ``record_text``. Each file is unpacked once.
+
+    A file that cannot be cut into records also gets a row that names its ``damage``, and has no
+    effect on the other files. Any other read error is raised, as it may be temporary.
     """
-    finished = notices.select("arrival_id").distinct()
-    text = _safe_to_read_back(F.col("record_text"))
-    lines = records.join(notices, "arrival_id", "semi").withColumn("record_text", text)
-    blanks = finished.join(records.select("arrival_id").distinct(), "arrival_id", "anti")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
+                with _open(file, content) as stream:
+                    yield from _record_batches(file, stream, routes[file])
+
+    ship_library(contents.sparkSession)
+    records = contents.mapInArrow(split, _RECORDS)
+    return records.select("file", "feed", F.col("record").cast("string").alias("record_text"), "damage")
+
+
+def _open(file: str, content: pa.BinaryScalar) -> BinaryIO:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    if file.startswith("file:"):
+        return io.FileIO(file.removeprefix("file:"))
+    system, path = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
+    return system.open_input_stream(path, compression=None)
+
+
+def _record_batches(file: str, stream: BinaryIO, route: FileRoute) -> Iterator[pa.RecordBatch]:
+    def batch_of(records: list[bytes | None], damage: str | None = None) -> pa.RecordBatch:
+        file_, feed, damage_ = (
+            pa.repeat(pa.scalar(value, pa.string()), len(records)) for value in (file, route.feed.name, damage)
+        )
+        return pa.record_batch({"file": file_, "feed": feed, "record": pa.array(records, pa.binary()), "damage": damage_})
+
+    to_skip = route.header_rows
+    try:
+        for records in read_records(stream, route.feed.format):
+            if len(records) > to_skip:
+                yield batch_of(records[to_skip:])
+            to_skip = max(to_skip - len(records), 0)
+    except DamagedFileError as error:
+        yield batch_of([None], str(error))
+
+
+def _write_files(records: DataFrame, form: FileFormat, folder: str) -> list[str]:
+    """Write a folder per upload, and list them."""
+    text = F.col("record_text")
+    if form.line_end == "any":
+        # The reader takes one carriage return before the line feed for part of the line end.
+        text = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
+    if form.encoding != FileFormat.encoding:
+        text = F.encode(text, form.encoding).cast("string")
     (
-        lines.unionByName(blanks, allowMissingColumns=True)
-        .hint("rebalance", "arrival_id")
+        records.repartitionByRange("arrival_id", "record_id")
         .sortWithinPartitions("arrival_id", "record_id")
-        .select("arrival_id", "record_text")
+        .select("arrival_id", text)
         .write.partitionBy("arrival_id")
-        .text(folder, compression="gzip", lineSep="\n")
+        .option("encoding", form.encoding)
+        .text(folder, compression="gzip", lineSep="\r\n" if form.line_end == "crlf" else "\n")
     )
-    return notices.withColumn("path", F.concat(F.lit(f"{folder}/arrival_id="), "arrival_id"))
-
-
-def read_fields(spark: SparkSession, feed: Feed, files: Iterable[str]) -> DataFrame:
-    """The records of many files in one scan: the feed's columns as text, and the ``file``.
-
-    Short records are padded with nulls and surplus fields are dropped. Types are checked
-    afterwards, because Spark's reader would not tell a bad number from an empty field.
-    """
-    schema = StructType([StructField(name, StringType()) for name in feed.columns])
-    return _scan(spark.read.format("csv").schema(schema).options(**CSV_OPTIONS), files)
-
-
-def find_damage(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
-    """The files that cannot be trusted, each with the kind of damage.
-
-    The CSV reader would mend these silently: it replaces invalid bytes, and an unclosed quote
-    swallows the records after it. A broken gzip stream fails the scan instead, which is then
-    repeated without that file. Any other read error is raised, as it may be temporary.
-    """
-    damage: dict[str, str] = {}
-    while readable := [file for file in files if file not in damage]:
-        lines = _scan(spark.read.format("text").option("lineSep", "\n"), readable)
-        try:
-            return damage | {row.file: row.damage for row in _damaged_text(lines).collect()}
-        except (Py4JJavaError, PySparkException) as error:
-            broken = _file_with_broken_gzip(str(error), readable)
-            if broken is None:
-                raise
-            damage[broken] = BROKEN_GZIP
-    return damage
-
-
-def _safe_to_read_back(record: Column) -> Column:
-    """Readers skip a blank line and a leading byte order mark, so such a first field is quoted."""
-    first = F.substring_index(record, ",", 1)
-    rest = F.substr(record, F.length(first) + 1)
-    quoted = F.concat(F.lit(QUOTE), F.replace(first, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE), rest)
-    return F.when((record == "") | record.startswith("\ufeff"), quoted).otherwise(record)
-
-
-def _scan(reader: DataFrameReader, files: Iterable[str]) -> DataFrame:
-    """Read files, each once, with the path of its ``file`` on every row."""
-    return reader.load([literal_path(file) for file in sorted(set(files))]).withColumn("file", _file_path())
+    return Files(records.sparkSession).entries(folder)
 
 
 def _file_path() -> Column:
     """The path of a row's file as the file system spells it. Spark reports it as an escaped URI."""
     uri = F.col("_metadata.file_path")
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-
-
-def _damaged_text(lines: DataFrame) -> DataFrame:
-    """One row per file whose physical lines show damage.
-
-    Only lines with a quote can open or close a field, and only their flags are shuffled. Each is
-    read twice: as the start of a record, and as the rest of an open field. Most lines leave one
-    possible state whichever it was; the others keep or flip the state of the line before.
-    """
-    line = F.col("value")
-    overlong = (F.octet_length(line) >= MAX_FIELDS) & (F.size(split_record(line)) > MAX_FIELDS)
-    unreadable = F.when(~F.is_valid_utf8(line), INVALID_UTF8).when(overlong, TOO_MANY_FIELDS)
-    marked = lines.where(line.contains(QUOTE) | unreadable.isNotNull()).select(
-        "file",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        unreadable.alias("damage"),
-        ends_inside_quotes(line).cast("int").alias("if_closed"),
-        ends_inside_quotes(F.concat(F.lit(QUOTE), line)).cast("int").alias("if_open"),
-    )
-    in_order = Window.partitionBy("file").orderBy("position")
-    traced = marked.withColumn("is_open", _open_after(F.col("if_closed"), F.col("if_open"), in_order))
-    was_open = F.lag("is_open", default=0).over(in_order) == 1
-    malformed = F.when(was_open, F.col("if_open")).otherwise(F.col("if_closed")).isNull()
-    unclosed = F.lead("is_open").over(in_order).isNull() & (F.col("is_open") == 1)
-    return (
-        traced.withColumn("broken", malformed | unclosed)
-        .where(F.col("broken") | F.col("damage").isNotNull())
-        .groupBy("file")
-        .agg(F.coalesce(F.min("damage"), F.lit(BROKEN_QUOTING)).alias("damage"))
-    )
-
-
-def _open_after(if_closed: Column, if_open: Column, in_order: WindowSpec) -> Column:
-    """1 if a field is open after the line: the last certain state plus the flips since."""
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flips = F.count_if(if_closed > if_open).over(so_far)
-    certain = F.when(if_closed != if_open, None).otherwise(F.coalesce(if_closed, if_open))
-    return (F.coalesce(F.last(certain + flips, ignorenulls=True).over(so_far), F.lit(0)) + flips) % 2
-
-
-def _file_with_broken_gzip(message: str, files: Sequence[str]) -> str | None:
-    failed = _FAILED_FILE.search(message)
-    if not failed or not _GZIP_ERROR.search(message):
-        return None
-    uri = urlsplit(failed[1])
-    path = f"{uri.scheme}:{'//' if uri.netloc else ''}{uri.netloc}{unquote(uri.path)}"
-    return path if path in files else None

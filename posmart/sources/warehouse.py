@@ -7,19 +7,18 @@ that make up the table::
     <table>/versions/<number>/table.json
 
 So a job can rewrite the table it reads, a job that dies leaves the table as it was, and of two
-jobs that claim the same version only one succeeds. No file is ever deleted:
-:meth:`Table.unused_folders` lists what housekeeping may remove.
+jobs that claim the same version only one succeeds. A write deletes nothing:
+:meth:`Table.unused_folders` lists what may be freed afterwards.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,13 +27,13 @@ from posmart.session import configure, empty_frame
 from posmart.sources.files import Files, base_name, literal_path
 
 Parts = Mapping[str, list[str]]
-# Runs once the rows are written, and stops their publication by raising.
-Check = Callable[[], None]
 
-# A partitioned table has one part per day, named yyyy-MM-dd. Any other has only this one.
+# A partitioned table has one part per value, usually a day named yyyy-MM-dd. Any other has this one.
 WHOLE = ""
 _WRITE_PREFIX = "write_id="
-_WRITE_TIME = "%Y%m%dT%H%M%S"
+_WRITE_TIME = "%Y%m%dT%H%M%S%f"
+# Appends to a part are merged once it has this many folders.
+_MAX_FOLDERS = 32
 
 
 class MissingTableError(LookupError):
@@ -49,6 +48,12 @@ class Rewrite(NamedTuple):
     clustered: bool = False
 
 
+def distinct_texts(rows: DataFrame, column: str) -> list[str]:
+    """The values of a partition column, as parts are named. The calendar or a bucket count bounds them."""
+    values = rows.select(column).distinct()
+    return sorted(value for (value,) in values.select(values[0].cast("string")).collect())
+
+
 class Warehouse:
     """The tables under one folder."""
 
@@ -82,7 +87,8 @@ class Table:
 
     ``parts`` maps each part to its folders. ``stamps`` holds the sequence number of the newest
     write to a part (an upload's arrival ID, a source table's version, a stream's batch), so that
-    a write that comes late or twice changes nothing.
+    a write that comes late or twice changes nothing. A ``sealed`` part holds rows that may belong to
+    other parts, so no upload may replace it. ``notes`` are for the job that wrote the table.
     """
 
     warehouse: Warehouse
@@ -92,6 +98,8 @@ class Table:
     partition_by: str | None = None
     parts: Parts = field(default_factory=dict)
     stamps: Mapping[str, int] = field(default_factory=dict)
+    sealed: list[str] = field(default_factory=list)
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
@@ -123,6 +131,13 @@ class Table:
             reader = reader.option("basePath", self._data)
         return reader.parquet(*map(literal_path, folders)).select(self.schema.names)
 
+    def read_disk(self) -> DataFrame:
+        """The rows of all data files in the table's folder, in use or not, without the partition column."""
+        self._require()
+        reader = self.warehouse.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(literal_path(self._data)) if self.warehouse.files.exists(self._data) else self.read([])
+        return rows.drop(self.partition_by) if self.partition_by else rows
+
     def size(self, days: Iterable[str] | None = None) -> int:
         """The bytes of all files, or of those of some days."""
         return sum(map(self.warehouse.files.size, self.folders(days)))
@@ -158,24 +173,42 @@ class Table:
         *,
         stamp: int | None = None,
         clustered: bool = False,
-        check: Check = lambda: None,
+        notes: Mapping[str, Any] | None = None,
     ) -> Table:
         """Replace all rows, unless a write with a greater stamp already did.
 
         ``clustered`` says that the rows come grouped by day, which saves the shuffle.
         """
-        fresh = self._filled_with(rows, partition_by, clustered)
-        check()
+        fresh = self._filled_with(rows, partition_by, clustered)._with(notes=notes or {})
         if stamp is None:
             return self._publish(lambda latest: fresh)
         stamped = fresh._with(stamps={WHOLE: stamp})
         return self._publish(lambda latest: latest if latest.has_seen(WHOLE, stamp + 1) else stamped)
 
-    def rebuild_from(
-        self, source: Table, rows: DataFrame, partition_by: str | None = None, *, clustered: bool = False
-    ) -> Table:
+    def replace_sealed(self, rows: DataFrame, column: str, days: list[str], stamps: Mapping[str, int]) -> Table:
+        """Replace all rows by recovered ones, grouped by day, and take over the lost table's stamps."""
+        fresh = self._filled_with(rows, column, clustered=True)._with(sealed=days, stamps=stamps)
+        return self._publish(lambda latest: fresh)
+
+    def copy_from(self, original: Table, stamps: Mapping[str, int], notes: Mapping[str, Any]) -> Table:
+        """Become a copy of another table, writing only the parts that differ from the last such copy."""
+        same_shape = (self.schema, self.partition_by) == (original.schema, original.partition_by)
+        known = self.notes.get("copied", {}) if same_shape else {}
+        parts = {
+            part: self.parts[part]
+            for part, folders in original.parts.items()
+            # Adopted data may change in place, but a folder that a table wrote never does.
+            if known.get(part) == [folders, self.parts.get(part)] and folders[0].startswith(_WRITE_PREFIX)
+        }
+        if due := sorted(original.parts.keys() - parts.keys()):
+            parts |= self._write(original.read(due), original.partition_by, clustered=True)
+        notes = {**notes, "copied": {part: [original.parts[part], parts[part]] for part in parts}}
+        shape = {"schema": original.schema, "partition_by": original.partition_by, "sealed": original.sealed}
+        return self._publish(lambda latest: latest._with(parts=parts, stamps=stamps, notes=notes, **shape))
+
+    def rebuild_from(self, source: Table, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Replace all rows by ones derived from ``source``, unless a later version of it got in first."""
-        fresh = self._filled_with(rows, partition_by, clustered)._with(stamps={WHOLE: source.version})
+        fresh = self._filled_with(rows, partition_by)._with(stamps={WHOLE: source.version})
 
         def change(latest: Table) -> Table:
             overtaken = source.version < (latest.stamp or 0) <= source.latest().version
@@ -183,10 +216,9 @@ class Table:
 
         return self._publish(change)
 
-    def replace_days(self, rows: DataFrame, stamps: Mapping[str, int], check: Check = lambda: None) -> Table:
+    def replace_days(self, rows: DataFrame, stamps: Mapping[str, int]) -> Table:
         """Replace each day in ``stamps`` that has not seen its stamp. A day without rows goes."""
         written = self._write(rows, self.partition_by)
-        check()
 
         def change(latest: Table) -> Table:
             due = {day: stamp for day, stamp in stamps.items() if not latest.has_seen(day, stamp)}
@@ -219,11 +251,12 @@ class Table:
             grown = {part: latest.parts.get(part, []) + added for part, added in written.items()}
             return latest._changed(grown, dict([once]) if once else None)
 
-        return self._publish(change)
+        return self._publish(change)._compacted()
 
-    def rewrite(self, plan: Callable[[Table, list[str]], Rewrite]) -> Table:
+    def rewrite(self, plan: Callable[[Table, list[str]], Rewrite], only: list[str] | None = None) -> Table:
         """Update or delete in place. ``plan`` is given a version and the parts to look at.
 
+        Those are all that have rows, or the ones named in ``only``, whether they have rows or not.
         If another job publishes meanwhile, only the parts that it changed are planned again, so
         the outcome is that of running the two jobs one after the other.
         """
@@ -231,7 +264,8 @@ class Table:
         results: dict[str, list[str]] = {}
         while True:
             latest = self.latest()
-            current = latest.parts if latest.partition_by else {WHOLE: latest.parts.get(WHOLE, [])}
+            every = latest.parts if latest.partition_by else [WHOLE]
+            current = {part: latest.parts.get(part, []) for part in (every if only is None else only)}
             due = [part for part in current if seen.get(part) != current[part]]
             results.update({part: current[part] for part in due})
             parts, rows, clustered = plan(latest, due)
@@ -247,11 +281,10 @@ class Table:
         return self.rewrite(lambda latest, parts: Rewrite(parts, transform(latest.read(parts))))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that hold, or would hold, any of the rows. The calendar bounds their number."""
+        """The parts that hold, or would hold, any of the rows."""
         if self.partition_by is None:
             return [] if rows.isEmpty() else [WHOLE]
-        days = rows.select(self.partition_by).distinct()
-        return sorted(day for (day,) in days.select(days[0].cast("string")).collect())
+        return distinct_texts(rows, self.partition_by)
 
     def partitioned(self, column: str) -> Table:
         """The table partitioned by ``column``. One that is not yet is rewritten, once."""
@@ -260,27 +293,37 @@ class Table:
             table = table._claim(table._filled_with(table.read(), column)) or table.latest()
         return table
 
-    def unused_folders(self, keep_versions: int, written_before: datetime) -> list[str]:
-        """The folders that none of the newest versions uses: replaced data and abandoned writes.
+    def unused_folders(self, keep_versions: int, since: datetime, pinned: int | None = None) -> list[str]:
+        """The folders of replaced data, abandoned writes and old versions that no kept version uses.
 
-        Folders begun after ``written_before`` (UTC) are left out, as their job may be running.
+        Kept are the newest versions, the ``pinned`` one, and all that were current after ``since``.
+        Writes begun after ``since`` are left out too, as their job may be running.
         """
-        kept = range(max(self.version - max(keep_versions, 1), 0) + 1, self.version + 1)
-        used = {f for version in kept for f in self.warehouse.table(self.name, version).folders()}
+        files = self.warehouse.files
+        old, kept = files.entries(self._versions), []
+        while old and (len(kept) < max(keep_versions, 1) or files.modified(f"{kept[-1]}/table.json") > since):
+            kept.append(old.pop())
+        kept += [version for version in old if int(base_name(version)) == pinned]
+        used = {f for version in kept for f in self.warehouse.table(self.name, int(base_name(version))).folders()}
         partly_used = {folder.rpartition("/")[0] for folder in used}
-        files, limit = self.warehouse.files, f"{_WRITE_PREFIX}{written_before:{_WRITE_TIME}}"
-        return [
+        limit = f"{_WRITE_PREFIX}{since.astimezone(UTC):{_WRITE_TIME}}"
+        data = [
             folder
             for write in files.entries(self._data)
-            if base_name(write) < limit
+            if base_name(write).startswith(_WRITE_PREFIX) and base_name(write) < limit
             for folder in (files.entries(write) if write in partly_used else [write])
             if folder not in used
         ]
+        return [version for version in old if version not in kept] + data
 
     @property
     def _data(self) -> str:
         return f"{self.warehouse.folder}/{self.name}/data"
 
+    @property
+    def _versions(self) -> str:
+        return f"{self.warehouse.folder}/{self.name}/versions"
+
     def _require(self) -> None:
         if not self.exists:
             raise MissingTableError(f"There is no table {self.name} in {self.warehouse.folder}.")
@@ -298,8 +341,8 @@ class Table:
 
     def _write(self, rows: DataFrame, column: str | None, clustered: bool = False) -> Parts:
         """Write rows to a folder that no version uses yet."""
-        folder = f"{_WRITE_PREFIX}{datetime.now(UTC):{_WRITE_TIME}}-{uuid.uuid4().hex[:12]}"
-        location = f"{self._data}/{folder}"
+        location = self.warehouse.files.new_folder(f"{self._data}/{_WRITE_PREFIX}{datetime.now(UTC):{_WRITE_TIME}}-")
+        folder = base_name(location)
         if column is None:
             rows.write.parquet(location)
             return {WHOLE: [folder]}
@@ -309,6 +352,21 @@ class Table:
         names = map(base_name, self.warehouse.files.entries(location))
         return {name.removeprefix(f"{column}="): [f"{folder}/{name}"] for name in names}
 
+    def _compacted(self) -> Table:
+        """Merge the newest folders of crowded parts. An older one joins in only if it is not much larger."""
+        merging = {}
+        for part in (part for part, folders in self.parts.items() if len(folders) >= _MAX_FOLDERS):
+            sizes, count = list(map(self.warehouse.files.size, self.folders([part]))), 2
+            while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+                count += 1
+            merging[part] = self.parts[part][-count:]
+        if not merging:
+            return self
+        rows = self._with(parts=merging).read()
+        written = self._write(rows if self.partition_by else rows.hint("rebalance"), self.partition_by)
+        merged = {part: self.parts[part][: -len(merging[part])] + written.get(part, []) for part in merging}
+        return self._claim(self._changed(merged)) or self
+
     def _publish(self, change: Callable[[Table], Table]) -> Table:
         """Apply a change to the newest version, again if another job gets in first."""
         while True:
@@ -317,25 +375,14 @@ class Table:
                 return done
 
     def _claim(self, successor: Table) -> Table | None:
-        """Make ``successor`` the version after this one; give None if that number is taken.
-
-        Renaming a folder never replaces a filled one, so reading back tells who won.
-        """
+        """Make ``successor`` the version after this one; give None if another job has published since."""
         if successor == self:
             return self
-        files, versions = self.warehouse.files, f"{self.warehouse.folder}/{self.name}/versions"
-        text = json.dumps(
-            {
-                "schema": successor.schema.jsonValue(),
-                "partition_by": successor.partition_by,
-                "parts": successor.parts,
-                "stamps": successor.stamps,
-            }
-        )
-        draft, final = f"{versions}/_{uuid.uuid4().hex}", f"{versions}/{self.version + 1:010d}"
-        if files.exists(final):
+        files, number = self.warehouse.files, f"{self.version + 1:010d}"
+        # The number itself may be free again, once old versions have been cleared away.
+        if any(base_name(version) >= number for version in files.entries(self._versions)):
             return None
-        files.write_text(f"{draft}/table.json", text)
-        files.rename(draft, final)
-        won = files.read_text(f"{final}/table.json") == text
+        stored = {name: getattr(successor, name) for name in ("partition_by", "parts", "stamps", "sealed", "notes")}
+        text = json.dumps({"schema": successor.schema.jsonValue(), **stored})
+        won = files.publish_text(f"{self._versions}/{number}", "table.json", text)
         return successor._with(version=self.version + 1) if won else None

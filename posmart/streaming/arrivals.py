@@ -12,14 +12,21 @@ from posmart.sources.warehouse import Warehouse
 from posmart.streaming.sink import each_batch
 
 
-def load_arrivals(notices: DataFrame, warehouse_folder: str, checkpoint: str) -> DataStreamWriter:
-    """Run the batch load on each micro-batch of notices.
+def load_arrivals(
+    notices: DataFrame, warehouse_folder: str, checkpoint: str, settings_folder: str | None = None
+) -> DataStreamWriter:
+    """Run the batch load on each micro-batch of notices, by the settings as they then stand.
 
     The stream is one of notices and not of the files themselves, because Spark's file source
     would ignore a corrected file that is uploaded under a name it has seen.
     """
-    ensure_load_log(Warehouse(notices.sparkSession, warehouse_folder))
-    return each_batch(notices, checkpoint, lambda batch, _: load_uploads(batch, warehouse_folder))
+    warehouse = Warehouse(notices.sparkSession, warehouse_folder)
+    ensure_load_log(warehouse)
+
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        load_uploads(batch, warehouse_folder, settings_folder)
+
+    return each_batch(notices, warehouse, checkpoint, load)
 
 
 def loaded_targets(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from posmart.operators.masters import master_rows, one_row_per_code
 from posmart.sources.feeds import MEMBERS, PRODUCTS, Feed
 from posmart.sources.tables import LIVE_MEMBERS, LIVE_PRODUCTS
 from posmart.sources.warehouse import Warehouse
-from posmart.streaming.sink import each_batch
+from posmart.streaming.sink import Bucketed, each_batch
 
 LIVE_MASTERS = {PRODUCTS: LIVE_PRODUCTS, MEMBERS: LIVE_MEMBERS}
 
@@ -27,20 +27,17 @@ def upsert_deliveries(
     delivery, then the least row. A late or repeated row therefore never displaces a better one.
     """
     warehouse = Warehouse(rows.sparkSession, warehouse_folder)
-    master = warehouse.table(LIVE_MASTERS[feed]).create(_as_stored(rows, feed).schema.toNullable())
+    master = Bucketed(warehouse, LIVE_MASTERS[feed], _as_stored(rows, feed).schema, feed.key)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        codes = batch.select(feed.key).distinct()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            rivals = _as_delivered(stored.join(codes, feed.key, "semi"), feed)
+        def winners(stored: DataFrame) -> DataFrame:
+            rivals = _as_delivered(stored, feed)
             contest = rivals.unionByName(batch.select(rivals.columns))
-            winners = one_row_per_code(contest, feed, newest_by=["delivery_date"])
-            return stored.join(codes, feed.key, "anti").unionByName(_as_stored(winners, feed))
+            return _as_stored(one_row_per_code(contest, feed, newest_by=["delivery_date"]), feed)
 
-        master.update(merged)
+        master.update(batch, winners)
 
-    return each_batch(rows, checkpoint, merge)
+    return each_batch(rows, warehouse, checkpoint, merge)
 
 
 def _as_stored(delivered: DataFrame, feed: Feed) -> DataFrame:

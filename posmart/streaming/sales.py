@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from posmart.operators.identity import links, restate, two_link_map
 from posmart.operators.joins import lookup
 from posmart.operators.sales import fact_rows, is_readable, line_totals, sale_lines, sums
-from posmart.session import empty_frame
+from posmart.plans.fact import FACT_DAY
+from posmart.session import Scratch, empty_frame
 from posmart.sources import tables
 from posmart.sources.warehouse import Table, Warehouse
-from posmart.streaming.sink import each_batch, keep_totals, stream_id
+from posmart.streaming.sink import Bucketed, each_batch, keep_totals, stream_id
 
 _PRODUCT_CODES = ("item_code", "maker_code", "brand_code")
 
@@ -33,7 +34,7 @@ def total_store_days(lines: DataFrame, warehouse_folder: str, checkpoint: str) -
 
 
 def append_to_fact(lines: DataFrame, warehouse_folder: str, checkpoint: str) -> DataStreamWriter:
-    """Append lines to a live fact, restated and with their product's codes.
+    """Append lines to a live fact partitioned by UTC day, restated and with their product's codes.
 
     The ID map and the product master are read from the warehouse for each batch, so a nightly
     refresh takes effect without a restart. Unreadable lines go to a table of their own.
@@ -45,11 +46,11 @@ def append_to_fact(lines: DataFrame, warehouse_folder: str, checkpoint: str) ->
         codes = warehouse.read(tables.PRODUCT_MASTER).select("jan_code", *_PRODUCT_CODES)
         return lookup(restated, codes, "jan_code").select(
             *("purchase_timestamp", "office", "member", "jan_code", *_PRODUCT_CODES),
-            *("amount", "quantity", "profit", "posnumber", "sheetnumber"),
+            *("amount", "quantity", "profit", "posnumber", "sheetnumber", FACT_DAY),
         )
 
     schema = enriched(empty_frame(warehouse.spark, lines.schema)).schema
-    fact = warehouse.table(tables.LIVE_FACT).create(schema)
+    fact = warehouse.table(tables.LIVE_FACT).create(schema, FACT_DAY)
     unreadable = warehouse.table(tables.LIVE_UNREADABLE_SALES).create(lines.schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -57,31 +58,50 @@ def append_to_fact(lines: DataFrame, warehouse_folder: str, checkpoint: str) ->
         fact.append(enriched(batch), once)
         unreadable.append(batch.where(~is_readable()), once)
 
-    return each_batch(lines, checkpoint, append)
+    return each_batch(lines, warehouse, checkpoint, append)
 
 
 def restate_member_totals(id_changes: DataFrame, warehouse_folder: str, checkpoint: str) -> DataStreamWriter:
     """Keep each member's sales totals right under a stream of card ID changes.
 
-    Staging is totalled per card when the job starts, if it has changed. Each batch restates those
-    totals afresh, so a link that a greater new ID overturns leaves no trace, and no batch reads
-    a sale.
+    Staging is totalled per card when the job starts, if it has changed. A batch restates afresh the
+    totals of just those members whom its IDs lead to, before or after it. So a link that a greater
+    new ID overturns leaves no trace, and no batch reads a sale.
     """
     warehouse = Warehouse(id_changes.sparkSession, warehouse_folder)
-    cards = _card_totals(warehouse).read()
-    stored_links = warehouse.table(tables.ID_LINKS).create(links(id_changes).schema)
-
-    def member_totals(known: Table) -> DataFrame:
-        restated = restate(cards, two_link_map(known.read()))
-        return restated.groupBy("member").agg(*sums("line_count", "amount"), F.count("*").alias("card_count"))
+    cards = _card_totals(warehouse)
+    known = Bucketed(warehouse, tables.ID_LINKS, links(id_changes).schema, "old_id")
+    in_full = _member_totals(cards.read(), known.read())
+    totals = Bucketed(warehouse, tables.MEMBER_TOTALS, in_full.schema, "member")
+    if totals.table.stamp != cards.version:
+        totals.fill(in_full, cards.version)
 
     def follow(batch: DataFrame, _batch_id: int) -> None:
         seen = batch.select("old_id", "new_id")
-        known = stored_links.update(lambda rows: links(rows.unionByName(seen)))
-        warehouse.table(tables.MEMBER_TOTALS).replace(member_totals(known))
-
-    warehouse.table(tables.MEMBER_TOTALS).create(member_totals(stored_links))
-    return each_batch(id_changes, checkpoint, follow)
+        either = known.read().unionByName(seen)
+        with Scratch(warehouse.spark, "member-totals") as scratch:
+            members = scratch.store(_within_two_links(seen.select("old_id"), either), "members")
+            sources = scratch.store(_within_two_links(members, either.select("new_id", "old_id")), "cards")
+            near = either.join(sources.toDF("old_id"), "old_id", "semi")
+            fresh = _member_totals(cards.read().join(sources, "member", "semi"), near)
+            totals.update(members, lambda _: fresh.join(members, "member", "semi"))
+        # The links go last: a batch that is repeated must still see the ones that it overturns.
+        known.update(seen, lambda stored: links(stored.unionByName(seen)))
+
+    return each_batch(id_changes, warehouse, checkpoint, follow)
+
+
+def _member_totals(cards: DataFrame, changes: DataFrame) -> DataFrame:
+    restated = restate(cards, two_link_map(changes))
+    return restated.groupBy("member").agg(*sums("line_count", "amount"), F.count("*").alias("card_count"))
+
+
+def _within_two_links(ids: DataFrame, steps: DataFrame) -> DataFrame:
+    """As ``member``: the IDs, and where one or two steps from the first column to the second lead."""
+    reached, steps = ids.toDF("member"), steps.toDF("member", "next")
+    for _ in range(2):
+        reached = reached.union(steps.join(reached, "member", "semi").select("next")).distinct()
+    return reached
 
 
 def _card_totals(warehouse: Warehouse) -> Table:

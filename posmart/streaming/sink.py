@@ -10,18 +10,66 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from posmart.operators.joins import upsert
-from posmart.session import materialize
-from posmart.sources.warehouse import Warehouse
+from posmart.plans.reclaim import reclaim
+from posmart.session import Scratch, empty_frame
+from posmart.sources.warehouse import Rewrite, Table, Warehouse
+
+BUCKET = "key_bucket"
+# How many buckets a new table gets. A live table keeps the number that it was created with.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.posmart.keyBuckets", "32"
+
+_RECLAIM_EVERY = 100
+
+
+class Bucketed:
+    """A table partitioned by a hash of its key, so that a batch rewrites only the buckets it touches."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, key: str):
+        self._key, table = key, warehouse.table(name)
+        self._count = table.notes.get(BUCKET) or int(warehouse.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
+        if table.partition_by != BUCKET:
+            rows = table.read() if table.exists else empty_frame(warehouse.spark, schema)
+            table = table.replace(self._placed(rows), BUCKET, notes={BUCKET: self._count})
+        self.table = table
+
+    def read(self) -> DataFrame:
+        return self.table.latest().read().drop(BUCKET)
+
+    def fill(self, rows: DataFrame, stamp: int) -> None:
+        self.table = self.table.replace(self._placed(rows), BUCKET, stamp=stamp, notes={BUCKET: self._count})
+
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows of some keys by what ``change`` makes of them."""
+        keys = keys.select(self._key).distinct()
+        touched = self.table.parts_of(self._placed(keys))
+
+        def plan(table: Table, buckets: list[str]) -> Rewrite:
+            stored = table.read(buckets).drop(BUCKET)
+            rows = stored.join(keys, self._key, "anti").unionByName(change(stored.join(keys, self._key, "semi")))
+            return Rewrite(buckets, self._placed(rows.select(stored.columns)))
+
+        self.table.rewrite(plan, touched)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self._key), self._count).cast("int"))
 
 
 def each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]
+    stream: DataFrame, warehouse: Warehouse, checkpoint: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that is ready for a trigger and ``start()``."""
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    """A writer that is ready for a trigger and ``start()``. Now and then it frees what it has replaced."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if (batch_id + 1) % _RECLAIM_EVERY == 0:
+            reclaim(warehouse.spark, warehouse.folder)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_and_tidy)
 
 
 def stream_id(warehouse: Warehouse, checkpoint: str) -> str:
@@ -38,7 +86,8 @@ def keep_totals(
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         # The upsert reads the batch twice, and the state must be updated only once.
-        changed = materialize(batch, "changed-totals")
-        table.update(lambda stored: upsert(stored, changed, keys))
+        with Scratch(warehouse.spark, "totals") as scratch:
+            changed = scratch.store(batch, "changed")
+            table.update(lambda stored: upsert(stored, changed, keys))
 
-    return each_batch(totals, checkpoint, merge).outputMode("update")
+    return each_batch(totals, warehouse, checkpoint, merge).outputMode("update")
