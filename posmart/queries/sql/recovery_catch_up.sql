@@ -1,7 +1,8 @@
 WITH passing AS (
-    SELECT *, arrival_id IN (SELECT arrival_id FROM landing_files WHERE arrived_at < '2024-07-20') AS early,
-           early AND arrival_id = max(arrival_id) OVER (PARTITION BY feed, target_day, early) AS backed_up
-    FROM judged_uploads WHERE passes
+    SELECT *, early AND arrival_id = max(arrival_id) OVER (PARTITION BY feed, target_day, early) AS backed_up
+    FROM judged_uploads
+    JOIN (SELECT DISTINCT arrival_id, arrived_at < '2024-07-20' AS early FROM landing_files) USING (arrival_id)
+    WHERE passes
 ), restored AS (
     SELECT purchase_date, purchase_time, amount, delivery_date FROM transaction_source
     ANTI JOIN passing ON backed_up AND target_day = transaction_source.delivery_date

@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from posmart.cli import NOTICE_SCHEMA
+from posmart.operators.sales import sale_lines
 from posmart.session import small_frame
 from posmart.sources.extract import SCHEMAS
 from posmart.sources.feeds import ID_CHANGES, SALES
@@ -50,6 +51,11 @@ def staged(spark: SparkSession, *lines: dict) -> DataFrame:
     return frame(spark, SALES.table, list(lines))
 
 
+def sold(spark: SparkSession, *lines: dict) -> DataFrame:
+    """Lines as reports take them."""
+    return sale_lines(staged(spark, *lines))
+
+
 def stage(warehouse: Warehouse, *lines: dict) -> Table:
     return warehouse.table(SALES.table).replace(staged(warehouse.spark, *lines), SALES.partition_by)
 
@@ -69,6 +75,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in picked.collect())
 
 
+def once(*rows) -> Counter:
+    """The bag that holds each of the rows."""
+    return Counter(rows)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     result.collect()
@@ -96,15 +107,15 @@ class Bucket:
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark, self.folder, self.arrivals = spark, folder, 0
 
-    def put(self, stem: str, text: str | bytes) -> dict:
-        return self.put_raw(stem, gzip.compress(text.encode() if isinstance(text, str) else text))
+    def put(self, stem: str, text: str | bytes, extension: str = "csv.gz") -> dict:
+        return self.put_raw(stem, gzip.compress(text.encode() if isinstance(text, str) else text), extension)
 
-    def put_raw(self, stem: str, content: bytes) -> dict:
+    def put_raw(self, stem: str, content: bytes, extension: str = "csv.gz") -> dict:
         self.arrivals += 1
-        path = self.folder / str(self.arrivals) / f"{stem}.csv.gz"
+        path = self.folder / str(self.arrivals) / f"{stem}.{extension}"
         path.parent.mkdir(parents=True)
         path.write_bytes(content)
-        notice = {"arrival_id": self.arrivals, "bucket": "landing", "name": f"data/{stem}.csv.gz"}
+        notice = {"arrival_id": self.arrivals, "bucket": "landing", "name": f"data/{path.name}"}
         return notice | {"size": len(content), "path": str(path)}
 
     def notices(self, *notices: dict) -> DataFrame:

@@ -3,9 +3,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from posmart.plans.load import load_uploads
 from posmart.session import configure
 from posmart.sources.warehouse import Warehouse
 from tests import awkward
+from tests.builders import Bucket
 
 pytest.register_assert_rewrite("tests.sql_check")
 
@@ -48,6 +50,21 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def bucket(spark, tmp_path):
+    return Bucket(spark, tmp_path / "landing [a b+c]")
+
+
+@pytest.fixture
+def load(bucket, warehouse):
+    """Load the files of some notices, by default into ``warehouse``, and give the report's rows."""
+
+    def run(*notices, into=warehouse, settings_folder=None):
+        return sorted(load_uploads(bucket.notices(*notices), into.folder, settings_folder).collect())
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_folder():
     if "TEST_DATA_DIR" not in os.environ:

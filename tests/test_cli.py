@@ -3,8 +3,9 @@ import json
 import os
 
 from posmart.cli import FAILED, NEEDS_ATTENTION, main
+from posmart.sources.feeds import FEEDS
 from posmart.sources.warehouse import Warehouse
-from tests.builders import Bucket, bag, line, sales_csv
+from tests.builders import Bucket, bag, line, sales_csv, stage
 
 CLOCK = ["--clock", "2024-07-02T07:00+09:00"]
 
@@ -73,11 +74,23 @@ def test_scanning_a_bucket_loads_the_newest_file_once(warehouse, tmp_path):
     assert bag(loaded.read(), "brand_name") == {"brand": 1}
 
 
+def test_scanning_reports_and_applies_a_file_of_zero_bytes(warehouse, tmp_path):
+    folder = tmp_path / "bucket" / "data"
+    folder.mkdir(parents=True)
+    (folder / "diff_transaction_20240702.csv.gz").touch()
+    stage(warehouse, line())
+    assert main(["scan", warehouse.folder, str(folder.parent)]) == 0
+    assert bag(warehouse.read("load_log"), "status", "record_count", "warned") == {("current", 0, True): 1}
+    assert warehouse.read("transaction_source").isEmpty()
+
+
 def test_importing_history_skips_existing_tables(warehouse, awkward_extract, capsys):
     main(["import", warehouse.folder, awkward_extract])
     tables = warehouse.tables()
     main(["import", warehouse.folder, awkward_extract])
-    assert len(tables) == 9 and warehouse.tables() == tables
+    loaded = {feed.table for feed in FEEDS.values()}
+    assert {table.name for table in tables} == loaded | {"jan_deliveries", "member_deliveries"}
+    assert warehouse.tables() == tables
     assert warehouse.table("transaction_source").partition_by == "delivery_date"
 
 

@@ -1,32 +1,15 @@
-import csv
 import gzip
-import io
 from datetime import date
-from itertools import product
 from pathlib import Path
 
 import pytest
 
-from posmart.plans.load import UploadChangedError, check_uploads, load_uploads
+from posmart.operators.records import file_verdicts
+from posmart.plans.load import check_uploads, load_uploads
 from posmart.plans.masters import merge_staged, merge_uploads
 from posmart.sources.feeds import BRANDS, MEMBERS, SALES
-from posmart.sources.files import Files
-from posmart.sources.uploads import find_damage, write_uploads
-from tests.builders import Bucket, bag, frame, line, sales_csv, stage
-
-
-@pytest.fixture
-def bucket(spark, tmp_path):
-    return Bucket(spark, tmp_path / "landing [a b+c]")
-
-
-@pytest.fixture
-def load(bucket, warehouse):
-    def run(*notices):
-        report = load_uploads(bucket.notices(*notices), warehouse.folder)
-        return sorted(report.collect())
-
-    return run
+from posmart.sources.uploads import WHOLE_FILE_BYTES, write_uploads
+from tests.builders import bag, frame, line, sales_csv, stage
 
 
 def test_bad_records_are_skipped_up_to_the_budget(bucket, load, warehouse):
@@ -87,20 +70,17 @@ def test_two_notices_may_name_the_same_object(bucket, load, warehouse):
 
 
 @pytest.mark.parametrize("feed", [BRANDS, SALES], ids=lambda feed: feed.name)
-def test_a_file_overwritten_after_its_checks_is_not_loaded(bucket, load, warehouse, monkeypatch, feed):
-    stem, text = f"diff_{feed.name}_20240702", sales_csv(line())
-    load(bucket.put(stem, text))
-    before, notice = warehouse.table(feed.table), bucket.put(stem, text * 2)
+def test_what_was_checked_is_loaded_even_if_the_file_is_overwritten(bucket, load, warehouse, monkeypatch, feed):
+    notice = bucket.put(f"diff_{feed.name}_20240702", sales_csv(line(), line()))
 
-    def check_then_overwrite(notices):
-        uploads = check_uploads(notices)
+    def check_then_overwrite(*arguments):
+        checked = check_uploads(*arguments)
         Path(notice["path"]).write_bytes(gzip.compress(b"made-up junk\n"))
-        return uploads
+        return checked
 
     monkeypatch.setattr("posmart.plans.load.check_uploads", check_then_overwrite)
-    with pytest.raises(UploadChangedError):
-        load(notice)
-    assert before.latest() == before
+    load(notice)
+    assert bag(warehouse.read(feed.table), feed.key) == {"20240701": 2}
 
 
 def test_warnings_are_logged_and_stop_nothing(bucket, load, caplog):
@@ -109,48 +89,64 @@ def test_warnings_are_logged_and_stop_nothing(bucket, load, caplog):
     assert len([record for record in caplog.records if record.name == "posmart.plans.load"]) == 3
 
 
-def test_a_damaged_file_is_refused_whole_and_the_others_load(bucket, load, warehouse):
+def test_gzip_is_known_by_its_first_bytes_and_not_by_the_name(bucket, load, warehouse):
+    load(bucket.put("maker", "1,packed,x\n", extension="csv"), bucket.put_raw("brand", b"1,plain,x\n"))
+    assert bag(warehouse.read("maker_master")) == {("1", "packed", "x"): 1}
+    assert bag(warehouse.read("brand_master")) == {("1", "plain", "x"): 1}
+
+
+def test_a_carriage_return_belongs_to_the_line_end(bucket, load, warehouse):
+    (row,) = load(bucket.put("brand", "1,a,x\r\n2,no filler,\r\n3,'two\r\nlines','x'\r\n"))
+    assert (row.record_count, row.bad_count) == (3, 1)
+    assert bag(warehouse.read("brand_master")) == {("1", "a", "x"): 1, ("3", "two\r\nlines", "x"): 1}
+
+
+def test_the_load_and_its_dry_run_drop_any_number_of_surplus_fields(spark, warehouse, tmp_path):
+    texts = ["1,a,x" + ",more" * 100_000, "2,b,x" + ",'more'" * 100_000 + ",'two\nlines'"]
+    rows = [{"record_id": n, "arrival_id": 1, "record_text": text} for n, text in enumerate(texts)]
+    records = frame(spark, "landing_records", rows)
+    notices = frame(spark, "landing_files", [{"arrival_id": 1, "bucket": "b", "name": "data/brand.csv.gz"}])
+    report = load_uploads(write_uploads(notices, records, str(tmp_path / "files")), warehouse.folder)
+    assert bag(report, "status", "record_count", "bad_count") == {("current", 2, 0): 1}
+    assert bag(file_verdicts(notices, records), "passes", "record_count", "bad_count") == {(True, 2, 0): 1}
+    assert bag(warehouse.read("brand_master")) == {("1", "a", "x"): 1, ("2", "b", "x"): 1}
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["handed over", "streamed"])
+def test_a_damaged_file_is_refused_whole_and_the_others_load(
+    bucket, load, warehouse, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr("posmart.sources.uploads.WHOLE_FILE_BYTES", whole_file_bytes)
     # All of this damage is made up for the test.
     whole = gzip.compress("".join(f"{code},name {code},x\n" for code in range(20_000)).encode())
     report = load(
-        bucket.put("maker", "1,a real � sign,x\n"),
+        bucket.put("maker", "1,a real \ufffd sign,x\n".encode() + "2,東京,x\n".encode("shift_jis")),
         bucket.put_raw("maker", whole[: len(whole) // 2]),
         bucket.put_raw("maker", whole[:-4]),
         bucket.put_raw("maker", whole[:-8] + bytes(4) + whole[-4:]),
-        bucket.put_raw("maker", b"1,not compressed,x\n"),
-        bucket.put("maker", "1,東京,x\n".encode("shift_jis")),
+        bucket.put_raw("maker", whole + b"trailing junk"),
         bucket.put("maker", "1,a,x,'never closed\n2,b,x\n"),
         bucket.put("maker", "1,'open,x\n2,'b',x\n"),
-        bucket.put("maker", "1,a,x\r" * 20_000),
         bucket.put("maker", "") | {"path": str(bucket.folder / "gone.csv.gz")},
     )
-    assert [row.damage for row in report] == [
-        None,
-        *["broken_gzip"] * 4,
-        "invalid_utf8",
-        *["broken_quoting"] * 2,
-        "too_many_fields",
-        "missing_file",
-    ]
-    assert [row.status for row in report] == ["current"] + ["damaged"] * 9
-    assert bag(warehouse.read("maker_master"), "maker_name") == {"a real � sign": 1}
-
-
-def test_broken_quoting_is_what_a_strict_parser_refuses(spark, tmp_path):
-    def refused(text):
-        try:
-            list(csv.reader(io.StringIO(text), quotechar="'", strict=True))
-        except csv.Error:
-            return True
-        return False
-
-    expected = {}
-    for number, lines in enumerate(product(["'", "''", "a'", "a,'b", "','", "'a',b"], repeat=3)):
-        text = "\nplain\n".join(lines) + "\n"
-        (tmp_path / f"{number}.csv").write_text(text)
-        expected[f"file:{tmp_path}/{number}.csv"] = refused(text)
-    damage = find_damage(spark, Files(spark).entries(str(tmp_path)))
-    assert {file: file in damage for file in expected} == expected
+    expected = [None, *["broken_gzip"] * 4, *["broken_quoting"] * 2, "missing_file"]
+    assert [row.damage for row in report] == expected
+    assert [row.status for row in report] == ["current"] + ["damaged"] * 7
+    assert (report[0].record_count, report[0].bad_count) == (2, 1)
+    assert bag(warehouse.read("maker_master"), "maker_name") == {"a real \ufffd sign": 1}
+
+
+def test_broken_files_cost_no_further_scan(spark, bucket, load):
+    def jobs_with(broken: int) -> int:
+        # Made-up damage: gzip streams that end after their magic bytes.
+        notices = [bucket.put("maker", "1,a,x\n"), *(bucket.put_raw("maker", b"\x1f\x8b") for _ in range(broken))]
+        context, group = spark.sparkContext, f"load with {broken} broken files"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        load(*notices)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_with(broken=5) <= jobs_with(broken=0)
 
 
 def test_merging_uploads_overwrites_even_with_nulls_and_deletes_nothing(bucket, warehouse):

@@ -35,9 +35,9 @@ def test_query_matches_its_statement(results, extract, name):
     assert_same_rows(results[name, extract].result(), run_sql(STATEMENTS[name], extract))
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_estimates_models_and_the_load_of_raw_bytes_lack_a_statement():
     assert set(STATEMENTS) <= set(QUERIES)
-    for name in set(QUERIES) - set(STATEMENTS):
+    for name in set(QUERIES) - set(STATEMENTS) - {"raw_upload_load"}:
         assert name.startswith("approx_") or QUERIES[name].__module__.endswith("modelling")
 
 

@@ -8,7 +8,7 @@ from posmart.plans import fact, refresh, restate
 from posmart.plans.load import load_uploads
 from posmart.plans.purge import purge_staging
 from posmart.plans.setup import BASE_TABLES, set_up
-from posmart.sources.warehouse import MissingTableError
+from posmart.sources.warehouse import MissingTableError, Table
 from tests.builders import CLOCK, Bucket, bag, frame, id_changes, line, sales_csv, stage
 
 STAMP = datetime(2024, 7, 2, 7)
@@ -117,10 +117,11 @@ def test_the_retry_refreshes_only_after_a_failed_or_unfinished_run(spark, monkey
     assert calls == [(spark, "folder", CLOCK)] * rerun
 
 
-def test_a_rebuild_without_the_shuffle_gives_the_same_fact(warehouse, monkeypatch):
-    monkeypatch.setattr(fact, "LARGE_DELIVERY_BYTES", 1)
+def test_a_rebuild_gives_each_day_one_file_whichever_deliveries_brought_it(warehouse):
     stage(warehouse, line(), line(purchase_time="080000"), line(delivery_date=date(2024, 7, 3)))
-    assert set(fact.rebuild_fact(warehouse).parts) == {"2024-06-30", "2024-07-01"}
+    stored = fact.rebuild_fact(warehouse)
+    assert set(stored.parts) == {"2024-06-30", "2024-07-01"}
+    assert len(stored.read().inputFiles()) == 2
     assert_fact_follows_staging(warehouse)
 
 
@@ -163,6 +164,23 @@ def test_an_update_equals_a_rebuild_and_leaves_other_days_alone(spark, warehouse
     assert fact.update_fact(warehouse).isEmpty()
 
 
+def test_an_update_opens_only_changed_deliveries_and_touched_days(warehouse, bucket, load, monkeypatch):
+    other_day = line(purchase_date="20240601", delivery_date=date(2024, 6, 2))
+    stage(warehouse, other_day, line(delivery_date=date(2024, 7, 5)), line())
+    fact.rebuild_fact(warehouse)
+    load(bucket.put("diff_transaction_20240702", sales_csv(line(member="corrected"))))
+    opened, replace_days = set(), Table.try_replace_days
+
+    def watched(table, rows, *arguments):
+        opened.update(file.split("/")[-2] for file in rows.inputFiles())
+        return replace_days(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "try_replace_days", watched)
+    fact.update_fact(warehouse)
+    assert opened == {"delivery_date=2024-07-02", "purchase_date=2024-07-01"}
+    assert_fact_follows_staging(warehouse)
+
+
 def test_a_load_and_a_purge_in_the_middle_of_restating_are_not_lost(spark, loaded, tmp_path, monkeypatch):
     expired = line(purchase_date="20200101", delivery_date=date(2020, 1, 2))
     stage(loaded, line(jan_code="replaced"), line(jan_code="kept", delivery_date=date(2024, 7, 1)), expired)

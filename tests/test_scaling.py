@@ -7,16 +7,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from posmart.audits.tables import master_coverage
 from posmart.operators import sales
 from posmart.operators.groups import MAX_ORDINARY_ROWS
-from posmart.operators.identity import restate
+from posmart.operators.identity import moves_in_use, restate
 from posmart.operators.itemsets import frequent_sets
 from posmart.operators.ordered import with_preceding
 from posmart.operators.pairs import frequent_pairs
 from posmart.queries import auditing, reporting
 from posmart.queries.inputs import Inputs
 from posmart.reports.stores import receipt_totals
-from posmart.session import small_frame
+from posmart.session import materialize, small_frame
 from tests.builders import CLOCK, bag, final_plan, line, settings, staged
 
 
@@ -95,6 +96,24 @@ def test_a_hot_member_is_split_when_the_map_is_too_large_to_broadcast(spark):
         assert "skew=true" in final_plan(restate(lines, id_map).agg(F.max("member"), F.max("text")))
 
 
+def steps_before_the_shuffle(plan: str, column: str) -> list[str]:
+    """For each scan that reads a column: the steps between it and the first exchange above it."""
+    stretches = (stretch.partition("FileScan") for stretch in plan.split("Exchange"))
+    return [steps for steps, _, scan in stretches if column in scan.partition("\n")[0]]
+
+
+def test_the_night_totals_sales_before_it_shuffles_them(spark, small_extract):
+    inputs = Inputs(spark, small_extract)
+    fact = materialize(sales.fact_rows(inputs.staged), "fact")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        restating = final_plan(moves_in_use(inputs.staged, inputs.id_map))
+        reporting_on_it = final_plan(master_coverage(fact, inputs.members, inputs.products))
+    scans = steps_before_the_shuffle(restating, "delivery_date")
+    scans += steps_before_the_shuffle(reporting_on_it, "purchase_timestamp")
+    assert len(scans) == 3
+    assert all("HashAggregate" in steps and "Join" not in steps for steps in scans)
+
+
 def test_duplicates_are_dropped_before_the_shuffle(spark, small_extract):
     assert "row_number(), 1, Partial" in final_plan(Inputs(spark, small_extract).products)
 

@@ -3,6 +3,8 @@ from unittest.mock import Mock
 import pytest
 
 from posmart import session
+from posmart.queries.refreshing import daily_sales_summary
+from posmart.sources.files import Files
 
 
 def test_scratch_space_lies_in_the_configured_shared_folder(spark, tmp_path):
@@ -26,3 +28,29 @@ def test_defaults_leave_chosen_settings_alone(spark):
     session.configure(fresh)
     assert fresh.conf.get("spark.sql.shuffle.partitions") == "3"
     assert fresh.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_a_query_leaves_file_system_and_checkpoint_settings_alone(spark, small_extract):
+    fresh, hadoop = spark.newSession(), spark.sparkContext._jsc.hadoopConfiguration()
+    before, file_systems = fresh.conf.getAll, dict(hadoop.getPropsWithPrefix("fs."))
+    daily_sales_summary(fresh, small_extract).collect()
+    changed = [key.lower() for key, value in fresh.conf.getAll.items() if before.get(key) != value]
+    assert not [key for key in changed if "fs." in key or "checkpoint" in key]
+    assert dict(hadoop.getPropsWithPrefix("fs.")) == file_systems
+
+
+def test_scratch_tables_go_when_their_job_ends_even_by_an_error(spark):
+    with pytest.raises(OSError, match="made-up"), session.Scratch(spark, "job") as scratch:
+        (file,) = scratch.store(spark.range(3, numPartitions=1), "numbers").inputFiles()
+        assert Files(spark).exists(file)
+        raise OSError("made-up failure")
+    assert not Files(spark).exists(file)
+
+
+def test_only_folders_that_this_process_made_are_ever_removed(spark, tmp_path):
+    files = Files(spark)
+    own = files.new_folder(f"{tmp_path}/own-")
+    files.make_folder(own)
+    assert not files.remove_own(files.qualify(str(tmp_path))) and not files.remove_own(f"{own}/..")
+    assert files.remove_own(own)
+    assert tmp_path.exists() and not files.exists(own)

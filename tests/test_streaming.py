@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from posmart.sources.feeds import MEMBERS
+from posmart.sources.feeds import MEMBERS, PRODUCTS
 from posmart.streaming import arrivals, masters, runs, sales
 from tests.builders import CLOCK, Bucket, bag, frame, id_changes, line, sales_csv, stage, staged
 
@@ -82,6 +82,7 @@ def test_lines_are_appended_once_and_unreadable_ones_set_aside(spark, warehouse,
     first = staged(spark, line(), line(purchase_time="?"))
     run_with_crashes(sales.append_to_fact, first, staged(spark, line()))
     assert bag(warehouse.read("transaction_live"), "member", "item_code") == {("2", "i"): 2}
+    assert list(warehouse.table("transaction_live").parts) == ["2024-07-01"]
     assert warehouse.read("transaction_live_unreadable").count() == 1
 
 
@@ -96,3 +97,16 @@ def test_failures_are_counted_once(spark, warehouse, run_with_crashes):
     batches = [frame(spark, "run_history", [failed | {"run_id": run_id}]) for run_id in (1, 2)]
     run_with_crashes(runs.count_failures, *batches)
     assert bag(warehouse.read("hourly_job_failures"), "hour_start", "failed_count") == {(CLOCK, 2): 1}
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, warehouse, run_with_crashes):
+    def products(day, codes):
+        rows = [{"jan_code": str(code), "jan_name": str(day), "delivery_date": date(2024, 7, day)} for code in codes]
+        return frame(spark, "jan_source", rows)
+
+    job = partial(masters.upsert_deliveries, feed=PRODUCTS)
+    run_with_crashes(job, products(1, range(40)))
+    before = warehouse.table("jan_live")
+    run_with_crashes(job, products(2, [7]))
+    assert len(before.parts) > 10 and len(before.parts_changed_in(before.latest())) == 1
+    assert bag(warehouse.read("jan_live"), "jan_name") == {"1": 39, "2": 1}

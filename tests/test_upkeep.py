@@ -1,12 +1,12 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from posmart.plans import backup, purge
-from posmart.plans.fact import rebuild_fact
-from posmart.plans.load import load_uploads
+from posmart.plans.fact import rebuild_fact, update_fact
+from posmart.plans.reclaim import reclaim
 from posmart.sources.warehouse import Warehouse
-from tests.builders import CLOCK, Bucket, bag, id_changes, line, sales_csv, stage
+from tests.builders import CLOCK, bag, id_changes, line, sales_csv, stage, staged
 
 
 def sale(moment: str, delivered: int = 1) -> dict:
@@ -56,15 +56,81 @@ def test_a_backup_replaces_copies_and_keeps_that_of_a_missing_table(spark, wareh
     assert copies.read("old_new_id").count() == 1
 
 
-def test_a_restored_warehouse_takes_new_deliveries(spark, warehouse, copies, tmp_path):
-    stage(warehouse, line(member="restored", purchase_time="000001"))
+def test_a_backup_writes_only_the_days_that_changed(spark, warehouse, copies, bucket, load):
+    stage(warehouse, line())
     rebuild_fact(warehouse)
-    backup.copy_tables(spark, warehouse.folder, copies.folder)
-    recovered, bucket = Warehouse(spark, str(tmp_path / "recovered")), Bucket(spark, tmp_path)
-    backup.restore(spark, copies.folder, recovered.folder)
-    notice = bucket.put("diff_transaction_20240703", sales_csv(line(member="new")))
-    load_uploads(bucket.notices(notice), recovered.folder)
+    backup.copy_tables(spark, warehouse.folder, copies.folder, ["transaction"])
+    first = copies.table("transaction")
+    load(bucket.put("diff_transaction_20240703", sales_csv(line(purchase_date="20240702"))))
+    update_fact(warehouse)
+    backup.copy_tables(spark, warehouse.folder, copies.folder, ["transaction"])
+    assert first.parts_changed_in(first.latest()) == ["2024-07-02"]
+    assert bag(copies.read("transaction")) == bag(warehouse.read("transaction"))
+
+
+@pytest.fixture
+def recover(spark, warehouse, copies, tmp_path):
+    """Back up ``warehouse`` with a fresh fact, and give a new one that is restored from that alone."""
+
+    def run():
+        recovered = Warehouse(spark, str(tmp_path / "recovered"))
+        rebuild_fact(warehouse)
+        backup.copy_tables(spark, warehouse.folder, copies.folder)
+        backup.restore(spark, copies.folder, recovered.folder)
+        return recovered
+
+    return run
+
+
+def test_a_restored_warehouse_takes_new_deliveries(warehouse, bucket, load, recover):
+    stage(warehouse, line(member="restored", purchase_time="000001"))
+    recovered = recover()
+    load(bucket.put("diff_transaction_20240703", sales_csv(line(member="new"))), into=recovered)
     assert bag(rebuild_fact(recovered).read(), "member", "purchase_time") == {
         ("restored", "15:00:01"): 1,
         ("new", "03:00:00"): 1,
     }
+
+
+def test_replayed_and_corrected_files_never_double_restored_sales(warehouse, bucket, load, recover):
+    sales = bucket.put("diff_transaction_20240702", sales_csv(line()))
+    late_sales = bucket.put("diff_transaction_20240709", sales_csv(line(member="late")))
+    older, newer = bucket.put("brand", "1,older,x\n"), bucket.put("brand", "1,newer,x\n")
+    load(sales, late_sales, older, newer)
+    recovered = recover()
+    corrected = bucket.put("diff_transaction_20240709", sales_csv(line(member="corrected")))
+    report = load(sales, late_sales, older, corrected, into=recovered)
+    assert [row.status for row in report] == ["current", "current", "superseded", "sealed_day"]
+    assert bag(rebuild_fact(recovered).read()) == bag(warehouse.read("transaction"))
+    assert bag(recovered.read("brand_master"), "brand_name") == {"newer": 1}
+
+
+def free_all(warehouse):
+    return reclaim(warehouse.spark, warehouse.folder, keep_versions=1, min_age=timedelta(0))
+
+
+def test_purged_sales_leave_the_disk_once_the_fact_no_longer_needs_them(spark, warehouse):
+    stage(warehouse, sale("20200101 120000"), sale("20240601 120000", 2))
+    rebuild_fact(warehouse)
+    staging = purge.purge_staging(spark, warehouse.folder, CLOCK)
+    free_all(warehouse)
+    assert staging.read_disk().count() == 2
+
+    assert bag(update_fact(warehouse)) == {(date(2020, 1, 1), 1, 0): 1}
+    assert reclaim(spark, warehouse.folder).isEmpty()
+    assert set(bag(free_all(warehouse), "table_name", "removed")) >= {(staging.name, True), ("transaction", True)}
+    for table in (staging, warehouse.table("transaction")):
+        assert table.read().count() == table.read_disk().count() == 1
+    staging.append(staged(spark, line()))
+    assert bag(update_fact(warehouse)) == {(date(2024, 7, 1), 0, 1): 1}
+
+
+def test_adopted_data_and_that_of_earlier_runs_is_never_removed(spark, warehouse, tmp_path, monkeypatch):
+    lines, elsewhere = staged(spark, line()), str(tmp_path / "elsewhere")
+    lines.write.parquet(elsewhere)
+    table = warehouse.table("lines").adopt(elsewhere, lines.schema).replace(lines)
+    monkeypatch.setattr("posmart.sources.files._own_folders", set())
+    table.replace(lines)
+    listed = free_all(warehouse)
+    assert set(bag(listed, "removed")) == {False} and table.folders()[0] in bag(listed, "folder")
+    assert table.read().count() == spark.read.parquet(elsewhere).count() == 1

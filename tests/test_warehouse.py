@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -120,10 +120,20 @@ def test_days_cannot_be_dropped_from_an_unpartitioned_table(warehouse, rows):
 
 
 def test_unused_folders_are_those_that_no_kept_version_reads(table, rows):
-    changed = table.replace_days(rows((TUESDAY, 5)), {TUESDAY: 1})
-    assert changed.unused_folders(1, datetime.max) == table.folders([TUESDAY])
-    assert changed.unused_folders(2, datetime.max) == []
-    assert changed.unused_folders(1, datetime(2000, 1, 1)) == []
+    changed, now = table.replace_days(rows((TUESDAY, 5)), {TUESDAY: 1}), datetime.now(UTC)
+    first_version = f"{table.warehouse.folder}/t/versions/0000000001"
+    assert changed.unused_folders(1, now) == [first_version, *table.folders([TUESDAY])]
+    assert changed.unused_folders(2, now) == []
+    assert changed.unused_folders(1, now, pinned=1) == []
+    assert changed.unused_folders(1, now - timedelta(hours=1)) == []
+
+
+def test_appended_folders_are_merged_before_they_pile_up(table, rows, monkeypatch):
+    monkeypatch.setattr("posmart.sources.warehouse._MAX_FOLDERS", 3)
+    for n in range(10, 16):
+        assert len(table.append(rows((MONDAY, n))).parts[MONDAY]) < 3
+    assert bag(table.latest().read(), "n") == {1: 1, 2: 2} | dict.fromkeys(range(10, 16), 1)
+    assert table.latest().parts[TUESDAY] == table.parts[TUESDAY]
 
 
 def test_the_folder_name_may_hold_odd_characters(spark, rows, tmp_path):
