@@ -7,20 +7,23 @@ Pujol and Radeva, 2010): a bit counts for a language as far as its classifier is
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posmart.llm.characters import character_mask, code_points
-from posmart.llm.rows import unused_name, with_fields
+from posmart.llm.rows import collect_classes, sample_per_group, unused_name, with_fields
 from posmart.llm.workers import Batches, bounds_of, chunked_udf, map_batches, struct_array, texts_of
+from posmart.session import small_frame
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 256
 
 # The classifiers learn from passages of this length, and longer texts are scored by their mean.
 PASSAGE_CHARS = 48
@@ -28,7 +31,7 @@ PASSAGE_CHARS = 48
 _VERDICT = "lang_pred string, score double, runner_up string, ambiguous boolean"
 _LONGEST_NGRAM = 4
 _FEATURE_BITS = 17
-_STEPS, _BATCH, _LEARNING_RATE = 150, 512, 0.15
+_MIN_STEPS, _BATCH, _LEARNING_RATE = 150, 512, 0.15
 _CHECK_EVERY = 8
 _MAX_EXHAUSTIVE_LANGUAGES = 6
 
@@ -77,10 +80,10 @@ def fit_language_model(labelled: DataFrame, max_passages: int = 20_000, seed: in
 
     The sample is bounded by ``max_passages`` distinct passages per language, picked by hash from
     anywhere in the texts, so neither repeated rows nor partitioning change the order of learning.
-    Each bit's classifier is trained in a task of its own.
+    More than ``MAX_LANGUAGES`` labels are an error. Each bit's classifier is trained in its own task.
     """
     spark = labelled.sparkSession
-    passages = dict(sorted(_sample_passages(labelled, max_passages, seed).collect()))
+    passages = _sample_passages(labelled, max_passages, seed)
     codewords = make_codewords(len(passages), seed)
     bits = codewords.shape[1]
     shared = spark.sparkContext.broadcast(list(passages.values()))
@@ -130,25 +133,22 @@ def make_codewords(languages: int, seed: int = 0) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _sample_passages(labelled: DataFrame, max_passages: int, seed: int) -> DataFrame:
-    """Each language with its passages. Documents are thinned first, to a few times what is needed."""
+def _sample_passages(labelled: DataFrame, max_passages: int, seed: int) -> dict[str, list[str]]:
+    """The languages in order, with their passages. Documents are first thinned to a few times as much."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", (F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5).alias("draw"))
     share = 8.0 * max_passages * PASSAGE_CHARS / F.sum(F.octet_length("text"))
-    # One row per language, and never a cut-off that leaves a language without a document.
-    cutoffs = drawn.groupBy("lang").agg(F.greatest(share, F.min("draw")).alias("cutoff"))
+    # No cut-off may leave a language without a document.
+    cutoffs = collect_classes(drawn.groupBy("lang").agg(F.greatest(share, F.min("draw"))), MAX_LANGUAGES)
+    by_language = small_frame(labelled.sparkSession, cutoffs.items(), "lang string, cutoff double")
+    thinned = drawn.join(F.broadcast(by_language), "lang").where("draw <= cutoff")
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{PASSAGE_CHARS - 1}}}"), 0)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "passage"), "passage")
-    return (
-        drawn.join(F.broadcast(cutoffs), "lang")
-        .where("draw <= cutoff")
-        .select("lang", F.explode(cut).alias("passage"))
-        .distinct()
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= max_passages)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "passage")))["passage"])
-    )
+    candidates = thinned.select("lang", F.explode(cut).alias("passage")).distinct()
+    order, passages = F.xxhash64(F.lit(seed), "passage"), defaultdict(list)
+    sample = sample_per_group(candidates, "lang", order, max_passages).select("lang", order, "passage")
+    for language, _, passage in sorted(sample.collect()):
+        passages[language].append(passage)
+    return passages
 
 
 def _train_bit(
@@ -163,7 +163,7 @@ def _train_bit(
         grams = np.stack(list(_ngrams(letters)))
         return np.add.reduceat(weights[grams].sum(axis=0), bounds[:-1]), grams, np.diff(bounds)
 
-    for _ in range(_STEPS):
+    for _ in range(max(_MIN_STEPS, sum(map(len, learning)) // _BATCH)):
         languages = random.integers(len(learning), size=_BATCH)
         picks = random.integers([len(learning[language]) for language in languages])
         margin, grams, sizes = margins([learning[a][b] for a, b in zip(languages, picks, strict=True)])

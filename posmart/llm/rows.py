@@ -1,10 +1,15 @@
-"""Telling rows apart and adding working columns, whatever else a table holds."""
+"""Telling rows apart, picking some and adding working columns, whatever else a table holds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A limit on a window that is this small is also applied before the shuffle.
+_ROWS_PER_BUCKET = 100
+
 
 def by_id(id_column: str, tie_breaker: Column) -> Column:
     """A key that is never null and orders rows by ID, null IDs last, and then by ``tie_breaker``."""
@@ -34,3 +39,24 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     packed = rows.withColumn(name, struct)
     fields = packed.schema[name].dataType.names
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows that share a key. A hash of all their columns picks it, so that reruns agree."""
+    return sample_per_group(rows, key, F.xxhash64(F.to_json(F.struct("*"))), 1)
+
+
+def sample_per_group(rows: DataFrame, group: str, row_hash: Column, limit: int) -> DataFrame:
+    """At most ``limit`` rows of each group, picked by hash in small buckets, so no group meets in a task."""
+    buckets, place = math.ceil(limit / _ROWS_PER_BUCKET), unused_name(rows, "place")
+    in_bucket = Window.partitionBy(group, F.pmod(place, buckets)).orderBy(place)
+    numbered = rows.withColumn(place, row_hash).withColumn(place, F.row_number().over(in_bucket))
+    return numbered.where(F.col(place) <= limit // buckets).drop(place)
+
+
+def collect_classes(rows: DataFrame, limit: int) -> dict:
+    """A value for each class, from rows of the two. More than ``limit`` classes are an error."""
+    classes = dict(rows.limit(limit + 1).collect())
+    if len(classes) > limit:
+        raise ValueError(f"The column {rows.columns[0]} has more than {limit} distinct values.")
+    return classes

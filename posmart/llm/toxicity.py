@@ -8,21 +8,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posmart.llm.characters import find_words, mix
 from posmart.llm.ordinal import SparseRows, exceedance, fit_ordinal
-from posmart.llm.rows import with_fields
+from posmart.llm.rows import collect_classes, sample_per_group, with_fields
 from posmart.llm.workers import chunked_udf, list_array, struct_array, texts_of
 from posmart.session import Scratch, configure
 
 # A word's beginnings of these lengths are features too, so that its inflections share a weight.
-STEM_LENGTHS = (3, 4, 5, 7)
+STEM_LENGTHS = range(3, 9)
+MAX_GRADES = 16
 
 _SCORES = "severity double, toxic_probability double, toxic boolean, grade int, grade_chances array<double>"
 # In standard deviations: how clearly a feature must go with the grade to get a weight.
 _MIN_TREND = 3.0
+# A feature that makes up this share of a text's words has half of its greatest value.
+_HALF_SATURATION = 0.02
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ def fit_severity_model(
     labels: DataFrame,
     max_per_grade: int = 5_000,
     max_features: int = 2_048,
-    penalty: float = 0.01,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn from ``labels`` (``doc_id``, ``grade``): 0 is harmless, and greater integers are worse.
 
@@ -61,11 +64,12 @@ def fit_severity_model(
     back to the grades' true shares. Only the ``max_features`` features that go most clearly with
     the grade get a weight, which also bounds what is collected for each document. Labels with a
     null, or without a text, are left out, and of several labels for an ID the worst counts. With
-    one grade every text gets that grade, and with no label grade 0.
+    one grade every text gets that grade, and with no label grade 0. More than ``MAX_GRADES`` grades
+    are an error.
     """
     graded = labels.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    by_hash = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = graded.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= max_per_grade)
+    labelled = collect_classes(graded.groupBy("grade").count(), MAX_GRADES)
+    sample = sample_per_group(graded, "grade", F.xxhash64("doc_id"), max_per_grade)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
     with Scratch(configure(docs.sparkSession), "severity") as scratch:
         examples = scratch.store(texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text")), "examples")
@@ -73,8 +77,7 @@ def fit_severity_model(
         encode = chunked_udf(lambda column: _encode(column, features), "array<struct<column int, value double>>")
         table = examples.select("doc_id", "grade", encode("text").alias("entries")).toArrow().sort_by("doc_id")
     grades, ranks, sampled = np.unique(table["grade"].to_numpy(), return_inverse=True, return_counts=True)
-    labelled = dict(graded.groupBy("grade").count().collect())
-    stands_for = np.array([max(labelled[grade] / max_per_grade, 1) for grade in grades])
+    stands_for = np.array([labelled[grade] for grade in grades]) / sampled
     row_weights = (stands_for * sampled.sum() / max(stands_for @ sampled, 1))[ranks]
 
     entries = table["entries"].combine_chunks()
@@ -110,11 +113,12 @@ def _word_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _frequencies(texts: Sequence[str], features: np.ndarray) -> SparseRows:
-    """The square root of each feature's share of a text's words, which length does not change."""
+    """Each feature's share of a text's words, which length does not change, on a saturating scale."""
     owners, hashes, sizes = _word_features(texts)
     found = pc.index_in(hashes, value_set=pa.array(features)).fill_null(-1).to_numpy()
     cells, counts = np.unique(owners[found >= 0] << 32 | found[found >= 0], return_counts=True)
-    return SparseRows(cells >> 32, cells.astype(np.int32), np.sqrt(counts / sizes[cells >> 32]), len(features))
+    shares = counts / sizes[cells >> 32]
+    return SparseRows(cells >> 32, cells.astype(np.int32), shares / (shares + _HALF_SATURATION), len(features))
 
 
 def _encode(column: pa.Array, features: np.ndarray) -> pa.Array:
