@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posmart.llm.bloom import MAX_FILTER_BYTES, possibly_repeated
-from posmart.llm.rows import document_key, text_or_empty, unused_name
+from posmart.llm.rows import document_key, one_row_per, text_or_empty, unused_name
 from posmart.operators.joins import lookup
 from posmart.session import materialize
 
@@ -25,7 +25,8 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     Other columns are ignored. The texts are read once; both passes run over stored digests.
     """
     digests = materialize(docs.select(_fingerprint().alias("mark")), "digests")
-    return _with_groups(digests, "mark", "copies", max_filter_bytes).select(
+    cleared, suspects = _with_groups(digests, "mark", "copies", max_filter_bytes)
+    return cleared.union(suspects).select(
         F.col("mark.rank.document.id").alias("doc_id"),
         F.col("copies.best.document.id").alias("keep_id"),
         F.col("copies.size").alias("group_size"),
@@ -35,13 +36,14 @@ def find_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
 
 def drop_exact_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """The rows that :func:`find_exact_copies` keeps, with all their columns.
+    """The rows that :func:`find_exact_copies` keeps, with all their columns. Repeated rows become one.
 
     A row that the filter clears goes from the scan to the result, and its text is never shuffled.
     """
     mark, copies = unused_name(docs, "mark"), unused_name(docs, "copies")
-    grouped = _with_groups(docs.withColumn(mark, _fingerprint()), mark, copies, max_filter_bytes)
-    return grouped.where(F.col(mark)["rank"] == F.col(copies)["best"]).drop(mark, copies)
+    cleared, suspects = _with_groups(docs.withColumn(mark, _fingerprint()), mark, copies, max_filter_bytes)
+    best = one_row_per(suspects.where(F.col(mark)["rank"] == F.col(copies)["best"]), mark)
+    return cleared.union(best).drop(mark, copies)
 
 
 def _fingerprint() -> Column:
@@ -52,12 +54,12 @@ def _fingerprint() -> Column:
     return F.struct(F.unhex(F.sha2(squeezed, 256)).alias("digest"), rank.alias("rank"))
 
 
-def _with_groups(rows: DataFrame, mark: str, copies: str, max_filter_bytes: int) -> DataFrame:
-    """Add the column ``copies``: the ``size`` and the ``best`` rank of each row's group."""
+def _with_groups(rows: DataFrame, mark: str, copies: str, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The cleared rows and the suspects, with ``copies``: the ``size`` and ``best`` rank of their group."""
     digest, rank, key = F.col(mark)["digest"], F.col(mark)["rank"], unused_name(rows, "digest")
     suspected = possibly_repeated(rows, F.xxhash64(digest), max_filter_bytes)
     suspects = rows.where(suspected).withColumn(key, digest)
     group = F.struct(F.count("*").alias("size"), F.min(rank).alias("best"))
     alone = F.struct(F.lit(1).cast("long").alias("size"), rank.alias("best"))
     judged = lookup(suspects, suspects.groupBy(key).agg(group.alias(copies)), key).drop(key)
-    return rows.where(~suspected).withColumn(copies, alone).union(judged)
+    return rows.where(~suspected).withColumn(copies, alone), judged
