@@ -38,9 +38,9 @@ FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "header", "labe
 UNSEEN_TAGS = {"audio", "canvas", "object", "svg", "template", "video"}
 FURNITURE_WORDS = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary"
-    r"|consent|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
-    r"|pagination|popup|promo|related|replies|share|sharing|sidebar|signup|social|sponsored|subscribe"
-    r"|widget|header)(?![a-z])"
+    r"|consent|contentinfo|cookies?|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter"
+    r"|notice|pagination|popup|promo|recommended|related|replies|reply|share|sharing|sidebar|signup|social"
+    r"|sponsor|sponsored|subscribe|widget)(?![a-z])"
 )
 # Class names that describe the page or its topic rather than the element, such as has-sidebar.
 STATE_CLASSES = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
@@ -60,9 +60,10 @@ _KEY_MASK = (1 << 63) - 1
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``start`` and ``end`` are the places of its two tokens."""
+    """``label`` is its name with its first class. ``start`` and ``end`` are the places of its tokens."""
 
     name: str
+    label: str
     role: int
     parent: Element | None
     start: int
@@ -71,6 +72,7 @@ class Element:
     is_unseen: bool = False
     is_link: bool = False
     block: Element | None = None
+    container: Element | None = None
     unnamed_children: dict[str, int] = field(default_factory=dict)
 
     def holds(self, place: int) -> bool:
@@ -89,8 +91,8 @@ class Page:
     """The tokens and elements of a page. Broken markup is mended roughly as a browser would."""
 
     def __init__(self, source: str):
-        self.root = Element("body", 1, None, 0)
-        self.root.block = self._current = self.root
+        self.root = Element("body", "body", 1, None, 0)
+        self.root.block = self.root.container = self._current = self.root
         self.tokens, self.elements = [Token(self.root.role, self.root)], [self.root]
         self._open: Counter[str] = Counter()
         parts = iter(_MARKUP.split(source.removeprefix("\ufeff")))
@@ -119,17 +121,18 @@ class Page:
             return
         label, is_furniture, is_unseen = _read_tag(name, attributes)
         is_block = name in BLOCKS
-        while is_block and (self._current.block.name == "p" or self._current.block.name in IMPLIED_ENDS.get(name, ())):
+        while is_block and self._current.block.name in ("p", *IMPLIED_ENDS.get(name, ())):
             self._end(self._current.block.name)
-        parent = self._current
+        parent, step = self._current, label
         if name in CONTAINERS and label == name:
             # Containers without a class or ID can only be told apart by their order.
             parent.unnamed_children[name] = number = parent.unnamed_children.get(name, 0) + 1
-            label = f"{name}[{number}]"
-        role = xxh3_64_intdigest(f"<{label}".encode(), parent.role) & _KEY_MASK if is_block else parent.role
-        element = Element(name, role, parent, len(self.tokens), is_furniture=is_furniture)
+            step = f"{name}[{number}]"
+        role = xxh3_64_intdigest(f"<{step}".encode(), parent.role) & _KEY_MASK if is_block else parent.role
+        element = Element(name, label, role, parent, len(self.tokens), is_furniture=is_furniture)
         element.is_unseen, element.is_link = parent.is_unseen or is_unseen, parent.is_link or name == "a"
         element.block = element if is_block else parent.block
+        element.container = element if name in CONTAINERS else parent.container
         self._current = element
         self._open[name] += 1
         self.elements.append(element)
@@ -139,8 +142,10 @@ class Page:
 
     def _end(self, name: str) -> None:
         if self._open[name]:
-            while (name in BLOCKS or self._current.name not in BLOCKS or self._current.is_link) and self._close() != name:
-                pass
+            # The end tag of an inline element closes no block, unless that lies inside a link.
+            while name in BLOCKS or self._current.name not in BLOCKS or self._current.is_link:
+                if self._close() == name:
+                    break
         elif name in ("p", "br"):
             self._add_text(" ")
 
@@ -158,7 +163,8 @@ def _read_tag(name: str, source: str) -> tuple[str, bool, bool]:
     """An element's label in roles, whether it is marked as furniture, and whether it is not shown."""
     attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(source.lower())}
     names = STATE_CLASSES.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
-    label = " ".join([name, *re.sub(r"\d+", "", names).split()[:1]])
+    # A name with a number, such as post-17, may differ from page to page, so any other goes first.
+    label = " ".join([name, *sorted(names.split(), key=lambda word: any(map(str.isdigit, word)))[:1]])
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     return label, name in FURNITURE_TAGS or bool(FURNITURE_WORDS.search(names)), name in UNSEEN_TAGS or is_hidden
 

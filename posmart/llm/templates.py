@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
-from posmart.llm.markup import CONTAINERS, PARAGRAPHS, Element, Page
+from posmart.llm.markup import CONTAINERS, PARAGRAPHS, Element, Page, Token
 
 # Text in a container that repeats, as comments and teasers do, is weaker evidence of the article.
 _REPEATED_WEIGHT = 0.25
@@ -67,51 +67,104 @@ def furniture_of(page: Page) -> set[Element]:
 
 def main_text(page: Page, template: Template) -> str:
     """The text in the article's slots, in page order, with single spaces."""
-    classes, furniture = nest_classes(page, template), furniture_of(page)
-
-    def occurrences(key: int) -> int:
-        return classes.get(template[key].class_id, 0) if key in template else 0
-
-    # Texts that only ever come with each other are quotations; with markup they are template.
-    with_markup = {template[element.role].class_id for element in page.elements if occurrences(element.role)}
-    texts = [token for token in page.tokens if token.text and token.key and token.element not in furniture]
-    fixed = {key for key, _, _ in texts if key in template and template[key].class_id in with_markup}
-
-    repeats = Counter(element.role for element in page.elements if element.block is element)
-    slots: dict[Element, tuple[Element, float]] = {page.root: (page.root, 1.0)}
-    for element in page.elements[1:]:
-        slot, weight = slots[element.parent]
-        if element.name in CONTAINERS:
+    return _FittedPage(page, template).article()
+
+
+class _FittedPage:
+    """A page under its host's template. ``fixed`` holds the keys of the texts that are template."""
+
+    def __init__(self, page: Page, template: Template):
+        self.page, self.template = page, template
+        self.classes, self.furniture = nest_classes(page, template), furniture_of(page)
+        self.texts = [t for t in page.tokens if t.text and t.key and t.element not in self.furniture]
+        # Texts that only ever come with each other are quotations; with markup they are template.
+        with_markup = {template[e.role].class_id for e in page.elements if self._occurrences(e.role)}
+        self.fixed = {key for key, _, _ in self.texts if key in template and template[key].class_id in with_markup}
+
+    def article(self) -> str:
+        inside, headline = self._article_around(self._fullest_slot())
+        left_out = set() if self._is_copy(inside, headline) else self.fixed
+        shown = {element.block for _, element, _ in inside if not element.is_link or element.block.name in PARAGRAPHS}
+        parts = []
+        for place, (key, element, text) in enumerate(self.page.tokens):
+            if not text:
+                parts.append(" " if key else "")
+            elif headline and headline.holds(place):
+                parts.append(text)
+            elif element.block in shown and element not in self.furniture and key not in left_out:
+                parts.append(text)
+        return " ".join("".join(parts).split())
+
+    def _occurrences(self, key: int) -> int:
+        return self.classes.get(self.template[key].class_id, 0) if key in self.template else 0
+
+    def _fullest_slot(self) -> Element:
+        """Of the containers that come once, the one with the most prose here and across the host."""
+        page, template = self.page, self.template
+        repeats = Counter(element.role for element in page.elements if element.block is element)
+        slots: dict[Element, tuple[Element, float]] = {page.root: (page.root, 1.0)}
+        for element in (element for element in page.elements if element.name in CONTAINERS):
+            slot, weight = slots[element.parent.container]
             # Where the host's pages say nothing about a container, this page alone has to.
-            times = occurrences(element.role) if element.role in template else repeats[element.role]
-            slot, weight = (element, weight) if times == 1 else (slot, weight * _REPEATED_WEIGHT)
-            weight *= _LANDMARK_WEIGHTS.get(element.name, 1) if times == 1 else 1
-        slots[element] = slot, weight
-
-    filling: Counter[tuple[Element, float, int]] = Counter()
-    for key, element, text in texts:
-        if not element.is_link:
-            filling[*slots[element], element.role] += len(text) / (template[key].support if key in fixed else 1)
-    scores: dict[Element, float] = defaultdict(float)
-    for (slot, weight, role), here in filling.items():
-        scores[slot] += weight * math.sqrt(here * (template[role].prose if role in template else here))
-
-    body, headline = _widen(page, max(scores, key=scores.get, default=page.root), furniture, fixed)
-    inside = [token for token in texts if body.holds(token.element.start)]
-    if 2 * sum(len(token.text) for token in inside if token.key in fixed) > sum(len(t.text) for t in inside):
-        # Most of the article is on other pages as well: it is a copy, unless the headline is its own.
-        fixed = fixed if headline and not _is_fixed(page, headline, fixed) else set()
-    shown = {element.block for _, element, _ in inside if not element.is_link or element.block.name in PARAGRAPHS}
-
-    parts = []
-    for place, (key, element, text) in enumerate(page.tokens):
-        if not text:
-            parts.append(" " if key else "")
-        elif headline and headline.holds(place):
-            parts.append(text)
-        elif element.block in shown and element not in furniture and key not in fixed:
-            parts.append(text)
-    return " ".join("".join(parts).split())
+            if (self._occurrences(element.role) or repeats[element.role]) == 1:
+                slots[element] = element, weight * _LANDMARK_WEIGHTS.get(element.name, 1)
+            else:
+                slots[element] = slot, weight * _REPEATED_WEIGHT
+
+        filling: Counter[tuple[Element, float, int]] = Counter()
+        for key, element, text in self.texts:
+            if not element.is_link:
+                sharers = template[key].support if key in self.fixed else 1
+                filling[*slots[element.container], element.role] += len(text) / sharers
+        scores: dict[Element, float] = defaultdict(float)
+        for (slot, weight, role), here in filling.items():
+            scores[slot] += weight * math.sqrt(here * (template[role].prose if role in template else here))
+        return max(scores, key=scores.get, default=page.root)
+
+    def _article_around(self, slot: Element) -> tuple[list[Token], Element | None]:
+        """The texts of the article of which ``slot`` is the largest part, and its headline."""
+        ancestors = [slot]
+        while ancestors[-1].parent:
+            ancestors.append(ancestors[-1].parent)
+        headlines = [element for element in self.page.elements if element.name == "h1" and element.start < slot.end]
+        if article := next((element for element in ancestors if element.name == "article"), None):
+            return self._texts_in(article), next((h1 for h1 in headlines if article.holds(h1.start)), None)
+        landmark = next((element for element in ancestors if element.name == "main"), slot)
+        for headline in reversed(headlines):
+            is_candidate = headline not in self.furniture or landmark.parent and landmark.holds(headline.start)
+            if is_candidate and not self._is_fixed(headline):
+                is_beside = not slot.holds(headline.start) and slot.parent.holds(headline.start)
+                return self._texts_from(headline, slot) if is_beside else self._texts_in(slot), headline
+        return self._texts_in(slot), None
+
+    def _texts_in(self, element: Element) -> list[Token]:
+        return [token for token in self.texts if element.holds(token.element.start)]
+
+    def _texts_from(self, headline: Element, slot: Element) -> list[Token]:
+        """All from a headline to the end of the slot beside it, and the later parts of the slot's kind."""
+
+        def belongs(element: Element) -> bool:
+            part = element.container
+            is_sequel = part.parent is slot.parent and part.label == slot.label
+            return headline.start <= element.start and (element.start <= slot.end or is_sequel)
+
+        return [token for token in self.texts if belongs(token.element)]
+
+    def _is_fixed(self, element: Element) -> bool:
+        tokens = self.page.tokens[element.start : element.end]
+        return all(key in self.fixed for key, _, text in tokens if key and text)
+
+    def _is_copy(self, inside: list[Token], headline: Element | None) -> bool:
+        """Whether text that other pages have too is an article that they share, and not template.
+
+        It must then be most of the article, come without a headline of its own, and outweigh what
+        the host's pages have in the places that are empty here.
+        """
+        shared = sum(len(token.text) for token in inside if token.key in self.fixed)
+        if 2 * shared <= sum(len(token.text) for token in inside) or headline and not self._is_fixed(headline):
+            return False
+        filled = {token.element.role for token in self.texts}
+        return all(member.prose < shared for role, member in self.template.items() if role not in filled)
 
 
 def _weaker_of_crossing(sequence: list[Membership]) -> int | None:
@@ -124,24 +177,3 @@ def _weaker_of_crossing(sequence: list[Membership]) -> int | None:
         if member.rank == member.size - 1:
             begun.pop()
     return None
-
-
-def _is_fixed(page: Page, element: Element, fixed: set[int]) -> bool:
-    return all(key in fixed for key, _, text in page.tokens[element.start : element.end] if key and text)
-
-
-def _widen(page: Page, slot: Element, furniture: set[Element], fixed: set[int]) -> tuple[Element, Element | None]:
-    """The element that holds the whole article of which ``slot`` is the largest part, and its headline."""
-    ancestors = [slot]
-    while ancestors[-1].parent:
-        ancestors.append(ancestors[-1].parent)
-    headlines = [element for element in page.elements if element.name == "h1" and element.start < slot.end]
-    if article := next((element for element in ancestors if element.name == "article"), None):
-        return article, next((headline for headline in headlines if article.holds(headline.start)), None)
-    landmark = next((element for element in ancestors if element.name == "main"), slot)
-    for headline in reversed(headlines):
-        if landmark.parent and landmark.holds(headline.start) or headline not in furniture:
-            common = next(element for element in ancestors if element.holds(headline.start))
-            if common is slot or not _is_fixed(page, headline, fixed):
-                return common if common is slot.parent and common.parent else slot, headline
-    return slot, None
