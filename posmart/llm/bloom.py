@@ -1,13 +1,14 @@
-"""A Bloom filter of the hashes that a table may hold more than once.
+"""Bloom filters of the hashes that a table may hold, or may hold more than once.
 
-It comes from two filters: *seen* takes every hash, and *twice* the bits that were already set.
-Both are blocked, with all bits of a hash in one 32-bit word. *Seen* grows with the table, so it is
-never whole in one place: tasks send the words they touched to the owners of its stripes. Only
-*twice*, which is nearly empty, is folded to a bounded size and collected.
+Two filters are filled together: *seen* takes every hash, and *twice* the bits that were already set.
+Both are blocked, with all bits of a hash in one 32-bit word. They grow with the table, so they are
+never whole in one place: tasks send the words they touched to the owners of their stripes. The one
+that is asked for is folded to a bounded size and collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -22,7 +23,7 @@ from posmart.session import shuffle_partitions
 MAX_FILTER_BYTES = 1 << 27
 
 _BITS_PER_HASH = 4
-_WORDS_PER_ROW = 2
+_MAX_WORDS_PER_ROW = {"seen": 1, "twice": 4}
 _STRIPE_WORDS = 1 << 22
 _CELL = np.dtype([("offset", np.uint32), ("seen", np.uint32), ("twice", np.uint32)])
 
@@ -33,19 +34,32 @@ def possibly_repeated(rows: DataFrame, hashes: Column, max_bytes: int = MAX_FILT
     It also holds for under one in a thousand of the others, and for more of them once the table
     has over ten rows per byte of ``max_bytes``, which bounds what is collected and broadcast.
     """
+    return _condition(rows, hashes, "twice", max_bytes)
+
+
+def possibly_present(rows: DataFrame, hashes: Column, max_bytes: int = MAX_FILTER_BYTES) -> Column:
+    """A condition on any table that holds wherever ``hashes`` gives the hash of one of the rows.
+
+    Before a join with the rows, it keeps about 99 in 100 of the others out of the shuffle, and fewer
+    once there is more than a row for every two of ``max_bytes``.
+    """
+    return _condition(rows, hashes, "seen", max_bytes)
+
+
+def _condition(rows: DataFrame, hashes: Column, kind: str, max_bytes: int) -> Column:
     spark = rows.sparkSession
-    words = _power_of_two_below(2 * _WORDS_PER_ROW * rows.count())
+    words = _power_of_two_below(_MAX_WORDS_PER_ROW[kind] * rows.count())
     folded_words = min(words, _power_of_two_below(max_bytes // 4))
     stripe_words = min(folded_words, _STRIPE_WORDS, _power_of_two_below(words // shuffle_partitions(spark)))
     fill = partial(_partial_filters, words=words, stripe_words=stripe_words)
     partials = map_batches(rows.select(hashes.alias("hash")), fill, "stripe long, cells binary")
-    stripes = _merge_by(partials, F.col("stripe"), partial(_merge_cells, size=stripe_words))
+    stripes = _merge_by(partials, F.col("stripe"), partial(_merge_cells, size=stripe_words, kind=kind))
     if folded_words < words:
         stripes = _merge_by(stripes, F.col("stripe") % (folded_words // stripe_words), _merge_bits)
-    twice = np.zeros((folded_words // stripe_words, stripe_words), np.uint32)
+    folded = np.zeros((folded_words // stripe_words, stripe_words), np.uint32)
     for stripe, bits in stripes.collect():
-        twice[stripe] = np.frombuffer(bits, np.uint32)
-    shared = spark.sparkContext.broadcast(twice.ravel())
+        folded[stripe] = np.frombuffer(bits, np.uint32)
+    shared = spark.sparkContext.broadcast(folded.ravel())
 
     def contains(column: pa.Array) -> pa.Array:
         word, mask = _locate(column, len(shared.value))
@@ -83,7 +97,7 @@ def _partial_filters(batches: Batches, words: int, stripe_words: int) -> Batches
     yield pa.record_batch({"stripe": stripes, "cells": packed})
 
 
-def _merge_by(parts: DataFrame, stripe: Column, merge) -> DataFrame:
+def _merge_by(parts: DataFrame, stripe: Column, merge: Callable[[Iterator[bytes]], np.ndarray]) -> DataFrame:
     """Merge the parts of each stripe. They stream past one accumulator, however many there are."""
 
     def merge_group(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
@@ -93,16 +107,16 @@ def _merge_by(parts: DataFrame, stripe: Column, merge) -> DataFrame:
     return parts.withColumn("stripe", stripe).groupBy("stripe").applyInArrow(merge_group, parts.schema)
 
 
-def _merge_cells(parts, size: int) -> np.ndarray:
+def _merge_cells(parts: Iterator[bytes], size: int, kind: str) -> np.ndarray:
     seen, twice = np.zeros((2, size), np.uint32)
     for part in parts:
         cells = np.frombuffer(part, _CELL)
         twice[cells["offset"]] |= cells["twice"] | (cells["seen"] & seen[cells["offset"]])
         seen[cells["offset"]] |= cells["seen"]
-    return twice
+    return seen if kind == "seen" else twice
 
 
-def _merge_bits(parts) -> np.ndarray:
+def _merge_bits(parts: Iterator[bytes]) -> np.ndarray:
     merged = np.frombuffer(next(parts), np.uint32).copy()
     for part in parts:
         merged |= np.frombuffer(part, np.uint32)

@@ -19,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from posmart.llm import sketches, tiles
+from posmart.llm.bloom import possibly_present
 from posmart.llm.components import connected_components, relabel
-from posmart.llm.rows import document_key, unused_name, with_fields
+from posmart.llm.rows import document_key, one_row_per, unused_name, with_fields
 from posmart.llm.workers import bounds_of, chunked_udf, chunks, ranges, sizes_of, struct_array
 from posmart.operators.joins import lookup
 from posmart.session import Scratch, configure, materialize
@@ -129,13 +130,17 @@ def find_near_duplicates(docs: DataFrame, rule: NearDuplicateRule | None = None)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule | None = None) -> DataFrame:
-    """One row of each component of :func:`find_near_duplicates`, even of repeated rows, with all columns."""
-    key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
-    dropped = _with_keepers(docs, rule or NearDuplicateRule()).where("document != keeper")
-    numbered = docs.withColumn(key, document_key())
-    numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    rest = numbered.where(F.col(copy) == 1).join(dropped.select(F.col("document").alias(key)), key, "anti")
-    return rest.drop(key, copy)
+    """One row of each component of :func:`find_near_duplicates`, even of repeated rows, with all columns.
+
+    A row that is not suspected of being dropped or repeated goes from the scan to the result.
+    """
+    key, document = unused_name(docs, "document"), F.col("document")
+    judged = _with_keepers(docs, rule or NearDuplicateRule()).groupBy(document.alias(key))
+    kept_rows = judged.agg(F.count_if(document == F.col("keeper")).alias("kept_rows"))
+    affected = materialize(kept_rows.where("kept_rows != 1"), "duplicates")
+    keyed, suspected = docs.withColumn(key, document_key()), possibly_present(affected, F.xxhash64(key))
+    spared = keyed.where(suspected).join(affected.where("kept_rows = 0"), key, "anti")
+    return keyed.where(~suspected).drop(key).union(one_row_per(spared, key).drop(key))
 
 
 def _with_keepers(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -170,8 +175,7 @@ def _groups(sets: DataFrame, texts: DataFrame, rule: NearDuplicateRule, scratch:
     members = members.withColumn("group", F.col("member"))
     proposals = propose(tiles.first_tiles(lists), members)
     wanted = members.join(proposals.select("member").union(long_lists.select("member")), "member", "semi")
-    fetched = texts.join(wanted, "document").select("member", "text").dropDuplicates(["member"])
-    member_texts = scratch.store(fetched, "texts")
+    member_texts = _fetch_texts(wanted, texts, scratch)
 
     def confirm(proposed: DataFrame) -> DataFrame:
         schema = StructType.fromDDL("a long, b long")
@@ -204,6 +208,13 @@ def _with_listed_values(sets: DataFrame, rule: NearDuplicateRule, scratch: Scrat
     )
 
 
+def _fetch_texts(members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``member`` with its ``text``. Hardly any other text is shuffled."""
+    wanted = scratch.store(members.select("member", "document"), "wanted")
+    fetched = texts.where(possibly_present(wanted, F.xxhash64("document"))).join(wanted, "document")
+    return scratch.store(fetched.select("member", "text").dropDuplicates(["member"]), "texts")
+
+
 def _settle_largest_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
     """Mark as ``settled`` the members of each list's largest group, who need not meet each other."""
     grouped = relabel(lists.withColumn("group", F.col("member")), "group", groups)
