@@ -38,7 +38,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     tallies = map_batches(pages.select(_host().alias("host"), "html"), _tally_tokens, _TALLIES)
     totals = [F.sum(name).alias(name) for name in ("vector", "pages", "place", "prose")]
     with Scratch(configure(pages.sparkSession), "templates") as scratch:
-        tokens = scratch.store(tallies.groupBy("host", "token").agg(*totals).where(F.col("pages") >= min_pages), "tokens")
+        tokens = tallies.groupBy("host", "token").agg(*totals)
+        tokens = scratch.store(tokens.where(F.col("pages") >= min_pages), "tokens")
         hosts = tokens.where(F.col("token") == _ROOT_TOKEN).select("host", F.col("pages").alias("host_pages"))
         frequent = lookup(tokens, hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
         # A class's tokens are on the same pages, so the sums of their first places give their order.

@@ -94,8 +94,9 @@ def fit_language_model(labelled: DataFrame, max_passages: int = 20_000, seed: in
             yield pa.record_batch({"bit": [bit], "weights": [weights.tobytes()], "accuracy": [accuracy]})
 
     tasks = spark.range(bits, numPartitions=max(bits, 1))
+    trained = map_batches(tasks, train, "bit long, weights binary, accuracy array<double>")
     weights, trust = np.zeros((1 << _FEATURE_BITS, bits), np.float32), np.zeros(codewords.shape)
-    for bit, packed, accuracy in map_batches(tasks, train, "bit long, weights binary, accuracy array<double>").collect():
+    for bit, packed, accuracy in trained.collect():
         weights[:, bit], trust[:, bit] = np.frombuffer(packed, np.float32), accuracy
     shared.destroy()
     # Two codewords differ in half their bits, so these weights put the losses on the scale of log-odds.
