@@ -111,4 +111,5 @@ def _with_fields(records: DataFrame, feeds: Collection[Feed]) -> DataFrame:
 
 
 def _with_fault(fields: DataFrame, feeds: Collection[Feed]) -> DataFrame:
-    return fields.withColumn("fault", per_feed(lambda f: first_fault_sql(f, field_columns(len(f.fields))), feeds, F.expr))
+    fault = per_feed(lambda feed: first_fault_sql(feed, field_columns(len(feed.fields))), feeds, F.expr)
+    return fields.withColumn("fault", fault)

@@ -154,8 +154,8 @@ def check_uploads(notices: DataFrame, scratch: Scratch, feeds: Mapping[str, Feed
 def store_passing(warehouse: Warehouse, checked: Checked) -> dict[Feed, Table]:
     """Write the passing uploads of all feeds side by side, and return each feed's table."""
     passing = checked.passing()
-    stores = [partial(_store_newest, warehouse, checked, *of_feed) for of_feed in passing.items()]
-    stores += [partial(_store_history, warehouse, checked, *of_feed) for of_feed in passing.items() if of_feed[0].history]
+    stores = [partial(_store_newest, warehouse, checked, feed, passing[feed]) for feed in passing]
+    stores += [partial(_store_history, warehouse, checked, feed, passing[feed]) for feed in passing if feed.history]
     return dict(zip(passing, run_together(warehouse.spark, stores), strict=False))
 
 
@@ -175,7 +175,9 @@ def _store_history(warehouse: Warehouse, checked: Checked, feed: Feed, uploads:
     return _replace_parts(table, DELIVERY_DATE.name, checked, feed, by_day)
 
 
-def _replace_parts(table: Table, column: str | None, checked: Checked, feed: Feed, uploads: Mapping[str, Upload]) -> Table:
+def _replace_parts(
+    table: Table, column: str | None, checked: Checked, feed: Feed, uploads: Mapping[str, Upload]
+) -> Table:
     """Write each upload to its part, unless that is sealed or holds the same or a newer one."""
     due = {
         part: upload
@@ -218,7 +220,8 @@ def _parse_and_count(notices: DataFrame, uploads: list[Upload], scratch: Scratch
     routes = {}
     for upload, listing in zip(uploads, listings, strict=True):
         upload.files, upload.damage = listing, None if listing else MISSING_FILE
-        routes |= {file: FileRoute(upload.feed, 0 if n else upload.feed.format.header_rows) for n, file in enumerate(listing)}
+        for number, file in enumerate(listing):
+            routes[file] = FileRoute(upload.feed, upload.feed.format.header_rows if number == 0 else 0)
     if not routes:
         return None
 
@@ -232,7 +235,8 @@ def _parse_and_count(notices: DataFrame, uploads: list[Upload], scratch: Scratch
     counts = records.groupBy("file").agg(F.max("damage"), F.count("*"), F.count_if("bad"))
     tallies = {file: tally for file, *tally in counts.collect()}
     for upload in (upload for upload in uploads if upload.files):
-        damages, record_counts, bad_counts = zip(*(tallies.get(file, (None, 0, 0)) for file in upload.files), strict=True)
+        of_files = (tallies.get(file, (None, 0, 0)) for file in upload.files)
+        damages, record_counts, bad_counts = zip(*of_files, strict=True)
         upload.damage = next(filter(None, damages), None)
         if not upload.damage:
             upload.record_count, upload.bad_count = sum(record_counts), sum(bad_counts)

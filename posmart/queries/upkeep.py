@@ -150,7 +150,8 @@ def storage_reclaim(spark: SparkSession, data_folder: str, clock: datetime = PUR
         months("fact", warehouse.table(FACT), *first_fact),
         months("backup", copies.table(FACT), *first_fact),
     )
-    return union_all(areas).fillna(0).groupBy("area", "sale_month").agg(*sales.sums("line_count", "amount", "disk_count"))
+    by_month = union_all(areas).fillna(0).groupBy("area", "sale_month")
+    return by_month.agg(*sales.sums("line_count", "amount", "disk_count"))
 
 
 def _month_of(instant: Column) -> Column:

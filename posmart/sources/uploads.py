@@ -68,8 +68,8 @@ def write_uploads(notices: DataFrame, records: DataFrame, folder: str, feeds: It
         partial(_write_files, records.join(share, "arrival_id", "semi"), form, f"{folder}/{number}")
         for number, (form, share) in enumerate(shares.items())
     ]
-    written = [path for paths in run_together(spark, writes) for path in paths]
-    paths = small_frame(spark, [(int(path.rpartition("=")[2]), path) for path in written], "arrival_id bigint, path string")
+    written = [(int(path.rpartition("=")[2]), path) for paths in run_together(spark, writes) for path in paths]
+    paths = small_frame(spark, written, "arrival_id bigint, path string")
     no_records = f"{folder}/empty.csv.gz"
     Files(spark).write_bytes(no_records, gzip.compress(b""))
     return notices.join(paths, "arrival_id", "left").fillna(no_records, "path")
@@ -113,10 +113,11 @@ def _open(file: str, content: pa.BinaryScalar) -> BinaryIO:
 
 def _record_batches(file: str, stream: BinaryIO, route: FileRoute) -> Iterator[pa.RecordBatch]:
     def batch_of(records: list[bytes | None], damage: str | None = None) -> pa.RecordBatch:
-        file_, feed, damage_ = (
-            pa.repeat(pa.scalar(value, pa.string()), len(records)) for value in (file, route.feed.name, damage)
-        )
-        return pa.record_batch({"file": file_, "feed": feed, "record": pa.array(records, pa.binary()), "damage": damage_})
+        def for_each(value: str | None) -> pa.Array:
+            return pa.repeat(pa.scalar(value, pa.string()), len(records))
+
+        columns = [for_each(file), for_each(route.feed.name), pa.array(records, pa.binary()), for_each(damage)]
+        return pa.record_batch(columns, ["file", "feed", "record", "damage"])
 
     to_skip = route.header_rows
     try:

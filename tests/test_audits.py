@@ -74,7 +74,8 @@ def test_a_receipt_is_resent_only_in_another_delivery(spark):
 
 def test_a_line_that_is_eleven_days_late_is_in_no_summary(spark):
     lines = staged(spark, *(line(delivery_date=july(day)) for day in (2, 11, 12)))
-    assert bag(deliveries.summary_backfill(lines)) == once((july(2), july(1), 100, 1, 2), (july(11), july(1), 200, 2, 1))
+    summaries = deliveries.summary_backfill(lines)
+    assert bag(summaries) == once((july(2), july(1), 100, 1, 2), (july(11), july(1), 200, 2, 1))
 
 
 def test_the_calendar_goes_by_each_days_newest_file(spark):
@@ -198,14 +199,16 @@ def test_runs_that_start_together_follow_each_other_by_id(spark):
         script(5, 1, statement_type="SELECT", state="RUNNING"),
         script(1, 2),
     ]
-    assert bag(runs.rerun_decisions(frame(spark, "run_history", history)), "run_id", "previous_run_id", "rerun") == once(
+    decisions = runs.rerun_decisions(frame(spark, "run_history", history))
+    assert bag(decisions, "run_id", "previous_run_id", "rerun") == once(
         (9, None, False), (2, 9, True), (3, 2, True), (1, 3, False)
     )
 
 
 def test_runs_that_start_together_overlap_and_runs_that_touch_do_not(spark):
     history = [script(1, 0, 10), script(2, 0, 30), script(3, 10, 20), script(4, 30, 40), script(5, 35), script(6, 5, 5)]
-    assert bag(runs.overlapping_runs(frame(spark, "run_history", history)), "run_id", "active_count", "clear_at") == once(
+    overlaps = runs.overlapping_runs(frame(spark, "run_history", history))
+    assert bag(overlaps, "run_id", "active_count", "clear_at") == once(
         (1, 1, minute(30)), (2, 1, minute(10)), (3, 1, minute(30))
     )
 

@@ -113,7 +113,7 @@ def test_the_brand_of_a_day_is_the_one_most_spent_on_and_then_the_least_code(spa
     listed = product_master(spark, p={"item_code": "i", "brand_code": "A"}, q={"item_code": "i", "brand_code": "B"})
     sales = [("1", 1, "q", 100), ("1", 1, "p", 100), ("1", 2, "p", 50), ("1", 2, "q", 60), ("1", 9, "q", 1)]
     sales += [("2", 1, "p", 1), ("2", 2, "p", 1)]
-    lines = [line(member=who, purchase_date=f"2024070{day}", jan_code=code, amount=yen) for who, day, code, yen in sales]
+    lines = [line(member=who, purchase_date=f"2024070{n}", jan_code=code, amount=yen) for who, n, code, yen in sales]
     assert bag(members.brand_switches(sold(spark, *lines), listed)) == once(
         ("i", "A", "B", 1, 1, 0.5), ("i", "A", "A", 1, 1, 0.5), ("i", "B", "B", 1, 1, 1.0)
     )
