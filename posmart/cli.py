@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from posmart.audits.tables import fact_differences
-from posmart.plans import backup, fact, purge, refresh, run_log, setup
+from posmart.plans import backup, fact, purge, reclaim, refresh, run_log, setup
 from posmart.plans.load import CURRENT, SUPERSEDED, load_uploads, not_yet_loaded
 from posmart.plans.masters import MASTER_TABLES, merge_uploads
 from posmart.queries.catalog import named_queries
-from posmart.session import start_session
+from posmart.session import releasing_scratch, start_session
 from posmart.sources.extract import RUN_HISTORY, Extract
 from posmart.sources.feeds import FEEDS
 from posmart.sources.settings import write_settings
@@ -75,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.kind:
         on_record = run_log.recorded_run(Warehouse(spark, options.warehouse), options.kind)
     try:
-        with on_record:
+        with releasing_scratch(spark), on_record:
             needs_attention = options.run(spark, options)
     except MissingTableError as error:
         print(error, file=sys.stderr)
@@ -213,10 +213,9 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """List the folders of replaced data and old versions, for housekeeping to remove."""
-    written_before = options.clock - timedelta(days=options.min_age_days)
-    for table in Warehouse(spark, options.warehouse).tables():
-        for folder in table.unused_folders(options.keep_versions, written_before):
-            print(folder)
+    warehouse, min_age = Warehouse(spark, options.warehouse), timedelta(days=options.min_age_days)
+    for _, folder in reclaim.unused_folders(warehouse, options.keep_versions, min_age):
+        print(folder)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:

@@ -8,6 +8,7 @@ whoever owns the storage to remove.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +23,32 @@ KEEP_VERSIONS = 2
 MIN_AGE = timedelta(hours=12)
 
 
+def unused_folders(warehouse: Warehouse, keep_versions: int, min_age: timedelta) -> Iterator[tuple[str, str]]:
+    """Each folder that a table no longer needs, after that table's name.
+
+    A table keeps its ``keep_versions`` newest versions and all that were current within ``min_age``,
+    as jobs may still be reading those. Staging also keeps the version that the fact was built from.
+    Adopted data is never listed.
+    """
+    cutoff = datetime.now(UTC) - min_age
+    for table in warehouse.tables():
+        pinned = warehouse.table(FACT).stamp if table.name == STAGED_SALES else None
+        for folder in table.unused_folders(keep_versions, cutoff, pinned):
+            yield table.name, folder
+
+
 def reclaim(
     spark: SparkSession, folder: str, keep_versions: int = KEEP_VERSIONS, min_age: timedelta = MIN_AGE
 ) -> DataFrame:
-    """Free what the tables of a warehouse or backup folder no longer need. No table's rows change.
+    """Free the :func:`unused_folders` of a warehouse or backup folder. No table's rows change.
 
-    Each table keeps its ``keep_versions`` newest versions and all that were current within
-    ``min_age``, as jobs may still be reading those. Staging also keeps the version that the fact was
-    built from. Adopted data is never touched. Returns a row for each unused folder: ``table_name``,
-    ``folder``, ``bytes`` and whether it was ``removed``.
+    Returns a row for each: ``table_name``, ``folder``, ``bytes`` and whether it was ``removed``.
     """
-    warehouse, report = Warehouse(spark, folder), []
-    files, cutoff = warehouse.files, datetime.now(UTC) - min_age
-    for table in warehouse.tables():
-        pinned = warehouse.table(FACT).stamp if table.name == STAGED_SALES else None
-        for unused in table.unused_folders(keep_versions, cutoff, pinned):
-            report.append((table.name, unused, files.size(unused), files.remove_own(unused)))
+    warehouse = Warehouse(spark, folder)
+    report = [
+        (name, unused, warehouse.files.size(unused), warehouse.files.remove_own(unused))
+        for name, unused in unused_folders(warehouse, keep_versions, min_age)
+    ]
     freed = [size for *_, size, removed in report if removed]
     log.info("Freed %s bytes in %s of %s unused folders of %s.", sum(freed), len(freed), len(report), folder)
     return small_frame(spark, report, "table_name string, folder string, bytes bigint, removed boolean")

@@ -42,6 +42,7 @@ _CLUSTER_PARTITIONS = 2000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SOURCES_ARCHIVE = "posmart-sources.zip"
 _shipping = threading.Lock()
+_lasting_scratch: list[str] = []
 
 
 def start_session(app_name: str = "posmart") -> SparkSession:
@@ -71,15 +72,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which all executors share."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="posmart-"))
-        root = context.getCheckpointDir()
-    return Files(spark).new_folder(f"{root.rstrip('/')}/posmart-{context.applicationId}/{label}-")
+    """A new path under ``spark.checkpoint.dir``, which all executors share, for data that outlasts a job."""
+    _lasting_scratch.append(folder := _shared_path(spark, label))
+    return folder
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch data made during the block when it ends. Results must be consumed inside it."""
+    earlier = len(_lasting_scratch)
+    try:
+        yield
+    finally:
+        while len(_lasting_scratch) > earlier:
+            Files(spark).remove_own(_lasting_scratch.pop())
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -96,7 +102,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self._folder = scratch_folder(spark, label)
+        self._folder = _shared_path(spark, label)
         self._numbers = itertools.count()
 
     def __enter__(self) -> Scratch:
@@ -123,7 +129,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        location = f"{scratch_folder(spark, 'sources')}/{_SOURCES_ARCHIVE}"
+        location = f"{_shared_path(spark, 'sources')}/{_SOURCES_ARCHIVE}"
         Files(spark).write_bytes(location, content.getvalue())
         spark.sparkContext.addPyFile(location)
 
@@ -148,6 +154,17 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     return [future.result() for future in futures]
 
 
+def _shared_path(spark: SparkSession, label: str) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not _is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="posmart-"))
+        root = context.getCheckpointDir()
+    return Files(spark).new_folder(f"{root.rstrip('/')}/posmart-{context.applicationId}/{label}-")
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

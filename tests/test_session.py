@@ -47,6 +47,14 @@ def test_scratch_tables_go_when_their_job_ends_even_by_an_error(spark):
     assert not Files(spark).exists(file)
 
 
+def test_lasting_scratch_goes_with_the_block_that_made_it(spark):
+    earlier = session.materialize(spark.range(3), "earlier")
+    with session.releasing_scratch(spark):
+        files = session.materialize(earlier, "inside").inputFiles()
+    assert files and not any(map(Files(spark).exists, files))
+    assert earlier.count() == 3
+
+
 def test_only_folders_that_this_process_made_are_ever_removed(spark, tmp_path):
     files = Files(spark)
     own = files.new_folder(f"{tmp_path}/own-")
