@@ -32,7 +32,9 @@ def frequent_pairs(
     as ``count_a`` and ``count_b``. Repeated rows do not matter.
     """
     ordinary, large, basket_count = split_by_group_size(rows, basket, block_size)
-    small = ordinary.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    # An item on too few rows is in no frequent pair, and need not be paired at all.
+    rare = materialize(rows.groupBy("item").count().where(F.col("count") < min_baskets), "rare-items")
+    small = ordinary.join(rare, "item", "anti").groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
     small = materialize(small.select("items"), "ordinary-baskets")
     held, pairs = small.select(F.explode("items").alias("item")), _pairs_within_rows(small)
     if large is not None:
