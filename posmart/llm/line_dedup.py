@@ -166,7 +166,7 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule, removed: str) -> DataFr
     texts = docs.select(document_key().alias("document"), "text")
     with Scratch(spark, "line-dedup") as scratch:
         copies, entries = _index_lines(texts, rule, scratch)
-        lists = scratch.store(tiles.shared_lists(entries, rule.block_members), "lists")
+        lists = tiles.shared_lists(entries, rule.block_members, scratch)
         places = copies.union(_near_repeats(lists, texts, rule, scratch)).select("place.*")
         numbers = F.sort_array(F.collect_set("line")).alias(removed)
         by_document = materialize(places.groupBy(F.col("document").alias(key)).agg(numbers), "repeated-lines")

@@ -71,19 +71,16 @@ class NearDuplicateRule:
 
     def propose(self, tile: pa.RecordBatch) -> Iterator[tuple]:
         """Each member of a promising pair, with a bit for each such member that is a later partner."""
-        key, number, size = tile["key"][0].as_py(), tile["tile"][0].as_py(), len(tile)
+        key, number = tile["key"][0].as_py(), tile["tile"][0].as_py()
         sizes, groups = tile["n_shingles"].to_numpy(), tile["group"].to_numpy()
         pairs = np.triu(tiles.facing(tile)) & (groups[:, None] != groups)
         pairs &= self.reached_by(sizes[:, None], sizes) & self.reached_by(sizes, sizes[:, None])
-        # A pair that meets on several lists belongs to the one with the least key.
-        owners, listed = _entries_of(tile["listed"])
-        pairs &= sketches.overlaps(owners[listed < key], listed[listed < key], size) == 0
         needed = np.minimum(sizes, self.sketch_size) * self.least_shared // self.sketch_size
-        pairs &= sketches.overlaps(*_entries_of(tile["sketch"]), size) >= needed
+        pairs &= sketches.overlaps(tile["sketch"]) >= needed
 
         matrix, cells = sketches.as_matrix(tile["sketch"], self.sketch_size), np.flatnonzero(pairs)
         for start in range(0, len(cells), _PAIRS_PER_STEP):
-            left, right = np.divmod(cells[start : start + _PAIRS_PER_STEP], size)
+            left, right = np.divmod(cells[start : start + _PAIRS_PER_STEP], len(tile))
             shared, union = sketches.union_sketch_counts(matrix[left], matrix[right])
             pairs[left, right] = shared * self.sketch_size >= union * self.least_shared
         involved = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
@@ -153,7 +150,8 @@ def _with_keepers(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         distinct = described.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
         sets = scratch.store(distinct.withColumn("member", F.monotonically_increasing_id()), "sets")
 
-        grouped = relabel(sets.selectExpr("digest", "document", "member group"), "group", _groups(sets, texts, rule, scratch))
+        groups = _groups(sets, texts, rule, scratch)
+        grouped = relabel(sets.selectExpr("digest", "document", "member group"), "group", groups)
         keepers = lookup(grouped, grouped.groupBy("group").agg(F.min("document").alias("keeper")), "group")
         judged = lookup(described, keepers.select("digest", "keeper"), "digest")
         return materialize(judged.selectExpr("document", "n_shingles", "coalesce(keeper, document) keeper"), "keepers")
@@ -161,14 +159,15 @@ def _with_keepers(docs: DataFrame, rule: NearDuplicateRule) -> DataFrame:
 
 def _groups(sets: DataFrame, texts: DataFrame, rule: NearDuplicateRule, scratch: Scratch) -> DataFrame:
     """Each ``member`` that is linked with another, and its ``group``."""
-    members = scratch.store(_with_listed_values(sets, rule, scratch), "members")
+    lacking = F.size("sketch") - F.ceil(F.size("sketch") * rule.least_shared / rule.sketch_size)
+    members = scratch.store(tiles.with_rarest_values(sets.drop("digest"), "sketch", lacking, scratch), "members")
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
     entries = members.select("member", F.explode("listed").alias("key"), F.lit(True).alias("indexed"), weight)
-    lists = scratch.store(tiles.shared_lists(entries, rule.block_members), "lists")
+    lists = tiles.shared_lists(entries, rule.block_members, scratch)
     long_lists = lists.where("blocks > 1")
 
     def propose(tiled: DataFrame, grouped_members: DataFrame) -> DataFrame:
-        described = tiled.join(grouped_members.drop("document"), "member")
+        described = tiled.join(grouped_members.drop("document", "listed"), "member")
         schema = StructType.fromDDL("key long, tile long, member long, group long, partners binary")
         return scratch.store(tiles.for_each_tile(described, rule.propose, schema), "proposals")
 
@@ -190,24 +189,6 @@ def _groups(sets: DataFrame, texts: DataFrame, rule: NearDuplicateRule, scratch:
     return connected_components(links.union(more), scratch)
 
 
-def _with_listed_values(sets: DataFrame, rule: NearDuplicateRule, scratch: Scratch) -> DataFrame:
-    """The sets that could pass the estimate, with the sketch values that they are ``listed`` under.
-
-    Two sketches that share m values share one among all but the m - 1 commonest of each. A value
-    that no other sketch holds is rarest of all, and needs no list.
-    """
-    postings = scratch.store(tiles.without_lone_keys(sets.select(F.explode("sketch").alias("key"), "member")), "postings")
-    counted = lookup(postings, postings.groupBy("key").count().where("count > 1"), "key", "inner")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
-    shared = counted.groupBy("member").agg(rarest_first.alias("shared"))
-    listed = F.size("shared") - F.ceil(F.size("sketch") * rule.least_shared / rule.sketch_size) + 1
-    return (
-        sets.join(shared, "member")
-        .where(listed > 0)
-        .select("member", "document", "n_shingles", "sketch", F.slice("shared", 1, listed.cast("int")).alias("listed"))
-    )
-
-
 def _fetch_texts(members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``member`` with its ``text``. Hardly any other text is shuffled."""
     wanted = scratch.store(members.select("member", "document"), "wanted")
@@ -221,7 +202,3 @@ def _settle_largest_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
     sizes = grouped.groupBy("key", "group").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
     return lookup(grouped, largest, "key").selectExpr("key", "member", "weight", "group = largest settled")
-
-
-def _entries_of(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()

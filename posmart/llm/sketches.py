@@ -56,9 +56,10 @@ def least_credible_share(similarity: float, sketch_size: int, miss_chance: float
     return max(sum(at_most <= miss_chance for at_most in accumulate(chances)), 1)
 
 
-def overlaps(owners: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """For every two of ``size`` owners, how many values they share, from the values' inverted lists."""
-    _, lists, lengths = np.unique(values, return_inverse=True, return_counts=True)
+def overlaps(sketches: pa.ListArray) -> np.ndarray:
+    """For every two sketches, how many values they share, from the values' inverted lists."""
+    owners, size = pc.list_parent_indices(sketches).to_numpy(), len(sketches)
+    _, lists, lengths = np.unique(sketches.flatten().to_numpy(), return_inverse=True, return_counts=True)
     is_shared = lengths[lists] > 1
     owners, lists = owners[is_shared], (np.cumsum(lengths > 1) - 1)[lists[is_shared]]
     counts, total = np.zeros((size, size), np.float32), np.count_nonzero(lengths > 1)

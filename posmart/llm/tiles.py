@@ -1,6 +1,7 @@
 """Comparing the members of inverted lists in tiles of bounded size, however long a list is.
 
-An *entry* puts a ``member`` on the list of a ``key``. Most lists fit one block, and one tile
+An *entry* puts a ``member`` on the list of a ``key``. Near copies share most of their lists, so lists
+with the same first member, their *leader*, are merged. Most lists fit one block, and one tile
 compares their members. A longer list takes two sweeps. The first compares within blocks, at linear
 cost, which settles nearly all members of a large group of near copies. The second compares the
 members that are still open with all the others, so no pair that matters is missed. Pairs exist only
@@ -22,9 +23,12 @@ from pyspark.sql.types import StructType
 
 from posmart.llm.workers import Batches, map_batches
 from posmart.operators.joins import lookup
+from posmart.session import Scratch
 
-BLOCK_MEMBERS = 1024
+BLOCK_MEMBERS = 128
 
+# In the second sweep a member is copied to every block of its list, so those are this much larger.
+_SECOND_SWEEP_FACTOR = 4
 # One member in so many also visits a second block, which ties the blocks of a group together.
 _GUEST_EVERY = 16
 _ROWS_PER_BATCH = 4096
@@ -46,39 +50,54 @@ def without_lone_keys(entries: DataFrame) -> DataFrame:
     return map_batches(ordered, sift, entries.schema)
 
 
-def shared_lists(entries: DataFrame, block_members: int) -> DataFrame:
-    """The entries of lists worth a look, each with its list's number of ``blocks`` and its ``leader``.
+def with_rarest_values(sets: DataFrame, values: str, lacking: Column, scratch: Scratch) -> DataFrame:
+    """The sets that may have a partner, each with the ``values`` that it is to be ``listed`` under.
 
-    Such a list has two members, and an entry that is ``indexed`` rather than a mere probe. Of lists
-    with the same entries only the one with the least key is kept. An entry's ``weight`` says for how
-    many members it counts in a block.
+    If a partner lacks at most ``lacking`` of a set's values, the rarest value that the two share is
+    among that many and one more of the rarest of each. A value that no other set holds needs no list.
     """
-    checksums = [F.bit_xor(F.xxhash64(F.lit(n), "member", "indexed")).alias(f"checksum{n}") for n in (1, 2)]
-    lists = entries.groupBy("key").agg(
-        F.ceil(F.sum("weight") / block_members).alias("blocks"),
-        F.min("member").alias("leader"),
-        (F.max("indexed") & (F.min("member") != F.max("member"))).alias("contested"),
-        *checksums,
-    )
-    distinct = lists.where("contested").groupBy("blocks", "leader", "checksum1", "checksum2")
-    return lookup(entries, distinct.agg(F.min("key").alias("key")).drop("checksum1", "checksum2"), "key", "inner")
+    postings = without_lone_keys(sets.select(F.explode(values).alias("key"), "member"))
+    postings = scratch.store(postings, "postings")
+    counted = lookup(postings, postings.groupBy("key").count().where("count > 1"), "key", "inner")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
+    shared = counted.groupBy("member").agg(rarest_first.alias("listed"))
+    needed = F.greatest(lacking + 1 - (F.size(values) - F.size("listed")), F.lit(0)).cast("int")
+    return sets.join(shared, "member").where(needed > 0).withColumn("listed", F.slice("listed", 1, needed))
+
+
+def shared_lists(entries: DataFrame, block_members: int, scratch: Scratch) -> DataFrame:
+    """The merged lists that are worth a look: ``key``, ``member``, ``weight`` and the list's ``blocks``.
+
+    Such a list has two members, and an entry that is ``indexed`` rather than a mere probe. An entry's
+    ``weight`` says for how many members it counts in a block, though any two fit one.
+    """
+    contested = F.max("indexed") & (F.min("member") != F.max("member"))
+    leaders = entries.groupBy("key").agg(F.when(contested, F.xxhash64(F.min("member"))).alias("leader"))
+    weight = F.least("weight", F.lit(max(block_members // 2, 1))).alias("weight")
+    led = lookup(entries, leaders.dropna(), "key", "inner").select(F.col("leader").alias("key"), "member", weight)
+    return scratch.store(with_blocks(scratch.store(led.distinct(), "merged"), block_members), "lists")
+
+
+def with_blocks(lists: DataFrame, block_members: int) -> DataFrame:
+    sizes = lists.groupBy("key").agg(F.ceil(F.sum("weight") / block_members).alias("blocks"))
+    return lookup(lists, sizes, "key")
 
 
 def first_tiles(lists: DataFrame) -> DataFrame:
-    """``key``, ``tile``, ``side`` and ``member`` for one tile per block. The leader is in them all."""
-    member, blocks = F.col("member"), F.col("blocks")
-    home = _draw(0, blocks)
-    second = F.when(_draw(1, F.lit(_GUEST_EVERY)) == 0, _draw(2, blocks)).otherwise(home)
-    visits = F.when(member == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home, second))
-    return lists.select("key", F.explode(F.array_distinct(visits)).alias("tile"), F.lit(0).alias("side"), member)
+    """``key``, ``tile``, ``side`` and ``member`` for one tile per block."""
+    home = _draw(0, F.col("blocks"))
+    second = F.when(_draw(1, F.lit(_GUEST_EVERY)) == 0, _draw(2, F.col("blocks"))).otherwise(home)
+    visits = F.explode(F.array_distinct(F.array(home, second)))
+    return lists.select("key", visits.alias("tile"), F.lit(0).alias("side"), "member")
 
 
 def remaining_tiles(lists: DataFrame, block_members: int) -> DataFrame:
     """Tiles that hold every pair of a list once, except pairs of two ``settled`` members."""
     settled, open_blocks, settled_blocks = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
+    block_weight = block_members * _SECOND_SWEEP_FACTOR
     sizes = lists.groupBy("key").agg(
-        F.ceil(F.sum(F.col("weight") * (~settled).cast("int")) / block_members).alias("open_blocks"),
-        F.ceil(F.sum(F.col("weight") * settled.cast("int")) / block_members).alias("settled_blocks"),
+        F.ceil(F.sum(F.col("weight") * (~settled).cast("int")) / block_weight).alias("open_blocks"),
+        F.ceil(F.sum(F.col("weight") * settled.cast("int")) / block_weight).alias("settled_blocks"),
     )
     blocks = open_blocks + settled_blocks
     own = F.when(settled, open_blocks + _draw(3, settled_blocks)).otherwise(_draw(3, open_blocks))
