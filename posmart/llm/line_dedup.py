@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posmart.llm import tiles
+from posmart.llm.bloom import possibly_present
 from posmart.llm.characters import GOLDEN, SpanHasher, code_points, mix
 from posmart.llm.edit_distance import within_edits
 from posmart.llm.rows import document_key, unused_name
@@ -194,11 +195,10 @@ def _index_lines(texts: DataFrame, rule: LineRule, scratch: Scratch) -> tuple[Da
 
 def _near_repeats(lists: DataFrame, texts: DataFrame, rule: LineRule, scratch: Scratch) -> DataFrame:
     """The members of the lists that have an earlier line within reach, some more than once."""
-    wanted = lists.select("member.*").groupBy("document").agg(F.collect_set("line").alias("numbers"))
-    split = texts.join(wanted, "document").select("document", "numbers", F.split("text", "\n").alias("lines"))
-    picked = split.select("document", "lines", F.explode("numbers").alias("line"))
-    fetched = picked.selectExpr("struct(document, line) member", "lines[line] text").distinct()
-    line_texts = scratch.store(fetched, "texts")
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    placed = lines.selectExpr("struct(document, line) member", "text")
+    listed = placed.where(possibly_present(lists, F.xxhash64("member"))).join(lists, "member", "semi")
+    line_texts = scratch.store(listed.distinct(), "texts")
 
     def compare(tiled: DataFrame) -> DataFrame:
         found = tiles.for_each_tile(tiled.join(line_texts, "member"), rule.find_repeats, lists.select("member").schema)
