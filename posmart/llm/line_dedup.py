@@ -1,113 +1,30 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Exact repeats are found by digest. The distinct lines then go through a segment-partition edit join
-(Pass-Join; Li, Deng, Wang and Feng, 2011). A line that allows t edits is cut into t + 1 segments, of
-which any line within reach must contain one unchanged and close to its place. Segments are indexed
-by length class and number, each line probes with just the substrings that could be such a segment,
-and a banded bit-parallel edit distance decides.
+Exact repeats are found by digest. The distinct lines then go through a segment-partition edit join:
+they are listed under their segments and probes, and compared with the others on their lists. A line
+is *settled* once an earlier one within reach is known, and *open* until then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posmart.llm import tiles
 from posmart.llm.bloom import possibly_present
-from posmart.llm.characters import GOLDEN, SpanHasher, code_points, mix
-from posmart.llm.edit_distance import within_edits
 from posmart.llm.rows import document_key, unused_name
-from posmart.llm.workers import bounds_of, chunked_udf, list_array, struct_array, texts_of
+from posmart.llm.segments import LineRule
+from posmart.llm.workers import chunked_udf
 from posmart.operators.joins import lookup
 from posmart.session import Scratch, configure, materialize
 
 # A line counts as one more member of a block for every so many characters.
 _CHARS_PER_WEIGHT = 2048
+# With more blocks of open lines than this, narrowing a list down costs less than comparing them all.
+_HOT_BLOCKS = 32
 _LINES = "array<struct<line int, length int, digest binary, keys array<long>>>"
 
 
-@dataclass(frozen=True)
-class LineRule:
-    """When two lines count as the same. White space at their ends is ignored.
-
-    A line of fewer than ``min_chars`` characters is never a repeat, as it may well be chance. Longer
-    ones may differ by one edit for every ``segment_chars`` characters of the shorter line beyond
-    its first ``segment_chars``, up to ``max_edits``. By default that is 1 edit from 24 characters,
-    2 from 36 and 3 from 48. ``block_members`` does not change the result.
-    """
-
-    max_edits: int = 3
-    segment_chars: int = 12
-    min_chars: int = 10
-    block_members: int = tiles.BLOCK_MEMBERS
-
-    def __post_init__(self):
-        if not 0 <= self.max_edits <= self.segment_chars or min(self.segment_chars, self.min_chars) < 1:
-            raise ValueError("Lengths must be positive, and max_edits from 0 to segment_chars.")
-
-    def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
-        return np.minimum(np.maximum(lengths // self.segment_chars - 1, 0), self.max_edits)
-
-    def describe(self, texts: pa.Array) -> pa.ListArray:
-        """For each text its lines of sufficient length: number, length, digest and index keys."""
-        numbers, lines, bounds = [], [], [0]
-        for text in texts_of(texts):
-            for number, line in enumerate(map(str.strip, text.split("\n"))):
-                if len(line) >= self.min_chars:
-                    numbers.append(number)
-                    lines.append(line)
-            bounds.append(len(lines))
-        described = struct_array(
-            line=np.array(numbers, np.int32),
-            length=np.fromiter(map(len, lines), np.int32),
-            digest=pa.array([xxhash.xxh3_128_digest(line.encode()) for line in lines], pa.binary()),
-            keys=self._keys(lines),
-        )
-        return list_array(np.array(bounds), described)
-
-    def find_repeats(self, tile: pa.RecordBatch) -> Iterator[tuple]:
-        """The members of a tile that have an earlier member within reach."""
-        lines = [line.strip() for line in texts_of(tile["text"])]
-        lengths = np.fromiter(map(len, lines), np.int32)
-        allowed, signatures = self.allowed_edits(lengths), _bigram_parities(lines)
-        limits = np.minimum(allowed[:, None], allowed)
-        pairs = np.tril(tiles.facing(tile), -1) & (abs(lengths[:, None] - lengths) <= limits)
-        for row in np.flatnonzero(pairs.any(axis=1)).tolist():
-            # An edit takes away at most two pairs of neighbouring characters, and adds at most two.
-            plausible = pairs[row] & (np.bitwise_count(signatures ^ signatures[row]) <= 4 * limits[row])
-            others = (other for other in np.flatnonzero(plausible) if lines[other] != lines[row])
-            if any(within_edits(lines[row], lines[other], int(limits[row, other])) for other in others):
-                yield (tile["member"][row].as_py(),)
-
-    def _keys(self, lines: Sequence[str]) -> pa.ListArray:
-        """The hashes of each line's probes. Those of its own segments are odd, and the others even."""
-        bounds = bounds_of(list(map(len, lines)))
-        lengths, hash_span = np.diff(bounds), SpanHasher(code_points("".join(lines)))
-        own, shortest = lengths // self.segment_chars, (lengths - self.max_edits) // self.segment_chars
-        # A line probes its own length class, and the one below if a partner could be that short.
-        probers = np.concatenate([np.arange(len(lines)), np.flatnonzero(shortest < own)])
-        class_lengths = np.concatenate([own, shortest[shortest < own]]) * self.segment_chars
-        owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for edits in range(1, self.max_edits + 1):
-            chosen = np.flatnonzero(self.allowed_edits(class_lengths) == edits)
-            rows, width = probers[chosen], class_lengths[chosen] // (edits + 1)
-            for segment, shift, offsets in _probe_offsets(edits, width, lengths[rows]):
-                starts = bounds[rows] + offsets
-                index = (class_lengths[chosen] * (self.max_edits + 1) + segment).view(np.uint64)
-                is_segment = (chosen < len(lines)) & (shift == 0)
-                keys.append(mix(hash_span(starts, starts + width) + index) << 1 | is_segment)
-                owners.append(rows)
-        owner = np.concatenate(owners)
-        by_line = np.concatenate(keys)[np.argsort(owner, kind="stable")]
-        return list_array(bounds_of(np.bincount(owner, minlength=len(lines))), by_line.view(np.int64))
-
-
 def dedup_lines(docs: DataFrame, rule: LineRule | None = None) -> DataFrame:
     """Rewrite ``text`` without its repeated lines, and add their numbers, from 0, as ``removed_lines``.
 
@@ -129,26 +46,6 @@ def strip_repeated_lines(docs: DataFrame, rule: LineRule | None = None) -> DataF
     return cleaned.where((F.size(removed) == 0) | F.col("text").rlike(r"(?U)\S")).drop(removed)
 
 
-def _probe_offsets(edits: int, width: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each segment's number, each shift that it may have, and where it then starts in a probing line.
-
-    Some segment i matches with at most i edits before it and ``edits - i`` after it. The first half
-    are laid out from the line's start and the rest from its end, which leaves each the fewest shifts.
-    """
-    for segment in range(edits + 1):
-        after = edits - segment
-        home = segment * width if segment <= after else lengths - (after + 1) * width
-        for shift in range(-min(segment, after), min(segment, after) + 1):
-            yield segment, shift, home + shift
-
-
-def _bigram_parities(lines: Sequence[str]) -> np.ndarray:
-    """For each line, which of 64 classes of neighbouring characters it holds an odd number of times."""
-    points = code_points("".join(f"\n{line}" for line in lines)).astype(np.uint64)
-    classes = (points << 21 | np.roll(points, -1)) * GOLDEN >> 58
-    return np.bitwise_xor.reduceat(np.uint64(1) << classes, bounds_of([len(line) + 1 for line in lines])[:-1])
-
-
 def _text_without(removed: str) -> Column:
     """The text without the lines of these numbers, in time linear in the number of lines."""
 
@@ -168,7 +65,8 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule, removed: str) -> DataFr
     with Scratch(spark, "line-dedup") as scratch:
         copies, entries = _index_lines(texts, rule, scratch)
         lists = tiles.shared_lists(entries, rule.block_members, scratch)
-        places = copies.union(_near_repeats(lists, texts, rule, scratch)).select("place.*")
+        near_repeats = _EditJoin(_fetch_lines(lists, texts, scratch), rule, scratch).settle(lists)
+        places = copies.union(near_repeats).select("place.*")
         numbers = F.sort_array(F.collect_set("line")).alias(removed)
         by_document = materialize(places.groupBy(F.col("document").alias(key)).agg(numbers), "repeated-lines")
     marked = docs.withColumn(key, document_key()).join(by_document, key, "left").drop(key)
@@ -193,19 +91,60 @@ def _index_lines(texts: DataFrame, rule: LineRule, scratch: Scratch) -> tuple[Da
         return repeats.where("is_copy").select("place"), scratch.store(entries, "entries")
 
 
-def _near_repeats(lists: DataFrame, texts: DataFrame, rule: LineRule, scratch: Scratch) -> DataFrame:
-    """The members of the lists that have an earlier line within reach, some more than once."""
+def _fetch_lines(lists: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``member`` of the lists with its ``text``. Hardly any other line is shuffled."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     placed = lines.selectExpr("struct(document, line) member", "text")
     listed = placed.where(possibly_present(lists, F.xxhash64("member"))).join(lists, "member", "semi")
-    line_texts = scratch.store(listed.distinct(), "texts")
-
-    def compare(tiled: DataFrame) -> DataFrame:
-        found = tiles.for_each_tile(tiled.join(line_texts, "member"), rule.find_repeats, lists.select("member").schema)
-        return scratch.store(found.distinct(), "found")
-
-    found, long_lists = compare(tiles.first_tiles(lists)), lists.where("blocks > 1")
-    if long_lists.isEmpty():
-        return found
-    settled = long_lists.join(found.withColumn("settled", F.lit(True)), "member", "left").fillna(False, "settled")
-    return found.union(compare(tiles.remaining_tiles(settled, rule.block_members)))
+    return scratch.store(listed.distinct(), "texts")
+
+
+class _EditJoin:
+    """Compares listed lines, and keeps track of those that are settled."""
+
+    def __init__(self, lines: DataFrame, rule: LineRule, scratch: Scratch):
+        self._lines, self._rule, self._scratch = lines, rule, scratch
+        self._settled = lines.select("member").limit(0)
+
+    def settle(self, lists: DataFrame) -> DataFrame:
+        """Every member that has an earlier line within reach, some more than once."""
+        crowded = self._sweep(lists)
+        if crowded.isEmpty():
+            return self._settled
+        open_lines = tiles.with_blocks(crowded.join(self._settled, "member", "anti"), self._rule.block_members)
+        hot = self._scratch.store(open_lines.where(F.col("blocks") > _HOT_BLOCKS).select("key").distinct(), "hot")
+        if not hot.isEmpty():
+            narrowed = self._sweep(self._narrow(crowded.join(hot, "key", "semi")))
+            crowded = crowded.join(hot, "key", "anti").unionByName(narrowed)
+        flags = self._settled.distinct().withColumn("settled", F.lit(True))
+        flagged = crowded.join(flags, "member", "left").fillna(False, "settled")
+        self._compare(tiles.remaining_tiles(flagged, self._rule.block_members))
+        return self._settled
+
+    def _sweep(self, lists: DataFrame) -> DataFrame:
+        """Compare within blocks, and give the lists for which that was not all.
+
+        The open lines of a list are dealt into new blocks for as long as that halves their number.
+        """
+        shrinking = lists
+        while not shrinking.isEmpty():
+            self._compare(tiles.first_tiles(shrinking))
+            open_lines = shrinking.where("blocks > 1").join(self._settled, "member", "anti")
+            dealt = tiles.with_blocks(open_lines.withColumnRenamed("blocks", "before"), self._rule.block_members)
+            shrinking = self._scratch.store(dealt.where("blocks BETWEEN 2 AND before / 2").drop("before"), "open")
+        return lists.where("blocks > 1").drop("blocks")
+
+    def _narrow(self, lists: DataFrame) -> DataFrame:
+        """Split lists by the rarest substrings of their lines, which may share little but a common phrase."""
+        rule, scratch = self._rule, self._scratch
+        lines = lists.join(self._lines, "member").withColumn("grams", chunked_udf(rule.grams, "array<long>")("text"))
+        grams = F.array_distinct(F.transform("grams", lambda gram: F.xxhash64("key", gram))).alias("grams")
+        sets = lines.select(F.col("member").alias("place"), "weight", grams)
+        sets = scratch.store(sets.withColumn("member", F.monotonically_increasing_id()), "grams")
+        listed = tiles.with_rarest_values(sets, "grams", F.lit(rule.max_edits * rule.gram_chars), scratch)
+        entries = listed.selectExpr("explode(listed) key", "place member", "true indexed", "weight")
+        return tiles.shared_lists(scratch.store(entries, "entries"), rule.block_members, scratch)
+
+    def _compare(self, tiled: DataFrame) -> None:
+        found = tiles.for_each_tile(tiled.join(self._lines, "member"), self._rule.find_repeats, self._settled.schema)
+        self._settled = self._settled.union(self._scratch.store(found.distinct(), "settled"))

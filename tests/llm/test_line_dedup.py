@@ -4,16 +4,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from posmart.llm import tiles
 from posmart.llm.edit_distance import within_edits
-from posmart.llm.line_dedup import LineRule, dedup_lines, strip_repeated_lines
+from posmart.llm.line_dedup import dedup_lines, strip_repeated_lines
+from posmart.llm.segments import LineRule
 from tests.builders import bag, once
 from tests.llm.corpus import documents, edit_distance, edited, prose
 
 
-def by_comparing_all_pairs(texts: list[str], rule: LineRule) -> list[list[int]]:
+def by_the_full_table(first: str, second: str, limit: int) -> bool:
+    return edit_distance(first, second) <= limit
+
+
+def by_comparing_all_pairs(texts: list[str], rule: LineRule, within=by_the_full_table) -> list[list[int]]:
     def same(one: str, other: str) -> bool:
         limit = min(max(min(len(one), len(other)) // rule.segment_chars - 1, 0), rule.max_edits)
-        return abs(len(one) - len(other)) <= limit and edit_distance(one, other) <= limit
+        return abs(len(one) - len(other)) <= limit and within(one, other, limit)
 
     earlier, removed = [], [[] for _ in texts]
     for text, numbers in zip(texts, removed):
@@ -27,7 +33,7 @@ def by_comparing_all_pairs(texts: list[str], rule: LineRule) -> list[list[int]]:
 @settings(max_examples=1000, deadline=None, database=None)
 @given(st.text("ab𠮷", max_size=14), st.text("ab𠮷", max_size=14), st.integers(0, 8))
 def test_the_banded_distance_agrees_with_the_full_table(first, second, limit):
-    assert within_edits(first, second, limit) == (edit_distance(first, second) <= limit)
+    assert within_edits(first, second, limit) == by_the_full_table(first, second, limit)
 
 
 @pytest.mark.parametrize("rule", [LineRule(), LineRule(max_edits=5, segment_chars=6, min_chars=1, block_members=2)])
@@ -43,6 +49,24 @@ def test_removed_lines_are_those_of_comparing_all_pairs(spark, rule):
         assert row.text == "\n".join(line for n, line in enumerate(text.split("\n")) if n not in row.removed_lines)
 
 
+def test_lines_that_share_a_phrase_are_not_all_compared_and_still_none_is_missed(spark, monkeypatch):
+    random, rule = Random(3), LineRule(block_members=4)
+    addresses = [f"https://made-up.example/{random.randbytes(15).hex()}" for _ in range(800)]
+    lines = addresses + ["".join(edited(random, line, random.randint(2, 4), "xyz")) for line in addresses[:60]]
+    lines += [f"This is page {number} of a made-up book that has many pages." for number in range(140)]
+    random.shuffle(lines)
+    compared, for_each_tile = [], tiles.for_each_tile
+
+    def counting(tiled, *arguments):
+        compared.append(tiled.count())
+        return for_each_tile(tiled, *arguments)
+
+    monkeypatch.setattr(tiles, "for_each_tile", counting)
+    rows = sorted(dedup_lines(documents(spark, enumerate(lines)), rule).collect())
+    assert [row.removed_lines for row in rows] == by_comparing_all_pairs(lines, rule, within_edits)
+    assert sum(compared) < 3 * len(lines)
+
+
 def test_odd_rows(spark):
     notice, long = "All made-up rights reserved.", prose(Random(2), 200_000)
     rows = [
