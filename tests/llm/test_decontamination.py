@@ -44,7 +44,8 @@ def test_odd_rows_and_odd_items(spark, rule):
     long, shouted = prose(Random(2), 200_000), "WHICH  STREET of the made up town,\nis the longest"
     rows = [
         *((1, None), (2, ""), (3, "too short"), (4, QUESTION[:30]), (5, long)),
-        *((6, f"{long} {QUESTION}"), (None, f"Straße: {shouted}"), (7, f"{RIDDLE} {RIDDLE}"), (7, f"{RIDDLE} {RIDDLE}")),
+        *((6, f"{long} {QUESTION}"), (None, f"Straße: {shouted}")),
+        *[(7, f"{RIDDLE} {RIDDLE}")] * 2,
         (8, f"{RIDDLE.replace('two', 'four')} {QUESTION}"),
     ]
     found = find_leaks(documents(spark, rows), items, rule).collect()

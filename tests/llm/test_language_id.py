@@ -79,5 +79,5 @@ def test_decoding_corrects_wrong_bits(languages, wrong_bits):
 
 def test_a_bit_counts_only_as_far_as_its_classifier_is_trusted():
     codewords, margins = np.array([[1, 1], [-1, -1]]), np.array([[1.0, -2.0]])
-    even, lopsided = (LanguageModel([], codewords, np.array([trust] * 2), np.zeros(0)) for trust in ([1, 1], [1.6, 0.4]))
+    even, lopsided = (LanguageModel([], codewords, np.array([trust] * 2), np.zeros(0)) for trust in ([1, 1], [4, 1]))
     assert (even.decode(margins).argmax(), lopsided.decode(margins).argmax()) == (1, 0)

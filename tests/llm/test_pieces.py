@@ -22,7 +22,8 @@ def pieces_of(docs, vocabulary, **options) -> list[tuple]:
 
 def test_every_text_comes_back_exactly_from_this_decoder_and_from_the_models_own(spark, vocabulary):
     random = Random(1)
-    texts = ["", " ", "  two  spaces ", "▁ the mark for a space▁", "<s><0x41></s>", "\x00\r\n\t", "𠮷野家 ｱ ﬁ é 🙂"]
+    texts = ["", " ", "  two  spaces ", "▁ the mark for a space▁", "<s><0x41></s>", "\x00\r\n\t"]
+    texts += ["𠮷野家 ｱ ﬁ e\u0301 🙂"]
     texts += [prose(random, 200_000), "a" * 3000, *(prose(random, 30, language) for language in ("bb", "cc"))]
     encoded = encode_pieces(documents(spark, [*enumerate(texts), (None, "no key"), (99, None)]), vocabulary)
     rows = {row.text: row for row in decode_pieces(encoded, vocabulary, "decoded").collect()}
