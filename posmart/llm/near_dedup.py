@@ -169,12 +169,12 @@ def _groups(sets: DataFrame, texts: DataFrame, rule: NearDuplicateRule, scratch:
     def propose(tiled: DataFrame, grouped_members: DataFrame) -> DataFrame:
         described = tiled.join(grouped_members.drop("document", "listed"), "member")
         schema = StructType.fromDDL("key long, tile long, member long, group long, partners binary")
-        return scratch.store(tiles.for_each_tile(described, rule.propose, schema), "proposals")
+        return tiles.for_each_tile(described, rule.propose, schema)
 
     members = members.withColumn("group", F.col("member"))
-    proposals = propose(tiles.first_tiles(lists), members)
-    wanted = members.join(proposals.select("member").union(long_lists.select("member")), "member", "semi")
-    member_texts = _fetch_texts(wanted, texts, scratch)
+    proposals = scratch.store(propose(tiles.first_tiles(lists), members), "proposals")
+    wanted = proposals.select("member").union(long_lists.select("member"))
+    member_texts = scratch.store(_fetch_texts(members, wanted, texts), "texts")
 
     def confirm(proposed: DataFrame) -> DataFrame:
         schema = StructType.fromDDL("a long, b long")
@@ -189,11 +189,11 @@ def _groups(sets: DataFrame, texts: DataFrame, rule: NearDuplicateRule, scratch:
     return connected_components(links.union(more), scratch)
 
 
-def _fetch_texts(members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``member`` with its ``text``. Hardly any other text is shuffled."""
-    wanted = scratch.store(members.select("member", "document"), "wanted")
-    fetched = texts.where(possibly_present(wanted, F.xxhash64("document"))).join(wanted, "document")
-    return scratch.store(fetched.select("member", "text").dropDuplicates(["member"]), "texts")
+def _fetch_texts(members: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each wanted ``member`` with its ``text``. Hardly any text of a document on no list is shuffled."""
+    likely = texts.where(possibly_present(members, F.xxhash64("document")))
+    fetched = likely.join(members.join(wanted, "member", "semi"), "document")
+    return fetched.select("member", "text").dropDuplicates(["member"])
 
 
 def _settle_largest_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def shared_lists(entries: DataFrame, block_members: int, scratch: Scratch) -> Da
     leaders = entries.groupBy("key").agg(F.when(contested, F.xxhash64(F.min("member"))).alias("leader"))
     weight = F.least("weight", F.lit(max(block_members // 2, 1))).alias("weight")
     led = lookup(entries, leaders.dropna(), "key", "inner").select(F.col("leader").alias("key"), "member", weight)
-    return scratch.store(with_blocks(scratch.store(led.distinct(), "merged"), block_members), "lists")
+    return scratch.store(with_blocks(led.distinct(), block_members), "lists")
 
 
 def with_blocks(lists: DataFrame, block_members: int) -> DataFrame:
