@@ -74,77 +74,86 @@ def _with_removed_lines(docs: DataFrame, rule: LineRule, removed: str) -> DataFr
 
 
 def _index_lines(texts: DataFrame, rule: LineRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The ``place`` of every exact repeat, and the list entries of first occurrences that have company."""
+    """The ``place`` of every exact repeat, and the list entries of first occurrences that have company.
+
+    On the lists, a line goes by the hash of its place.
+    """
     described = texts.select("document", chunked_udf(rule.describe, _LINES)("text").alias("lines"))
-    exploded = described.select("document", F.inline("lines")).withColumn("member", F.monotonically_increasing_id())
+    exploded = described.select("document", F.inline("lines")).withColumn("occurrence", F.monotonically_increasing_id())
     with Scratch(texts.sparkSession, "lines") as briefly:
         lines = briefly.store(exploded, "lines").withColumn("place", F.struct("document", "line"))
-        groups = lines.groupBy("digest").agg(F.min(F.struct("place", "member")).alias("first"), F.count("*").alias("n"))
-        later = lookup(lines, groups.where("n > 1"), "digest", "inner").where("member != first.member")
-        repeats = scratch.store(later.selectExpr("member", "place", "place != first.place is_copy"), "repeats")
+        first = F.min(F.struct("place", "occurrence")).alias("first")
+        groups = lines.groupBy("digest").agg(first, F.count("*").alias("count")).where("count > 1")
+        later = lookup(lines, groups, "digest", "inner").where("occurrence != first.occurrence")
+        repeats = scratch.store(later.selectExpr("occurrence", "place", "place != first.place is_copy"), "repeats")
 
-        probes = lines.join(repeats, "member", "anti").select("member", F.explode("keys").alias("probe"))
-        keyed = probes.selectExpr("shiftright(probe, 1) key", "member", "probe & 1 = 1 indexed")
-        accompanied = briefly.store(tiles.without_lone_keys(keyed), "keys").join(lines, "member")
-        weight = F.ceil(F.col("length") / _CHARS_PER_WEIGHT).alias("weight")
-        entries = accompanied.select("key", F.col("place").alias("member"), "indexed", weight).distinct()
-        return repeats.where("is_copy").select("place"), scratch.store(entries, "entries")
+        probes = lines.join(repeats, "occurrence", "anti").select(
+            F.xxhash64("place").alias("member"),
+            F.ceil(F.col("length") / _CHARS_PER_WEIGHT).cast("int").alias("weight"),
+            F.explode("keys").alias("probe"),
+        )
+        entries = probes.selectExpr("shiftright(probe, 1) key", "member", "probe & 1 = 1 indexed", "weight")
+        return repeats.where("is_copy").select("place"), scratch.store(tiles.without_lone_keys(entries), "entries")
 
 
 def _fetch_lines(lists: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``member`` of the lists with its ``text``. Hardly any other line is shuffled."""
+    """Each ``member`` of the lists with its ``place`` and ``text``. Hardly any other line is shuffled."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    placed = lines.selectExpr("struct(document, line) member", "text")
-    listed = placed.where(possibly_present(lists, F.xxhash64("member"))).join(lists, "member", "semi")
+    placed = lines.selectExpr("struct(document, line) place", "text").withColumn("member", F.xxhash64("place"))
+    listed = placed.where(possibly_present(lists, F.col("member"))).join(lists, "member", "semi")
     return scratch.store(listed.distinct(), "texts")
 
 
 class _EditJoin:
-    """Compares listed lines, and keeps track of those that are settled."""
+    """Compares listed lines, and keeps track of the places of those that are settled."""
 
     def __init__(self, lines: DataFrame, rule: LineRule, scratch: Scratch):
         self._lines, self._rule, self._scratch = lines, rule, scratch
-        self._settled = lines.select("member").limit(0)
+        self._places = lines.select("place").limit(0)
 
     def settle(self, lists: DataFrame) -> DataFrame:
-        """Every member that has an earlier line within reach, some more than once."""
-        crowded = self._sweep(lists)
-        if crowded.isEmpty():
-            return self._settled
-        open_lines = tiles.with_blocks(crowded.join(self._settled, "member", "anti"), self._rule.block_members)
-        hot = self._scratch.store(open_lines.where(F.col("blocks") > _HOT_BLOCKS).select("key").distinct(), "hot")
+        """The ``place`` of every member that has an earlier line within reach, some more than once."""
+        crowded, hot = self._sweep(lists)
         if not hot.isEmpty():
-            narrowed = self._sweep(self._narrow(crowded.join(hot, "key", "semi")))
+            narrowed, _ = self._sweep(self._narrow(crowded.join(hot, "key", "semi")))
             crowded = crowded.join(hot, "key", "anti").unionByName(narrowed)
-        flags = self._settled.distinct().withColumn("settled", F.lit(True))
-        flagged = crowded.join(flags, "member", "left").fillna(False, "settled")
-        self._compare(tiles.remaining_tiles(flagged, self._rule.block_members))
-        return self._settled
+        if not crowded.isEmpty():
+            flags = self._settled().distinct().withColumn("settled", F.lit(True))
+            flagged = crowded.join(flags, "member", "left").fillna(False, "settled")
+            self._compare(tiles.remaining_tiles(flagged, self._rule.block_members))
+        return self._places
 
-    def _sweep(self, lists: DataFrame) -> DataFrame:
-        """Compare within blocks, and give the lists for which that was not all.
+    def _sweep(self, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compare within blocks. Gives the lists of several blocks, and the keys of those that stay hot.
 
-        The open lines of a list are dealt into new blocks for as long as that halves their number.
+        The open lines of a hot list are dealt into new blocks for as long as that halves their number.
         """
-        shrinking = lists
-        while not shrinking.isEmpty():
-            self._compare(tiles.first_tiles(shrinking))
-            open_lines = shrinking.where("blocks > 1").join(self._settled, "member", "anti")
+        is_hot, has_halved = F.col("blocks") > _HOT_BLOCKS, 2 * F.col("blocks") <= F.col("before")
+        shrinking, hot = lists, lists.select("key").limit(0)
+        self._compare(tiles.first_tiles(lists))
+        while not shrinking.where(is_hot).isEmpty():
+            open_lines = shrinking.where(is_hot).join(self._settled(), "member", "anti")
             dealt = tiles.with_blocks(open_lines.withColumnRenamed("blocks", "before"), self._rule.block_members)
-            shrinking = self._scratch.store(dealt.where("blocks BETWEEN 2 AND before / 2").drop("before"), "open")
-        return lists.where("blocks > 1").drop("blocks")
+            dealt = self._scratch.store(dealt.where(is_hot), "open")
+            shrinking, hot = dealt.where(has_halved).drop("before"), hot.union(dealt.where(~has_halved).select("key"))
+            self._compare(tiles.first_tiles(shrinking))
+        return lists.where("blocks > 1").drop("blocks"), hot.distinct()
 
     def _narrow(self, lists: DataFrame) -> DataFrame:
         """Split lists by the rarest substrings of their lines, which may share little but a common phrase."""
         rule, scratch = self._rule, self._scratch
         lines = lists.join(self._lines, "member").withColumn("grams", chunked_udf(rule.grams, "array<long>")("text"))
         grams = F.array_distinct(F.transform("grams", lambda gram: F.xxhash64("key", gram))).alias("grams")
-        sets = lines.select(F.col("member").alias("place"), "weight", grams)
-        sets = scratch.store(sets.withColumn("member", F.monotonically_increasing_id()), "grams")
-        listed = tiles.with_rarest_values(sets, "grams", F.lit(rule.max_edits * rule.gram_chars), scratch)
-        entries = listed.selectExpr("explode(listed) key", "place member", "true indexed", "weight")
+        numbered = lines.select("place", "weight", grams, F.monotonically_increasing_id().alias("member"))
+        lacking = F.lit(rule.max_edits * rule.gram_chars)
+        listed = tiles.with_rarest_values(scratch.store(numbered, "grams"), "grams", lacking, scratch)
+        entries = listed.selectExpr("explode(listed) key", "xxhash64(place) member", "true indexed", "weight")
         return tiles.shared_lists(scratch.store(entries, "entries"), rule.block_members, scratch)
 
     def _compare(self, tiled: DataFrame) -> None:
-        found = tiles.for_each_tile(tiled.join(self._lines, "member"), self._rule.find_repeats, self._settled.schema)
-        self._settled = self._settled.union(self._scratch.store(found.distinct(), "settled"))
+        in_order = tiled.join(self._lines, "member").selectExpr("key", "tile", "side", "place member", "text")
+        found = tiles.for_each_tile(in_order, self._rule.find_repeats, self._places.schema)
+        self._places = self._places.union(self._scratch.store(found, "settled"))
+
+    def _settled(self) -> DataFrame:
+        return self._places.select(F.xxhash64("place").alias("member"))
