@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from math import exp, inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from posmart.llm.workers import bounds_of, sizes_of
 
 # Such a weight rounds to no chance at all beside any path of real pieces.
 _FALLBACK_LOG_WEIGHT = -1e4
+_WINDOW_BYTES = 1 << 15
 
 
 class Vocabulary:
@@ -62,14 +64,32 @@ class Vocabulary:
         weights = np.nan_to_num(alpha * self._log_probs, nan=_FALLBACK_LOG_WEIGHT * max(alpha, 1))
         return np.append(weights, -np.inf)
 
+    def match(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For strings laid end to end, ``[n - 1, node]`` is the piece of n bytes that ends at a node, or -1."""
+        owner, stops = np.repeat(np.arange(len(lengths)), lengths), bounds_of(lengths)[1:]
+        cursor, state, found = np.arange(len(owner)), np.zeros(len(owner), np.int32), []
+        for edges, pieces in self.levels:
+            if not len(cursor):
+                break
+            state = pc.index_in(state << 8 | data[cursor], value_set=edges).fill_null(-1).to_numpy()
+            cursor, state = cursor[state >= 0], state[state >= 0]
+            found.append(np.full(len(owner) + len(stops), -1, np.int32))
+            found[-1][cursor + owner[cursor] + 1] = pieces[state]
+            has_next = cursor + 1 < stops[owner[cursor]]
+            cursor, state = cursor[has_next] + 1, state[has_next]
+        return np.stack(found)
+
 
 class Lattice:
-    """The segmentations of many byte strings. Each has a node before its first and after every byte."""
+    """The segmentations of many byte strings. Each has a node before its first and after every byte.
+
+    All strings advance together, so the longest one decides how many array operations it takes.
+    """
 
     def __init__(self, vocabulary: Vocabulary, strings: pa.Array, alpha: float):
         self._lengths = sizes_of(strings)
         self._origins = bounds_of(self._lengths + 1)[:-1]
-        self._pieces = self._match(vocabulary, np.frombuffer(strings.buffers()[2], np.uint8))
+        self._pieces = vocabulary.match(np.frombuffer(strings.buffers()[2], np.uint8), self._lengths)
         self._cumulative = self._filter_forward(vocabulary.log_weights(alpha))
 
     def sample(self, strings: np.ndarray, counters: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -79,30 +99,13 @@ class Lattice:
         """
         entries, ends, origins = np.arange(len(strings)), self._lengths[strings], self._origins[strings]
         while len(entries):
-            nodes, noise = origins + ends, mix((counters[entries] + ends).view(np.uint64) * GOLDEN)
-            chance = (noise >> 40).astype(np.float32) / (1 << 24)
-            choice = (self._cumulative.take(nodes, axis=0) > chance[:, None]).argmax(axis=1)
+            nodes = origins + ends
+            choice = _choose(self._cumulative.take(nodes, axis=0), counters[entries] + ends)
             ends = ends - choice - 1
             yield entries, ends, self._pieces[choice, nodes]
             going = np.flatnonzero(ends)
             entries, ends, origins = entries[going], ends[going], origins[going]
 
-    def _match(self, vocabulary: Vocabulary, data: np.ndarray) -> np.ndarray:
-        """``[n - 1, node]`` is the piece of n bytes that ends at a node, or -1."""
-        owner = np.repeat(np.arange(len(self._lengths)), self._lengths)
-        stops = bounds_of(self._lengths)[1:]
-        cursor, state, found = np.arange(len(owner)), np.zeros(len(owner), np.int32), []
-        for edges, pieces in vocabulary.levels:
-            if not len(cursor):
-                break
-            state = pc.index_in(state << 8 | data[cursor], value_set=edges).fill_null(-1).to_numpy()
-            cursor, state = cursor[state >= 0], state[state >= 0]
-            found.append(np.full(len(owner) + len(stops), -1, np.int32))
-            found[-1][cursor + owner[cursor] + 1] = pieces[state]
-            has_next = cursor + 1 < stops[owner[cursor]]
-            cursor, state = cursor[has_next] + 1, state[has_next]
-        return np.stack(found)
-
     def _filter_forward(self, log_weights: np.ndarray) -> np.ndarray:
         """``[node, n - 1]`` is the chance that a path to the node ends in at most n bytes."""
         longest, size = self._pieces.shape
@@ -112,8 +115,58 @@ class Lattice:
             origins, lengths = origins[lengths >= offset], lengths[lengths >= offset]
             nodes = origins + offset
             paths = log_totals[nodes - sizes[:offset]] + log_weights[self._pieces[:offset].take(nodes, axis=1)]
-            best = paths.max(axis=0)
-            sums = np.cumsum(np.exp(paths - best, dtype=np.float32), axis=0)
-            log_totals[nodes] = best + np.log(sums[-1])
-            cumulative[nodes, :offset] = (sums / sums[-1]).T
+            log_totals[nodes], cumulative[nodes, :offset] = _add_up(paths)
         return cumulative
+
+
+def sample_long_string(
+    vocabulary: Vocabulary, data: np.ndarray, alpha: float, counter: int, window: int = _WINDOW_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """The byte offsets and pieces of the path that a :class:`Lattice` would draw for one string.
+
+    The piece to take back from a node depends only on the bytes before it. So it is drawn for every
+    node on the way forward, and only a ``window`` of the lattice is held at a time.
+    """
+    log_weights, carried = vocabulary.log_weights(alpha), np.zeros(1)
+    last_size, last_piece = np.zeros((2, len(data) + 1), np.int32)
+    for first in range(0, len(data), window):
+        known = len(carried)
+        text = data[first + 1 - known : first + window]
+        pieces = vocabulary.match(text, np.array([len(text)]))[:, known:]
+        weights, fresh = log_weights[pieces], np.arange(pieces.shape[1])
+        log_totals = _extend_totals(carried, weights)
+        _, cumulative = _add_up(log_totals[known + fresh - np.arange(1, len(pieces) + 1)[:, None]] + weights)
+        ends = first + 1 + fresh
+        choice = _choose(cumulative, counter + ends)
+        last_size[ends], last_piece[ends] = choice + 1, pieces[choice, fresh]
+        carried = log_totals[-len(vocabulary.levels) :] - log_totals[-1]
+
+    on_path, steps, end = bytearray(len(data) + 1), memoryview(last_size), len(data)
+    while end:
+        on_path[end] = True
+        end -= steps[end]
+    ends = np.flatnonzero(on_path)
+    return ends - last_size[ends], last_piece[ends]
+
+
+def _extend_totals(known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log weight of all paths to the ``known`` nodes and to the next, whose pieces have ``weights``."""
+    nodes, rows = np.nonzero(np.isfinite(weights.T))
+    ends, totals = len(known) + nodes, known.tolist() + [-inf] * weights.shape[1]
+    edges = (column.tolist() for column in (ends - rows - 1, ends, weights[rows, nodes]))
+    for start, end, weight in zip(*edges, strict=True):
+        old, new = totals[end], totals[start] + weight
+        totals[end] = old + log1p(exp(new - old)) if old > new else new + log1p(exp(old - new))
+    return np.array(totals)
+
+
+def _add_up(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From log weights by last piece and node: each node's log total, and its cumulative chances."""
+    best = paths.max(axis=0)
+    sums = np.cumsum(np.exp(paths - best, dtype=np.float32), axis=0)
+    return best + np.log(sums[-1]), (sums / sums[-1]).T
+
+
+def _choose(cumulative: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    chance = (mix(counters.view(np.uint64) * GOLDEN) >> 40).astype(np.float32) / (1 << 24)
+    return (cumulative > chance[:, None]).argmax(axis=1)

@@ -10,11 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posmart.llm.piece_lattice import Lattice, Vocabulary
+from posmart.llm.piece_lattice import Lattice, Vocabulary, sample_long_string
 from posmart.llm.workers import bounds_of, chunked_udf, chunks, list_array, raw_texts, sizes_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# A longer part, such as a run of padding, would hold up the others in a shared lattice.
+_LONG_PART_BYTES = 2048
+
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     """Read a model on this machine; by default the one in the folder that TOKENIZER_DIR names."""
@@ -59,12 +62,16 @@ def _sample(vocabulary: Vocabulary, alpha: float, texts: pa.Array, seeds: pa.Arr
     origins = seeds.to_numpy() - text_bounds[:-1]
     counters = np.repeat(origins, np.diff(np.searchsorted(cuts, text_bounds))) + cuts[:-1]
 
-    piece_at = np.full(len(data), -1, np.int32)
-    for some in chunks(np.diff(cuts)):
-        distinct = parts[some].dictionary_encode()
+    piece_at, lengths = np.full(len(data), -1, np.int32), np.diff(cuts)
+    short = np.flatnonzero(lengths <= _LONG_PART_BYTES)
+    for some in (short[run] for run in chunks(lengths[short])):
+        distinct, firsts = parts.take(some).dictionary_encode(), cuts[some]
         lattice = Lattice(vocabulary, distinct.dictionary, alpha)
         for part, offset, piece in lattice.sample(distinct.indices.to_numpy(), counters[some]):
-            piece_at[cuts[some][part] + offset] = piece
+            piece_at[firsts[part] + offset] = piece
+    for part in np.flatnonzero(lengths > _LONG_PART_BYTES):
+        offset, piece = sample_long_string(vocabulary, data[cuts[part] : cuts[part + 1]], alpha, counters[part])
+        piece_at[cuts[part] + offset] = piece
     starts = np.flatnonzero(piece_at >= 0)
     return list_array(np.searchsorted(starts, text_bounds), piece_at[starts], texts.is_null())
 

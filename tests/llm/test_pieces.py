@@ -3,10 +3,12 @@ import os
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from posmart.llm.piece_lattice import Vocabulary
+from posmart.llm.piece_lattice import Lattice, Vocabulary, sample_long_string
 from posmart.llm.pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_vocabulary
 from tests.llm.corpus import documents, prose
 
@@ -57,3 +59,21 @@ def test_segmentations_are_drawn_with_their_tempered_probabilities(spark, alpha)
     drawn = Counter(tuple(pieces[piece] for piece in ids) for _, ids in pieces_of(docs, tiny, alpha=alpha))
     expected = {cut: weight / sum(weights.values()) for cut, weight in weights.items()}
     assert {cut: count / 40_000 for cut, count in drawn.items()} == pytest.approx(expected, abs=0.01)
+
+
+@pytest.mark.parametrize("window", [1, 7, 100, 10_000])
+def test_a_string_sampled_a_window_at_a_time_gets_the_path_of_its_whole_lattice(vocabulary, window):
+    random = Random(3)
+    text = f"{prose(random, 20)}{' ' * 90}𠮷🙂{'=' * 70}{prose(random, 10, 'cc')}".encode()
+    lattice = Lattice(vocabulary, pa.array([text]), 0.5)
+    for counter in (0, -12345, (1 << 63) - 100):
+        drawn = [(offset[0], piece[0]) for _, offset, piece in lattice.sample(np.array([0]), np.array([counter]))]
+        offsets, pieces = sample_long_string(vocabulary, np.frombuffer(text, np.uint8), 0.5, counter, window)
+        assert list(zip(offsets, pieces, strict=True)) == drawn[::-1]
+
+
+def test_a_megabyte_without_any_place_to_cut_comes_back_exactly(spark, vocabulary):
+    texts = ["a" * 1_000_000, f"before {'ha' * 500_000} after", " " * 100_000]
+    decoded = decode_pieces(encode_pieces(documents(spark, enumerate(texts)), vocabulary), vocabulary, "decoded")
+    verdicts = decoded.selectExpr("decoded = text AND size(piece_ids) < 0.9 * length(text)")
+    assert verdicts.collect() == [(True,)] * len(texts)
