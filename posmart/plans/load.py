@@ -101,6 +101,8 @@ class Checked:
         """The typed good records of uploads of one feed, each with its upload's key as ``_part``."""
         owners = [(file, part) for part, upload in uploads.items() for file in upload.files]
         good = self.records.where(F.col("file").isin([file for file, _ in owners]) & ~F.col("bad"))
+        if len(uploads) == 1:
+            return good.select(*typed_columns(feed), F.lit(next(iter(uploads))).alias("_part"))
         parts = small_frame(good.sparkSession, owners, "file string, _part string")
         return good.join(parts, "file").select(*typed_columns(feed), "_part")
 
@@ -232,15 +234,22 @@ def _parse_and_count(notices: DataFrame, uploads: list[Upload], scratch: Scratch
         contents = file_contents(spark, routes)
     feeds = list(dict.fromkeys(upload.feed for upload in uploads))
     records = scratch.store(check_records(split_files(contents, routes), feeds), "records")
-    counts = records.groupBy("file").agg(F.max("damage"), F.count("*"), F.count_if("bad"))
-    tallies = {file: tally for file, *tally in counts.collect()}
+    _note_findings(uploads, records)
+    return records
+
+
+def _note_findings(uploads: list[Upload], records: DataFrame) -> None:
+    # As an aggregate rather than a key, the text ``damage`` would make Spark sort every record.
+    counts = records.groupBy("file", "damage").agg(F.count("*").alias("records"), F.count_if("bad").alias("bad"))
+    by_file = defaultdict(list)
+    for tally in counts.collect():
+        by_file[tally.file].append(tally)
     for upload in (upload for upload in uploads if upload.files):
-        of_files = (tallies.get(file, (None, 0, 0)) for file in upload.files)
-        damages, record_counts, bad_counts = zip(*of_files, strict=True)
-        upload.damage = next(filter(None, damages), None)
+        tallies = [tally for file in upload.files for tally in by_file[file]]
+        upload.damage = next((tally.damage for tally in tallies if tally.damage), None)
         if not upload.damage:
-            upload.record_count, upload.bad_count = sum(record_counts), sum(bad_counts)
-    return records
+            upload.record_count = sum(tally.records for tally in tallies)
+            upload.bad_count = sum(tally.bad for tally in tallies)
 
 
 def _report_row(upload: Upload, table: Table | None) -> tuple:
