@@ -24,10 +24,10 @@ from posmart.llm.workers import bounds_of, list_array, ranges, struct_array, tex
 class LineRule:
     """When two lines count as the same. White space at their ends is ignored.
 
-    A line of fewer than ``min_chars`` characters is never a repeat, as it may well be chance. Longer
-    ones may differ by one edit for every ``segment_chars`` characters of the shorter line beyond
-    its first ``segment_chars``, up to ``max_edits``. By default that is 1 edit from 24 characters,
-    2 from 36 and 3 from 48. ``block_members`` does not change the result.
+    Equal lines are the same however short they are, but a blank line is never a repeat. Lines of
+    ``min_chars`` or more may differ by one edit for every ``segment_chars`` characters of the shorter
+    line beyond its first ``segment_chars``, up to ``max_edits``. By default that is 1 edit from 24
+    characters, 2 from 36 and 3 from 48. ``block_members`` does not change the result.
     """
 
     max_edits: int = 3
@@ -47,11 +47,11 @@ class LineRule:
         return np.minimum(np.maximum(lengths // self.segment_chars - 1, 0), self.max_edits)
 
     def describe(self, texts: pa.Array) -> pa.ListArray:
-        """For each text its lines of sufficient length: number, length, digest and index keys."""
+        """For each text its lines that are not blank: number, length, digest and index keys."""
         numbers, lines, bounds = [], [], [0]
         for text in texts_of(texts):
             for number, line in enumerate(map(str.strip, text.split("\n"))):
-                if len(line) >= self.min_chars:
+                if line:
                     numbers.append(number)
                     lines.append(line)
             bounds.append(len(lines))
@@ -67,7 +67,7 @@ class LineRule:
         """The members of a tile that have an earlier member within reach."""
         lines = [line.strip() for line in texts_of(tile["text"])]
         lengths = np.fromiter(map(len, lines), np.int32)
-        allowed, signatures = self.allowed_edits(lengths), _bigram_parities(lines)
+        allowed, signatures = self.allowed_edits(lengths) * (lengths >= self.min_chars), _bigram_parities(lines)
         limits = np.minimum(allowed[:, None], allowed)
         pairs = np.tril(tiles.facing(tile), -1) & (abs(lengths[:, None] - lengths) <= limits)
         for row in np.flatnonzero(pairs.any(axis=1)).tolist():

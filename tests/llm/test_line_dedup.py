@@ -19,12 +19,13 @@ def by_the_full_table(first: str, second: str, limit: int) -> bool:
 def by_comparing_all_pairs(texts: list[str], rule: LineRule, within=by_the_full_table) -> list[list[int]]:
     def same(one: str, other: str) -> bool:
         limit = min(max(min(len(one), len(other)) // rule.segment_chars - 1, 0), rule.max_edits)
+        limit *= min(len(one), len(other)) >= rule.min_chars
         return abs(len(one) - len(other)) <= limit and within(one, other, limit)
 
     earlier, removed = [], [[] for _ in texts]
     for text, numbers in zip(texts, removed):
         for number, line in enumerate(map(str.strip, text.split("\n"))):
-            if len(line) >= rule.min_chars:
+            if line:
                 numbers += [number] * any(same(line, other) for other in earlier)
                 earlier.append(line)
     return removed
@@ -76,7 +77,7 @@ def test_odd_rows(spark):
     ]
     result = dedup_lines(documents(spark, rows)).selectExpr("doc_id", "text", "string(removed_lines)")
     assert bag(result) == once(
-        *((None, "", "[0]"), (1, None, "[]"), (2, "", "[]"), (3, f"short\n\nshort\n{notice}\n", "[4]")),
+        *((None, "", "[0]"), (1, None, "[]"), (2, "", "[]"), (3, f"short\n\n{notice}\n", "[2, 4]")),
         *((4, "a row that comes twice", "[]"), (4, "a row that comes twice", "[]")),
         *((5, long, "[]"), (6, "head", "[1]"), (7, rows[-1][1], "[]")),
     )
@@ -88,6 +89,12 @@ def test_only_documents_that_dedup_leaves_blank_are_dropped(spark):
     assert bag(strip_repeated_lines(documents(spark, rows))) == once((1, line), (3, "own"), (4, " "), (5, None))
 
 
+def test_short_lines_go_if_they_repeat_exactly_and_a_copy_leaves_no_stub(spark):
+    text = "Hello.\n\na line of ordinary length\nx"
+    rows = [(1, text), (2, text), (3, "Hello!\n\n Hello. \nx\ny")]
+    assert bag(strip_repeated_lines(documents(spark, rows))) == once((1, text), (3, "Hello!\n\ny"))
+
+
 def test_segments_must_be_long_enough_for_the_edits():
     with pytest.raises(ValueError, match="max_edits"):
         LineRule(max_edits=5, segment_chars=4)

@@ -39,9 +39,9 @@ def test_every_document_survives_the_round_trip_through_pieces(spark, medium_ext
     assert bag(queries.sampled_pieces(spark, medium_extract), "round_trip") == {True: len(table("documents"))}
 
 
-def test_no_line_of_ten_characters_is_left_twice_and_hardly_any_is_gone(spark, medium_extract, table):
+def test_no_line_is_left_twice_and_hardly_any_is_gone(spark, medium_extract, table):
     def lines(rows) -> Counter:
-        return Counter(line for row in rows for line in map(str.strip, row["text"].split("\n")) if len(line) >= 10)
+        return Counter(line for row in rows for line in map(str.strip, row["text"].split("\n")) if line)
 
     before, after = lines(table("documents")), lines(queries.deduplicated_lines(spark, medium_extract).collect())
     assert max(before.values()) > 1 and set(after.values()) == {1}
