@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a few edits or one word.
 
 Exact repeats are found by digest. The distinct lines then go through a segment-partition edit join:
 they are listed under their segments and probes, and compared with the others on their lists. A line
@@ -144,9 +144,9 @@ class _EditJoin:
         rule, scratch = self._rule, self._scratch
         lines = lists.join(self._lines, "member").withColumn("grams", chunked_udf(rule.grams, "array<long>")("text"))
         grams = F.array_distinct(F.transform("grams", lambda gram: F.xxhash64("key", gram))).alias("grams")
-        numbered = lines.select("place", "weight", grams, F.monotonically_increasing_id().alias("member"))
-        lacking = F.lit(rule.max_edits * rule.gram_chars)
-        listed = tiles.with_rarest_values(scratch.store(numbered, "grams"), "grams", lacking, scratch)
+        lacking = chunked_udf(rule.grams_at_risk, "long")("text").alias("lacking")
+        numbered = lines.select("place", "weight", grams, lacking, F.monotonically_increasing_id().alias("member"))
+        listed = tiles.with_rarest_values(scratch.store(numbered, "grams"), "grams", F.col("lacking"), scratch)
         entries = listed.selectExpr("explode(listed) key", "xxhash64(place) member", "true indexed", "weight")
         return tiles.shared_lists(scratch.store(entries, "entries"), rule.block_members, scratch)
 

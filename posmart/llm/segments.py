@@ -3,12 +3,15 @@
 A line that allows t edits is cut into t + 1 segments, of which any line within reach must contain one
 unchanged and close to its place. Segments are indexed by length class and number, each line probes
 with just the substrings that could be such a segment, and a banded bit-parallel edit distance decides.
+Long lines are also cut into two segments of words, of which one changed word leaves one whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ from posmart.llm.characters import GOLDEN, SpanHasher, code_points, mix
 from posmart.llm.edit_distance import within_edits
 from posmart.llm.workers import bounds_of, list_array, ranges, struct_array, texts_of
 
+_SPACED_WORD = re.compile(r"\S+\s*")
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -28,16 +33,22 @@ class LineRule:
     ``min_chars`` or more may differ by one edit for every ``segment_chars`` characters of the shorter
     line beyond its first ``segment_chars``, up to ``max_edits``. By default that is 1 edit from 24
     characters, 2 from 36 and 3 from 48. ``block_members`` does not change the result.
+
+    Lines of ``long_words`` words or more are also the same if one word is changed, added or left out,
+    however many edits that takes, unless that word is most of its line.
     """
 
     max_edits: int = 3
     segment_chars: int = 12
     min_chars: int = 10
     block_members: int = tiles.BLOCK_MEMBERS
+    long_words: int = 20
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= self.segment_chars or min(self.segment_chars, self.min_chars) < 1:
             raise ValueError("Lengths must be positive, and max_edits from 0 to segment_chars.")
+        if self.long_words < 2:
+            raise ValueError("A long line must have two words or more.")
 
     @property
     def gram_chars(self) -> int:
@@ -69,13 +80,17 @@ class LineRule:
         lengths = np.fromiter(map(len, lines), np.int32)
         allowed, signatures = self.allowed_edits(lengths) * (lengths >= self.min_chars), _bigram_parities(lines)
         limits = np.minimum(allowed[:, None], allowed)
-        pairs = np.tril(tiles.facing(tile), -1) & (abs(lengths[:, None] - lengths) <= limits)
+        open_pairs = np.tril(tiles.facing(tile), -1)
+        pairs = open_pairs & (abs(lengths[:, None] - lengths) <= limits)
         for row in np.flatnonzero(pairs.any(axis=1)).tolist():
             # An edit takes away at most two pairs of neighbouring characters, and adds at most two.
             plausible = pairs[row] & (np.bitwise_count(signatures ^ signatures[row]) <= 4 * limits[row])
             others = (other for other in np.flatnonzero(plausible) if lines[other] != lines[row])
             if any(within_edits(lines[row], lines[other], int(limits[row, other])) for other in others):
+                open_pairs[row] = False
                 yield (tile["member"][row].as_py(),)
+        for row in self._reworded(lines, open_pairs):
+            yield (tile["member"][row].as_py(),)
 
     def grams(self, texts: pa.Array) -> pa.ListArray:
         """For each line the hashes of all its substrings of ``gram_chars`` characters."""
@@ -85,6 +100,35 @@ class LineRule:
         starts = ranges(bounds[:-1], counts)
         return list_array(bounds_of(counts), hash_span(starts, starts + self.gram_chars).view(np.int64))
 
+    def grams_at_risk(self, texts: pa.Array) -> pa.Array:
+        """For each line, the most of its grams that a line within reach may lack."""
+        worded = (_spaced_words(line.strip()) for line in texts_of(texts))
+        by_word = (max(map(len, words)) + self.gram_chars if len(words) >= self.long_words else 0 for words in worded)
+        return pa.array(np.maximum(np.fromiter(by_word, np.int64), self.max_edits * self.gram_chars))
+
+    def _reworded(self, lines: Sequence[str], pairs: np.ndarray) -> Iterator[int]:
+        """The rows of long lines that are one word apart from a long line that they are paired with."""
+        if not pairs.any():
+            return
+        worded = list(map(_spaced_words, lines))
+        counts = np.fromiter(map(len, worded), np.int32)
+        pairs = pairs & (np.minimum(counts[:, None], counts) >= self.long_words) & (abs(counts[:, None] - counts) <= 1)
+        if not pairs.any():
+            return
+        signatures = _word_parities(worded)
+        for row in np.flatnonzero(pairs.any(axis=1)).tolist():
+            plausible = pairs[row] & (np.bitwise_count(signatures ^ signatures[row]) <= 2)
+            if any(_one_word_apart(worded[row], worded[other]) for other in np.flatnonzero(plausible)):
+                yield row
+
+    def _word_keys(self, line: str) -> Iterator[int]:
+        """The keys of a long line's first and last words, for its own class and that of a word less."""
+        words = line.split()
+        own, shorter = (count // self.long_words * self.long_words // 2 for count in (len(words), len(words) - 1))
+        for width in {own, shorter} - {0}:
+            for side, segment in enumerate((words[:width], words[-width:])):
+                yield xxhash.xxh3_64_intdigest(" ".join(segment).encode(), side) & ~1 | (width == own)
+
     def _keys(self, lines: Sequence[str]) -> pa.ListArray:
         """The hashes of each line's probes. Those of its own segments are odd, and the others even."""
         bounds = bounds_of(list(map(len, lines)))
@@ -93,7 +137,9 @@ class LineRule:
         # A line probes its own length class, and the one below if a partner could be that short.
         probers = np.concatenate([np.arange(len(lines)), np.flatnonzero(shortest < own)])
         class_lengths = np.concatenate([own, shortest[shortest < own]]) * self.segment_chars
-        owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        by_words = [list(self._word_keys(line)) for line in lines]
+        owners = [np.repeat(np.arange(len(lines)), np.fromiter(map(len, by_words), np.int64))]
+        keys = [np.fromiter(chain.from_iterable(by_words), np.uint64)]
         for edits in range(1, self.max_edits + 1):
             chosen = np.flatnonzero(self.allowed_edits(class_lengths) == edits)
             rows, width = probers[chosen], class_lengths[chosen] // (edits + 1)
@@ -121,6 +167,28 @@ def _probe_offsets(edits: int, width: np.ndarray, lengths: np.ndarray) -> Iterat
             yield segment, shift, home + shift
 
 
+def _spaced_words(line: str) -> list[str]:
+    """The words of a line, each with the white space after it."""
+    return _SPACED_WORD.findall(f"{line} ")
+
+
+def _one_word_apart(first: list[str], second: list[str]) -> bool:
+    """Whether changing or adding just one word, which is not most of its line, makes one line the other."""
+    short, long = sorted((first, second), key=len)
+    place = next((place for place, word in enumerate(short) if word != long[place]), len(short))
+    rest = place + (len(short) == len(long))
+    if place == len(long) or short[rest:] != long[place + 1 :]:
+        return False
+    changed = max(map(len, [long[place], *short[place:rest]]))
+    return changed <= sum(map(len, long)) - len(long[place])
+
+
+def _word_parities(worded: Sequence[list[str]]) -> np.ndarray:
+    """For each line, which of 64 classes of words it holds an odd number of times."""
+    classes = np.fromiter(map(hash, chain.from_iterable(worded)), np.int64).view(np.uint64) % 64
+    return np.bitwise_xor.reduceat(np.uint64(1) << classes, bounds_of(list(map(len, worded)))[:-1])
+
+
 def _bigram_parities(lines: Sequence[str]) -> np.ndarray:
     """For each line, which of 64 classes of neighbouring characters it holds an odd number of times."""
     points = code_points("".join(f"\n{line}" for line in lines)).astype(np.uint64)

@@ -9,7 +9,7 @@ from posmart.llm.edit_distance import within_edits
 from posmart.llm.line_dedup import dedup_lines, strip_repeated_lines
 from posmart.llm.segments import LineRule
 from tests.builders import bag, once
-from tests.llm.corpus import documents, edit_distance, edited, prose
+from tests.llm.corpus import documents, edit_distance, edited, prose, words
 
 
 def by_the_full_table(first: str, second: str, limit: int) -> bool:
@@ -68,6 +68,30 @@ def test_lines_that_share_a_phrase_are_not_all_compared_and_still_none_is_missed
     assert sum(compared) < 3 * len(lines)
 
 
+def test_a_long_line_goes_if_one_word_is_changed_added_or_left_out(spark):
+    random, lines, expected = Random(4), [], []
+    for count in (19, 20, 21, 39, 40, 41, 3000):
+        for place in (0, count // 2 - 1, count // 2, count - 1):
+            for taken, put in ((1, ["REPLACEMENT"]), (0, ["ADDITION"]), (1, [])):
+                original = words(random, count)
+                copy = [*original[:place], *put, *original[place + taken :]]
+                lines += [" ".join(original), " ".join(copy)]
+                expected += [[], [0] * (min(count, len(copy)) >= 20)]
+    shared = prose(random, 40)
+    unlike = [f"{shared} FIRST ENDING", f"{shared} OTHER CLOSE", f"{shared} {'x' * 999}", f"{shared} {'y' * 999}"]
+    rows = sorted(dedup_lines(documents(spark, enumerate(lines + unlike))).collect())
+    assert [row.removed_lines for row in rows] == expected + [[]] * len(unlike)
+
+
+def test_a_long_changed_word_is_found_among_many_lines_that_share_a_passage(spark):
+    random = Random(5)
+    passage = prose(random, 14)
+    endings = [prose(random, 8) for _ in range(300)]
+    lines = [f"{passage} {random.randbytes(20).hex()} {ending}" for ending in endings + endings[:20]]
+    rows = sorted(dedup_lines(documents(spark, enumerate(lines)), LineRule(block_members=4)).collect())
+    assert [row.removed_lines for row in rows] == [[]] * 300 + [[0]] * 20
+
+
 def test_odd_rows(spark):
     notice, long = "All made-up rights reserved.", prose(Random(2), 200_000)
     rows = [
