@@ -56,7 +56,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """Add each page's article as ``text``, by the given templates or those of the pages themselves.
 
     The article is the slot with the most prose, on this page and across the host, together with its
-    headline. Template text, link lists and elements marked as furniture are left out. References are
+    headline and the other parts of its <article>, <main> or common container, in page order.
+    Template text, link lists and elements marked as furniture are left out. References are
     decoded and all white space becomes single spaces; nothing is cut for its length. A null or empty
     page gives an empty text. A page without a host, or on one with few pages, is judged by its own
     structure. Repeated rows get the same text, and of equally good slots the first wins.

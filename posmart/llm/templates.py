@@ -129,26 +129,44 @@ class _FittedPage:
         headlines = [element for element in self.page.elements if element.name == "h1" and element.start < slot.end]
         if article := next((element for element in ancestors if element.name == "article"), None):
             return self._texts_in(article), next((h1 for h1 in headlines if article.holds(h1.start)), None)
-        landmark = next((element for element in ancestors if element.name == "main"), slot)
-        for headline in reversed(headlines):
-            is_candidate = headline not in self.furniture or landmark.parent and landmark.holds(headline.start)
-            if is_candidate and not self._is_fixed(headline):
-                is_beside = not slot.holds(headline.start) and slot.parent.holds(headline.start)
-                return self._texts_from(headline, slot) if is_beside else self._texts_in(slot), headline
-        return self._texts_in(slot), None
+        main = next((element for element in ancestors if element.name == "main"), None)
+        landmark = main or slot
+        eligible = [h1 for h1 in headlines if h1 not in self.furniture or landmark.parent and landmark.holds(h1.start)]
+        headline = next((h1 for h1 in reversed(eligible) if not self._is_fixed(h1)), None)
+        if main or not slot.parent:
+            return self._texts_in(landmark), headline
+        return self._texts_of_parts(ancestors[:-1], headline), headline
 
     def _texts_in(self, element: Element) -> list[Token]:
         return [token for token in self.texts if element.holds(token.element.start)]
 
-    def _texts_from(self, headline: Element, slot: Element) -> list[Token]:
-        """All from a headline to the end of the slot beside it, and the later parts of the slot's kind."""
+    def _texts_of_parts(self, ancestors: list[Element], headline: Element | None) -> list[Token]:
+        """The texts of an article that no landmark encloses, given its fullest slot and the elements around that.
 
-        def belongs(element: Element) -> bool:
-            part = element.container
-            is_sequel = part.parent is slot.parent and part.label == slot.label
-            return headline.start <= element.start and (element.start <= slot.end or is_sequel)
-
-        return [token for token in self.texts if belongs(token.element)]
+        Its parts are sibling sections, all from a headline to the part beside it, and later parts of
+        that kind. In a container other than the page itself, so are all paragraphs from the headline
+        on, and the elements that hold some directly.
+        """
+        root, opening = self.page.root, headline.start if headline else 0
+        part = next((element for element in reversed(ancestors) if element.name == "section"), ancestors[0])
+        if headline and not part.parent.holds(opening):
+            part = next((element for element in ancestors[:-1] if element.parent.holds(opening)), part)
+        common = part.parent
+        is_beside = headline is not None and common.holds(opening) and not part.holds(opening)
+        with_paragraphs = {element.container for _, element, _ in self.texts if element.block.name in PARAGRAPHS}
+
+        def belongs(sibling: Element) -> bool:
+            if sibling is part or sibling.name == part.name == "section":
+                return True
+            is_led_to = is_beside and (sibling.start < part.start or sibling.label == part.label)
+            is_prose = common is not root and (sibling.name not in CONTAINERS or sibling in with_paragraphs)
+            return opening <= sibling.end and (is_led_to or is_prose)
+
+        inside = {common} - {root}
+        for element in self.page.elements:
+            if belongs(element) if element.parent is common else element.parent in inside:
+                inside.add(element)
+        return [token for token in self.texts if token.element in inside]
 
     def _is_fixed(self, element: Element) -> bool:
         tokens = self.page.tokens[element.start : element.end]

@@ -78,6 +78,32 @@ def test_a_page_without_a_template_is_judged_by_its_own_structure(html, text):
     assert main_text(Page(html), {}) == text
 
 
+SPLIT_LAYOUTS = [
+    "<main><section><h1>{}</h1><p>{}</p></section><section><p>{}</p></section></main><p>No",
+    "<main><div><p>{}</div><div><p>{}</div><aside>No</aside><div><div><p>{}</div></div></main>",
+    "<section><h1>{}</h1><div><p>{}</div></section><section><div><p>{}</div></section><div>No</div>",
+    "<div><div class=lead><h1>{}</h1><p>{}</div><div class=ad><p>No</div><div class=rest><p>{}</div></div>",
+    "<div><h1>{}</h1><div><div><p>{}</div></div><p>{}</div><div>No</div>",
+    "<h1>{}</h1><div><p>{}</div><div><div><p>{}</div></div>",
+]
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_split_over_sibling_parts_is_whole(layout):
+    texts = ["Head", prose(Random(5), 60), "And more."]
+    assert main_text(Page(layout.format(*texts)), {}) == " ".join(texts)
+
+
+def test_the_template_between_an_articles_parts_is_left_out(spark):
+    random, rows, expected = Random(6), [], []
+    for host, layout in list(enumerate(SPLIT_LAYOUTS)) * 6:
+        headline, body, sequel = (prose(random, count) for count in (5, 60, 10))
+        html = layout.format(headline, body, f"Printed from our site.<p>{sequel}")
+        rows.append((len(rows), f"http://site{host}.example/", html))
+        expected.append(f"{headline} {body} {sequel}")
+    assert bag(extract_main_text(pages(spark, rows)), "page_id", "text") == once(*enumerate(expected))
+
+
 def test_a_class_is_valid_only_if_it_is_ordered_and_nested():
     page = Page("".join(f"<p>{letter}</p>" for letter in "abcbcxdyfe"))
     keys = {token.text: token.key for token in page.tokens}
