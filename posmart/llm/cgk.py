@@ -125,9 +125,9 @@ class Match(NamedTuple):
 class ItemIndex:
     """As many hash tables as it takes to find copies at the edit limit with the target recall."""
 
-    def __init__(self, items: Tape, max_edit_share: float, recall: float, seed: int):
+    def __init__(self, items: Tape, edit_shares: np.ndarray, recall: float, seed: int):
         self._items = items
-        self._limits = np.floor(items.lengths * max_edit_share + 1e-9).astype(np.int64)
+        self._limits = np.floor(items.lengths * edit_shares + 1e-9).astype(np.int64)
         self.tables: list[HashTable] = []
         walker, classes = Walker(items), np.floor(np.log(items.lengths) / math.log(_CLASS_RATIO))
         for length_class in np.unique(classes):

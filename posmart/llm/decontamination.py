@@ -29,8 +29,8 @@ class LeakRule:
 
     Case, punctuation and spacing do not count. An exact copy is always found, and no match is ever
     wrong. A copy with as many random edits as are allowed is found with the chance ``recall``, and a
-    closer one with more. Items of fewer than ``min_item_words`` words would match by chance and are
-    no leak. ``block_bytes`` of the benchmark are indexed and broadcast at a time.
+    closer one with more. Items of fewer than ``min_item_words`` words allow no edits, and one without
+    any word matches nothing. ``block_bytes`` of the benchmark are indexed and broadcast at a time.
     """
 
     max_edit_share: float = 0.15
@@ -69,10 +69,11 @@ class LeakFinder:
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
         words = find_words([text for _, text in items])
         lengths = np.diff(words.bounds)
-        counts = lengths >= rule.min_item_words
+        counts = lengths > 0
         self._ids = [item_id for (item_id, _), counted in zip(items, counts, strict=True) if counted]
-        tape = Tape(words.hashes[np.repeat(counts, lengths)], lengths[counts])
-        self._index = ItemIndex(tape, rule.max_edit_share, rule.recall, rule.seed)
+        tape = Tape(words.hashes, lengths[counts])
+        edit_shares = np.where(tape.lengths >= rule.min_item_words, rule.max_edit_share, 0)
+        self._index = ItemIndex(tape, edit_shares, rule.recall, rule.seed)
 
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, its leaks as item ID, edits, start and end."""

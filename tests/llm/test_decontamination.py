@@ -50,7 +50,8 @@ def test_odd_rows_and_odd_items(spark, rule):
     ]
     found = find_leaks(documents(spark, rows), items, rule).collect()
     assert once(*((row.doc_id, row.contaminated, *map(tuple, row.leaks)) for row in found)) == once(
-        *((doc_id, False) for doc_id in range(1, 6)),
+        *((doc_id, False) for doc_id in (1, 2, 4, 5)),
+        (3, True, (4, 0, 0, len("too short"))),
         (6, True, (1, 0, len(long) + 1, len(long) + len(QUESTION))),
         (None, True, (1, 0, 8, 8 + len(shouted))),
         *[(7, True, (None, 0, 0, len(RIDDLE) - 1))] * 2,
@@ -64,5 +65,14 @@ def test_only_documents_with_a_leak_are_dropped(spark):
     assert bag(drop_contaminated(docs, benchmark(spark))) == bag(docs)
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(max_edit_share=0.3)])
+def test_short_items_are_found_exactly_and_only_so(rule):
+    items = [" ".join(f"w{number}x{place}" for place in range(number % 4 + 1)) for number in range(200)]
+    finder = LeakFinder([(-1, "?!"), *enumerate(items), (-2, QUESTION)], rule)
+    copies = finder.search([f"Quiz: {item.upper()}, and so on." for item in items])
+    assert copies == [[(number, 0, 6, 6 + len(item))] for number, item in enumerate(items)]
+    assert not any(finder.search([f"Quiz: {item}z?!" for item in items]))
+
+
 def test_an_item_is_not_found_across_two_documents():
     assert LeakFinder([(1, QUESTION)], LeakRule()).search([QUESTION[:24], QUESTION[24:]]) == [[], []]
