@@ -98,7 +98,8 @@ def split_files(contents: DataFrame, routes: Mapping[str, FileRoute]) -> DataFra
                     yield from _record_batches(file, stream, routes[file])
 
     ship_library(contents.sparkSession)
-    records = contents.mapInArrow(split, _RECORDS)
+    # One task cuts a whole file. Spreading its records lets many tasks split and check their fields.
+    records = contents.mapInArrow(split, _RECORDS).hint("rebalance")
     return records.select("file", "feed", F.col("record").cast("string").alias("record_text"), "damage")
 
 

@@ -1,6 +1,7 @@
 import gzip
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -8,7 +9,7 @@ from posmart.operators.records import file_verdicts
 from posmart.plans.load import check_uploads, load_uploads
 from posmart.plans.masters import merge_staged, merge_uploads
 from posmart.sources.feeds import BRANDS, MEMBERS, SALES
-from posmart.sources.uploads import WHOLE_FILE_BYTES, write_uploads
+from posmart.sources.uploads import WHOLE_FILE_BYTES, FileRoute, file_contents, split_files, write_uploads
 from tests.builders import bag, frame, line, sales_csv, stage
 
 
@@ -136,6 +137,17 @@ def test_a_damaged_file_is_refused_whole_and_the_others_load(
     assert bag(warehouse.read("maker_master"), "maker_name") == {"a real \ufffd sign": 1}
 
 
+def test_the_records_of_one_large_file_are_spread_over_tasks(spark, tmp_path):
+    random, path = Random(1), tmp_path / "brand.csv"
+    texts = [f"{code},{random.randbytes(200).hex()},x" for code in range(20_000)]
+    path.write_text("\n".join(texts))
+    routes = {f"file:{path}": FileRoute(BRANDS, 0)}
+    records = split_files(file_contents(spark, routes), routes)
+    found, tasks = zip(*records.selectExpr("record_text", "spark_partition_id()").collect(), strict=True)
+    assert sorted(found) == sorted(texts)
+    assert len(set(tasks)) > 1
+
+
 def test_broken_files_cost_no_further_scan(spark, bucket, load):
     def jobs_with(broken: int) -> int:
         # Made-up damage: gzip streams that end after their magic bytes.
