@@ -353,19 +353,13 @@ class Table:
         return {name.removeprefix(f"{column}="): [f"{folder}/{name}"] for name in names}
 
     def _compacted(self) -> Table:
-        """Merge the newest folders of crowded parts. An older one joins in only if it is not much larger."""
-        merging = {}
-        for part in (part for part, folders in self.parts.items() if len(folders) >= _MAX_FOLDERS):
-            sizes, count = list(map(self.warehouse.files.size, self.folders([part]))), 2
-            while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
-                count += 1
-            merging[part] = self.parts[part][-count:]
-        if not merging:
+        """Rewrite each crowded part into one folder."""
+        crowded = [part for part, folders in self.parts.items() if len(folders) >= _MAX_FOLDERS]
+        if not crowded:
             return self
-        rows = self._with(parts=merging).read()
+        rows = self.read(crowded)
         written = self._write(rows if self.partition_by else rows.hint("rebalance"), self.partition_by)
-        merged = {part: self.parts[part][: -len(merging[part])] + written.get(part, []) for part in merging}
-        return self._claim(self._changed(merged)) or self
+        return self._claim(self._changed({part: written.get(part, []) for part in crowded})) or self
 
     def _publish(self, change: Callable[[Table], Table]) -> Table:
         """Apply a change to the newest version, again if another job gets in first."""

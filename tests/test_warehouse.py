@@ -136,6 +136,14 @@ def test_appended_folders_are_merged_before_they_pile_up(table, rows, monkeypatc
     assert table.latest().parts[TUESDAY] == table.parts[TUESDAY]
 
 
+def test_a_crowded_day_is_rewritten_whole_whatever_the_sizes_of_its_folders(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr("posmart.sources.warehouse._MAX_FOLDERS", 3)
+    large = spark.range(20_000).selectExpr(f"date'{MONDAY}' day", "int(id) n")
+    table = warehouse.table("t").replace(large, "day").append(rows((MONDAY, -1))).append(rows((MONDAY, -2)))
+    assert len(table.parts[MONDAY]) == 1
+    assert bag(table.read(), "n") == dict.fromkeys(range(-2, 20_000), 1)
+
+
 def test_the_folder_name_may_hold_odd_characters(spark, rows, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a b,c%20[倉庫]"))
     warehouse.table("t").replace(rows((MONDAY, 1), (TUESDAY, 2)), "day")
