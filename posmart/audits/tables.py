@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,9 +86,14 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def fact_differences(backup: DataFrame, fact: DataFrame) -> DataFrame:
-    """The UTC days on which two facts differ as bags of lines, with each side's surplus."""
+    """The UTC days on which two facts differ as bags of lines, with each side's surplus.
+
+    Every line goes into a checksum of its day. Only the days whose checksums disagree are shuffled
+    and compared line by line, so two facts that mostly agree cost little more than reading them.
+    """
     signed = backup.withColumn("sign", F.lit(-1)).unionByName(fact.withColumn("sign", F.lit(1)))
-    return _surplus_by_day(signed.drop("purchase_time"), F.col("purchase_date"))
+    signed, day = signed.drop("purchase_time"), F.col("purchase_date")
+    return _surplus_by_day(signed.where(day.isin(_unbalanced_days(signed, day)) | day.isNull()), day)
 
 
 def refresh_differences(staged: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -107,6 +113,17 @@ def refresh_differences(staged: DataFrame, id_map: DataFrame) -> DataFrame:
     return _surplus_by_day(signed, sale_instant().cast("date"))
 
 
+def _unbalanced_days(signed_lines: DataFrame, day: Column) -> list[date]:
+    """The days whose two sides differ in their number of lines or in either of two sums of 64-bit hashes."""
+    values = [F.col(name) for name in signed_lines.drop("sign").columns]
+    # A hash skips nulls, so it must be told where they are.
+    content = [*values, *(value.isNull() for value in values)]
+    terms = [F.lit(1), *(F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)") for seed in range(2))]
+    balances = F.array(*(F.sum(F.col("sign") * term) for term in terms))
+    days = signed_lines.groupBy(day).agg(F.exists(balances, lambda balance: balance != 0).alias("differs"))
+    return [row[0] for row in days.where("differs").collect()]
+
+
 def _surplus_by_day(signed_lines: DataFrame, utc_day: Column) -> DataFrame:
     """Net out lines whose ``sign`` is -1 in the backup and 1 in the fact."""
     surplus = F.col("sign")
