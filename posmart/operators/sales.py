@@ -90,8 +90,8 @@ def unreadable_values(staged: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(staged: DataFrame) -> DataFrame:
-    """The readable lines in UTC. A sale before 09:00 in Japan falls on the day before."""
+def fact_rows(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The readable lines in UTC, and columns to ``keep``. A sale before 09:00 in Japan falls on the day before."""
     instant = F.col("purchase_timestamp")
     return (
         staged.where(is_readable())
@@ -101,6 +101,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
             instant.cast("date").alias("purchase_date"),
             utc_time_text(F.col("purchase_time")).alias("purchase_time"),
             *_UNTIMED_COLUMNS,
+            *keep,
         )
     )
 

@@ -9,21 +9,23 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from posmart.operators import sales
 from posmart.operators.joins import compare_bags
 from posmart.operators.wide import widen
 from posmart.plans.masters import MASTER_TABLES
-from posmart.session import materialize, run_together
-from posmart.sources.feeds import SNAPSHOT_FEEDS
+from posmart.session import materialize, run_together, small_frame
+from posmart.sources.feeds import SALES, SNAPSHOT_FEEDS
 from posmart.sources.tables import FACT, STAGED_SALES, SUMMARY, UNREADABLE_SALES, WIDE
 from posmart.sources.warehouse import Table, Warehouse
 
 FACT_DAY = "purchase_date"
 
 MAX_BROADCAST_SNAPSHOT_BYTES = 10 << 20
+# Fewer lines than this are not worth a file of their own.
+MIN_UNSHUFFLED_LINES = 2_000
 
 
 def rebuild_fact(warehouse: Warehouse) -> Table:
@@ -95,12 +97,30 @@ def rebuild_wide(warehouse: Warehouse, fact: DataFrame | None = None, id_map: Da
 def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> Table:
     fact, set_aside = staging.warehouse.table(FACT), staging.warehouse.table(UNREADABLE_SALES)
     writes = [
-        partial(fact.rebuild_from, staging, sales.fact_rows(staged), FACT_DAY),
+        partial(_store_lines, fact, staging, staged),
         partial(set_aside.rebuild_from, staging, unreadable.hint("rebalance")),
     ]
     return run_together(staged.sparkSession, writes)[0]
 
 
+def _store_lines(fact: Table, staging: Table, staged: DataFrame) -> Table:
+    """Write each delivery's main sale day straight from its partition, and shuffle only the other lines."""
+    delivery = SALES.partition_by
+    lines = sales.fact_rows(staged, keep=[delivery]) if staging.partition_by == delivery else None
+    if lines is None or not (main_days := _main_days(lines)):
+        return fact.rebuild_from(staging, sales.fact_rows(staged), FACT_DAY)
+    main = F.broadcast(small_frame(staged.sparkSession, main_days, f"{delivery} date, {FACT_DAY} date"))
+    columns = lines.drop(delivery).columns
+    strays, bulk = (lines.join(main, main.columns, how).select(columns) for how in ("anti", "semi"))
+    return fact.rebuild_from(staging, strays, FACT_DAY, clustered_rows=bulk)
+
+
+def _main_days(lines: DataFrame) -> list[Row]:
+    """Each delivery with the UTC day on which it has most lines, if those are enough for a file."""
+    counts = lines.groupBy(SALES.partition_by, FACT_DAY).count().where(F.col("count") >= MIN_UNSHUFFLED_LINES)
+    return counts.groupBy(SALES.partition_by).agg(F.max_by(FACT_DAY, "count")).collect()
+
+
 def _touched_days(removed: DataFrame, added: DataFrame) -> DataFrame:
     leaving, entering = (sales.fact_rows(lines).select(FACT_DAY) for lines in (removed, added))
     return compare_bags(leaving, entering).toDF(FACT_DAY, "removed_count", "added_count")

@@ -206,9 +206,17 @@ class Table:
         shape = {"schema": original.schema, "partition_by": original.partition_by, "sealed": original.sealed}
         return self._publish(lambda latest: latest._with(parts=parts, stamps=stamps, notes=notes, **shape))
 
-    def rebuild_from(self, source: Table, rows: DataFrame, partition_by: str | None = None) -> Table:
-        """Replace all rows by ones derived from ``source``, unless a later version of it got in first."""
+    def rebuild_from(
+        self, source: Table, rows: DataFrame, partition_by: str | None = None, clustered_rows: DataFrame | None = None
+    ) -> Table:
+        """Replace all rows by ones derived from ``source``, unless a later version of it got in first.
+
+        ``clustered_rows`` are further rows that come grouped by day, and are written without a shuffle.
+        """
         fresh = self._filled_with(rows, partition_by)._with(stamps={WHOLE: source.version})
+        if clustered_rows is not None:
+            written = self._write(clustered_rows, partition_by, clustered=True)
+            fresh = fresh._changed({part: fresh.parts.get(part, []) + added for part, added in written.items()})
 
         def change(latest: Table) -> Table:
             overtaken = source.version < (latest.stamp or 0) <= source.latest().version
