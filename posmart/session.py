@@ -33,8 +33,13 @@ _DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
-# Rebalanced writes take their file size from this.
-_CLUSTER_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
+# Spark sizes tasks by compressed bytes. A receipt line takes about 10 of them in Parquet and 45 in a
+# shuffle, but 250 in memory. These sizes keep a task near a million lines, which it sorts without spilling.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 # A cluster may still be growing when a job starts. Adaptive execution merges what is too fine.
 _CLUSTER_PARTITIONS = 2000
