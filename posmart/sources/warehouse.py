@@ -30,6 +30,8 @@ Parts = Mapping[str, list[str]]
 
 # A partitioned table has one part per value, usually a day named yyyy-MM-dd. Any other has this one.
 WHOLE = ""
+# Codes are digits stored as text, which Spark's default, Snappy, hardly shortens.
+COMPRESSION = "zstd"
 _WRITE_PREFIX = "write_id="
 _WRITE_TIME = "%Y%m%dT%H%M%S%f"
 # Appends to a part are merged once it has this many folders.
@@ -352,11 +354,11 @@ class Table:
         location = self.warehouse.files.new_folder(f"{self._data}/{_WRITE_PREFIX}{datetime.now(UTC):{_WRITE_TIME}}-")
         folder = base_name(location)
         if column is None:
-            rows.write.parquet(location)
+            rows.write.parquet(location, compression=COMPRESSION)
             return {WHOLE: [folder]}
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         by_day = rows if clustered else rows.hint("rebalance", column)
-        by_day.write.partitionBy(column).parquet(location)
+        by_day.write.partitionBy(column).parquet(location, compression=COMPRESSION)
         names = map(base_name, self.warehouse.files.entries(location))
         return {name.removeprefix(f"{column}="): [f"{folder}/{name}"] for name in names}
 
