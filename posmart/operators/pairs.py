@@ -22,6 +22,9 @@ from posmart.operators.itemsets import items_after_position
 from posmart.operators.joins import lookup
 from posmart.session import materialize, shuffle_partitions
 
+# An item that comes first in more pairs than this has them counted by many tasks.
+MAX_PAIRS_OF_ITEM = 500_000
+
 
 def frequent_pairs(
     rows: DataFrame, basket: Sequence[str], min_baskets: int, block_size: int = MAX_ORDINARY_ROWS
@@ -36,14 +39,14 @@ def frequent_pairs(
     rare = materialize(rows.groupBy("item").count().where(F.col("count") < min_baskets), "rare-items")
     small = ordinary.join(rare, "item", "anti").groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
     small = materialize(small.select("items"), "ordinary-baskets")
-    held, pairs = small.select(F.explode("items").alias("item")), _pairs_within_rows(small)
+    held, lists = small.select(F.explode("items").alias("item")), _partner_lists(small)
     if large is not None:
         in_large = large.select(F.struct(*basket).alias("basket"), "item")
         in_large = materialize(in_large.distinct(), "large-baskets")
         held = held.unionByName(in_large.select("item"))
-        counted = _count_with_large_baskets(pairs, in_large, min_baskets, block_size)
+        counted = _count_with_large_baskets(_pairs_of(lists), in_large, min_baskets, block_size)
     else:
-        counted = _count(pairs)
+        counted = _count_by_first_item(lists)
 
     frequent, singles = counted.where(F.col("pair_count") >= min_baskets), held.groupBy("item").count()
     for side in "ab":
@@ -55,9 +58,25 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("pair_count"))
 
 
-def _pairs_within_rows(baskets: DataFrame) -> DataFrame:
+def _partner_lists(baskets: DataFrame) -> DataFrame:
+    """Each item of each basket as ``item_a``, with the ``partners`` that follow it there."""
     firsts = baskets.select("items", F.posexplode("items").alias("position", "item_a"))
-    return firsts.select("item_a", F.explode(items_after_position()).alias("item_b"))
+    return firsts.select("item_a", items_after_position().alias("partners"))
+
+
+def _pairs_of(lists: DataFrame) -> DataFrame:
+    return lists.select("item_a", F.explode("partners").alias("item_b"))
+
+
+def _count_by_first_item(lists: DataFrame) -> DataFrame:
+    """Most pairs occur once, so counting them before a shuffle saves nothing, and they travel as lists.
+
+    A staple's lists would crowd one task. Its pairs do repeat, and are counted where they arise.
+    """
+    loads = lists.groupBy("item_a").agg(F.sum(F.size("partners")).alias("pairs"))
+    staples = materialize(loads.where(F.col("pairs") > MAX_PAIRS_OF_ITEM).select("item_a"), "staples")
+    gathered = lists.join(staples, "item_a", "anti").repartition("item_a")
+    return _count(_pairs_of(gathered)).unionByName(_count(_pairs_of(lists.join(staples, "item_a", "semi"))))
 
 
 def _count_with_large_baskets(
