@@ -43,7 +43,11 @@ _CLUSTER_DEFAULTS = {
 
 # A cluster may still be growing when a job starts. Adaptive execution merges what is too fine.
 _CLUSTER_PARTITIONS = 2000
+# The partitions of a stream's state are never merged, and each task reports a metric for every one of them.
+_CLUSTER_STATE_PARTITIONS = 32
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SOURCES_ARCHIVE = "posmart-sources.zip"
 _shipping = threading.Lock()
@@ -59,10 +63,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply this library's defaults to the settings that the session leaves unset."""
     cores = spark.sparkContext.defaultParallelism
     if _is_local(spark):
-        defaults, partitions = {}, cores
-    else:
-        defaults, partitions = _CLUSTER_DEFAULTS, max(_CLUSTER_PARTITIONS, 4 * cores)
-    return set_defaults(spark, {**_DEFAULTS, **defaults, "spark.sql.shuffle.partitions": str(partitions)})
+        return set_defaults(spark, {**_DEFAULTS, _PARTITIONS: str(cores)})
+    if spark.conf.get(_PARTITIONS, None) is None:
+        adaptive, fixed = max(_CLUSTER_PARTITIONS, 4 * cores), max(_CLUSTER_STATE_PARTITIONS, cores)
+        set_defaults(spark, {_ADAPTIVE_PARTITIONS: str(adaptive), _PARTITIONS: str(fixed)})
+    return set_defaults(spark, {**_DEFAULTS, **_CLUSTER_DEFAULTS})
 
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
@@ -73,7 +78,8 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSessi
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions the shuffle of a batch job starts with."""
+    return int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
