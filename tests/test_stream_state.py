@@ -4,8 +4,8 @@ import pytest
 
 from posmart import session
 from posmart.sources.warehouse import Warehouse
-from posmart.streaming import sales
-from tests.builders import bag, line, staged
+from posmart.streaming import runs, sales
+from tests.builders import CLOCK, bag, frame, line, staged
 
 
 @pytest.fixture
@@ -30,3 +30,9 @@ def test_store_totals_keep_few_state_partitions(cluster, tmp_path):
     assert partitions <= max(32, cluster.sparkContext.defaultParallelism)
     assert bag(Warehouse(cluster, str(tmp_path / "warehouse")).read("store_day_totals"), "count_number") == {2: 1}
     assert session.shuffle_partitions(cluster) >= 2000
+
+
+def test_failure_counts_keep_few_state_partitions(cluster, tmp_path):
+    history = frame(cluster, "run_history", [{"run_id": 1, "job_type": "LOAD", "start_time": CLOCK, "state": "DONE"}])
+    assert state_partitions(runs.count_failures, history, tmp_path) <= max(32, cluster.sparkContext.defaultParallelism)
+    assert bag(Warehouse(cluster, str(tmp_path / "warehouse")).read("hourly_job_failures"), "run_count") == {1: 1}
