@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,20 @@ def two_link_map(changes: DataFrame) -> DataFrame:
 
 
 def restate(
-    rows: DataFrame, id_map: DataFrame, column: str = "member", *, broadcast: bool = False
+    rows: DataFrame,
+    id_map: DataFrame,
+    column: str = "member",
+    *,
+    broadcast: bool = False,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup,
 ) -> DataFrame:
     """Replace each ID in ``column`` by the one it maps to. No row is lost or doubled.
 
-    Spark chooses the join, unless a caller that has counted the map asks for a ``broadcast``.
+    Spark chooses the join, unless a caller that has counted the map asks for a ``broadcast``,
+    or one that has laid out the rows brings its own left ``join``.
     """
     successors = links(id_map).toDF(column, "_successor")
-    joined = lookup(rows, F.broadcast(successors) if broadcast else successors, column)
+    joined = join(rows, F.broadcast(successors) if broadcast else successors, column)
     return joined.withColumn(column, F.coalesce("_successor", column)).select(rows.columns)
 
 

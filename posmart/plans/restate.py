@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from posmart.operators.identity import build_id_map, moves_in_use, restate
+from posmart.operators.slices import DaySlices
 from posmart.session import materialize
-from posmart.sources.feeds import ID_CHANGES
+from posmart.sources.feeds import ID_CHANGES, SALES
 from posmart.sources.tables import ID_MAP, STAGED_SALES
 from posmart.sources.warehouse import Rewrite, Table, Warehouse
 
@@ -32,13 +33,16 @@ def restate_staged_sales(
     The map grows for ever, but most of it was applied on earlier nights. A scan of the member
     column finds the mappings still in use and the days they touch, and only those days are
     rewritten. While the mappings in use are few enough to broadcast, no sale is shuffled.
+    Beyond that the sales are shuffled once, by delivery day, and the mappings follow them.
     """
     id_map = warehouse.read(ID_MAP) if id_map is None else id_map
 
     def plan(staging: Table, days: list[str]) -> Rewrite:
         in_use = materialize(moves_in_use(staging.read(days), id_map), "moves-in-use")
         touched = staging.parts_of(in_use)
-        few = in_use.select("old_id").distinct().count() <= max_broadcast
-        return Rewrite(touched, restate(staging.read(touched), in_use, broadcast=few), clustered=few)
+        if in_use.select("old_id").distinct().count() <= max_broadcast:
+            return Rewrite(touched, restate(staging.read(touched), in_use, broadcast=True), clustered=True)
+        slices = DaySlices(staging.read(touched), day=SALES.partition_by)
+        return Rewrite(touched, slices.by_day(restate(slices.rows, in_use, join=slices.lookup)), clustered=True)
 
     return warehouse.table(STAGED_SALES).rewrite(plan)

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -12,3 +12,16 @@ def shuffles_of(rows: DataFrame, column: str) -> int:
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
     inputs = re.findall(r"^\(\d+\) Exchange\s+Input (.*)", plan, re.MULTILINE)
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
+def recorded_writes(monkeypatch, table: str) -> list[DataFrame]:
+    """A list that gains the rows of every later write to a table, as they are handed to Spark."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if f"/{table}/data/" in path:
+            written.append(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return written
