@@ -250,10 +250,10 @@ class Table:
             lambda latest: latest._changed({day: [] for day in latest.parts if day < first_kept})
         )
 
-    def append(self, rows: DataFrame, once: tuple[str, int] | None = None) -> Table:
+    def append(self, rows: DataFrame, once: tuple[str, int] | None = None, *, clustered: bool = False) -> Table:
         """Add rows. With ``once``, a writer's name and batch number, a repeat adds nothing."""
         table = self.create(rows.schema.toNullable())
-        written = table._write(rows.select(table.schema.names), table.partition_by)
+        written = table._write(rows.select(table.schema.names), table.partition_by, clustered)
 
         def change(latest: Table) -> Table:
             if once and latest.has_seen(*once):

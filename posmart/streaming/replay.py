@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from posmart.session import scratch_folder
 from posmart.sources.files import Files, base_name
+from posmart.sources.warehouse import COMPRESSION
 
 StreamingJob = Callable[[DataFrame, str, str], DataStreamWriter]
 
@@ -23,7 +24,7 @@ def replay(rows: DataFrame, job: StreamingJob, warehouse_folder: str, waves: int
     spark = rows.sparkSession
     files, folder = Files(spark), scratch_folder(spark, "replay")
     dealt = rows.withColumn("wave", F.monotonically_increasing_id() % waves)
-    dealt.write.partitionBy("wave").parquet(f"{folder}/waiting")
+    dealt.write.partitionBy("wave").parquet(f"{folder}/waiting", compression=COMPRESSION)
     files.make_folder(f"{folder}/inbox")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     stream = reader.parquet(f"{folder}/inbox")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from posmart.operators.identity import links, restate, two_link_map
-from posmart.operators.joins import lookup
 from posmart.operators.sales import fact_rows, is_readable, line_totals, sale_lines, sums
+from posmart.operators.slices import DaySlices
 from posmart.plans.fact import FACT_DAY
 from posmart.session import Scratch, empty_frame
 from posmart.sources import tables
@@ -42,9 +42,10 @@ def append_to_fact(lines: DataFrame, warehouse_folder: str, checkpoint: str) ->
     warehouse = Warehouse(lines.sparkSession, warehouse_folder)
 
     def enriched(batch: DataFrame) -> DataFrame:
-        restated = restate(fact_rows(batch), warehouse.read(tables.ID_MAP))
+        slices = DaySlices(fact_rows(batch))
+        restated = restate(slices.rows, warehouse.read(tables.ID_MAP), join=slices.lookup)
         codes = warehouse.read(tables.PRODUCT_MASTER).select("jan_code", *_PRODUCT_CODES)
-        return lookup(restated, codes, "jan_code").select(
+        return slices.by_day(slices.lookup(restated, codes, "jan_code")).select(
             *("purchase_timestamp", "office", "member", "jan_code", *_PRODUCT_CODES),
             *("amount", "quantity", "profit", "posnumber", "sheetnumber", FACT_DAY),
         )
@@ -55,7 +56,7 @@ def append_to_fact(lines: DataFrame, warehouse_folder: str, checkpoint: str) ->
 
     def append(batch: DataFrame, batch_id: int) -> None:
         once = (stream_id(warehouse, checkpoint), batch_id)
-        fact.append(enriched(batch), once)
+        fact.append(enriched(batch), once, clustered=True)
         unreadable.append(batch.where(~is_readable()), once)
 
     return each_batch(lines, warehouse, checkpoint, append)
