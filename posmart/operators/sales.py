@@ -90,8 +90,13 @@ def unreadable_values(staged: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The readable lines in UTC, and columns to ``keep``. A sale before 09:00 in Japan falls on the day before."""
+def fact_rows(staged: DataFrame) -> DataFrame:
+    """The readable lines in UTC. A sale before 09:00 in Japan falls on the day before."""
+    return fact_rows_with(staged, [])
+
+
+def fact_rows_with(staged: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """:func:`fact_rows` with further staged columns to ``keep``."""
     instant = F.col("purchase_timestamp")
     return (
         staged.where(is_readable())

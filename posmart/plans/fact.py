@@ -106,7 +106,7 @@ def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> T
 def _store_lines(fact: Table, staging: Table, staged: DataFrame) -> Table:
     """Write each delivery's main sale day straight from its partition, and shuffle only the other lines."""
     delivery = SALES.partition_by
-    lines = sales.fact_rows(staged, keep=[delivery]) if staging.partition_by == delivery else None
+    lines = sales.fact_rows_with(staged, [delivery]) if staging.partition_by == delivery else None
     if lines is None or not (main_days := _main_days(lines)):
         return fact.rebuild_from(staging, sales.fact_rows(staged), FACT_DAY)
     main = F.broadcast(small_frame(staged.sparkSession, main_days, f"{delivery} date, {FACT_DAY} date"))
