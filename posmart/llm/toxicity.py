@@ -24,7 +24,7 @@ MAX_GRADES = 16
 _SCORES = "severity double, toxic_probability double, toxic boolean, grade int, grade_chances array<double>"
 # In standard deviations: how clearly a feature must go with the grade to get a weight.
 _MIN_TREND = 3.0
-# A feature that makes up this share of a text's words has half of its greatest value.
+# A feature that makes up this share of a text's words is half saturated.
 _HALF_SATURATION = 0.02
 
 
@@ -113,12 +113,16 @@ def _word_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _frequencies(texts: Sequence[str], features: np.ndarray) -> SparseRows:
-    """Each feature's share of a text's words, which length does not change, on a saturating scale."""
+    """Each feature's share of a text's words, which length does not change, on a flattening scale.
+
+    The plain share is added to the saturated one, so that a text of nothing but insults still stands out.
+    """
     owners, hashes, sizes = _word_features(texts)
     found = pc.index_in(hashes, value_set=pa.array(features)).fill_null(-1).to_numpy()
     cells, counts = np.unique(owners[found >= 0] << 32 | found[found >= 0], return_counts=True)
     shares = counts / sizes[cells >> 32]
-    return SparseRows(cells >> 32, cells.astype(np.int32), shares / (shares + _HALF_SATURATION), len(features))
+    values = shares / (shares + _HALF_SATURATION) + shares
+    return SparseRows(cells >> 32, cells.astype(np.int32), values, len(features))
 
 
 def _encode(column: pa.Array, features: np.ndarray) -> pa.Array:
