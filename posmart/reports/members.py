@@ -18,6 +18,7 @@ from posmart.operators.identity import restate
 from posmart.operators.joins import lookup
 from posmart.operators.ordered import with_preceding
 from posmart.operators.sales import has_card, is_purchase, line_totals, sold_between, sums
+from posmart.operators.sizing import hashed, spread
 from posmart.session import materialize
 
 SCORE_LEVELS = 5
@@ -125,12 +126,12 @@ def trial_and_repeat(lines: DataFrame, id_map: DataFrame, within_days: int = 90)
 
 def brand_switches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Moves between the main brands of a card holder's successive purchase days in a category."""
-    branded = products.select("jan_code", "item_code", "brand_code").dropna()
-    daily = (
-        lookup(lines.where(is_purchase() & has_card()), branded, "jan_code", "inner")
-        .groupBy("member", "item_code", "sale_date", "brand_code")
-        .agg(*sums("amount"))
-    )
+    branded = hashed(products.select("jan_code", "item_code", "brand_code").dropna(), "branded-products")
+    purchases = lines.where(is_purchase() & has_card())
+    line_count, brand_day = purchases.count(), ["member", "item_code", "sale_date", "brand_code"]
+    bought = spread(lookup(purchases, branded, "jan_code", "inner"), brand_day, line_count)
+    # A card's lines are totalled before they meet in one task, so the calendar bounds its history.
+    daily = spread(bought.groupBy(brand_day).agg(*sums("amount")), ["member", "item_code"], line_count)
     # With each day's main brand first, one sort serves for picking it and for pairing the days.
     history = Window.partitionBy("member", "item_code").orderBy("sale_date", F.desc("amount"), "brand_code")
     from_brand = Window.partitionBy("item_code", "from_brand")
