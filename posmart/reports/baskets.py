@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posmart.operators.groups import split_by_group_size
 from posmart.operators.itemsets import frequent_sets
 from posmart.operators.joins import lookup
 from posmart.operators.pairs import frequent_pairs
 from posmart.operators.sales import RECEIPT, is_purchase
+from posmart.operators.sizing import hashed, spread
 from posmart.session import materialize
 
 
@@ -38,8 +40,8 @@ def category_sets(
     classified = products.select("jan_code", F.col("item_code").alias("name")).dropna()
     numbered = classified.select("name").distinct().withColumn("item", F.monotonically_increasing_id())
     names = materialize(numbered, "category-numbers")
-    bought = lookup(lines.where(is_purchase()), classified, "jan_code", "inner").join(names, "name")
-    baskets = bought.groupBy(*RECEIPT).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    items = hashed(classified.join(names, "name").select("jan_code", "item"), "product-categories")
+    baskets = _category_baskets(lines.where(is_purchase()), items)
     baskets = materialize(baskets.groupBy("items").agg(F.count("*").alias("copies")), "category-baskets")
     total = baskets.agg(F.sum("copies")).first()[0] or 0
     return frequent_sets(baskets, names, max(min_baskets, -(-total // one_in))).select(
@@ -48,3 +50,17 @@ def category_sets(
         "basket_count",
         (F.col("basket_count") / total).alias("support"),
     )
+
+
+def _category_baskets(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Each receipt's sorted ``items``. A very long one loses its repeats before it meets in one task."""
+
+    def categories(lines: DataFrame) -> DataFrame:
+        return lookup(lines, items, "jan_code", "inner").select(*RECEIPT, "item")
+
+    receipts = split_by_group_size(purchases, RECEIPT)
+    bought = categories(receipts.ordinary)
+    if receipts.large is not None:
+        bought = bought.unionByName(categories(receipts.large).distinct())
+    by_receipt = spread(bought, RECEIPT, purchases.count()).groupBy(*RECEIPT)
+    return by_receipt.agg(F.sort_array(F.collect_set("item")).alias("items"))
