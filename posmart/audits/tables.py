@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from posmart.functions.money import times
 from posmart.operators.identity import restate
-from posmart.operators.joins import union_all
+from posmart.operators.joins import lookup, union_all
 from posmart.operators.sales import is_readable, line_totals, sale_instant, sums, with_sale_date
+from posmart.operators.sizing import hashed, spread
 from posmart.session import small_frame
 from posmart.sources.feeds import SALES
 
@@ -93,7 +94,9 @@ def fact_differences(backup: DataFrame, fact: DataFrame) -> DataFrame:
     """
     signed = backup.withColumn("sign", F.lit(-1)).unionByName(fact.withColumn("sign", F.lit(1)))
     signed, day = signed.drop("purchase_time"), F.col("purchase_date")
-    return _surplus_by_day(signed.where(day.isin(_unbalanced_days(signed, day)) | day.isNull()), day)
+    line_counts = _unbalanced_days(signed, day)
+    doubtful = signed.where(day.isin(list(line_counts)) | day.isNull())
+    return _surplus_by_day(_equal_lines_together(doubtful, sum(line_counts.values())), day)
 
 
 def refresh_differences(staged: DataFrame, id_map: DataFrame) -> DataFrame:
@@ -102,26 +105,31 @@ def refresh_differences(staged: DataFrame, id_map: DataFrame) -> DataFrame:
     An older line that keeps its member is on both sides and cancels out, so it is left out before
     the shuffle. Only the newest delivery and the restated lines are compared.
     """
-    newest = staged.agg(F.max("delivery_date")).first()[0]
+    newest, line_count = staged.agg(F.max("delivery_date"), F.count("*")).first()
     before = F.struct(F.col("staged_member").alias("member"), F.lit(-1).alias("sign"))
     after = F.struct("member", F.lit(1).alias("sign"))
     sides = F.when(F.col("delivery_date") == F.lit(newest), F.array(after)).when(
         F.col("member") != F.col("staged_member"), F.array(before, after)
     )
-    restated = restate(staged.where(is_readable()).withColumn("staged_member", F.col("member")), id_map)
+    traced = staged.where(is_readable()).withColumn("staged_member", F.col("member"))
+    restated = restate(traced, id_map, join=lambda rows, links, code: lookup(rows, hashed(links, "id-links"), code))
     signed = restated.select(*(name for name in SALES.columns if name != "member"), F.inline(sides))
-    return _surplus_by_day(signed, sale_instant().cast("date"))
+    return _surplus_by_day(_equal_lines_together(signed, line_count), sale_instant().cast("date"))
 
 
-def _unbalanced_days(signed_lines: DataFrame, day: Column) -> list[date]:
-    """The days whose two sides differ in their number of lines or in either of two sums of 64-bit hashes."""
+def _equal_lines_together(signed_lines: DataFrame, line_count: int) -> DataFrame:
+    return spread(signed_lines, signed_lines.drop("sign").columns, line_count)
+
+
+def _unbalanced_days(signed_lines: DataFrame, day: Column) -> dict[date, int]:
+    """The line counts of the days whose sides differ in their number of lines or in either of two hash sums."""
     values = [F.col(name) for name in signed_lines.drop("sign").columns]
     # A hash skips nulls, so it must be told where they are.
     content = [*values, *(value.isNull() for value in values)]
     terms = [F.lit(1), *(F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)") for seed in range(2))]
     balances = F.array(*(F.sum(F.col("sign") * term) for term in terms))
-    days = signed_lines.groupBy(day).agg(F.exists(balances, lambda balance: balance != 0).alias("differs"))
-    return [row[0] for row in days.where("differs").collect()]
+    differs = F.exists(balances, lambda balance: balance != 0).alias("differs")
+    return dict(signed_lines.groupBy(day).agg(F.count("*"), differs).where("differs").drop("differs").collect())
 
 
 def _surplus_by_day(signed_lines: DataFrame, utc_day: Column) -> DataFrame:
