@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from posmart.operators import sales
@@ -26,6 +26,11 @@ FACT_DAY = "purchase_date"
 MAX_BROADCAST_SNAPSHOT_BYTES = 10 << 20
 # Fewer lines than this are not worth a file of their own.
 MIN_UNSHUFFLED_LINES = 2_000
+# Nor is less than this share of a day, unless it has enough lines to fill a file.
+MIN_UNSHUFFLED_SHARE = 0.25
+FULL_FILE_LINES = 200_000
+
+_FILE = "_staged_file"
 
 
 def rebuild_fact(warehouse: Warehouse) -> Table:
@@ -104,13 +109,17 @@ def _replace_fact(staging: Table, staged: DataFrame, unreadable: DataFrame) -> T
 
 
 def _store_lines(fact: Table, staging: Table, staged: DataFrame) -> Table:
-    """Write each delivery's main sale day straight from its partition, and shuffle only the other lines."""
-    delivery = SALES.partition_by
-    lines = sales.fact_rows_with(staged, [delivery]) if staging.partition_by == delivery else None
-    if lines is None or not (main_days := _main_days(lines)):
+    """Write the main sale days of each delivery or staged file straight from it, and shuffle only the other lines."""
+    if staging.partition_by == SALES.partition_by:
+        place, kind, find_days = SALES.partition_by, "date", _main_days
+    else:
+        place, kind, find_days = _FILE, "bigint", _main_days_of_files
+        staged = staged.withColumn(_FILE, F.xxhash64("_metadata.file_name") if staging.parts else F.lit(0))
+    lines = sales.fact_rows_with(staged, [place])
+    if not (main_days := find_days(lines)):
         return fact.rebuild_from(staging, sales.fact_rows(staged), FACT_DAY)
-    main = F.broadcast(small_frame(staged.sparkSession, main_days, f"{delivery} date, {FACT_DAY} date"))
-    columns = lines.drop(delivery).columns
+    main = F.broadcast(small_frame(staged.sparkSession, main_days, f"{place} {kind}, {FACT_DAY} date"))
+    columns = lines.drop(place).columns
     strays, bulk = (lines.join(main, main.columns, how).select(columns) for how in ("anti", "semi"))
     return fact.rebuild_from(staging, strays, FACT_DAY, clustered_rows=bulk)
 
@@ -121,6 +130,15 @@ def _main_days(lines: DataFrame) -> list[Row]:
     return counts.groupBy(SALES.partition_by).agg(F.max_by(FACT_DAY, "count")).collect()
 
 
+def _main_days_of_files(lines: DataFrame) -> list[Row]:
+    """Each staged file with the UTC days of which it holds enough for a file of the fact."""
+    count = F.col("count")
+    share = count / F.sum(count).over(Window.partitionBy(FACT_DAY))
+    enough = (count >= MIN_UNSHUFFLED_LINES) & ((share >= MIN_UNSHUFFLED_SHARE) | (count >= FULL_FILE_LINES))
+    counts = lines.groupBy(_FILE, FACT_DAY).count().withColumn("enough", enough)
+    return counts.where("enough").select(_FILE, FACT_DAY).collect()
+
+
 def _touched_days(removed: DataFrame, added: DataFrame) -> DataFrame:
     leaving, entering = (sales.fact_rows(lines).select(FACT_DAY) for lines in (removed, added))
     return compare_bags(leaving, entering).toDF(FACT_DAY, "removed_count", "added_count")
