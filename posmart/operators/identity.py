@@ -52,11 +52,11 @@ def restate(
     return joined.withColumn(column, F.coalesce("_successor", column)).select(rows.columns)
 
 
-def moves_in_use(staged: DataFrame, id_map: DataFrame) -> DataFrame:
-    """The mappings that would change a staged line, with each ``delivery_date`` where they do.
+def moves_in_use(staged: DataFrame, id_map: DataFrame, *, by_day: bool = True) -> DataFrame:
+    """The mappings that would change a staged line and, ``by_day``, each ``delivery_date`` where they do.
 
-    The lines are reduced to each day's cards before they meet the map, so no line is shuffled.
+    The lines are reduced to their cards before they meet the map, so no line is shuffled.
     """
     moves = links(id_map).where(F.col("old_id") != F.col("new_id"))
-    cards = staged.select(F.col("member").alias("old_id"), "delivery_date").distinct()
+    cards = staged.select(F.col("member").alias("old_id"), *(["delivery_date"] if by_day else [])).distinct()
     return cards.join(moves, "old_id")

@@ -38,7 +38,8 @@ def restate_staged_sales(
     id_map = warehouse.read(ID_MAP) if id_map is None else id_map
 
     def plan(staging: Table, days: list[str]) -> Rewrite:
-        in_use = materialize(moves_in_use(staging.read(days), id_map), "moves-in-use")
+        moves = moves_in_use(staging.read(days), id_map, by_day=staging.partition_by is not None)
+        in_use = materialize(moves, "moves-in-use")
         touched = staging.parts_of(in_use)
         if in_use.select("old_id").distinct().count() <= max_broadcast:
             return Rewrite(touched, restate(staging.read(touched), in_use, broadcast=True), clustered=True)
