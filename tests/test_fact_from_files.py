@@ -4,10 +4,11 @@ import pytest
 
 from posmart.operators.sales import fact_rows
 from posmart.plans import fact
+from posmart.plans.backup import copy_tables
 from posmart.plans.restate import restate_staged_sales
 from posmart.sources.feeds import SALES
 from posmart.sources.tables import FACT, STAGED_SALES
-from posmart.sources.warehouse import Table
+from posmart.sources.warehouse import Table, Warehouse
 from tests.builders import bag, id_changes, line, staged
 
 
@@ -45,3 +46,13 @@ def test_a_day_scattered_over_many_files_is_gathered_into_one(spark, warehouse,
 def test_staging_without_files_gives_an_empty_fact(warehouse):
     warehouse.table(STAGED_SALES).create(SALES.table_schema)
     assert fact.rebuild_fact(warehouse).read().isEmpty()
+
+
+def test_a_backup_holds_both_the_unshuffled_and_the_stray_lines_of_a_day(spark, warehouse, shuffled, tmp_path):
+    staging = warehouse.table(STAGED_SALES).replace(staged(spark, *[line()] * 5).coalesce(1))
+    staging = staging.append(staged(spark, line(member="2")))
+    fact.rebuild_fact(warehouse)
+    backup = Warehouse(spark, str(tmp_path / "backup"))
+    assert bag(copy_tables(spark, warehouse.folder, backup.folder, [FACT]), "row_count") == {6: 1}
+    assert bag(backup.table(FACT).read(["2024-07-01"])) == bag(fact_rows(staging.read()))
+    assert shuffled == [1]
