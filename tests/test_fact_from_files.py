@@ -4,7 +4,7 @@ import pytest
 
 from posmart.operators.sales import fact_rows
 from posmart.plans import fact
-from posmart.plans.backup import copy_tables
+from posmart.plans.backup import copy_tables, restore
 from posmart.plans.restate import restate_staged_sales
 from posmart.sources.feeds import SALES
 from posmart.sources.tables import FACT, STAGED_SALES
@@ -56,3 +56,15 @@ def test_a_backup_holds_both_the_unshuffled_and_the_stray_lines_of_a_day(spark,
     assert bag(copy_tables(spark, warehouse.folder, backup.folder, [FACT]), "row_count") == {6: 1}
     assert bag(backup.table(FACT).read(["2024-07-01"])) == bag(fact_rows(staging.read()))
     assert shuffled == [1]
+
+
+def test_an_extract_in_order_of_days_is_restored_without_a_shuffle(spark, warehouse, shuffled, tmp_path):
+    lines = staged(spark, *[line(purchase_date="20240630")] * 4, *[line()] * 4)
+    lines.coalesce(1).write.parquet(str(tmp_path / "extract"))
+    warehouse.table(STAGED_SALES).adopt(str(tmp_path / "extract"), lines.schema)
+    fact.rebuild_fact(warehouse)
+    recovered = Warehouse(spark, str(tmp_path / "recovered"))
+    copy_tables(spark, warehouse.folder, str(tmp_path / "backup"), [FACT])
+    restore(spark, str(tmp_path / "backup"), recovered.folder, [FACT])
+    assert bag(recovered.read(STAGED_SALES), *SALES.columns) == bag(lines, *SALES.columns)
+    assert shuffled == [0]
