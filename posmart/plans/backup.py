@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posmart.operators.sales import staged_rows
 from posmart.plans.fact import FACT_DAY
@@ -96,4 +97,4 @@ def _with_likely_delivery(fact: Table, days: list[str]) -> DataFrame:
     likely = [(day, days[min(bisect_right(days, day), len(days) - 1)]) for day in sold]
     dates = [tuple(map(date.fromisoformat, pair)) for pair in likely]
     calendar = small_frame(fact.warehouse.spark, dates, f"{FACT_DAY} date, {SALES.partition_by} date")
-    return fact.read().join(calendar, FACT_DAY)
+    return fact.read_through().join(F.broadcast(calendar), FACT_DAY)

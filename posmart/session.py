@@ -41,6 +41,13 @@ _CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# A task reads 16 files at most, and Spark sorts a partitioned write only once it has 17 files open.
+_PASS_THROUGH = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.maxConcurrentOutputFileWriters": "17",
+}
+
 # A cluster may still be growing when a job starts. Adaptive execution merges what is too fine.
 _CLUSTER_PARTITIONS = 2000
 # The partitions of a stream's state are never merged, and each task reports a metric for every one of them.
@@ -77,6 +84,14 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSessi
     return spark
 
 
+def pass_through_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session, in which a task writes its few days side by side instead of sorting its rows.
+
+    The session itself is left alone, since other jobs may be planning their writes in it.
+    """
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _PASS_THROUGH)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the shuffle of a batch job starts with."""
     return int(spark.conf.get(_ADAPTIVE_PARTITIONS, None) or spark.conf.get(_PARTITIONS))

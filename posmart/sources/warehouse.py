@@ -23,7 +23,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from posmart.session import configure, empty_frame
+from posmart.session import configure, empty_frame, pass_through_session
 from posmart.sources.files import Files, base_name, literal_path
 
 Parts = Mapping[str, list[str]]
@@ -133,6 +133,14 @@ class Table:
             reader = reader.option("basePath", self._data)
         return reader.parquet(*map(literal_path, folders)).select(self.schema.names)
 
+    def read_through(self, days: Iterable[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, for rows that lie grouped by day and go on to a partitioned table unshuffled.
+
+        Spark would sort them by day once more, and spill all of them as soon as tasks outgrow their memory.
+        """
+        warehouse = Warehouse(pass_through_session(self.warehouse.spark), self.warehouse.folder)
+        return self._with(warehouse=warehouse).read(days)
+
     def read_disk(self) -> DataFrame:
         """The rows of all data files in the table's folder, in use or not, without the partition column."""
         self._require()
@@ -203,7 +211,8 @@ class Table:
             if known.get(part) == [folders, self.parts.get(part)] and folders[0].startswith(_WRITE_PREFIX)
         }
         if due := sorted(original.parts.keys() - parts.keys()):
-            parts |= self._write(original.read(due), original.partition_by, clustered=True)
+            rows = original.read_through(due) if original.partition_by else original.read(due)
+            parts |= self._write(rows, original.partition_by, clustered=True)
         notes = {**notes, "copied": {part: [original.parts[part], parts[part]] for part in parts}}
         shape = {"schema": original.schema, "partition_by": original.partition_by, "sealed": original.sealed}
         return self._publish(lambda latest: latest._with(parts=parts, stamps=stamps, notes=notes, **shape))

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -14,6 +15,13 @@ def shuffles_of(rows: DataFrame, column: str) -> int:
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
 
 
+def sorted_when_written(rows: DataFrame, day: str) -> bool:
+    """Whether writing rows by day sorts them, as it does once a task has all the files open that it may."""
+    open_files = int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    tasks = rows.select(F.spark_partition_id().alias("task"), day).distinct().groupBy("task").count()
+    return any(days >= open_files for _, days in tasks.collect())
+
+
 def recorded_writes(monkeypatch, table: str) -> list[DataFrame]:
     """A list that gains the rows of every later write to a table, as they are handed to Spark."""
     written, parquet = [], DataFrameWriter.parquet
