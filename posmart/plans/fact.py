@@ -36,7 +36,7 @@ _FILE = "_staged_file"
 def rebuild_fact(warehouse: Warehouse) -> Table:
     """Replace the fact from staging, and set the unreadable lines aside in their own table."""
     staging = warehouse.table(STAGED_SALES)
-    staged = staging.read()
+    staged = staging.read_through()
     return _replace_fact(staging, staged, staged.where(~sales.is_readable()))
 
 
@@ -46,7 +46,7 @@ def rebuild_fact_strictly(warehouse: Warehouse) -> DataFrame:
     staged = staging.read()
     offending = materialize(sales.unreadable_values(staged), "unreadable-values")
     if offending.isEmpty():
-        _replace_fact(staging, staged, staged.limit(0))
+        _replace_fact(staging, staging.read_through(), staged.limit(0))
     return offending
 
 

@@ -42,7 +42,7 @@ def restate_staged_sales(
         in_use = materialize(moves, "moves-in-use")
         touched = staging.parts_of(in_use)
         if in_use.select("old_id").distinct().count() <= max_broadcast:
-            return Rewrite(touched, restate(staging.read(touched), in_use, broadcast=True), clustered=True)
+            return Rewrite(touched, restate(staging.read_through(touched), in_use, broadcast=True), clustered=True)
         slices = DaySlices(staging.read(touched), day=SALES.partition_by)
         return Rewrite(touched, slices.by_day(restate(slices.rows, in_use, join=slices.lookup)), clustered=True)
 
